@@ -1,0 +1,69 @@
+"""Replacing the words of an array column through a lookup table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import cached_property
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from newsvet.functions.text import digest
+from newsvet.operators.partitioning import skew_join
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_ENTRY_OVERHEAD_BYTES = 8
+
+
+class Dictionary:
+    """A table of distinct words and their replacements, in that column order.
+
+    A table that measures at most ``max_broadcast_bytes`` is broadcast and probed with Arrow, a
+    batch of rows at a time. Texts then stay where they are, while Spark's own means either scan
+    a map entry by entry or shuffle every word. A larger table is joined.
+    """
+
+    def __init__(self, entries: DataFrame, *, keep_unknown: bool, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        self._entries = entries.toDF("word", "replacement")
+        self._keep_unknown = keep_unknown
+        self._max_broadcast_bytes = max_broadcast_bytes
+
+    def translate(self, rows: DataFrame, words: str, output: str) -> DataFrame:
+        """Add ``output``: the non-null array ``words`` with every word replaced, in order.
+
+        A word without an entry stays as it is if ``keep_unknown`` is set, and is null otherwise.
+        """
+        if self._probe is None:
+            return self._translate_by_join(rows, words, output)
+        return rows.withColumn(output, self._probe(words))
+
+    @cached_property
+    def _probe(self) -> Callable[[str], Column] | None:
+        entry_bytes = F.octet_length(F.concat_ws("", "word", "replacement")) + _ENTRY_OVERHEAD_BYTES
+        if (self._entries.agg(F.sum(entry_bytes)).first()[0] or 0) > self._max_broadcast_bytes:
+            return None
+        columns = [column.combine_chunks() for column in self._entries.toArrow().columns]
+        shipped = self._entries.sparkSession.sparkContext.broadcast(columns)
+        keep_unknown = self._keep_unknown
+
+        def replace_words(texts: pa.Array) -> pa.Array:
+            known, replacements = shipped.value
+            found = replacements.take(pc.index_in(texts.values, known))
+            if keep_unknown:
+                found = pc.coalesce(found, texts.values)
+            return pa.ListArray.from_arrays(texts.offsets, found)
+
+        return F.arrow_udf(replace_words, ArrayType(self._entries.schema["replacement"].dataType))
+
+    def _translate_by_join(self, rows: DataFrame, words: str, output: str) -> DataFrame:
+        keyed = rows.withColumn("_text", digest(F.to_json(words)))
+        texts = keyed.select("_text", words).distinct()
+        occurrences = texts.select("_text", F.posexplode(words).alias("position", "word"))
+        found = F.coalesce("replacement", "word") if self._keep_unknown else F.col("replacement")
+        in_order = F.sort_array(F.collect_list(F.struct("position", found.alias("found"))))["found"]
+        translated = skew_join(occurrences, self._entries, "word").groupBy("_text").agg(in_order.alias("_found"))
+        joined = skew_join(keyed, translated, "_text")
+        return joined.withColumn(output, F.coalesce("_found", F.array())).drop("_text", "_found")
