@@ -23,22 +23,9 @@ def count_where(values: Column | str, condition: Callable[[Column], Column]) ->
     return F.size(F.filter(values, condition))
 
 
-def run_lengths(ordered: Column | str, value_name: str, count_name: str) -> Column:
-    """Each distinct element of a sorted array with its count, as structs, in linear time."""
-
-    def runs(values: Column) -> Column:
-        def end_of_run(value: Column, at: Column) -> Column:
-            return F.when(~value.eqNullSafe(F.get(values, at + 1)), at + 1)
-
-        def measure(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    F.element_at(values, end).alias(value_name),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(0))).alias(count_name),
-                ),
-            )
-
-        return let(F.array_compact(F.transform(values, end_of_run)), measure)
-
-    return let(ordered, runs)
+def run_lengths(ordered: str) -> Column:
+    """How often each distinct element of a sorted array column occurs, in linear time."""
+    length = F.size(ordered)
+    ends = F.filter(F.sequence(F.lit(1), length), lambda end: ~F.get(ordered, end).eqNullSafe(F.get(ordered, end - 1)))
+    gaps = let(ends, lambda found: F.transform(found, lambda end, run: end - F.coalesce(F.get(found, run - 1), F.lit(0))))
+    return F.when(F.size(F.array_distinct(ordered)) == length, F.array_repeat(F.lit(1), length)).otherwise(gaps)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from newsvet.functions.arrays import pinned
 from newsvet.functions.text import digest
 from newsvet.operators.partitioning import skew_join
 
@@ -38,7 +39,8 @@ class Dictionary:
         """
         if self._probe is None:
             return self._translate_by_join(rows, words, output)
-        return rows.withColumn(output, self._probe(words))
+        # Spark cannot plan a Python call whose argument holds nested lambdas, so it gets a column.
+        return rows.withColumn(words, pinned(F.col(words))).withColumn(output, self._probe(words))
 
     @cached_property
     def _probe(self) -> Callable[[str], Column] | None:
@@ -56,7 +58,9 @@ class Dictionary:
                 found = pc.coalesce(found, texts.values)
             return pa.ListArray.from_arrays(texts.offsets, found)
 
-        return F.arrow_udf(replace_words, ArrayType(self._entries.schema["replacement"].dataType))
+        probe = F.arrow_udf(replace_words, ArrayType(self._entries.schema["replacement"].dataType))
+        # The flag stops Catalyst from copying the call into later filters.
+        return probe.asNondeterministic()
 
     def _translate_by_join(self, rows: DataFrame, words: str, output: str) -> DataFrame:
         keyed = rows.withColumn("_text", digest(F.to_json(words)))

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from newsvet.functions import bm25
 from newsvet.functions.text import digest
 from newsvet.operators.ordering import top_rows_by_key
-from newsvet.operators.partitioning import skew_join, spread
-from newsvet.operators.title_index import TitleIndex, count_terms
+from newsvet.operators.partitioning import skew_join
+from newsvet.operators.title_index import TitleIndex, count_terms, each_term
 from newsvet.scratch import materialize
 
 # A score this far below another may still tie with it, and then win by being stored earlier.
@@ -38,9 +38,9 @@ _TIE_MARGIN = 2 * bm25.SCORE_STEP
 class SearchCosts:
     """When to scan and when to extend keys. These change the running time, never the result."""
 
-    postings_per_key: float = 40
+    postings_per_key: float = 20
     """Scanning this many postings costs as much as following one more key."""
-    postings_per_core: int = 500_000
+    postings_per_core: int = 1_000_000
     """Scanning this many postings on every core costs as much as starting one more level."""
     max_keys: int = 50_000
     """A headline that would follow more keys than this at once is scanned."""
@@ -68,11 +68,12 @@ class TitleSearch:
             raise ValueError("k must be at least 1, and quality above 0 and at most 1.")
         self._index = index
         self._k = k
-        self._scoped = scopes is not None
-        self._earlier_only = earlier_only
         self._quality = quality
         self._costs = costs
-        documents = index.documents.join(scopes, "seq") if self._scoped else index.documents
+        self._limits = ["before"] if earlier_only else []
+        self._empty_key = (F.lit("") if scopes is None else F.col("scope").cast("string")).alias("key")
+        self._saturation = bm25.saturation(F.col("tf"), F.col("dl"), index.avgdl)
+        documents = index.documents if scopes is None else index.documents.join(scopes, "seq")
         self._pool = materialize(self._without_surplus_copies(documents))
 
     def hits(self, probes: DataFrame) -> DataFrame:
@@ -80,18 +81,16 @@ class TitleSearch:
 
         Equal scores go to the smallest ``seq``. Probes with the same terms are searched once.
         """
-        limits = ["before"] if self._earlier_only else []
-        question = F.struct("terms", self._root_key().alias("root"), *limits)
-        asking = count_terms(probes, self._index.stop_words).select(*probes.columns, question.alias("question"))
-        asking = materialize(asking.withColumn("wording", digest(F.to_json("question"))))
-        answers = self._answer(asking.select("wording", "question.*").distinct())
+        question = ["terms", "tfs", self._empty_key, *self._limits]
+        asking = count_terms(probes, self._index.stop_words).withColumn("wording", digest(F.to_json(F.struct(*question))))
+        answers = self._answer(asking.select("wording", *question).distinct())
         hits = F.coalesce("hits", F.array()).alias("hits")
         return skew_join(asking, answers, "wording").select(*probes.columns, hits)
 
     def _answer(self, questions: DataFrame) -> DataFrame:
         """Run the levels until every question is settled or cheap to scan, then scan."""
         queries = self._plan(questions)
-        parents = self._pool.withColumns({"tfs": F.lit(""), "weight": F.lit(0.0)})
+        parents = self._pool.selectExpr("*", "'' AS repeats", "0D AS weight")
         postings = None
         settled = []
         while True:
@@ -102,24 +101,19 @@ class TitleSearch:
             costly = queries.where("costly")
             if self._is_cheap_to_scan(costly):
                 return self._scan(reduce(DataFrame.unionByName, settled, queries), postings)
-            settled.append(queries.where(~F.col("costly")))
+            settled.append(queries.where("NOT costly"))
             queries = costly
             parents = self._holders_of_open_keys(held, queries)
 
-    def _root_key(self) -> Column:
-        return F.col("scope").cast("string") if self._scoped else F.lit("")
-
-    def _saturation(self, tf: Column) -> Column:
-        return bm25.saturation(tf, F.col("dl"), self._index.avgdl)
-
     def _without_surplus_copies(self, documents: DataFrame) -> DataFrame:
         """Of documents with the same terms only the first k can ever be hits.
 
-        ``peak`` is the most that a document earns of any term's idf.
+        ``peak`` is the largest share of a term's idf that the document earns.
         """
-        rooted = documents.select(self._root_key().alias("key"), "seq", "dl", "terms", F.to_json("terms").alias("bag"))
-        firsts = top_rows_by_key(rooted, ["bag", "key"], ["seq"], self._k)
-        return firsts.select("key", "seq", "dl", "terms", self._saturation(F.array_max("terms.tf")).alias("peak"))
+        rooted = documents.select(self._empty_key, "seq", "dl", "terms", "tfs", F.xxhash64("terms").alias("sort_aid"))
+        firsts = top_rows_by_key(rooted, ["sort_aid", "key", "terms", "tfs"], ["seq"], self._k)
+        peak = bm25.saturation(F.array_max("tfs"), F.col("dl"), self._index.avgdl)
+        return firsts.select("key", "seq", "dl", "terms", "tfs", peak.alias("peak"))
 
     def _plan(self, questions: DataFrame) -> DataFrame:
         """One row of search state per question that has a term in the index.
@@ -127,20 +121,22 @@ class TitleSearch:
         ``plan`` lists its terms, rarest first. A term's ``boost`` is its idf times its repeats,
         and ``rest`` sums the boosts of the commoner terms. ``open`` starts with the empty key.
         """
-        identity = [name for name in questions.columns if name != "terms"]
-        terms = skew_join(questions.select(*identity, F.inline("terms")), self._index.terms, "term", "inner")
-        commoner = Window.partitionBy("wording").orderBy(F.desc("df"), F.desc("term"))
-        rest = F.sum("boost").over(commoner.rowsBetween(Window.unboundedPreceding, -1))
-        steps = terms.withColumn("boost", F.col("tf") * F.col("idf")).withColumn("rest", F.coalesce(rest, F.lit(0.0)))
+        identity = ["wording", "key", *self._limits]
+        terms = skew_join(questions.select(*identity, each_term()), self._index.terms, "term", "inner")
+        from_commonest = Window.partitionBy("wording").orderBy(F.desc("df"), F.desc("term"))
+        steps = terms.withColumn("boost", F.expr("tf * idf"))
+        steps = steps.withColumn("rest", F.sum("boost").over(from_commonest) - F.col("boost"))
         plan = F.sort_array(F.collect_list(F.struct("df", "term", "idf", "boost", "rest")))
-        empty_key = F.struct(
-            F.col("root").alias("key"),
-            F.lit(0).alias("used"),
-            F.lit(0.0).alias("gained"),
-            F.lit(bm25.K1 + 1).alias("peak"),
+        return materialize(
+            steps.groupBy(*identity)
+            .agg(plan.alias("plan"))
+            .selectExpr(
+                "* EXCEPT (key)",
+                "monotonically_increasing_id() AS query_id",
+                f"array(struct(key, 0 AS used, 0D AS gained, {bm25.K1 + 1}D AS peak)) AS open",
+                "0D AS floor",
+            )
         )
-        start = {"query_id": F.monotonically_increasing_id(), "open": F.array(empty_key), "floor": F.lit(0.0)}
-        return materialize(steps.groupBy(*identity).agg(plan.alias("plan")).withColumns(start).drop("root"))
 
     def _asked_keys(self, queries: DataFrame) -> DataFrame:
         """Extend every open key by each commoner term with which it could still reach the floor.
@@ -148,32 +144,32 @@ class TitleSearch:
         ``used`` counts the plan's terms up to the key's last, ``gained`` sums the key's boosts,
         and ``reach`` adds the boosts of all terms after it.
         """
-        parents = spread(queries, "query_id").select("query_id", "floor", "plan", F.inline("open"))
-        later_steps = F.slice("plan", F.col("used") + 1, F.size("plan"))
-        steps = parents.select("*", F.posexplode(later_steps).alias("skipped", "step"))
-        gained = F.col("gained") + F.col("step.boost")
-        reach = gained + F.col("step.rest")
-        return steps.where(reach * F.col("peak") >= F.col("floor")).select(
-            "query_id",
-            F.concat_ws(" ", "step.term", "key").alias("key"),
-            (F.col("used") + F.col("skipped") + 1).alias("used"),
-            gained.alias("gained"),
-            reach.alias("reach"),
-            "step.idf",
+        return (
+            queries.selectExpr("query_id", "floor", "plan", "inline(open)")
+            .selectExpr("*", "posexplode(slice(plan, used + 1, size(plan))) AS (skipped, step)")
+            .withColumn("reach", F.expr("gained + step.boost + step.rest"))
+            .where("reach * peak >= floor")
+            .selectExpr(
+                "query_id",
+                "concat_ws(' ', step.term, key) AS key",
+                "used + skipped + 1 AS used",
+                "gained + step.boost AS gained",
+                "reach",
+                "step.idf",
+            )
         )
 
     def _held_keys(self, parents: DataFrame, asked: DataFrame) -> DataFrame:
         """One row per asked key and document that holds it, with the ``weight`` it earns there."""
-        grown = parents.select("key", "tfs", "weight", "seq", "dl", "peak", F.inline("terms"))
-        grown = grown.withColumn("key", F.concat_ws(" ", "term", "key"))
+        grown = parents.select("*", each_term()).withColumn("key", F.concat_ws(" ", "term", "key"))
         held = skew_join(grown, asked.select("key", "idf").distinct(), "key", "inner")
-        weight = F.col("weight") + F.col("idf") * self._saturation(F.col("tf"))
-        tfs = F.concat_ws(" ", "tfs", "tf")
-        return materialize(held.select("key", tfs.alias("tfs"), weight.alias("weight"), "seq", "dl", "peak"))
+        weight = (F.col("weight") + F.col("idf") * self._saturation).alias("weight")
+        repeats = F.concat_ws(" ", "repeats", "tf").alias("repeats")
+        return materialize(held.select("key", repeats, weight, "seq", "dl", "peak"))
 
     def _holders_of_open_keys(self, held: DataFrame, queries: DataFrame) -> DataFrame:
         open_keys = queries.select(F.explode("open.key").alias("key")).distinct()
-        return skew_join(held, open_keys, "key", "left_semi").join(self._pool.select("seq", "terms"), "seq")
+        return skew_join(held, open_keys, "key", "left_semi").join(self._pool.select("seq", "terms", "tfs"), "seq")
 
     def _leaders(self, held: DataFrame) -> DataFrame:
         """The documents that could be among the k best on a key's terms alone.
@@ -181,76 +177,69 @@ class TitleSearch:
         Documents with the same length and repeats score alike, so the first k of them suffice.
         Longer ones lose to k shorter ones, unless a probe may see only the earlier documents.
         """
-        firsts = top_rows_by_key(held, ["key", "tfs", "dl"], ["seq"], self._k)
-        if not self._earlier_only:
-            shortest_first = Window.partitionBy("key", "tfs").orderBy("dl", "seq")
-            behind = F.nth_value("weight", self._k).over(shortest_first) - F.col("weight")
-            firsts = firsts.withColumn("behind", F.coalesce(behind, F.lit(0.0))).where(F.col("behind") <= _TIE_MARGIN)
+        firsts = top_rows_by_key(held, ["key", "repeats", "dl"], ["seq"], self._k)
+        if not self._limits:
+            kth_weight = F.nth_value("weight", self._k).over(Window.partitionBy("key", "repeats").orderBy("dl", "seq"))
+            firsts = firsts.withColumn("cut", kth_weight - _TIE_MARGIN).where("cut IS NULL OR weight >= cut")
         return firsts.select("key", "seq")
 
     def _score_level(self, queries: DataFrame, asked: DataFrame, held: DataFrame) -> DataFrame:
-        """Score the leaders of the asked keys, raise the floors, and see which keys stay open.
-
-        ``unscanned`` lists the single terms that stay open; scanning those finishes a query.
-        """
-        candidates = skew_join(asked, self._leaders(held), "key", "inner")
+        """Score the leaders of the asked keys, and keep the keys that have other documents too."""
         sizes = held.groupBy("key").agg(F.count("*").alias("n_holders"), F.max("peak").alias("peak"))
         crowded = (
             skew_join(asked, sizes.where(F.col("n_holders") > self._k), "key", "inner")
             .groupBy("query_id")
             .agg(F.collect_list(F.struct("key", "used", "gained", "reach", "n_holders", "peak")).alias("open"))
         )
-        state = (
-            queries.drop("hits", "open")
-            .join(self._best(queries, candidates), "query_id")
-            .join(crowded, "query_id", "left")
-            .withColumn("floor", F.get("hits", self._k - 1)["score"] / self._quality - _TIE_MARGIN)
-        )
+        best = self._best(queries, skew_join(asked, self._leaders(held), "key"))
+        state = queries.drop("hits", "open").join(best, "query_id").join(crowded, "query_id", "left")
+        return materialize(self._close_keys(state))
 
-        def still_open(keys: str) -> Column:
-            return F.filter(
-                keys, lambda key: (key["used"] < F.size("plan")) & (key["reach"] * key["peak"] >= F.col("floor"))
-            )
-
-        def total(values: Column | str) -> Column:
-            return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
+    def _close_keys(self, queries: DataFrame) -> DataFrame:
+        """Raise the floors, drop the keys that cannot reach them, and price what is left.
 
+        ``unscanned`` lists the single terms that stay open; scanning those finishes a query.
+        A query is ``costly`` if that would take longer than extending its open keys.
+        """
+        floor = F.get("hits", self._k - 1)["score"] / self._quality - _TIE_MARGIN
+        stays_open = "held -> held.used < size(plan) AND held.reach * held.peak >= floor"
         single_terms = "unscanned" if "unscanned" in queries.columns else "open"
-        state = state.withColumns({"open": still_open("open"), "unscanned": still_open(single_terms)})
-        state = state.withColumn("unscanned", F.when(F.size("open") > 0, F.col("unscanned")))
-        state = state.withColumn("scan_cost", total("unscanned.n_holders"))
-        n_keys = total(F.transform("open.used", lambda used: F.size("plan") - used))
+        n_keys = F.expr("aggregate(open, 0L, (n, held) -> n + size(plan) - held.used)")
         costly = (F.col("scan_cost") > n_keys * self._costs.postings_per_key) & (n_keys <= self._costs.max_keys)
-        return materialize(state.withColumn("costly", F.coalesce(costly, F.lit(False))))
+        return (
+            queries.withColumn("floor", floor)
+            .withColumn("open", F.expr(f"filter(open, {stays_open})"))
+            .withColumn("unscanned", F.expr(f"if(size(open) > 0, filter({single_terms}, {stays_open}), NULL)"))
+            .withColumn("scan_cost", F.expr("aggregate(unscanned, 0L, (n, held) -> n + held.n_holders)"))
+            .withColumn("costly", costly.eqNullSafe(True))
+        )
 
     def _is_cheap_to_scan(self, queries: DataFrame) -> bool:
         cores = queries.sparkSession.sparkContext.defaultParallelism
         return (queries.agg(F.sum("scan_cost")).first()[0] or 0) <= cores * self._costs.postings_per_core
 
     def _scan(self, queries: DataFrame, postings: DataFrame) -> DataFrame:
-        """Finish the queries by scoring what their open terms' documents may still contribute."""
-        terms = spread(queries, "query_id").select("query_id", "floor", F.inline("unscanned")).drop("peak")
-        candidates = skew_join(terms, postings, "key", "inner").where(F.col("reach") * F.col("peak") >= F.col("floor"))
+        """Finish the queries by scoring those holders of their open terms that could reach the floor."""
+        terms = queries.selectExpr("query_id", "floor", "inline(unscanned)").drop("peak")
+        candidates = skew_join(terms, postings, "key").where("peak IS NULL OR reach * peak >= floor")
         return queries.select("query_id", "wording").join(self._best(queries, candidates), "query_id").drop("query_id")
 
     def _best(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Score ``(query_id, seq)`` candidates in full, and merge them into each query's ``hits``."""
-        limits = ["before"] if self._earlier_only else []
-        boosts = queries.select("query_id", F.map_from_arrays("plan.term", "plan.boost").alias("boosts"), *limits)
-        pairs = skew_join(candidates.select("query_id", "seq"), self._pool.select("seq", "dl", "terms"), "seq")
-        pairs = skew_join(pairs, boosts, "query_id")
-        if self._earlier_only:
-            pairs = pairs.where(F.col("seq") < F.col("before"))
-
-        def add_term(score: Column, held: Column) -> Column:
-            earned = F.try_element_at("boosts", held["term"]) * self._saturation(held["tf"])
-            return score + F.coalesce(earned, F.lit(0.0))
-
-        scored = pairs.select("query_id", "seq", F.aggregate("terms", F.lit(0.0), add_term).alias("score"))
+        boosts = queries.selectExpr("query_id", "map_from_arrays(plan.term, plan.boost) AS boosts", *self._limits)
+        pairs = skew_join(candidates.select("query_id", "seq").distinct(), self._pool, "seq")
+        pairs = skew_join(pairs, boosts, "query_id").where("seq < before" if self._limits else "true")
+        earned = (F.try_element_at("boosts", "term") * self._saturation).alias("earned")
+        shared_terms = pairs.select("*", each_term()).select("query_id", "seq", earned).where("earned IS NOT NULL")
+        scored = shared_terms.groupBy("query_id", "seq").agg(F.sum("earned").alias("score"))
         if "hits" in queries.columns:
-            scored = scored.unionByName(queries.select("query_id", F.inline("hits")))
-        # A document may come up under several keys; its copies share a dense rank.
+            scored = scored.unionByName(queries.selectExpr("query_id", "inline(hits)"))
+        # An earlier hit may come up again; its two rows share a dense rank.
         best_first = Window.partitionBy("query_id").orderBy(bm25.score_steps(F.col("score")).desc(), "seq")
-        ranked = scored.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= self._k)
-        in_order = F.sort_array(F.collect_set(F.struct("rank", F.struct("seq", "score").alias("hit"))))
-        return ranked.groupBy("query_id").agg(in_order["hit"].alias("hits"))
+        return (
+            scored.withColumn("rank", F.dense_rank().over(best_first))
+            .where(F.col("rank") <= self._k)
+            .dropDuplicates(["query_id", "rank"])
+            .groupBy("query_id")
+            .agg(F.expr("sort_array(collect_list(struct(rank, struct(seq, score) AS hit))).hit AS hits"))
+        )

@@ -9,22 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.functions import bm25
-from newsvet.functions.arrays import run_lengths
+from newsvet.functions.arrays import pinned, run_lengths
 from newsvet.functions.text import title_terms, without_stop_words
 from newsvet.operators.partitioning import skew_join
 from newsvet.scratch import materialize
 
 
 def count_terms(headlines: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
-    """Add ``terms``, the title's sorted ``(term, tf)`` pairs, and ``dl``, its number of terms."""
+    """Add the title's distinct sorted ``terms``, their counts ``tfs``, and the sum of those, ``dl``."""
     words = F.sort_array(without_stop_words(title_terms("title"), stop_words))
-    counted = {"terms": run_lengths("_words", "term", "tf"), "dl": F.size("_words")}
-    return headlines.withColumn("_words", words).withColumns(counted).drop("_words")
+    counted = {"terms": F.array_distinct("_words"), "tfs": run_lengths("_words"), "dl": F.size("_words")}
+    return headlines.withColumn("_words", pinned(words)).withColumns(counted).drop("_words")
+
+
+def each_term() -> Column:
+    """A generator of ``term`` and ``tf`` for a row with counted terms."""
+    return F.inline(F.arrays_zip("terms", "tfs")).alias("term", "tf")
 
 
 def invert(documents: DataFrame) -> DataFrame:
     """The postings of documents with counted terms: one row per term and document."""
-    return documents.select(F.inline("terms"), "doc_id", "seq", "dl")
+    return documents.select(each_term(), "doc_id", "seq", "dl")
 
 
 def term_statistics(postings: DataFrame, n_documents: Column | int) -> DataFrame:
@@ -37,7 +42,7 @@ def term_statistics(postings: DataFrame, n_documents: Column | int) -> DataFrame
 class TitleIndex:
     """The documents that have terms, and the statistics that BM25 needs of them.
 
-    ``documents`` has ``doc_id``, ``seq``, ``terms`` and ``dl``. ``seq`` is unique, may be of any
+    ``documents`` has ``doc_id``, ``seq`` and counted terms. ``seq`` is unique, may be of any
     sortable type, and breaks ties in favour of the smallest.
     """
 
@@ -56,8 +61,9 @@ class TitleIndex:
     @classmethod
     def from_postings(cls, postings: DataFrame) -> TitleIndex:
         """Make stored postings searchable again."""
-        terms = F.sort_array(F.collect_list(F.struct("term", "tf")))
-        return cls._of_documents(postings.groupBy("doc_id", "seq", "dl").agg(terms.alias("terms")))
+        held = F.sort_array(F.collect_list(F.struct("term", "tf")))
+        documents = postings.groupBy("doc_id", "seq", "dl").agg(held["term"].alias("terms"), held["tf"].alias("tfs"))
+        return cls._of_documents(materialize(documents))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TitleIndex:
@@ -65,7 +71,7 @@ class TitleIndex:
 
     @classmethod
     def _of_documents(cls, documents: DataFrame, stop_words: Collection[str] = ()) -> TitleIndex:
-        documents = materialize(documents).where(F.col("dl") > 0)
+        documents = documents.where(F.col("dl") > 0)
         n_documents, avgdl = documents.agg(F.count("*"), F.avg("dl")).first()
         terms = term_statistics(invert(documents), n_documents)
         return cls(documents, terms, n_documents, avgdl or 1.0, stop_words)

@@ -62,8 +62,11 @@ class Vocabulary:
         """Add the ascending ``indices`` of the known ``bigrams``, their ``counts`` and sum ``n_known``."""
         known = self._dictionary.translate(texts, "bigrams", "_known")
         known = known.withColumn("_known", F.sort_array(F.array_compact("_known")))
-        return known.withColumn("_runs", run_lengths("_known", "indices", "counts")).select(
-            *texts.columns, "_runs.indices", "_runs.counts", F.size("_known").alias("n_known")
+        return known.select(
+            *texts.columns,
+            F.array_distinct("_known").alias("indices"),
+            run_lengths("_known").alias("counts"),
+            F.size("_known").alias("n_known"),
         )
 
     def with_features(self, texts: DataFrame) -> DataFrame:

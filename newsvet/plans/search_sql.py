@@ -63,10 +63,13 @@ FROM (SELECT DISTINCT submission_id, title FROM submissions WHERE title <> '') L
 """
 
 STRICT_BEST_HITS = f"""
-SELECT s.title, strong.doc_id, strong.score, strong.doc_id IS DISTINCT FROM plain.doc_id AS changed
-FROM ({_SUBMITTED}) s
-LEFT JOIN ({_hits(1)}) plain ON plain.title = s.title
-LEFT JOIN ({_hits(1, kept=f"term NOT IN {_STOP_WORDS}")}) strong ON strong.title = s.title AND round(strong.score, 6) >= 5
+SELECT title, max(doc_id) FILTER (is_strict) AS doc_id, max(score) FILTER (is_strict) AS score,
+       max(doc_id) FILTER (is_strict) IS DISTINCT FROM max(doc_id) FILTER (NOT is_strict) AS changed
+FROM (SELECT title FROM submissions WHERE title <> ''
+      UNION ALL BY NAME SELECT *, false AS is_strict FROM ({_hits(1)})
+      UNION ALL BY NAME SELECT *, true AS is_strict FROM ({_hits(1, kept=f"term NOT IN {_STOP_WORDS}")})
+                        WHERE round(score, 6) >= 5)
+GROUP BY title
 """
 
 STOP_WORD_MATCHES = f"""
