@@ -18,6 +18,10 @@ def pinned(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def count_where(values: Column | str, condition: Callable[[Column], Column]) -> Column:
     """The number of elements that meet ``condition``."""
     return F.size(F.filter(values, condition))
@@ -25,7 +29,7 @@ def count_where(values: Column | str, condition: Callable[[Column], Column]) ->
 
 def run_lengths(ordered: str) -> Column:
     """How often each distinct element of a sorted array column occurs, in linear time."""
-    length = F.size(ordered)
-    ends = F.filter(F.sequence(F.lit(1), length), lambda end: ~F.get(ordered, end).eqNullSafe(F.get(ordered, end - 1)))
-    gaps = let(ends, lambda found: F.transform(found, lambda end, run: end - F.coalesce(F.get(found, run - 1), F.lit(0))))
-    return F.when(F.size(F.array_distinct(ordered)) == length, F.array_repeat(F.lit(1), length)).otherwise(gaps)
+    ends = f"filter(sequence(1, size({ordered})), last -> NOT get({ordered}, last) <=> {ordered}[last - 1])"
+    gaps = "ends -> transform(ends, (last, run) -> last - coalesce(get(ends, run - 1), 0))"
+    no_repeats = f"size(array_distinct({ordered})) = size({ordered})"
+    return F.expr(f"if({no_repeats}, array_repeat(1, size({ordered})), transform(array({ends}), {gaps})[0])")

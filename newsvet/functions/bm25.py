@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 K1 = 1.2
 B = 0.75
 
-# Scores are ranked in steps of this size, so that the order of a summation cannot break a tie.
-SCORE_STEP = 1e-6
+# Scores are ranked in whole millionths, so that the order of a summation cannot break a tie.
+STEPS_PER_POINT = 1_000_000
 
 
 def idf(df: Column, n_documents: Column | int) -> Column:
@@ -23,5 +23,5 @@ def saturation(tf: Column, dl: Column, avgdl: float) -> Column:
 
 
 def score_steps(score: Column) -> Column:
-    """A score as the nearest whole number of ``SCORE_STEP``, which is what rankings compare."""
-    return F.floor(score * round(1 / SCORE_STEP) + 0.5)
+    """A score as the nearest whole number of steps, which is what rankings compare."""
+    return F.floor(score * STEPS_PER_POINT + 0.5)

@@ -10,8 +10,9 @@ from newsvet.functions.arrays import let
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
+    "columnNameOfCorruptRecord": "_broken",
 }
+_LAST_BRACE = r"\}[ \t\r\n]*\z"
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -20,22 +21,16 @@ def parse_object(text: Column, fields: str) -> Column:
     ``fields`` is DDL with the types ``string`` and ``variant`` only, which accept any JSON value:
     a value that is no string reads as its compact JSON text. The last of repeated names counts.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the middle of a list, between two seals that hold its hash. Only a text that is one whole
-    value yields three elements with both seals in place.
+    Spark's parser stops after the first value and ignores what follows. So a seal that holds the
+    text's hash is put before its last brace, and is only found if that brace ends the first value.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(
-        F.lit('{"items":[{"_seal":'), seal, F.lit("},"), text, F.lit(',{"_seal":'), seal, F.lit("}]}")
-    )
-    schema = f"items array<struct<_seal string, {fields}>>, broken string"
-
-    def middle(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
-        return F.when(parsed["broken"].isNull() & (F.size(items) == 3) & intact, F.get(items, 1))
-
-    return F.when(F.is_valid_utf8(text), let(F.from_json(sealed, schema, _STRICT), middle))
+    checksum = F.xxhash64(text)
+    comma = F.when(text.contains('"'), ",").otherwise("")
+    seal = F.concat(comma, F.lit('"_seal":'), checksum.cast("string"), F.lit("}"))
+    sealed = F.regexp_replace(text, F.lit(_LAST_BRACE), seal)
+    parsed = F.from_json(sealed, f"{fields}, _seal bigint, _broken string", _STRICT)
+    intact = let(parsed, lambda found: F.when(found["_broken"].isNull() & (found["_seal"] == checksum), found))
+    return F.when(F.is_valid_utf8(text), intact)
 
 
 def json_object(*fields: Column | str) -> Column:

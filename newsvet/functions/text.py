@@ -11,8 +11,6 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsvet.functions.arrays import let
-
 # The topics store keeps an article's word pairs as one text, joined by this.
 BIGRAM_SEPARATOR = ", "
 
@@ -45,28 +43,25 @@ def letter_tokens(text: Column | str) -> Column:
     return raw_tokens(F.regexp_replace(text, r"[^\p{L}\s]+", ""))
 
 
-def is_stop_word(token: Column, stop_words: Collection[str]) -> Column:
-    """Whether a token, in any case, is among the lower-cased ``stop_words``."""
-    return F.lower(token).isin(sorted(stop_words))
+def _sql_text(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
-def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
+def without_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Column:
+    """The tokens that, in any case, are not among the lower-cased ``stop_words``."""
     if not stop_words:
-        return tokens
-    return F.filter(tokens, lambda token: ~is_stop_word(token, stop_words))
-
-
-def ngrams(tokens: Column | str, n: int = 2) -> Column:
-    """Every ``n`` neighbouring tokens joined by a space, in order; none if there are too few."""
+        return F.col(tokens) if isinstance(tokens, str) else tokens
+    # As SQL text the list reaches the JVM in one call instead of several for every word.
+    listed = ", ".join(map(_sql_text, sorted(stop_words)))
+    return F.call_function("filter", tokens, F.expr(f"token -> lower(token) NOT IN ({listed})"))
 
-    def windows(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0)))
-        return F.transform(
-            starts,
-            lambda word, at: F.concat_ws(" ", word, *(F.get(words, at + i) for i in range(1, n))),
-        )
 
-    return let(tokens, windows)
+def ngrams(tokens: str, n: int = 2) -> Column:
+    """Every ``n`` neighbours of an array column joined by a space, in order; none if there are too few."""
+    neighbours = ", ' ', ".join(["word", *(f"{tokens}[place + {offset}]" for offset in range(1, n))])
+    starts = f"slice({tokens}, 1, greatest(size({tokens}) - {n - 1}, 0))"
+    return F.expr(f"transform({starts}, (word, place) -> concat({neighbours}))")
 
 
 def join_bigrams(bigrams: Column | str) -> Column:

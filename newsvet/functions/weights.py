@@ -1,12 +1,10 @@
-"""Topic weights, and conversions between arrays and Spark ML's vectors."""
+"""Reading the topic weights of an article."""
 
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 N_TOPICS = 5
 
@@ -32,15 +30,3 @@ def lead_margin(weights: Column | str) -> Column:
 def vector_values(vector: Column) -> Column:
     """A vector's values as an array of doubles; none for null."""
     return F.when(vector.isNotNull(), vector_to_array(vector)).otherwise(F.array())
-
-
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """A sparse vector from ascending ``indices`` and their ``values``.
-
-    Spark has no function that builds one, but its JSON reader does, which avoids a Python UDF.
-    """
-    stored_form = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema)["vector"]

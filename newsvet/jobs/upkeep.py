@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from newsvet.operators.dashboard import all_panels
 from newsvet.operators.ratings import refreshed_articles
 from newsvet.operators.requests import distinct_titles
-from newsvet.operators.topics import TopicModel, TopicSettings, stored_texts, topic_records
+from newsvet.operators.topics import TopicModel, TopicSettings, rescored_records, stored_corpus
+from newsvet.parallel import side_by_side
+from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.factcheck import Ask, fetch_replies
 from newsvet.sources.outputs import Output
@@ -34,12 +36,14 @@ def refresh_ratings(store: RatingsStore, responses: DataFrame) -> None:
 
 def backfill_topics(topics: DataFrame, output_path: str, settings: TopicSettings = TopicSettings()) -> Output:
     """Rescore a topics store with one model, into the output's parts ``topics`` and ``model``."""
-    texts = stored_texts(topics)
-    model = TopicModel.fit(texts, settings)
+    corpus = materialize(stored_corpus(topics))
+    model = TopicModel.fit(corpus, settings)
     output = Output(topics.sparkSession, output_path)
     with output.replace() as version:
-        model.save(f"{version.path}/model")
-        topic_records(model.score(texts)).write.parquet(f"{version.path}/topics")
+        side_by_side(
+            lambda: model.save(f"{version.path}/model"),
+            lambda: rescored_records(topics, corpus, model).write.parquet(f"{version.path}/topics"),
+        )
     return output
 
 

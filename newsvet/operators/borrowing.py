@@ -37,27 +37,28 @@ def shared_content_groups(articles: DataFrame) -> DataFrame:
 
 
 def _lenders(articles: DataFrame) -> DataFrame:
-    """Links from each article's seq to that of its best earlier match with the same text."""
-    texts = with_content(articles).select("seq", "title", digest("content").alias("text"))
-    shared = texts.groupBy("text").agg(F.min("seq").alias("scope"), F.count("*").alias("n")).where(F.col("n") > 1)
-    holders = materialize(skew_join(texts, shared, "text", "inner").select("seq", "title", "scope"))
-    search = TitleSearch(TitleIndex.build(articles), scopes=holders.select("seq", "scope"), earlier_only=True)
-    found = search.hits(holders.withColumnRenamed("seq", "before"))
-    return materialize(found.select(F.col("before").alias("node"), F.explode("hits.seq").alias("parent")))
+    """Links from each article's id to that of its best earlier match with the same text."""
+    texts = articles.withColumn("text", F.base64(digest("content")))
+    search = TitleSearch(TitleIndex.build(texts, keep=["text"]), scope="text", earlier_only=True)
+    borrowers = with_content(texts).selectExpr("doc_id AS node", "seq AS before", "title", "text")
+    firsts = borrowers.groupBy("text").agg(F.min("before").alias("first"))
+    latecomers = skew_join(borrowers, firsts, "text").where("before > first")
+    return materialize(search.hits(latecomers, "node").selectExpr("node", "doc_id AS parent"))
 
 
 def content_lineage(articles: DataFrame) -> DataFrame:
     """Trace each article's text back, lender by lender, to the article that first held it."""
     links = _lenders(articles)
-    names = with_content(articles).select(F.col("seq").alias("node"), "doc_id")
-    traced = names.join(links.join(find_roots(links), "node"), "node", "left")
-    for role in ("parent", "root"):
-        traced = skew_join(traced, names.toDF(role, f"{role}_doc_id"), role)
-    return traced.select(
-        "doc_id",
-        "parent_doc_id",
-        F.coalesce("root_doc_id", "doc_id").alias("root_doc_id"),
-        F.coalesce("depth", F.lit(0)).cast("int").alias("depth"),
+    traced = links.join(find_roots(links), "node").withColumnRenamed("node", "doc_id")
+    return (
+        with_content(articles)
+        .join(traced, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("parent").alias("parent_doc_id"),
+            F.coalesce("root", "doc_id").alias("root_doc_id"),
+            F.coalesce("depth", F.lit(0)).cast("int").alias("depth"),
+        )
     )
 
 

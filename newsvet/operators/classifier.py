@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,6 +17,7 @@ from newsvet.functions.weights import vector_values
 from newsvet.locations import Location
 from newsvet.operators.text import TextPreparation
 from newsvet.operators.vocabulary import MAX_VOCABULARY, Vocabulary
+from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
 
 SOUND_STORY, FALSE_STORY = LABELS = (0, 1)
@@ -47,16 +49,19 @@ class StoryClassifier:
         cls, articles: DataFrame, text: TextPreparation, settings: ClassifierSettings = ClassifierSettings()
     ) -> StoryClassifier:
         """Train on the ``content`` of the articles whose ``label`` is 0 or 1."""
-        labelled = articles.where(F.col("label").isin(*LABELS)).select("label", "content")
-        examples = materialize(text.with_bigrams(labelled).drop("content"))
-        vocabulary = Vocabulary.fit(examples, settings.max_vocabulary)
-        label_counts = dict(examples.groupBy("label").count().collect())
+        labelled = articles.where(F.col("label").isin(*LABELS))
+        examples = materialize(text.corpus(labelled, "label").drop("content"))
+        vocabulary, label_counts = side_by_side(
+            lambda: Vocabulary.fit(examples, settings.max_vocabulary),
+            lambda: dict(examples.groupBy("label").count().collect()),
+        )
         if len(label_counts) < len(LABELS):
             return cls(settings, text, vocabulary, None)
         regression = LogisticRegression(
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
             regParam=settings.regularisation,
+            weightCol="copies",
             probabilityCol="_probabilities",
             predictionCol="",
             rawPredictionCol="",
@@ -77,10 +82,8 @@ class StoryClassifier:
 
     def save(self, path: str) -> None:
         """Write the classifier to a new folder. The settings go last and mark it as complete."""
-        self.text.save(f"{path}/text")
-        self.vocabulary.save(f"{path}/vocabulary")
-        if self.regression is not None:
-            self.regression.save(f"{path}/regression")
+        parts = {"text": self.text, "vocabulary": self.vocabulary, "regression": self.regression}
+        side_by_side(*(partial(part.save, f"{path}/{name}") for name, part in parts.items() if part is not None))
         folder = Location(self.vocabulary.table.sparkSession, path)
         (folder / "settings.json").write_text(json.dumps(asdict(self.settings)))
 

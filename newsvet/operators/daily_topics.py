@@ -3,45 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import permutations
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsvet.functions.times import utc_day
 from newsvet.operators.topics import DESCRIPTION_SCHEMA, TopicModel, TopicSettings
+from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
 
-# A fit is a chain of short jobs, so several run side by side to keep the cluster busy.
-CONCURRENT_FITS = 8
-
 # The number of leading word pairs by which a topic is recognised in another fit.
 SIGNATURE_LENGTH = 200
 
 
-def describe_days(texts: DataFrame, n_bigrams: int = 10, settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """Fit a vocabulary and a model on each UTC day's texts, and list each topic's leading pairs."""
-    spark = texts.sparkSession
-    by_day = materialize(texts.select("bigrams", utc_day("sent_at").alias("day")), "day")
+def describe_days(corpus: DataFrame, n_bigrams: int = 10, settings: TopicSettings = TopicSettings()) -> DataFrame:
+    """Fit a vocabulary and a model on each ``day`` of a corpus, and list each topic's leading pairs.
+
+    Every fit is a distributed job of its own, so one day may hold any share of the texts.
+    """
+    by_day = materialize(corpus.select("bigrams", "copies", "day"), "day")
 
-    @inheritable_thread_target(spark)
-    def describe(day: Row) -> DataFrame:
-        model = TopicModel.fit(by_day.where(F.col("day") == day["day"]), settings)
+    def describe(day: date, n_messages: int) -> DataFrame:
+        model = TopicModel.fit(by_day.where(F.col("day") == day), settings)
         return model.describe(n_bigrams).select(
-            F.lit(day["day"]).alias("day"),
+            F.lit(day).alias("day"),
             "*",
-            F.lit(day["count"]).cast("bigint").alias("n_messages"),
+            F.lit(n_messages).cast("bigint").alias("n_messages"),
             F.lit(model.vocabulary.size).alias("vocabulary_size"),
         )
 
-    no_days = spark.createDataFrame([], f"day date, {DESCRIPTION_SCHEMA}, n_messages bigint, vocabulary_size int")
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        descriptions = pool.map(describe, by_day.groupBy("day").count().collect())
-        return reduce(DataFrame.unionByName, descriptions, no_days.limit(0))
+    days = by_day.groupBy("day").agg(F.sum("copies")).collect()
+    schema = f"day date, {DESCRIPTION_SCHEMA}, n_messages bigint, vocabulary_size int"
+    descriptions = side_by_side(*(partial(describe, *day) for day in days))
+    return reduce(DataFrame.unionByName, descriptions or [corpus.sparkSession.createDataFrame([], schema)])
 
 
 def _similarities(signatures: DataFrame) -> DataFrame:

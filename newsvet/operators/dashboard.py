@@ -43,7 +43,7 @@ def top_titles(topics: DataFrame, k: int = 20) -> DataFrame:
 
 def top_bigrams(topics: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent word pairs, with the number of articles that hold each."""
-    counts = bigram_frequencies(topics.select(split_bigrams("bigrams").alias("bigrams")))
+    counts = bigram_frequencies(topics.select(split_bigrams("bigrams").alias("bigrams"), F.lit(1).alias("copies")))
     return top_rows(counts.withColumnsRenamed({"tf": "n", "df": "n_docs"}), [F.desc("n"), "bigram"], k)
 
 

@@ -36,7 +36,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         for _ in range(_JUMPS_PER_PASS):
             growing = _jump(growing, paths)
         paths = materialize(paths.where("done").unionByName(growing))
-        if paths.where(~F.col("done")).isEmpty():
+        if paths.where(~F.col("done")).count() == 0:
             return paths.drop("done")
 
 
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _downhill(edges)
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    while not edges.isEmpty():
+    while edges.count():
         links = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = find_roots(materialize(links))
         merged = roots.select("node", F.col("root").alias("component"))

@@ -10,51 +10,51 @@ from pyspark.sql import functions as F
 from newsvet.functions.bm25 import score_steps
 from newsvet.functions.ratings import verdict
 from newsvet.functions.text import shared_terms, without_stop_words
+from newsvet.operators.ordering import top_rows_by_key
 from newsvet.operators.partitioning import skew_join
+from newsvet.operators.requests import distinct_titles
 from newsvet.operators.search import TitleSearch
 from newsvet.operators.title_index import TitleIndex
+from newsvet.parallel import side_by_side
 
 # The score that a match needs, without stop words, before its text is taken to be related.
 STRICT_MIN_SCORE = 5.0
 
 
-def _unpack_hits(probes: DataFrame, articles: DataFrame) -> DataFrame:
-    """Turn the array ``hits`` into rows of ``rank``, ``score`` and the article as struct ``hit``."""
-    kept = [name for name in probes.columns if name != "hits"]
-    ranked = probes.select(*kept, F.posexplode_outer("hits").alias("_position", "_hit")).select(
-        *kept, (F.col("_position") + 1).alias("rank"), "_hit.score", F.col("_hit.seq").alias("hit_seq")
-    )
-    stored = articles.select(F.col("seq").alias("hit_seq"), F.struct(*articles.columns).alias("hit"))
-    return skew_join(ranked, stored, "hit_seq").drop("hit_seq")
-
-
 class ArticleMatcher:
-    """Searches stored articles by title. The index is built once and serves any number of calls."""
+    """Finds stored articles by title. The index is built once and serves any number of calls."""
 
-    def __init__(self, articles: DataFrame, k: int = 1, *, stop_words: Collection[str] = (), quality: float = 1.0):
-        self._articles = articles
-        self._search = TitleSearch(TitleIndex.build(articles, stop_words), k, quality=quality)
+    def __init__(self, articles: DataFrame):
+        self._articles = articles.select("doc_id", F.struct(*articles.columns).alias("hit"))
+        self._search = TitleSearch(TitleIndex.build(articles))
 
-    def match(self, probes: DataFrame, min_score: float | None = None) -> DataFrame:
-        """One row per probe and hit, with ``rank``, ``score`` and the article as struct ``hit``.
+    def match(self, headlines: DataFrame) -> DataFrame:
+        """Add to rows with distinct titles the best article as struct ``hit``, and its ``score``.
 
-        A probe without a hit keeps one row, with nulls. Any shared term makes a hit, however
-        weak, unless ``min_score`` is given.
+        Any shared term makes a hit, however weak. A headline without one gets nulls.
         """
-        found = self._search.hits(probes)
-        if min_score is not None:
-            strong = F.filter("hits", lambda hit: score_steps(hit["score"]) >= score_steps(F.lit(min_score)))
-            found = found.withColumn("hits", strong)
-        return _unpack_hits(found, self._articles)
+        hits = skew_join(self._search.hits(headlines), self._articles, "doc_id")
+        return headlines.join(hits.select("title", "score", "hit"), "title", "left")
+
+
+def search_titles(headlines: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most relevant articles for each distinct headline."""
+    return TitleSearch(TitleIndex.build(articles), k).hits(headlines)
+
+
+def nearly_best_hits(headlines: DataFrame, articles: DataFrame, quality: float = 0.9) -> DataFrame:
+    """For each distinct headline, an article that scores at least ``quality`` times the best one."""
+    hits = TitleSearch(TitleIndex.build(articles), quality=quality).hits(headlines)
+    return headlines.join(hits.drop("rank"), "title", "left")
 
 
 def describe_best_hits(probes: DataFrame, articles: DataFrame) -> DataFrame:
     """Each probe's best article with its rating, and how much the two headlines have in common."""
-    return (
+    described = (
         ArticleMatcher(articles)
-        .match(probes)
+        .match(distinct_titles(probes))
         .select(
-            *probes.columns,
+            "title",
             "hit.doc_id",
             F.col("hit.title").alias("hit_title"),
             "hit.fake_news_rating",
@@ -63,16 +63,23 @@ def describe_best_hits(probes: DataFrame, articles: DataFrame) -> DataFrame:
             F.col("title").eqNullSafe(F.col("hit.title")).alias("same_title"),
         )
     )
+    return skew_join(probes, described, "title")
 
 
 def strict_best_hits(
     headlines: DataFrame, articles: DataFrame, stop_words: Collection[str], min_score: float = STRICT_MIN_SCORE
 ) -> DataFrame:
-    """Each headline's best strong match without stop words, and whether the plain search differs."""
-    plain = ArticleMatcher(articles).match(headlines).select("title", F.col("hit.doc_id").alias("plain_doc_id"))
-    strict = ArticleMatcher(articles, stop_words=stop_words).match(headlines, min_score)
-    changed = ~F.col("hit.doc_id").eqNullSafe(F.col("plain_doc_id"))
-    return strict.join(plain, "title").select("title", "hit.doc_id", "score", changed.alias("changed"))
+    """Each distinct headline's best strong match without stop words, and whether the plain search differs."""
+    plain, strict = side_by_side(
+        lambda: TitleSearch(TitleIndex.build(articles)).hits(headlines),
+        lambda: TitleSearch(TitleIndex.build(articles, stop_words)).hits(headlines),
+    )
+    strong = strict.where(score_steps(F.col("score")) >= score_steps(F.lit(min_score)))
+    return (
+        headlines.join(strong, "title", "left")
+        .join(plain.select("title", F.col("doc_id").alias("plain_doc_id")), "title", "left")
+        .select("title", "doc_id", "score", (~F.col("doc_id").eqNullSafe(F.col("plain_doc_id"))).alias("changed"))
+    )
 
 
 def stop_word_matches(submissions: DataFrame, articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -92,14 +99,10 @@ def stop_word_matches(submissions: DataFrame, articles: DataFrame, stop_words: C
 
 def related_articles(articles: DataFrame, k: int = 3) -> DataFrame:
     """Each article's ``k`` most relevant other articles, and whether their verdicts agree."""
-    judged = articles.select("doc_id", "seq", "title", verdict("fake_news_rating").alias("verdict"))
-    found = TitleSearch(TitleIndex.build(articles), k + 1).hits(judged)
-    others = F.slice(F.filter("hits", lambda hit: hit["seq"] != F.col("seq")), 1, k)
-    related = _unpack_hits(found.withColumn("hits", others), judged).where(F.isnotnull("score"))
-    return related.select(
-        "doc_id",
-        "rank",
-        F.col("hit.doc_id").alias("related_doc_id"),
-        "score",
-        (F.col("verdict") == F.col("hit.verdict")).alias("same_verdict"),
-    )
+    probes = articles.select(F.col("doc_id").alias("own_id"), "title")
+    hits = TitleSearch(TitleIndex.build(articles), k + 1).hits(probes, "own_id")
+    others = hits.toDF("doc_id", "rank_with_own", "related_doc_id", "score").where("doc_id <> related_doc_id")
+    related = top_rows_by_key(others, ["doc_id"], ["rank_with_own"], k)
+    verdicts = articles.select("doc_id", verdict("fake_news_rating").alias("verdict"))
+    judged = skew_join(related.join(verdicts, "doc_id"), verdicts.toDF("related_doc_id", "other"), "related_doc_id")
+    return judged.selectExpr("doc_id", "rank", "related_doc_id", "score", "verdict = other AS same_verdict")

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newsvet.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# monotonically_increasing_id counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
-
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The row that is last in ``order`` for each key, with aggregates over all the key's rows.
@@ -41,19 +38,6 @@ def top_rows_by_key(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def number_rows(rows: DataFrame, order: Order, output: str) -> DataFrame:
-    """Number all rows from 0: sort ranges of them in parallel, then offset each range's numbers."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    placed = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_place": place}))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("count").over(earlier), F.lit(0))
-    offsets = placed.groupBy("_range").count().select("_range", offset.alias("_offset"))
-    # There is one offset per shuffle partition, whatever the size of the data.
-    numbered = placed.join(F.broadcast(offsets), "_range")
-    return numbered.select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(output))
-
-
 def carry_forward(rows: DataFrame, key: str, order: Sequence[str], value: str, output: str) -> DataFrame:
     """Give each row the last non-null ``value`` among the earlier rows of its non-null ``key``.
 
@@ -61,21 +45,16 @@ def carry_forward(rows: DataFrame, key: str, order: Sequence[str], value: str, o
     table is cut into even ranges of key and order, each range is scanned on its own, and a key
     that spans ranges hands its closing value on to the next one.
     """
-    ranged = rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
+    ranged = materialize(rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()))
 
-    def last_before(column: str, partition: Sequence[str], by: Sequence[str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*by)
+    def last_before(column: str, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    closing = F.max_by(value, F.when(F.isnotnull(value), F.struct(*order)))
-    handed_on = (
-        ranged.groupBy(key, "_range")
-        .agg(closing.alias("_closing"))
-        .select(key, "_range", last_before("_closing", [key], ["_range"]).alias("_opening"))
-        .where(F.isnotnull("_opening"))
-    )
-    # Only a range's first key can have begun earlier, so this is at most one row per range.
-    opened = ranged.join(F.broadcast(handed_on), [key, "_range"], "left")
-    carried = F.coalesce(last_before(value, [key, "_range"], order), "_opening")
+    closing = F.max_by(F.struct(key, value), F.when(F.isnotnull(value), F.struct(key, *order)))
+    closings = ranged.groupBy("_range").agg(closing.alias("_closing"))
+    openings = closings.select("_range", last_before("_closing", Window.orderBy("_range")).alias("_opening"))
+    # There is one opening per shuffle partition, whatever the size of the data.
+    opened = ranged.join(F.broadcast(openings), "_range")
+    handed_on = F.when(F.col("_opening")[key] == F.col(key), F.col("_opening")[value])
+    carried = F.coalesce(last_before(value, Window.partitionBy(key, "_range").orderBy(*order)), handed_on)
     return opened.select(*rows.columns, carried.alias(output))

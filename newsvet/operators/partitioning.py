@@ -1,10 +1,12 @@
-"""Keeping all cores busy: joins that withstand hot keys, and spreading small inputs."""
+"""Keeping all cores busy: joins that withstand hot keys, and spreading small inputs and hot rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_PIECE = 1_000
+
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join on ``key`` where one value may hold a large share of ``rows``. Null matches nothing.
@@ -28,3 +30,10 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, unique_key)
+
+
+def restore_copies(corpus: DataFrame, n_partitions: int) -> DataFrame:
+    """Repeat each row ``copies`` times. A hot row is cut into pieces first, so partitions stay even."""
+    pieces = corpus.selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_PER_PIECE})) AS _left")
+    repeat = f"explode(array_repeat(0, int(least(_left, {_COPIES_PER_PIECE})))) AS _copy"
+    return pieces.repartition(n_partitions).selectExpr("*", repeat).drop("copies", "_left", "_copy")

@@ -1,245 +1,217 @@
-"""Exact top-k BM25 search of many headlines against many, without scoring all that share a word.
+"""Exact top-k BM25 search of many headlines against many, without pairing all that share a word.
 
 Joining headlines to documents on their terms is quadratic, because "the" is in a tenth of both.
-This search is a branch and bound over *keys*, a key being a set of terms, rarest first.
-
-1. Among the documents that share exactly a key's terms with a headline, short and early ones win,
-   whoever asks. So every key has a few *leaders*, and only those are scored. The first keys are
-   the single terms.
-2. A headline's k-th best score so far is its *floor*. A document not yet scored can only beat it
-   by holding further terms, so a key is closed once it has no more documents than leaders, or
-   once it could not reach the floor even together with all the headline's commoner terms.
-3. A headline whose open terms have few documents is finished by scanning those. The others extend
-   their open keys by one term and go back to 1.
-
-Each level costs a bounded number of rows per key, and nothing is skipped without proof.
+Instead, a document is looked for only under the rarest term that it shares with a headline:
+
+1. A headline makes one *ask* per term: "the best holders of this *key*, scored on it and on my
+   commoner terms". Equal asks are answered once.
+2. The headline's *floor* is a score that k documents are known to reach. An ask that cannot reach
+   it is dropped, which disposes of nearly all asks for common words.
+3. A key's asks and holders are cut into *tiles* of bounded size and scored there. If one side fits
+   a single tile, cutting the other at most doubles the rows, however hot the key is.
+4. A key is *crowded* if neither side fits. Then only its *leaders* are scored: the holders that
+   could win on the key alone. Any other winner shares a further term, so the asks that can still
+   reach the raised floor go back to step 1 with keys that are one term longer.
+
+Nothing is skipped without proof, and no row takes part in more scores than a tile is wide.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvet.functions import bm25
+from newsvet.functions.arrays import array_sum
 from newsvet.functions.text import digest
+from newsvet.kernels.tiles import best_in_tiles
 from newsvet.operators.ordering import top_rows_by_key
 from newsvet.operators.partitioning import skew_join
 from newsvet.operators.title_index import TitleIndex, count_terms, each_term
 from newsvet.scratch import materialize
 
 # A score this far below another may still tie with it, and then win by being stored earlier.
-_TIE_MARGIN = 2 * bm25.SCORE_STEP
+_TIE_MARGIN = 2 / bm25.STEPS_PER_POINT
 
 
 @dataclass(frozen=True)
-class SearchCosts:
-    """When to scan and when to extend keys. These change the running time, never the result."""
+class Tiling:
+    """How the work is cut up. These change the running time, never the result."""
 
-    postings_per_key: float = 20
-    """Scanning this many postings costs as much as following one more key."""
-    postings_per_core: int = 1_000_000
-    """Scanning this many postings on every core costs as much as starting one more level."""
-    max_keys: int = 50_000
-    """A headline that would follow more keys than this at once is scanned."""
+    side: int = 2_048
+    """A tile holds about this many asks and this many documents at most."""
+    rows_per_group: int = 100_000
+    """Tiles are scored in groups of about this many rows."""
+    max_key_terms: int = 4
+    """A key of this many terms is cut along both sides rather than made longer."""
 
 
+@dataclass(frozen=True)
 class TitleSearch:
-    """Finds the ``k`` best documents of an index for each of many headlines.
-
-    ``scopes`` (``seq``, ``scope``) restricts each probe to the documents with its ``scope``.
-    ``earlier_only`` restricts each probe to the documents with a ``seq`` below its ``before``.
-    ``quality`` below 1 settles for hits that provably score that share of the best ones.
-    """
-
-    def __init__(
-        self,
-        index: TitleIndex,
-        k: int = 1,
-        *,
-        scopes: DataFrame | None = None,
-        earlier_only: bool = False,
-        quality: float = 1.0,
-        costs: SearchCosts = SearchCosts(),
-    ):
-        if k < 1 or not 0 < quality <= 1:
+    """Finds the ``k`` best documents of an index for each of many headlines."""
+
+    index: TitleIndex
+    k: int = 1
+    scope: str | None = None
+    """A text column of both documents and probes; a probe sees only the documents that agree in it."""
+    earlier_only: bool = False
+    """A probe sees only the documents whose ``seq`` is below its own column ``before``."""
+    quality: float = 1.0
+    """Below 1, the search settles for hits that provably score that share of the best ones."""
+    tiling: Tiling = Tiling()
+
+    def __post_init__(self) -> None:
+        if self.k < 1 or not 0 < self.quality <= 1:
             raise ValueError("k must be at least 1, and quality above 0 and at most 1.")
-        self._index = index
-        self._k = k
-        self._quality = quality
-        self._costs = costs
-        self._limits = ["before"] if earlier_only else []
-        self._empty_key = (F.lit("") if scopes is None else F.col("scope").cast("string")).alias("key")
-        self._saturation = bm25.saturation(F.col("tf"), F.col("dl"), index.avgdl)
-        documents = index.documents if scopes is None else index.documents.join(scopes, "seq")
-        self._pool = materialize(self._without_surplus_copies(documents))
-
-    def hits(self, probes: DataFrame) -> DataFrame:
-        """Add ``hits`` for each probe's ``title``: up to k of ``(seq, score)``, best first.
-
-        Equal scores go to the smallest ``seq``. Probes with the same terms are searched once.
-        """
-        question = ["terms", "tfs", self._empty_key, *self._limits]
-        asking = count_terms(probes, self._index.stop_words).withColumn("wording", digest(F.to_json(F.struct(*question))))
-        answers = self._answer(asking.select("wording", *question).distinct())
-        hits = F.coalesce("hits", F.array()).alias("hits")
-        return skew_join(asking, answers, "wording").select(*probes.columns, hits)
-
-    def _answer(self, questions: DataFrame) -> DataFrame:
-        """Run the levels until every question is settled or cheap to scan, then scan."""
-        queries = self._plan(questions)
-        parents = self._pool.selectExpr("*", "'' AS repeats", "0D AS weight")
-        postings = None
-        settled = []
-        while True:
-            asked = self._asked_keys(queries)
-            held = self._held_keys(parents, asked)
-            postings = held if postings is None else postings
-            queries = self._score_level(queries, asked, held)
-            costly = queries.where("costly")
-            if self._is_cheap_to_scan(costly):
-                return self._scan(reduce(DataFrame.unionByName, settled, queries), postings)
-            settled.append(queries.where("NOT costly"))
-            queries = costly
-            parents = self._holders_of_open_keys(held, queries)
-
-    def _without_surplus_copies(self, documents: DataFrame) -> DataFrame:
-        """Of documents with the same terms only the first k can ever be hits.
-
-        ``peak`` is the largest share of a term's idf that the document earns.
-        """
-        rooted = documents.select(self._empty_key, "seq", "dl", "terms", "tfs", F.xxhash64("terms").alias("sort_aid"))
-        firsts = top_rows_by_key(rooted, ["sort_aid", "key", "terms", "tfs"], ["seq"], self._k)
-        peak = bm25.saturation(F.array_max("tfs"), F.col("dl"), self._index.avgdl)
-        return firsts.select("key", "seq", "dl", "terms", "tfs", peak.alias("peak"))
 
-    def _plan(self, questions: DataFrame) -> DataFrame:
-        """One row of search state per question that has a term in the index.
+    def hits(self, probes: DataFrame, probe_id: str = "title") -> DataFrame:
+        """One row per probe and hit for its ``title``: ``probe_id``, ``rank``, ``doc_id`` and ``score``.
 
-        ``plan`` lists its terms, rarest first. A term's ``boost`` is its idf times its repeats,
-        and ``rest`` sums the boosts of the commoner terms. ``open`` starts with the empty key.
+        ``probe_id`` names a unique column. Equal scores go to the document with the smallest ``seq``.
         """
-        identity = ["wording", "key", *self._limits]
-        terms = skew_join(questions.select(*identity, each_term()), self._index.terms, "term", "inner")
-        from_commonest = Window.partitionBy("wording").orderBy(F.desc("df"), F.desc("term"))
-        steps = terms.withColumn("boost", F.expr("tf * idf"))
-        steps = steps.withColumn("rest", F.sum("boost").over(from_commonest) - F.col("boost"))
-        plan = F.sort_array(F.collect_list(F.struct("df", "term", "idf", "boost", "rest")))
-        return materialize(
-            steps.groupBy(*identity)
-            .agg(plan.alias("plan"))
-            .selectExpr(
-                "* EXCEPT (key)",
-                "monotonically_increasing_id() AS query_id",
-                f"array(struct(key, 0 AS used, 0D AS gained, {bm25.K1 + 1}D AS peak)) AS open",
-                "0D AS floor",
-            )
+        asks = plans = self._plan(probes.withColumn("probe", F.col(probe_id)))
+        holders = documents = self._documents()
+        hits = None
+        for key_terms in count(1):
+            asks = materialize(self._lengthen_asks(asks, key_terms))
+            holders = self._lengthen_holders(holders)
+            grid, n_rows, n_crowded = self._lay_out(asks, holders, key_terms)
+            holders = skew_join(holders, grid, "key", "inner")
+            found = self._score(asks, self._thin_out(holders) if n_crowded else holders, grid, n_rows)
+            hits = self._best(found if hits is None else found.unionByName(hits.drop("rank")))
+            if not n_crowded:
+                break
+            hits = materialize(hits)
+            asks = self._raise_floors(skew_join(asks, grid.where("crowded"), "key", "left_semi"), hits)
+            holders = holders.where("crowded").select(*documents.columns)
+        if self.quality < 1 and key_terms > 1:
+            hits = self._best(self._in_full(hits, plans, documents))
+        return hits.select(F.col("probe").alias(probe_id), "rank", "doc_id", "score")
+
+    def _empty_key(self) -> Column:
+        return (F.col(self.scope) if self.scope else F.lit("")).alias("key")
+
+    def _documents(self) -> DataFrame:
+        """The holders of the empty key, with the ``shares`` of their terms' idf that they earn."""
+        shares = F.transform("tfs", lambda tf: bm25.saturation(tf, F.col("dl"), self.index.avgdl))
+        shape = F.col("dl").cast("string")
+        return self.index.documents.select(
+            self._empty_key(), shape.alias("shape"), "doc_id", "seq", "terms", "tfs", shares.alias("shares")
         )
 
-    def _asked_keys(self, queries: DataFrame) -> DataFrame:
-        """Extend every open key by each commoner term with which it could still reach the floor.
+    def _sure_share(self) -> str:
+        """SQL for a share of a term's idf that k documents earn, whichever probe asks.
 
-        ``used`` counts the plan's terms up to the key's last, ``gained`` sums the key's boosts,
-        and ``reach`` adds the boosts of all terms after it.
+        The holders from the k-th best on earn no more than it does, and the others at most ``peak``.
         """
-        return (
-            queries.selectExpr("query_id", "floor", "plan", "inline(open)")
-            .selectExpr("*", "posexplode(slice(plan, used + 1, size(plan))) AS (skipped, step)")
-            .withColumn("reach", F.expr("gained + step.boost + step.rest"))
-            .where("reach * peak >= floor")
-            .selectExpr(
-                "query_id",
-                "concat_ws(' ', step.term, key) AS key",
-                "used + skipped + 1 AS used",
-                "gained + step.boost AS gained",
-                "reach",
-                "step.idf",
-            )
-        )
-
-    def _held_keys(self, parents: DataFrame, asked: DataFrame) -> DataFrame:
-        """One row per asked key and document that holds it, with the ``weight`` it earns there."""
-        grown = parents.select("*", each_term()).withColumn("key", F.concat_ws(" ", "term", "key"))
-        held = skew_join(grown, asked.select("key", "idf").distinct(), "key", "inner")
-        weight = (F.col("weight") + F.col("idf") * self._saturation).alias("weight")
-        repeats = F.concat_ws(" ", "repeats", "tf").alias("repeats")
-        return materialize(held.select("key", repeats, weight, "seq", "dl", "peak"))
+        if self.scope or self.earlier_only:
+            return "0D"
+        ahead = self.k - 1
+        return f"if(df > {ahead}, (total_share - {ahead} * peak) / (df - {ahead}), 0D)" if ahead else "peak"
 
-    def _holders_of_open_keys(self, held: DataFrame, queries: DataFrame) -> DataFrame:
-        open_keys = queries.select(F.explode("open.key").alias("key")).distinct()
-        return skew_join(held, open_keys, "key", "left_semi").join(self._pool.select("seq", "terms", "tfs"), "seq")
+    def _plan(self, probes: DataFrame) -> DataFrame:
+        """Each probe's known terms as ``steps``, rarest first, and the ``floor`` that the index proves.
 
-    def _leaders(self, held: DataFrame) -> DataFrame:
-        """The documents that could be among the k best on a key's terms alone.
-
-        Documents with the same length and repeats score alike, so the first k of them suffice.
-        Longer ones lose to k shorter ones, unless a probe may see only the earlier documents.
+        A step's ``boost`` is its idf times its repeats, and ``cap`` the most it adds to any score.
+        ``cutoff`` is what an ask must be able to reach; it spares the ask that backs the floor.
         """
-        firsts = top_rows_by_key(held, ["key", "repeats", "dl"], ["seq"], self._k)
-        if not self._limits:
-            kth_weight = F.nth_value("weight", self._k).over(Window.partitionBy("key", "repeats").orderBy("dl", "seq"))
-            firsts = firsts.withColumn("cut", kth_weight - _TIE_MARGIN).where("cut IS NULL OR weight >= cut")
-        return firsts.select("key", "seq")
-
-    def _score_level(self, queries: DataFrame, asked: DataFrame, held: DataFrame) -> DataFrame:
-        """Score the leaders of the asked keys, and keep the keys that have other documents too."""
-        sizes = held.groupBy("key").agg(F.count("*").alias("n_holders"), F.max("peak").alias("peak"))
-        crowded = (
-            skew_join(asked, sizes.where(F.col("n_holders") > self._k), "key", "inner")
-            .groupBy("query_id")
-            .agg(F.collect_list(F.struct("key", "used", "gained", "reach", "n_holders", "peak")).alias("open"))
+        before = F.col("before") if self.earlier_only else F.lit(None)
+        asked = count_terms(probes, self.index.stop_words).select(
+            "probe", self._empty_key(), before.cast(self.index.seq_type).alias("before"), each_term()
         )
-        best = self._best(queries, skew_join(asked, self._leaders(held), "key"))
-        state = queries.drop("hits", "open").join(best, "query_id").join(crowded, "query_id", "left")
-        return materialize(self._close_keys(state))
-
-    def _close_keys(self, queries: DataFrame) -> DataFrame:
-        """Raise the floors, drop the keys that cannot reach them, and price what is left.
-
-        ``unscanned`` lists the single terms that stay open; scanning those finishes a query.
-        A query is ``costly`` if that would take longer than extending its open keys.
+        step = f"struct(df, term, tf, tf * idf AS boost, tf * idf * peak AS cap, tf * idf * {self._sure_share()} AS sure)"
+        plans = skew_join(asked, self.index.terms, "term", "inner").groupBy("probe", "key", "before")
+        plans = plans.agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
+        backing = F.expr("slice(steps.cap, int(array_position(steps.sure, floor)), size(steps))")
+        cutoff = F.least(F.col("floor") / self.quality, array_sum(backing))
+        return plans.withColumn("floor", F.array_max("steps.sure")).withColumn("cutoff", cutoff)
+
+    @staticmethod
+    def _lengthen_asks(asks: DataFrame, key_terms: int) -> DataFrame:
+        """Extend each key by every commoner term that could pay off. ``steps`` begins with the key's."""
+        skipping = f"concat(slice(steps, 1, {key_terms - 1}), slice(steps, {key_terms} + skipped, size(steps)))"
+        longer = asks.selectExpr(
+            "*", f"posexplode(slice(steps.term, {key_terms}, size(steps))) AS (skipped, term)"
+        ).selectExpr("probe", "before", "floor", "cutoff", "concat_ws(' ', term, key) AS key", f"{skipping} AS steps")
+        wording = F.expr("concat_ws(' ', string(before), cast(steps.tf AS array<string>), '/', steps.term, '/', key)")
+        promising = longer.where(array_sum("steps.cap") >= F.col("cutoff") - _TIE_MARGIN)
+        return promising.withColumn("ask", digest(wording))
+
+    @staticmethod
+    def _lengthen_holders(holders: DataFrame) -> DataFrame:
+        """Extend each key by every term of its holder. Holders of one ``shape`` score alike on a key."""
+        longer = {"key": F.concat_ws(" ", "term", "key"), "shape": F.concat_ws(" ", "tf", "shape")}
+        return holders.select("*", each_term()).withColumns(longer).drop("term", "tf")
+
+    def _lay_out(self, asks: DataFrame, holders: DataFrame, key_terms: int) -> tuple[DataFrame, int, int]:
+        """Per key, the ``lanes`` for its asks and the ``slices`` for its holders, or that it is ``crowded``.
+
+        Also returns the number of rows in all tiles and the number of crowded keys.
         """
-        floor = F.get("hits", self._k - 1)["score"] / self._quality - _TIE_MARGIN
-        stays_open = "held -> held.used < size(plan) AND held.reach * held.peak >= floor"
-        single_terms = "unscanned" if "unscanned" in queries.columns else "open"
-        n_keys = F.expr("aggregate(open, 0L, (n, held) -> n + size(plan) - held.used)")
-        costly = (F.col("scan_cost") > n_keys * self._costs.postings_per_key) & (n_keys <= self._costs.max_keys)
-        return (
-            queries.withColumn("floor", floor)
-            .withColumn("open", F.expr(f"filter(open, {stays_open})"))
-            .withColumn("unscanned", F.expr(f"if(size(open) > 0, filter({single_terms}, {stays_open}), NULL)"))
-            .withColumn("scan_cost", F.expr("aggregate(unscanned, 0L, (n, held) -> n + held.n_holders)"))
-            .withColumn("costly", costly.eqNullSafe(True))
+        side = self.tiling.side
+        sides = asks.select("key", "ask").distinct().unionByName(holders.select("key"), allowMissingColumns=True)
+        sizes = sides.groupBy("key").agg(F.expr("count(ask) AS n_asks"), F.expr("count_if(ask IS NULL) AS n_holders"))
+        grid = sizes.where("least(n_asks, n_holders) > 0").selectExpr(
+            "key",
+            f"least(n_asks, n_holders) > {side} AND {key_terms < self.tiling.max_key_terms} AS crowded",
+            f"int(ceil(n_asks / {side})) AS lanes",
+            f"if(crowded, 1, int(ceil(n_holders / {side}))) AS slices",
+            f"n_asks * slices + if(crowded, {side}, n_holders) * lanes AS n_rows",
         )
-
-    def _is_cheap_to_scan(self, queries: DataFrame) -> bool:
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        return (queries.agg(F.sum("scan_cost")).first()[0] or 0) <= cores * self._costs.postings_per_core
-
-    def _scan(self, queries: DataFrame, postings: DataFrame) -> DataFrame:
-        """Finish the queries by scoring those holders of their open terms that could reach the floor."""
-        terms = queries.selectExpr("query_id", "floor", "inline(unscanned)").drop("peak")
-        candidates = skew_join(terms, postings, "key").where("peak IS NULL OR reach * peak >= floor")
-        return queries.select("query_id", "wording").join(self._best(queries, candidates), "query_id").drop("query_id")
-
-    def _best(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Score ``(query_id, seq)`` candidates in full, and merge them into each query's ``hits``."""
-        boosts = queries.selectExpr("query_id", "map_from_arrays(plan.term, plan.boost) AS boosts", *self._limits)
-        pairs = skew_join(candidates.select("query_id", "seq").distinct(), self._pool, "seq")
-        pairs = skew_join(pairs, boosts, "query_id").where("seq < before" if self._limits else "true")
-        earned = (F.try_element_at("boosts", "term") * self._saturation).alias("earned")
-        shared_terms = pairs.select("*", each_term()).select("query_id", "seq", earned).where("earned IS NOT NULL")
-        scored = shared_terms.groupBy("query_id", "seq").agg(F.sum("earned").alias("score"))
-        if "hits" in queries.columns:
-            scored = scored.unionByName(queries.selectExpr("query_id", "inline(hits)"))
-        # An earlier hit may come up again; its two rows share a dense rank.
-        best_first = Window.partitionBy("query_id").orderBy(bm25.score_steps(F.col("score")).desc(), "seq")
-        return (
-            scored.withColumn("rank", F.dense_rank().over(best_first))
-            .where(F.col("rank") <= self._k)
-            .dropDuplicates(["query_id", "rank"])
-            .groupBy("query_id")
-            .agg(F.expr("sort_array(collect_list(struct(rank, struct(seq, score) AS hit))).hit AS hits"))
+        grid = materialize(grid)
+        n_rows, n_crowded = grid.agg(F.sum("n_rows"), F.count_if("crowded")).first()
+        return grid.drop("n_rows"), n_rows or 0, n_crowded
+
+    def _thin_out(self, holders: DataFrame) -> DataFrame:
+        """Keep only the leaders of crowded keys: the first k holders of every shape."""
+        leaders = top_rows_by_key(holders.where("crowded"), ["key", "shape"], ["seq", "doc_id"], self.k)
+        return holders.where("NOT crowded").unionByName(leaders.drop("rank"))
+
+    def _score(self, asks: DataFrame, holders: DataFrame, grid: DataFrame, n_rows: int) -> DataFrame:
+        """Answer every distinct ask in its tiles, and hand the answers to the probes that made it."""
+        cores = asks.sparkSession.sparkContext.defaultParallelism
+        n_groups = max(math.ceil(n_rows / self.tiling.rows_per_group), 4 * cores)
+        tile = ["concat_ws(' ', lane, slice, key) AS tile", f"pmod(xxhash64(lane, slice, key), {n_groups}) AS tiles"]
+
+        distinct = asks.selectExpr("ask", "key", "before", "steps.term AS terms", "steps.boost AS boosts", "floor")
+        distinct = distinct.groupBy(*distinct.columns[:-1]).agg((F.min("floor") - _TIE_MARGIN).alias("floor"))
+        tiled_asks = (
+            skew_join(distinct, grid, "key", "inner")
+            .selectExpr("*", "pmod(hash(ask), lanes) AS lane", "explode(sequence(0, slices - 1)) AS slice")
+            .selectExpr(*tile, "ask", "before", "terms", "boosts", "floor")
         )
+        tiled_holders = holders.selectExpr(
+            "*", "pmod(hash(doc_id), slices) AS slice", "explode(sequence(0, lanes - 1)) AS lane"
+        ).selectExpr(*tile, "doc_id", "seq", "terms", "shares")
+
+        k = self.k
+        schema = f"ask binary, doc_id string, seq {self.index.seq_type.simpleString()}, score double"
+        tiles = tiled_asks.groupBy("tiles").cogroup(tiled_holders.groupBy("tiles"))
+        answers = tiles.applyInArrow(lambda asked, held: best_in_tiles(asked, held, k), schema)
+        answers = self._top(answers, "ask").drop("rank")
+        return skew_join(asks.select("probe", "ask"), answers, "ask", "inner").drop("ask")
+
+    def _top(self, scored: DataFrame, owner: str) -> DataFrame:
+        return top_rows_by_key(scored, [owner], [bm25.score_steps(F.col("score")).desc(), "seq", "doc_id"], self.k)
+
+    def _best(self, found: DataFrame) -> DataFrame:
+        """Rank each probe's documents. One found under several keys has its full score under the rarest."""
+        scored = found.repartition("probe").groupBy("probe", "doc_id", "seq").agg(F.max("score").alias("score"))
+        return self._top(scored, "probe")
+
+    def _raise_floors(self, asks: DataFrame, hits: DataFrame) -> DataFrame:
+        last_hits = hits.where(F.col("rank") == self.k).select("probe", "score")
+        raised = {"floor": F.greatest("floor", "score"), "cutoff": F.greatest("floor", F.col("score") / self.quality)}
+        return asks.join(last_hits, "probe", "left").withColumns(raised)
+
+    @staticmethod
+    def _in_full(hits: DataFrame, plans: DataFrame, documents: DataFrame) -> DataFrame:
+        """Score hits on all terms, since a relaxed search may drop the ask that would have done so."""
+        shares = documents.select("doc_id", F.map_from_arrays("terms", "shares").alias("shares"))
+        earned = F.expr("transform(steps, step -> step.boost * coalesce(shares[step.term], 0D))")
+        paired = skew_join(hits.join(plans, "probe"), shares, "doc_id")
+        return paired.select("probe", "doc_id", "seq", array_sum(earned).alias("score"))

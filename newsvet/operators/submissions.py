@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsvet.functions.sequence import LAST_ERA, seq_in_era
 from newsvet.functions.text import is_filled, null_if_empty
 from newsvet.operators.factchecks import FactCheckSource, flatten_claims
 from newsvet.operators.graphs import find_roots
@@ -59,17 +60,15 @@ def _hits_in_turn(submissions: DataFrame, articles: DataFrame) -> DataFrame:
 
     A submission creates the document named by its title; ``is_first`` marks the title's first.
     """
-    turn = F.struct(F.lit(True).alias("submitted"), F.lit(None).cast(articles.schema["seq"].dataType).alias("seq"))
-    before = turn.withField("submission_id", F.col("submission_id"))
+    turn = seq_in_era(LAST_ERA, F.col("submission_id"))
     firsts = submissions.groupBy("title").agg(F.min("submission_id").alias("submission_id"))
-    created = firsts.select(F.col("title").alias("doc_id"), "title", before.alias("seq"))
-    stored_turn = F.struct(F.lit(False).alias("submitted"), "seq", F.lit(0).cast("bigint").alias("submission_id"))
-    stored = articles.select("doc_id", "title", stored_turn.alias("seq"))
-    documents = materialize(stored.unionByName(created).groupBy("doc_id", "title").agg(F.min("seq").alias("seq")))
+    created = firsts.select(F.col("title").alias("doc_id"), "title", turn.alias("seq"))
+    stored = articles.select("doc_id", "title", "seq")
+    documents = stored.unionByName(created).groupBy("doc_id", "title").agg(F.min("seq").alias("seq"))
 
     search = TitleSearch(TitleIndex.build(documents), earlier_only=True)
-    found = search.hits(submissions.withColumn("before", before)).withColumn("seq", F.get("hits.seq", 0))
-    named = skew_join(found, documents.select("seq", "doc_id"), "seq")
+    hits = search.hits(submissions.withColumn("before", turn), "submission_id")
+    named = submissions.join(hits, "submission_id", "left")
     marked = named.join(firsts.select("submission_id", F.lit(True).alias("is_first")), "submission_id", "left")
     return materialize(marked.select(*submissions.columns, "doc_id", F.isnotnull("is_first").alias("is_first")))
 

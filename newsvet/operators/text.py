@@ -1,4 +1,8 @@
-"""Text preparation for the models: letters only, no stop words, dictionary forms, word pairs."""
+"""Text preparation for the models: letters only, no stop words, dictionary forms, word pairs.
+
+Headlines are resubmitted and lend each other their text, so most texts are copies. Whatever only
+counts or learns from texts works on a *corpus*: each distinct text once, with its ``copies``.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newsvet.functions.arrays import count_where
 from newsvet.functions.text import letter_tokens, ngrams, raw_tokens, without_stop_words
-from newsvet.operators.dictionary import Dictionary
+from newsvet.operators.lemmatizer import Lemmatizer
 
 # Stop words become part of the query plan, so their number is checked. Real lists hold hundreds.
 MAX_STOP_WORDS = 100_000
@@ -23,13 +27,34 @@ def collect_stop_words(words: DataFrame) -> frozenset[str]:
     return frozenset(word for (word,) in listed)
 
 
+def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct combination of ``columns`` with the number of its rows, ``copies``."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
 def with_tokens(articles: DataFrame) -> DataFrame:
     """Add ``n_raw``, the number of pieces in ``content``, and the cleaned ``tokens``."""
     return articles.withColumns({"n_raw": F.size(raw_tokens("content")), "tokens": letter_tokens("content")})
 
 
+def word_frequencies(corpus: DataFrame, words: str) -> DataFrame:
+    """Each ``word`` of a corpus's array column with its occurrences (``tf``) and the texts holding it (``df``).
+
+    Every row lists its distinct words behind all its words, so that one aggregate counts both
+    and no row id has to be shuffled.
+    """
+    listed = corpus.select(
+        "copies",
+        F.size(words).alias("n_words"),
+        F.posexplode(F.concat(words, F.array_distinct(words))).alias("position", "word"),
+    )
+    return listed.groupBy("word").agg(
+        F.expr("sum(if(position < n_words, copies, 0)) AS tf"), F.expr("sum(if(position < n_words, 0, copies)) AS df")
+    )
+
+
 class TextPreparation:
-    """The word lists that turn ``content`` into lemmas and word pairs, row by row with no shuffle.
+    """The word lists that turn ``content`` into lemmas and word pairs.
 
     ``stop_words`` has the column ``word`` and matches in any case. ``lemma_forms`` has ``form``
     and ``lemma`` and matches exactly; of several lemmas for one form the smallest is used.
@@ -38,8 +63,7 @@ class TextPreparation:
     def __init__(self, stop_words: DataFrame, lemma_forms: DataFrame):
         self._tables = {"stop_words": stop_words, "lemma_forms": lemma_forms}
         self.stop_words: Collection[str] = collect_stop_words(stop_words)
-        self._lemmas = lemma_forms.groupBy("form").agg(F.min("lemma"))
-        self._dictionary = Dictionary(self._lemmas, keep_unknown=True)
+        self._lemmatizer = Lemmatizer(lemma_forms)
 
     def save(self, path: str) -> None:
         for name, table in self._tables.items():
@@ -47,40 +71,34 @@ class TextPreparation:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextPreparation:
-        return cls(spark.read.parquet(f"{path}/stop_words"), spark.read.parquet(f"{path}/lemma_forms"))
+        stop_words = spark.read.schema("word string").parquet(f"{path}/stop_words")
+        return cls(stop_words, spark.read.schema("form string, lemma string").parquet(f"{path}/lemma_forms"))
 
     def _with_words(self, articles: DataFrame) -> DataFrame:
-        return with_tokens(articles).withColumn("words", without_stop_words(F.col("tokens"), self.stop_words))
+        tokens = articles.withColumn("tokens", letter_tokens("content"))
+        return tokens.withColumn("words", without_stop_words("tokens", self.stop_words))
 
     def with_lemmas(self, articles: DataFrame) -> DataFrame:
         """Add ``lemmas``, and how many tokens were dropped (``n_stop``) and altered (``n_changed``)."""
-        lemmatised = self._dictionary.translate(self._with_words(articles), "words", "lemmas")
+        lemmatised = self._lemmatizer.with_lemmas(self._with_words(articles))
         n_changed = count_where(F.arrays_zip("words", "lemmas"), lambda pair: pair["words"] != pair["lemmas"])
         n_stop = F.size("tokens") - F.size("words")
         return lemmatised.select(*articles.columns, "lemmas", n_stop.alias("n_stop"), n_changed.alias("n_changed"))
 
     def with_bigrams(self, articles: DataFrame) -> DataFrame:
         """Add the array ``bigrams``: neighbouring lemmas, across removed words and sentence ends."""
-        return self.with_lemmas(articles).select(*articles.columns, ngrams("lemmas").alias("bigrams"))
+        lemmatised = self._lemmatizer.with_lemmas(self._with_words(articles))
+        return lemmatised.select(*articles.columns, ngrams("lemmas").alias("bigrams"))
+
+    def corpus(self, articles: DataFrame, *by: str) -> DataFrame:
+        """Each distinct ``content``, apart for each value of ``by``, with its ``copies`` and ``bigrams``."""
+        return self.with_bigrams(count_copies(articles, *by, "content"))
 
     def lemma_gaps(self, articles: DataFrame) -> DataFrame:
         """The words that the dictionary lacks, and whether only their capitals are to blame."""
-        words = word_frequencies(self._with_words(articles), "words").toDF("token", "n", "n_messages")
-        forms = self._lemmas.select("form")
+        texts = self._with_words(count_copies(articles, "content"))
+        words = word_frequencies(texts, "words").toDF("token", "n", "n_messages")
+        forms = self._tables["lemma_forms"].select("form").distinct()
         gaps = words.join(forms, F.col("token") == F.col("form"), "left_anti")
         retried = gaps.join(forms, F.lower("token") == F.col("form"), "left")
         return retried.select(*gaps.columns, F.isnotnull("form").alias("lower_known"))
-
-
-def word_frequencies(rows: DataFrame, words: str) -> DataFrame:
-    """Each ``word`` of an array column with its occurrences (``tf``) and the rows holding it (``df``).
-
-    Every row lists its distinct words behind all its words, so that one aggregate counts both
-    and no row id has to be shuffled.
-    """
-    listed = rows.select(
-        F.size(words).alias("n_words"),
-        F.posexplode(F.concat(words, F.array_distinct(words))).alias("position", "word"),
-    )
-    is_occurrence = F.col("position") < F.col("n_words")
-    return listed.groupBy("word").agg(F.count_if(is_occurrence).alias("tf"), F.count_if(~is_occurrence).alias("df"))

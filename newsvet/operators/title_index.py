@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from newsvet.functions import bm25
 from newsvet.functions.arrays import pinned, run_lengths
@@ -32,18 +33,19 @@ def invert(documents: DataFrame) -> DataFrame:
     return documents.select(each_term(), "doc_id", "seq", "dl")
 
 
-def term_statistics(postings: DataFrame, n_documents: Column | int) -> DataFrame:
-    """Per term, the documents holding it (``df``), its occurrences (``total_tf``) and its ``idf``."""
-    counts = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+def term_statistics(postings: DataFrame, n_documents: Column | int, *more: Column) -> DataFrame:
+    """Per term, the documents holding it (``df``), its occurrences (``total_tf``), ``more``, and its ``idf``."""
+    counts = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"), *more)
     return counts.withColumn("idf", bm25.idf(F.col("df"), n_documents))
 
 
 @dataclass(frozen=True)
 class TitleIndex:
-    """The documents that have terms, and the statistics that BM25 needs of them.
+    """A snapshot of the documents that have terms, and the statistics that BM25 needs of them.
 
-    ``documents`` has ``doc_id``, ``seq`` and counted terms. ``seq`` is unique, may be of any
-    sortable type, and breaks ties in favour of the smallest.
+    ``documents`` has a unique ``doc_id``, counted terms, and a number ``seq`` that breaks ties in
+    favour of the smallest. ``terms`` also has the largest (``peak``) and the sum (``total_share``)
+    of the shares of a term's idf that its holders earn.
     """
 
     documents: DataFrame
@@ -53,9 +55,9 @@ class TitleIndex:
     stop_words: Collection[str] = ()
 
     @classmethod
-    def build(cls, articles: DataFrame, stop_words: Collection[str] = ()) -> TitleIndex:
-        """Index articles by title. ``stop_words`` are removed before anything is counted."""
-        counted = count_terms(articles.select("doc_id", "seq", "title"), stop_words)
+    def build(cls, articles: DataFrame, stop_words: Collection[str] = (), keep: Sequence[str] = ()) -> TitleIndex:
+        """Index articles by title, with the columns to ``keep``. ``stop_words`` are never counted."""
+        counted = count_terms(articles.select("doc_id", "seq", "title", *keep), stop_words)
         return cls._of_documents(counted.drop("title"), stop_words)
 
     @classmethod
@@ -63,7 +65,7 @@ class TitleIndex:
         """Make stored postings searchable again."""
         held = F.sort_array(F.collect_list(F.struct("term", "tf")))
         documents = postings.groupBy("doc_id", "seq", "dl").agg(held["term"].alias("terms"), held["tf"].alias("tfs"))
-        return cls._of_documents(materialize(documents))
+        return cls._of_documents(documents)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TitleIndex:
@@ -71,10 +73,15 @@ class TitleIndex:
 
     @classmethod
     def _of_documents(cls, documents: DataFrame, stop_words: Collection[str] = ()) -> TitleIndex:
-        documents = documents.where(F.col("dl") > 0)
-        n_documents, avgdl = documents.agg(F.count("*"), F.avg("dl")).first()
-        terms = term_statistics(invert(documents), n_documents)
-        return cls(documents, terms, n_documents, avgdl or 1.0, stop_words)
+        documents = materialize(documents.where("dl > 0"))
+        n_documents, avgdl = documents.selectExpr("count(*)", "coalesce(avg(dl), 1D)").first()
+        postings = invert(documents).withColumn("share", bm25.saturation(F.col("tf"), F.col("dl"), avgdl))
+        terms = term_statistics(postings, n_documents, F.max("share").alias("peak"), F.sum("share").alias("total_share"))
+        return cls(documents, terms, n_documents, avgdl, stop_words)
+
+    @property
+    def seq_type(self) -> DataType:
+        return self.documents.schema["seq"].dataType
 
     def postings(self) -> DataFrame:
         """One row per term and document, with the ``weight`` that the term adds to a score."""

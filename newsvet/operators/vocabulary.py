@@ -2,85 +2,115 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsvet.functions.arrays import run_lengths
-from newsvet.functions.times import utc_day
-from newsvet.functions.weights import sparse_vector
-from newsvet.operators.dictionary import Dictionary
-from newsvet.operators.ordering import number_rows
+from newsvet.functions.arrays import array_sum
+from newsvet.kernels.words import count_vectors
+from newsvet.operators.ordering import top_rows
 from newsvet.operators.text import word_frequencies
+from newsvet.scratch import materialize
 
 MAX_VOCABULARY = 262_144
 
 
-def bigram_frequencies(texts: DataFrame) -> DataFrame:
-    """Each ``bigram`` of the array ``bigrams`` with its ``tf`` and ``df``."""
-    return word_frequencies(texts, "bigrams").withColumnRenamed("word", "bigram")
+def bigram_frequencies(corpus: DataFrame) -> DataFrame:
+    """Each ``bigram`` of a corpus with its occurrences (``tf``) and the texts holding it (``df``)."""
+    return word_frequencies(corpus, "bigrams").withColumnRenamed("word", "bigram")
 
 
-def bigram_counts(texts: DataFrame) -> DataFrame:
+def bigram_counts(corpus: DataFrame) -> DataFrame:
     """Each ``bigram`` with its ``tf`` alone, for half the work of ``bigram_frequencies``."""
-    return texts.select(F.explode("bigrams").alias("bigram")).groupBy("bigram").agg(F.count("*").alias("tf"))
+    uses = corpus.select(F.explode("bigrams").alias("bigram"), "copies")
+    return uses.groupBy("bigram").agg(F.sum("copies").alias("tf"))
+
+
+def _lowest_kept_count(counts: DataFrame, size: int) -> int:
+    """The ``tf`` at rank ``size``, from its histogram. n occurrences make fewer than sqrt(2n) bars."""
+    at_least = F.sum("count").over(Window.orderBy(F.desc("tf")))
+    histogram = counts.groupBy("tf").count().withColumn("at_least", at_least)
+    return histogram.where(F.col("at_least") >= size).agg(F.max("tf")).first()[0]
 
 
 def most_frequent(counts: DataFrame, size: int = MAX_VOCABULARY) -> DataFrame:
     """The ``size`` most frequent bigrams, numbered by ``idx``. Ties go in code point order.
 
     ``CountVectorizer`` leaves ties to chance, which would change a model's features between runs.
+    The long tail is cut off by its count first, so that only the contenders are ever sorted.
     """
-    numbered = number_rows(counts, [F.desc("tf"), "bigram"], "idx")
-    return numbered.where(F.col("idx") < size).withColumn("idx", F.col("idx").cast("int"))
+    counts = materialize(counts)
+    if counts.count() > size:
+        counts = counts.where(F.col("tf") >= _lowest_kept_count(counts, size))
+    ranked = top_rows(counts, [F.desc("tf"), "bigram"], size)
+    return ranked.select(*counts.columns, (F.col("rank") - 1).alias("idx"))
 
 
 class Vocabulary:
-    """A ``table`` of ``bigram``, ``tf`` and ``idx``, numbered from 0 without gaps."""
+    """A ``table`` of ``bigram``, ``tf`` and ``idx``, numbered from 0 without gaps.
+
+    It is broadcast, being no longer than the ``size`` it was fitted with whatever the corpus.
+    """
 
     def __init__(self, table: DataFrame):
         self.table = table
-        self._dictionary = Dictionary(table.select("bigram", "idx"), keep_unknown=False)
 
     @classmethod
-    def fit(cls, texts: DataFrame, size: int = MAX_VOCABULARY) -> Vocabulary:
-        return cls(most_frequent(bigram_counts(texts), size))
+    def fit(cls, corpus: DataFrame, size: int = MAX_VOCABULARY, min_df: int = 1) -> Vocabulary:
+        """The most frequent of the word pairs that at least ``min_df`` texts hold."""
+        counts = bigram_frequencies(corpus).where(F.col("df") >= min_df) if min_df > 1 else bigram_counts(corpus)
+        return cls(materialize(most_frequent(counts.select("bigram", "tf"), size)))
 
     def save(self, path: str) -> None:
         self.table.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
-        return cls(spark.read.parquet(path))
+        return cls(spark.read.schema("bigram string, tf bigint, idx int").parquet(path))
 
     @cached_property
+    def _bigrams(self) -> pa.Array:
+        return self.table.select("idx", "bigram").toArrow().sort_by("idx")["bigram"].combine_chunks()
+
+    @property
     def size(self) -> int:
-        return self.table.count()
+        return len(self._bigrams)
+
+    @cached_property
+    def _vectorize(self) -> Callable[[str], Column]:
+        shipped = self.table.sparkSession.sparkContext.broadcast(self._bigrams)
+
+        def features(texts: pa.Array) -> pa.Array:
+            return count_vectors(texts, shipped.value)
+
+        # The flag stops Catalyst from copying the call into later expressions.
+        return F.arrow_udf(features, VectorUDT()).asNondeterministic()
+
+    def with_features(self, texts: DataFrame) -> DataFrame:
+        """Add the raw counts of the known ``bigrams`` as the sparse vector ``features``, and their sum ``n_known``."""
+        featured = texts.withColumn("features", self._vectorize("bigrams"))
+        return featured.withColumn("n_known", array_sum(F.unwrap_udt("features")["values"]).cast("int"))
 
     def with_counts(self, texts: DataFrame) -> DataFrame:
-        """Add the ascending ``indices`` of the known ``bigrams``, their ``counts`` and sum ``n_known``."""
-        known = self._dictionary.translate(texts, "bigrams", "_known")
-        known = known.withColumn("_known", F.sort_array(F.array_compact("_known")))
-        return known.select(
+        """Add the ascending ``indices`` of the known ``bigrams``, their ``counts``, and ``n_unknown``."""
+        vector = F.unwrap_udt("features")
+        return self.with_features(texts).select(
             *texts.columns,
-            F.array_distinct("_known").alias("indices"),
-            run_lengths("_known").alias("counts"),
-            F.size("_known").alias("n_known"),
+            vector["indices"].alias("indices"),
+            vector["values"].cast("array<int>").alias("counts"),
+            (F.size("bigrams") - F.col("n_known")).alias("n_unknown"),
         )
 
-    def with_features(self, texts: DataFrame) -> DataFrame:
-        """Add ``n_known`` and the raw counts as the sparse vector ``features``."""
-        features = sparse_vector(max(self.size, 1), F.col("indices"), F.col("counts"))
-        return self.with_counts(texts).select(*texts.columns, "n_known", features.alias("features"))
-
-    def daily_coverage(self, texts: DataFrame) -> DataFrame:
-        """How much of each UTC day's text is known; when that falls, the model needs refitting."""
-        days = self.with_counts(texts).groupBy(utc_day("sent_at").alias("day"))
-        totals = days.agg(
-            F.count("*").alias("n_messages"),
-            F.sum(F.size("bigrams")).alias("n_bigrams"),
-            F.sum("n_known").alias("n_known"),
-            F.count_if(F.col("n_known") == 0).alias("n_unscorable"),
+    def coverage(self, corpus: DataFrame, by: str) -> DataFrame:
+        """How much of the text of each value of ``by`` is known; when that falls, the model needs refitting."""
+        totals = self.with_features(corpus).groupBy(by).agg(
+            F.expr("sum(copies) AS n_messages"),
+            F.expr("sum(copies * size(bigrams)) AS n_bigrams"),
+            F.expr("sum(copies * n_known) AS n_known"),
+            F.expr("sum(if(n_known = 0, copies, 0)) AS n_unscorable"),
         )
         return totals.withColumn("coverage", F.try_divide("n_known", "n_bigrams"))

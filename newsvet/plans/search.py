@@ -38,9 +38,7 @@ def title_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant stored articles for every submitted headline."""
     tables = Tables(spark, data_dir)
-    matcher = matching.ArticleMatcher(tables.read("rated_articles"), k=10)
-    hits = matcher.match(distinct_titles(tables.read("submissions")))
-    return hits.where(F.isnotnull("score")).select("title", "rank", "hit.doc_id", "score")
+    return matching.search_titles(distinct_titles(tables.read("submissions")), tables.read("rated_articles"))
 
 
 def best_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +51,7 @@ def best_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_best_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every submitted headline, an article that scores at least 90% of the best one."""
     tables = Tables(spark, data_dir)
-    matcher = matching.ArticleMatcher(tables.read("rated_articles"), quality=0.9)
-    return matcher.match(distinct_titles(tables.read("submissions"))).select("title", "hit.doc_id", "score")
+    return matching.nearly_best_hits(distinct_titles(tables.read("submissions")), tables.read("rated_articles"))
 
 
 def strict_best_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.functions.text import join_bigrams
+from newsvet.functions.times import utc_day
+from newsvet.operators.partitioning import skew_join
 from newsvet.operators.requests import with_content
 from newsvet.operators.text import with_tokens
-from newsvet.operators.topics import stored_texts
+from newsvet.operators.topics import stored_corpus
 from newsvet.operators.vocabulary import Vocabulary, bigram_frequencies, most_frequent
 from newsvet.scratch import materialize, scratch_path
 from newsvet.sources.tables import Tables
@@ -16,9 +18,10 @@ from newsvet.streaming.monitors import FrequentBigrams
 from newsvet.streaming.runner import StreamOptions, await_all
 
 
-def request_bigrams(tables: Tables, *columns: str) -> DataFrame:
-    """The given columns and the array ``bigrams`` of every request with content."""
-    return tables.text_preparation().with_bigrams(with_content(tables.requests())).select(*columns, "bigrams")
+def request_corpus(tables: Tables, *by: str) -> DataFrame:
+    """The corpus of all requests with content; ``by`` may name their UTC ``day``."""
+    articles = with_content(tables.requests()).withColumn("day", utc_day("sent_at"))
+    return tables.text_preparation().corpus(articles, *by)
 
 
 def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,8 @@ def content_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's word pairs, as the topics store keeps them."""
-    texts = request_bigrams(Tables(spark, data_dir), "seq")
+    tables = Tables(spark, data_dir)
+    texts = tables.text_preparation().with_bigrams(with_content(tables.requests()))
     return texts.select("seq", join_bigrams("bigrams").alias("bigrams"), F.size("bigrams").alias("n_bigrams"))
 
 
@@ -47,22 +51,23 @@ def lemma_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent word pairs of all requests, with stable indices."""
-    vocabulary = most_frequent(bigram_frequencies(request_bigrams(Tables(spark, data_dir))))
+    vocabulary = most_frequent(bigram_frequencies(request_corpus(Tables(spark, data_dir))))
     return vocabulary.select("bigram", "idx", "tf", "df")
 
 
 def bigram_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's text as a sparse vector of counts over the vocabulary of all requests."""
-    texts = materialize(request_bigrams(Tables(spark, data_dir), "seq"))
-    n_unknown = (F.size("bigrams") - F.col("n_known")).alias("n_unknown")
-    return Vocabulary.fit(texts).with_counts(texts).select("seq", "indices", "counts", n_unknown)
+    tables = Tables(spark, data_dir)
+    corpus = materialize(request_corpus(tables))
+    vectors = skew_join(with_content(tables.requests()), Vocabulary.fit(corpus).with_counts(corpus), "content")
+    return vectors.select("seq", "indices", "counts", "n_unknown")
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's requested text the stored articles' vocabulary covers."""
     tables = Tables(spark, data_dir)
-    vocabulary = Vocabulary.fit(stored_texts(tables.read_spread("topic_articles")))
-    return vocabulary.daily_coverage(request_bigrams(tables, "sent_at"))
+    vocabulary = Vocabulary.fit(stored_corpus(tables.read("topic_articles")))
+    return vocabulary.coverage(request_corpus(tables, "day"), "day")
 
 
 def approx_frequent_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:

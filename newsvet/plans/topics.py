@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from newsvet.jobs.upkeep import backfill_topics
 from newsvet.operators.daily_topics import SIGNATURE_LENGTH, align_topics, describe_days
 from newsvet.operators.store_audits import stores_by_title
-from newsvet.operators.topics import TopicModel, stored_texts
-from newsvet.plans.text import request_bigrams
+from newsvet.operators.topics import TopicModel, stored_corpus
+from newsvet.plans.text import request_corpus
 from newsvet.scratch import materialize, scratch_path
 from newsvet.sources.stores import RatingsStore, topics_store
 from newsvet.sources.tables import Tables
@@ -19,22 +19,22 @@ from newsvet.streaming.topics import start_topic_job
 
 def fit_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five topics fitted on all requests, each described by its ten leading word pairs."""
-    return TopicModel.fit(materialize(request_bigrams(Tables(spark, data_dir)))).describe()
+    return TopicModel.fit(materialize(request_corpus(Tables(spark, data_dir)).drop("content"))).describe()
 
 
 def topic_refit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five topics for each day's requests, each described by its ten leading word pairs."""
-    return describe_days(request_bigrams(Tables(spark, data_dir), "sent_at"))
+    return describe_days(request_corpus(Tables(spark, data_dir), "day"))
 
 
 def align_topics_across_refits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the daily fits, matched up so that a theme keeps its number from day to day."""
-    return align_topics(describe_days(request_bigrams(Tables(spark, data_dir), "sent_at"), SIGNATURE_LENGTH))
+    return align_topics(describe_days(request_corpus(Tables(spark, data_dir), "day"), SIGNATURE_LENGTH))
 
 
 def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the whole topics store with one model, so that its topic numbers can be compared."""
-    output = backfill_topics(Tables(spark, data_dir).read_spread("topic_articles"), scratch_path(spark, "backfill"))
+    output = backfill_topics(Tables(spark, data_dir).read("topic_articles"), scratch_path(spark, "backfill"))
     return output.read("topics").select("doc_id", "n_known", "topic_distribution", "topic")
 
 
@@ -54,7 +54,7 @@ def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model of the stored articles, then score the request stream with the saved copy."""
     tables, path = Tables(spark, data_dir), scratch_path(spark, "topic-model")
-    TopicModel.fit(stored_texts(tables.read_spread("topic_articles"))).save(path)
+    TopicModel.fit(materialize(stored_corpus(tables.read("topic_articles")))).save(path)
     return _run_topic_job(tables, TopicModel.load(spark, path)).select("seq", "n_known", "topic_distribution", "topic")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from newsvet.locations import Location
 
@@ -52,13 +52,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
+def materialize(rows: DataFrame, *partition_by: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and scan it with their own session or ``reader``.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and tells the
     optimiser its true size.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -17,6 +17,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Parquet keeps statistics for this encoding, which lets time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise every stream starts its own Python workers and compiles all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 STARTUP_SETTINGS = {
@@ -24,6 +26,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A search has more stages than the default of 100 keeps compiled from one batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The ids of served submissions are kept for good and outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

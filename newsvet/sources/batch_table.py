@@ -75,6 +75,11 @@ class BatchTable:
         base = self._compacted.current()
         return self._read(base, [batch for batch in self._batches_after(base) if batch != without])
 
+    def feeds(self) -> list[str]:
+        """The feeds that have written, oldest first."""
+        base = self._compacted.current()
+        return sorted({*self._covered(base), *(batch.feed for batch in self._batches_after(base))})
+
     def read_batch(self, batch: Batch) -> DataFrame:
         return self._read(None, [batch])
 

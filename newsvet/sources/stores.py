@@ -7,7 +7,9 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsvet.operators.ordering import latest_by_key, number_rows
+from newsvet.functions.sequence import seq_in_era
+from newsvet.operators.ordering import latest_by_key
+from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch, BatchTable
 
 _RATING_WRITES = (
@@ -78,11 +80,11 @@ class RatingsStore:
         """What was written since the store was seeded."""
         return self._log.read().where(F.col("feed") != _SEED.feed)
 
-    def articles(self, without: Batch | None = None) -> DataFrame:
-        """A snapshot to search in: the current documents, with ``seq`` numbering their last writes."""
-        current = self.read(without=without).withColumnRenamed("seq", "last_seq").drop("doc")
-        numbered = number_rows(current, ["feed", "last_seq", "part", "doc_id"], "seq")
-        return numbered.select("doc_id", "seq", "version", "title", "content", "fake_news_rating")
+    def articles(self) -> DataFrame:
+        """A snapshot to search in: the current documents, with ``seq`` ordering their last writes."""
+        era = F.array_position(F.lit([_SEED.feed, *self._log.feeds()]), F.col("feed"))
+        seq = seq_in_era(era, F.col("seq"), F.col("part")).alias("seq")
+        return materialize(self.read().select("doc_id", seq, "version", "title", "content", "fake_news_rating"))
 
     def compact(self) -> None:
         """Fold the log into one table. Reads give the same documents before and after."""

@@ -10,11 +10,12 @@ from newsvet.functions.times import utc_day
 from newsvet.operators.bulk import load_documents, parse_pairs, rejected_pairs
 from newsvet.operators.requests import decode_requests
 from newsvet.operators.results import decode_results
+from newsvet.parallel import side_by_side
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.channels import MESSAGE_SCHEMA, Source
 from newsvet.sources.stores import RatingsStore, quarantine
 from newsvet.sources.tables import RATINGS_INDEX
-from newsvet.streaming.runner import StreamOptions, read_stream, start_batches
+from newsvet.streaming.runner import StreamOptions, read_stream, start_batches, whole
 
 
 def request_archive(spark: SparkSession, path: str) -> BatchTable:
@@ -28,7 +29,7 @@ def start_archive_job(requests: Source, archive: BatchTable, options: StreamOpti
         archive.append(rows.withColumn("doc_id", batch.row_id()), batch)
 
     decoded = decode_requests(read_stream(requests, options)).withColumn("day", utc_day("sent_at"))
-    return start_batches("archive", decoded, handle, options, reread=False)
+    return start_batches("archive", decoded, handle, options)
 
 
 def start_relay_job(results: Source, store: RatingsStore, rejects_path: str, options: StreamOptions) -> StreamingQuery:
@@ -37,12 +38,12 @@ def start_relay_job(results: Source, store: RatingsStore, rejects_path: str, opt
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         malformed = rows.where(F.isnull("doc")).withColumns({"job": F.lit("relay"), "reason": F.lit("malformed")})
-        rejects.append(malformed, batch)
-        store.upsert(rows.where(F.isnotnull("doc")).withColumns({"doc_id": batch.row_id(), "version": F.lit(1)}), batch)
+        documents = rows.where(F.isnotnull("doc")).withColumns({"doc_id": batch.row_id(), "version": F.lit(1)})
+        side_by_side(lambda: rejects.append(malformed, batch), lambda: store.upsert(documents, batch))
 
     decoded = decode_results(read_stream(results, options))
     refused_bytes = F.when(F.isnull("doc"), F.col("value"))
-    return start_batches("relay", decoded.withColumn("value", refused_bytes), handle, options)
+    return start_batches("relay", decoded.withColumn("value", refused_bytes), handle, options, whole)
 
 
 def bulk_quarantine(spark: SparkSession, path: str) -> BatchTable:
@@ -57,8 +58,8 @@ def start_bulk_merge_job(
     rejects = bulk_quarantine(files.spark, rejects_path)
 
     def handle(pairs: DataFrame, batch: Batch) -> None:
-        rejects.append(rejected_pairs(pairs), batch)
         documents = load_documents(pairs.where(F.col("index_name") == index_name))
-        store.upsert(documents.withColumnsRenamed({"file_id": "seq", "pair_no": "part"}), batch)
+        writes = documents.withColumnsRenamed({"file_id": "seq", "pair_no": "part"})
+        side_by_side(lambda: rejects.append(rejected_pairs(pairs), batch), lambda: store.upsert(writes, batch))
 
-    return start_batches("bulk merge", parse_pairs(read_stream(files, options)), handle, options)
+    return start_batches("bulk merge", parse_pairs(read_stream(files, options)), handle, options, whole)

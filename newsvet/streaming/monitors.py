@@ -17,7 +17,6 @@ from newsvet.functions.text import is_filled, null_if_empty
 from newsvet.functions.times import HOUR_SECONDS, utc_hour
 from newsvet.operators.factchecks import FactCheckSource
 from newsvet.operators.ordering import top_rows, top_rows_by_key
-from newsvet.operators.partitioning import spread
 from newsvet.operators.ratings import ask_ratings, attach_ratings
 from newsvet.operators.requests import decode_requests, distinct_titles, with_content, with_title
 from newsvet.operators.text import TextPreparation
@@ -45,26 +44,23 @@ class IntakeCounts:
     def start(self, requests: Source, checker: FactCheckSource, options: StreamOptions) -> StreamingQuery:
         """Keep the counts current. The query's progress reports ``articles`` for each batch."""
 
-        def handle(rows: DataFrame, batch: Batch) -> None:
-            log.info("intake: batch %d has %d articles", batch.number, rows.where("is_article").count())
-            self._hours.update(batch, lambda hours: self._add(hours, rows, checker))
-
-        messages = decode_requests(read_stream(requests, options)).select(
-            utc_hour("sent_at").alias("hour_start"),
-            null_if_empty("title").alias("title"),
-            "parsed",
-            is_filled("content").alias("is_article"),
-        )
-        observed = messages.observe("articles", F.count_if("is_article").alias("n"))
-        return start_batches("intake", observed, handle, options)
-
-    def _add(self, hours: DataFrame, messages: DataFrame, checker: FactCheckSource) -> DataFrame:
-        by_title = messages.groupBy("hour_start", "title").agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(~F.col("parsed")).alias("n_malformed"),
-            F.count_if("is_article").alias("n_articles"),
-        )
-        rated = attach_ratings(by_title, ask_ratings(distinct_titles(messages), checker))
+        def count_by_title(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(utc_hour("sent_at").alias("hour_start"), null_if_empty("title").alias("title")).agg(
+                F.count("*").alias("n_messages"),
+                F.count_if(~F.col("parsed")).alias("n_malformed"),
+                F.count_if(is_filled("content")).alias("n_articles"),
+            )
+
+        def handle(by_title: DataFrame, batch: Batch) -> None:
+            log.info("intake: batch %d has %d articles", batch.number, by_title.agg(F.sum("n_articles")).first()[0])
+            self._hours.update(batch, lambda hours: self._add(hours, by_title, checker))
+
+        messages = decode_requests(read_stream(requests, options))
+        observed = messages.observe("articles", F.count_if(is_filled("content")).alias("n"))
+        return start_batches("intake", observed, handle, options, count_by_title)
+
+    def _add(self, hours: DataFrame, by_title: DataFrame, checker: FactCheckSource) -> DataFrame:
+        rated = attach_ratings(by_title, ask_ratings(distinct_titles(by_title), checker))
         by_verdict = {
             f"n_{name}": F.when(F.isnotnull("title") & (F.col("verdict") == name), F.col("n_messages")).otherwise(0)
             for name in VERDICTS
@@ -93,7 +89,7 @@ class TrendingHeadlines:
 
         titled = with_title(decode_requests(read_stream(requests, options)))
         hourly = titled.select(F.unix_seconds(utc_hour("sent_at")).alias("hour"), "title")
-        return start_batches("trending", hourly, handle, options, reread=False)
+        return start_batches("trending", hourly, handle, options)
 
     def _challenge(self, leaders: DataFrame, batch: Batch, checker: FactCheckSource) -> DataFrame:
         """Counts only grow, so only the batch's own headlines can displace a window's leaders.
@@ -143,19 +139,15 @@ class FrequentBigrams:
 
     def start(self, requests: Source, text: TextPreparation, options: StreamOptions) -> StreamingQuery:
         def handle(articles: DataFrame, batch: Batch) -> None:
-            texts = text.with_bigrams(spread(articles, "seq"))
-            self._summary.update(batch, lambda summary: self._merge(summary, texts))
+            self._summary.update(batch, lambda summary: self._merge(summary, text.corpus(articles)))
 
-        articles = with_content(decode_requests(read_stream(requests, options))).select("seq", "content")
-        return start_batches("frequent bigrams", articles, handle, options, reread=False)
+        articles = with_content(decode_requests(read_stream(requests, options)))
+        return start_batches("frequent bigrams", articles, handle, options)
 
-    def _merge(self, summary: DataFrame, texts: DataFrame) -> DataFrame:
+    def _merge(self, summary: DataFrame, corpus: DataFrame) -> DataFrame:
         is_total = F.isnull("bigram")
-        listed = texts.select(
-            F.size("bigrams").alias("length"),
-            F.explode(F.concat("bigrams", F.array(F.lit(None)))).alias("bigram"),
-        )
-        arrived = listed.select("bigram", F.when(is_total, F.col("length")).otherwise(1).alias("n"))
+        listed = corpus.selectExpr("copies", "size(bigrams) AS length", "explode(array_append(bigrams, NULL)) AS bigram")
+        arrived = listed.selectExpr("bigram", "copies * if(bigram IS NULL, length, 1) AS n")
         merged = summary.unionByName(arrived).groupBy("bigram").agg(F.sum("n").alias("n"))
         first_left_out = self._capacity + 2
         largest = top_rows(merged, [F.desc("n"), "bigram"], first_left_out)

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from newsvet.functions.text import is_filled
 from newsvet.operators.dashboard import rating_counts, with_share
 from newsvet.operators.factchecks import FactCheckSource
-from newsvet.operators.ratings import ask_ratings, attach_ratings, headline_documents
-from newsvet.operators.requests import decode_requests, refusals
+from newsvet.operators.ordering import latest_by_key
+from newsvet.operators.ratings import ask_ratings, attach_ratings
+from newsvet.operators.requests import decode_requests, refusals, with_title
+from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch
 from newsvet.sources.channels import Source
@@ -44,15 +46,21 @@ class RatingSharePanel:
         self._table.update(batch, adjust)
 
 
-def rate_requests(
-    requests: DataFrame, checker: FactCheckSource, batch: Batch, cache: RatingCache | None = None
+def rate_documents(
+    documents: DataFrame, checker: FactCheckSource, batch: Batch, cache: RatingCache | None = None
 ) -> DataFrame:
-    """The rated documents that a batch of requests writes. Each headline is looked up once at most."""
-    documents = materialize(headline_documents(requests))
+    """Add the ratings to a stored table of documents with distinct titles, each looked up once at most."""
     ratings = cache.ratings(documents, checker, batch) if cache else ask_ratings(documents, checker)
     return attach_ratings(documents, ratings)
 
 
+def _condense(requests: DataFrame) -> DataFrame:
+    """Reduce a batch to the last request per headline. Refused ones stay apart and keep their bytes."""
+    refused = ~is_filled("title")
+    marked = requests.withColumns({"refusal": F.when(refused, F.col("seq")), "value": F.when(refused, F.col("value"))})
+    return latest_by_key(marked, ["title", "refusal"], ["seq"], version=F.count("*"))
+
+
 def start_rating_job(
     requests: Source,
     checker: FactCheckSource,
@@ -71,16 +79,16 @@ def start_rating_job(
     if panel:
         panel.start_from(store)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
+    def store_documents(rows: DataFrame, batch: Batch) -> None:
         if store.holds(batch):
             return
-        rejects.append(refusals(rows, ["ratings"]), batch)
-        documents = rate_requests(rows, checker, batch, cache)
+        documents = rate_documents(with_title(rows).withColumn("doc_id", F.col("title")), checker, batch, cache)
         if panel:
             documents = materialize(documents)
             panel.update(store, documents, batch)
         store.upsert(documents, batch)
 
-    decoded = decode_requests(read_stream(requests, options))
-    refused_bytes = F.when(~is_filled("title"), F.col("value"))
-    return start_batches("ratings", decoded.withColumn("value", refused_bytes), handle, options)
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        side_by_side(lambda: rejects.append(refusals(rows, ["ratings"]), batch), lambda: store_documents(rows, batch))
+
+    return start_batches("ratings", decode_requests(read_stream(requests, options)), handle, options, _condense)

@@ -51,7 +51,7 @@ class ResultMatcher:
                 self._offers.append(first_results(relevant, self._wait), batch)
 
         both = events(requests, "requests").unionByName(events(results, "results"))
-        return start_batches("result matching", both, handle, options, reread=False)
+        return start_batches("result matching", both, handle, options)
 
     def _counterparts(self, arrived: DataFrame, batch: Batch) -> DataFrame:
         """The stored results just after an arrived request, and requests just before an arrived result."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from newsvet.locations import Location
-from newsvet.scratch import scratch_path, scratch_scope
+from newsvet.scratch import materialize, scratch_scope
 from newsvet.sources.batch_table import Batch, new_feed
 from newsvet.sources.channels import EARLIEST, Position, Source
 
@@ -50,29 +50,38 @@ def read_stream(source: Source, options: StreamOptions, name: str = "source") ->
     )
 
 
+def whole(rows: DataFrame) -> DataFrame:
+    """Stage a batch as it is."""
+    return rows
+
+
 def start_batches(
-    job: str, stream: DataFrame, handle: BatchHandler, options: StreamOptions, *, reread: bool = True
+    job: str,
+    stream: DataFrame,
+    handle: BatchHandler,
+    options: StreamOptions,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` on every batch that has rows. If it raises, the batch is not committed.
 
-    After a crash the last batch is handled again under the same identity. With ``reread``, a batch
-    is first stored in scratch space, so that handlers can read it repeatedly and decode it once.
+    After a crash the last batch is handled again under the same identity. A handler that reads its
+    rows more than once gives a ``stage``: it then gets what that makes of the batch, from a scratch
+    table, and the source is read and decoded only once.
     """
     spark = stream.sparkSession
     feed = _decided_once(spark, options, "feed", new_feed)
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            if reread:
-                path = scratch_path(spark, "batch")
-                rows.write.parquet(path)
-                # Reading through the job's session restores adaptive execution after stateful steps.
-                rows = spark.read.schema(rows.schema).parquet(path)
+            if options.console:
+                rows = materialize(rows, reader=spark)
+                rows.show()
+            if stage:
+                # The job's own session has adaptive execution, which a stateful stream's copy lacks.
+                rows = materialize(stage(rows), reader=spark)
             if rows.isEmpty():
                 log.info("%s: batch %d is empty", job, number)
                 return
-            if options.console:
-                rows.write.format("console").save()
             handle(rows, Batch(feed, number))
             log.info("%s: batch %d is stored", job, number)
 

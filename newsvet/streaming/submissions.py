@@ -7,14 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsvet.operators.factchecks import FactCheckSource
 from newsvet.operators.matching import ArticleMatcher
+from newsvet.operators.ratings import headline_documents
 from newsvet.operators.requests import encode_requests, with_title, without_title
 from newsvet.operators.submissions import as_requests, resolve_content, resolve_content_in_turn
+from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.channels import Channel, Source
 from newsvet.sources.stores import RatingsStore
 from newsvet.sources.tables import SCHEMAS
-from newsvet.streaming.rating import rate_requests
-from newsvet.streaming.runner import StreamOptions, read_stream, start_batches
+from newsvet.streaming.rating import rate_documents
+from newsvet.streaming.runner import StreamOptions, read_stream, start_batches, whole
 
 
 def rejected_submissions(spark: SparkSession, path: str) -> BatchTable:
@@ -46,7 +48,7 @@ def start_submission_job(
         rejects.append(without_title(rows), batch)
         requests.publish(encode_requests(as_requests(resolve_content(with_title(rows), matcher, checker))), batch)
 
-    return start_batches("submissions", _first_deliveries(submissions, options), handle, options)
+    return start_batches("submissions", _first_deliveries(submissions, options), handle, options, whole)
 
 
 def start_live_loop(
@@ -70,6 +72,7 @@ def start_live_loop(
         rejects.append(without_title(rows), batch)
         if not served.holds(batch):
             served.append(resolve_content_in_turn(with_title(rows), store.articles(), checker), batch)
-        store.upsert(rate_requests(as_requests(served.read_batch(batch)), checker, batch), batch)
+        documents = materialize(headline_documents(as_requests(served.read_batch(batch))))
+        store.upsert(rate_documents(documents, checker, batch), batch)
 
-    return start_batches("live loop", _first_deliveries(submissions, options), handle, options)
+    return start_batches("live loop", _first_deliveries(submissions, options), handle, options, whole)

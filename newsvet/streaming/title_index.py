@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsvet.functions.sequence import ERA_SEQ, seq_in_era
 from newsvet.operators.requests import decode_requests, with_title
 from newsvet.operators.title_index import TitleIndex, count_terms, invert, term_statistics
 from newsvet.scratch import materialize
@@ -15,39 +16,41 @@ from newsvet.streaming.runner import StreamOptions, read_stream, start_batches
 
 _SEED = Batch("seed")
 # Stored articles and messages are numbered separately; the stored ones come first.
-_SEQ = "struct<streamed boolean, number bigint>"
+_STORED, _STREAMED = 0, 1
 
 
 class LiveTitleIndex:
     """Append-only postings. Statistics are left to the reader, since every new title changes them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        documents = f"doc_id string, seq {_SEQ}, title string, dl int, replaces {_SEQ}"
+        documents = f"doc_id string, seq {ERA_SEQ}, title string, dl int, replaces {ERA_SEQ}"
+        postings = f"term string, doc_id string, seq {ERA_SEQ}, tf int, dl int"
         self._documents = BatchTable(spark, f"{path}/documents", documents)
-        self._postings = BatchTable(spark, f"{path}/postings", f"term string, doc_id string, seq {_SEQ}, tf int, dl int")
+        self._postings = BatchTable(spark, f"{path}/postings", postings)
 
     def seed(self, articles: DataFrame) -> LiveTitleIndex:
         """Start from the titles of existing articles, once."""
         if not self._documents.holds(_SEED):
-            seq = F.struct(F.lit(False).alias("streamed"), F.col("seq").alias("number"))
-            self._add(articles.select("doc_id", seq.alias("seq"), "title", F.lit(None).cast(_SEQ).alias("replaces")), _SEED)
+            placed = {"seq": seq_in_era(_STORED, F.col("seq")), "replaces": F.lit(None).cast(ERA_SEQ)}
+            self._add(articles.select("doc_id", "seq", "title").withColumns(placed), _SEED)
         return self
 
     def start(self, requests: Source, options: StreamOptions) -> StreamingQuery:
         """Index each requested headline under its title, unless that document already has it."""
 
-        def handle(rows: DataFrame, batch: Batch) -> None:
+        def first_requests(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(F.col("title").alias("doc_id")).agg(seq_in_era(_STREAMED, F.min("seq")).alias("seq"))
+
+        def handle(arrived: DataFrame, batch: Batch) -> None:
             if self._documents.holds(batch):
                 return
-            seq = F.struct(F.lit(True).alias("streamed"), F.min("seq").alias("number"))
-            arrived = materialize(rows.groupBy(F.col("title").alias("doc_id")).agg(seq.alias("seq")))
             known = self._current(self._documents).join(arrived, "doc_id", "left_semi")
             known = known.select("doc_id", F.col("title").alias("old_title"), F.col("seq").alias("replaces"))
             changed = arrived.join(known, "doc_id", "left").where(~F.col("doc_id").eqNullSafe(F.col("old_title")))
             self._add(changed.withColumn("title", F.col("doc_id")), batch)
 
         titled = with_title(decode_requests(read_stream(requests, options))).select("seq", "title")
-        return start_batches("title index", titled, handle, options, reread=False)
+        return start_batches("title index", titled, handle, options, first_requests)
 
     def _add(self, documents: DataFrame, batch: Batch) -> None:
         counted = materialize(count_terms(documents))
@@ -55,8 +58,8 @@ class LiveTitleIndex:
         self._documents.append(counted, batch)
 
     def _current(self, table: BatchTable) -> DataFrame:
-        replaced = self._documents.read().select(F.col("replaces").alias("seq")).where(F.isnotnull("seq"))
-        return table.read().join(replaced, "seq", "left_anti")
+        replaced = self._documents.read().select("doc_id", F.col("replaces").alias("seq")).where(F.isnotnull("seq"))
+        return table.read().join(replaced, ["doc_id", "seq"], "left_anti")
 
     def searchable(self) -> TitleIndex:
         """The index as it stands, for ``TitleSearch``."""

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsvet.operators.partitioning import spread
 from newsvet.operators.requests import decode_requests, with_content
 from newsvet.operators.text import TextPreparation
 from newsvet.operators.topics import TopicModel, TopicSettings, topic_records
 from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.channels import Source
-from newsvet.streaming.runner import StreamOptions, read_stream, start_batches
+from newsvet.streaming.runner import StreamOptions, read_stream, start_batches, whole
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +38,9 @@ def start_topic_job(
         if store.holds(batch):
             return
         log.info("topics: batch %d has %d articles", batch.number, articles.count())
-        texts = text.with_bigrams(spread(articles, "seq"))
-        scorer = model
-        if scorer is None:
-            texts = materialize(texts)
-            scorer = TopicModel.fit(texts, settings)
-        store.append(topic_records(scorer.score(texts)).withColumn("doc_id", batch.row_id()), batch)
+        corpus = text.corpus(articles) if model else materialize(text.corpus(articles))
+        records = topic_records(articles, corpus, model or TopicModel.fit(corpus, settings))
+        store.append(records.withColumn("doc_id", batch.row_id()), batch)
 
     articles = with_content(decode_requests(read_stream(requests, options))).select("seq", "title", "content")
-    return start_batches("topics", articles.observe("articles", F.count("*").alias("n")), handle, options)
+    return start_batches("topics", articles.observe("articles", F.count("*").alias("n")), handle, options, whole)

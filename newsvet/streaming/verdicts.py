@@ -12,7 +12,7 @@ from newsvet.operators.ratings import ask_ratings, attach_ratings
 from newsvet.operators.requests import decode_requests, distinct_titles, with_title
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.channels import Source
-from newsvet.streaming.runner import StreamOptions, read_stream, start_batches
+from newsvet.streaming.runner import StreamOptions, read_stream, start_batches, whole
 
 
 def verdict_table(spark: SparkSession, path: str) -> BatchTable:
@@ -32,4 +32,4 @@ def start_verdict_job(
         verdicts.append(decide_verdicts(attach_ratings(scored, ask_ratings(distinct_titles(rows), checker))), batch)
 
     titled = with_title(decode_requests(read_stream(requests, options))).select("seq", "title", "content")
-    return start_batches("verdicts", titled, handle, options)
+    return start_batches("verdicts", titled, handle, options, whole)
