@@ -24,11 +24,11 @@ def parse_object(text: Column, fields: str) -> Column:
     Spark's parser stops after the first value and ignores what follows. So a seal that holds the
     text's hash is put before its last brace, and is only found if that brace ends the first value.
     """
-    checksum = F.xxhash64(text)
+    checksum = F.hex(F.xxhash64(text))
     comma = F.when(text.contains('"'), ",").otherwise("")
-    seal = F.concat(comma, F.lit('"_seal":'), checksum.cast("string"), F.lit("}"))
+    seal = F.concat(comma, F.lit('"_seal":"'), checksum, F.lit('"}'))
     sealed = F.regexp_replace(text, F.lit(_LAST_BRACE), seal)
-    parsed = F.from_json(sealed, f"{fields}, _seal bigint, _broken string", _STRICT)
+    parsed = F.from_json(sealed, f"{fields}, _seal string, _broken string", _STRICT)
     intact = let(parsed, lambda found: F.when(found["_broken"].isNull() & (found["_seal"] == checksum), found))
     return F.when(F.is_valid_utf8(text), intact)
 
@@ -43,6 +43,16 @@ def text_at(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "string")
 
 
+def text_as_written(value: Column, source: Column, path: Column) -> Column:
+    """Like ``text_at``, for the ``value`` that was found at ``path`` in the JSON text ``source``.
+
+    A variant sorts an object's names and drops a number's trailing zeros. So the rare value of
+    such a kind is read from the source again.
+    """
+    is_normalised = ~F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
+    return F.when(is_normalised, F.call_function("get_json_object", source, path)).otherwise(text_at(value))
+
+
 def value_at(value: Column, path: str) -> Column:
     """The variant at ``path``, null if a step is absent or of another shape."""
     return F.try_variant_get(value, path, "variant")
@@ -63,6 +73,12 @@ def first_value(value: Column) -> Column:
     return F.when(elements(value).isNull(), value).otherwise(value_at(value, "$[0]"))
 
 
+def first_text(value: Column, source: Column, path: Column) -> Column:
+    """The ``first_value`` as ``text_as_written`` gives it."""
+    first_path = F.when(elements(value).isNull(), path).otherwise(F.concat(path, F.lit("[0]")))
+    return let(first_value(value), lambda first: text_as_written(first, source, first_path))
+
+
 def as_string(value: Column) -> Column:
     """The text of a JSON string, null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", text_at(value))

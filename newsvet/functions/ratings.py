@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsvet.functions.json import elements, parse_object, text_at
+from newsvet.functions.arrays import let
+from newsvet.functions.json import elements, parse_object, text_as_written, value_at
 
 HTTP_OK = 200
 UNKNOWN_RATING = "Unknown"
 
 # What a report shows of a claim: the column, its path in the claim, and the text if it is missing.
 CLAIM_FIELDS = {
-    "claim_text": ("$.text", "N/A"),
-    "rating": ("$.claimReview[0].textualRating", UNKNOWN_RATING),
-    "source": ("$.claimReview[0].publisher.name", "Unknown Source"),
-    "url": ("$.claimReview[0].url", "#"),
+    "claim_text": ("text", "N/A"),
+    "rating": ("claimReview[0].textualRating", UNKNOWN_RATING),
+    "source": ("claimReview[0].publisher.name", "Unknown Source"),
+    "url": ("claimReview[0].url", "#"),
 }
 
 FALSE, TRUE, UNVERIFIABLE = VERDICTS = ("false", "true", "unverifiable")
@@ -31,15 +32,17 @@ def reply_claims(status: Column, body: Column) -> Column:
     return F.when(status == HTTP_OK, elements(parse_reply(body)["claims"]))
 
 
-def claim_field(claim: Column, name: str) -> Column:
-    """One of ``CLAIM_FIELDS``. Only a claim's first review is ever read."""
+def claim_field(name: str, claim: Column, position: Column, body: Column) -> Column:
+    """One of ``CLAIM_FIELDS`` of the claim at ``position`` in ``body``. Only its first review is read."""
     path, default = CLAIM_FIELDS[name]
-    return F.coalesce(text_at(claim, path), F.lit(default))
+    text = text_as_written(value_at(claim, f"$.{path}"), body, F.format_string(f"$.claims[%s].{path}", position))
+    return F.coalesce(text, F.lit(default))
 
 
 def reply_rating(status: Column, body: Column) -> Column:
     """The rating that a reply gives its headline: that of the first claim, with no voting."""
-    return claim_field(F.get(reply_claims(status, body), 0), "rating")
+    first_claim = F.when(status == HTTP_OK, value_at(parse_reply(body)["claims"], "$[0]"))
+    return let(first_claim, lambda claim: claim_field("rating", claim, F.lit(0), body))
 
 
 def or_unknown(rating: Column | str) -> Column:

@@ -9,20 +9,23 @@ from newsvet.operators.factchecks import FactCheckSource
 from newsvet.operators.matching import ArticleMatcher
 from newsvet.operators.requests import decode_requests, distinct_titles, encode_requests, with_title, without_title
 from newsvet.operators.submissions import accepted, as_requests, resolve_content, verification_report
+from newsvet.parallel import side_by_side
 from newsvet.sources.batch_table import Batch
-from newsvet.sources.channels import MESSAGE_SCHEMA, Channel, FileChannel
+from newsvet.sources.channels import LATEST, MESSAGE_SCHEMA, Channel, FileChannel
 from newsvet.sources.outputs import Output
 from newsvet.sources.stores import RatingsStore
 from newsvet.streaming.rating import start_rating_job
 from newsvet.streaming.runner import StreamOptions, await_all
 
 
-def _write_rejects(submissions: DataFrame, folder: str) -> None:
-    without_title(submissions).distinct().write.parquet(f"{folder}/rejects")
+def _screen(submissions: DataFrame, articles: DataFrame, folder: str) -> ArticleMatcher:
+    """Write the submissions without a title to ``rejects``, and meanwhile index the articles."""
+    rejects = without_title(submissions).distinct()
+    return side_by_side(lambda: ArticleMatcher(articles), lambda: rejects.write.parquet(f"{folder}/rejects"))[0]
 
 
-def _publish(submissions: DataFrame, articles: DataFrame, checker: FactCheckSource, requests: Channel) -> None:
-    resolved = resolve_content(accepted(submissions), ArticleMatcher(articles), checker)
+def _publish(submissions: DataFrame, matcher: ArticleMatcher, checker: FactCheckSource, requests: Channel) -> None:
+    resolved = resolve_content(accepted(submissions), matcher, checker)
     requests.publish(encode_requests(as_requests(resolved)), Batch.single())
 
 
@@ -32,8 +35,7 @@ def submit(
     """Publish one request per titled submission. The output's part ``rejects`` lists the others."""
     output = Output(submissions.sparkSession, output_path)
     with output.replace() as version:
-        _write_rejects(submissions, version.path)
-        _publish(submissions, articles, checker, requests)
+        _publish(submissions, _screen(submissions, articles, version.path), checker, requests)
     return output
 
 
@@ -48,8 +50,7 @@ def report(submissions: DataFrame, articles: DataFrame, checker: FactCheckSource
     """Write the parts ``report``, with every submitted headline's match and claims, and ``rejects``."""
     output = Output(submissions.sparkSession, output_path)
     with output.replace() as version:
-        _write_rejects(submissions, version.path)
-        rows = verification_report(distinct_titles(submissions), ArticleMatcher(articles), checker)
+        rows = verification_report(distinct_titles(submissions), _screen(submissions, articles, version.path), checker)
         rows.write.parquet(f"{version.path}/report")
     return output
 
@@ -64,8 +65,7 @@ def check_end_to_end(submissions: DataFrame, articles: DataFrame, checker: FactC
     output = Output(spark, output_path)
     with output.replace() as version:
         requests = FileChannel(spark, f"{version.path}/requests")
-        _write_rejects(submissions, version.path)
-        _publish(submissions, articles, checker, requests)
+        _publish(submissions, _screen(submissions, articles, version.path), checker, requests)
 
         store = RatingsStore(spark, f"{version.path}/ratings").seed(articles)
         options = StreamOptions(f"{version.path}/progress")
@@ -80,6 +80,9 @@ def check_end_to_end(submissions: DataFrame, articles: DataFrame, checker: FactC
 
 
 def republish(articles: DataFrame, requests: Channel) -> None:
-    """Publish every titled article as a request again, so that the jobs reprocess it."""
-    again = with_title(articles).select("seq", F.current_timestamp().alias("sent_at"), "doc_id", "title", "content")
+    """Publish every titled article as a request again, oldest first, so that the jobs reprocess it."""
+    end = requests.fix_position(LATEST)
+    seq = F.monotonically_increasing_id() + (end if isinstance(end, int) else 0)
+    in_order = with_title(articles).orderBy("seq").withColumn("seq", seq)
+    again = in_order.select("seq", F.current_timestamp().alias("sent_at"), "doc_id", "title", "content")
     requests.publish(encode_requests(again), Batch.single())

@@ -1,6 +1,6 @@
 """Moving documents between search exports, bulk files and the stores.
 
-Files are rows of ``file_id`` and ``body``, from a folder (``read_text_files``) or from a table.
+Exports are rows of ``file_id`` and ``body``, from a folder (``read_export_files``) or from a table.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsvet.operators.bulk import load_documents, pair_lines, parse_pairs, rejected_pairs
+from newsvet.operators.bulk import load_documents, parse_pairs, rejected_pairs
 from newsvet.operators.exports import CONVERTERS, parse_exports
+from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
-from newsvet.sources.files import bulk_records, read_text_files, write_bulk_files
+from newsvet.sources.files import bulk_records, read_bulk_pairs, read_export_files, write_bulk_files
 from newsvet.sources.outputs import Output
 from newsvet.sources.stores import IndexedDocuments
 from newsvet.sources.tables import RATINGS_INDEX, TOPICS_INDEX
@@ -33,15 +34,18 @@ DUMPED_FIELDS = {
 
 def _write_conversion(records: DataFrame, folder: str) -> None:
     """Write ``rejects``, and ``bulk`` files that load in the order of the exports and their hits."""
-    records.where(F.isnotnull("reason")).select("file_id", "hit_no", "reason").write.parquet(f"{folder}/rejects")
-    write_bulk_files(records.where(F.isnull("reason")).orderBy("file_id", "hit_no"), f"{folder}/bulk")
+    rejects = records.where(F.isnotnull("reason")).select("file_id", "hit_no", "reason")
+    in_order = records.where(F.isnull("reason")).orderBy("file_id", "hit_no")
+    side_by_side(lambda: rejects.write.parquet(f"{folder}/rejects"), lambda: write_bulk_files(in_order, f"{folder}/bulk"))
 
 
-def _write_load(pairs: DataFrame, folder: str) -> None:
+def _write_load(spark: SparkSession, bulk_folder: str, folder: str) -> None:
     """Write ``rejected_pairs``, and the ``stores`` with a folder for each index."""
-    pairs = materialize(pairs)
-    rejected_pairs(pairs).write.parquet(f"{folder}/rejected_pairs")
-    IndexedDocuments(pairs.sparkSession, f"{folder}/stores").write(load_documents(pairs))
+    pairs = materialize(parse_pairs(read_bulk_pairs(spark, bulk_folder)))
+    side_by_side(
+        lambda: rejected_pairs(pairs).write.parquet(f"{folder}/rejected_pairs"),
+        lambda: IndexedDocuments(spark, f"{folder}/stores").write(load_documents(pairs)),
+    )
 
 
 def convert_exports(spark: SparkSession, folder: str, kind: str, output_path: str) -> DataFrame:
@@ -49,7 +53,7 @@ def convert_exports(spark: SparkSession, folder: str, kind: str, output_path: st
 
     Returns the converted hits, with the fields of the document that was written for each.
     """
-    exports = parse_exports(read_text_files(spark, folder, include_empty=True))
+    exports = parse_exports(read_export_files(spark, folder))
     converted = materialize(CONVERTERS[kind].convert(exports))
     with Output(spark, output_path).replace() as version:
         _write_conversion(bulk_records(converted), version.path)
@@ -60,7 +64,7 @@ def load_bulk(spark: SparkSession, folder: str, output_path: str) -> IndexedDocu
     """Load a folder of bulk files into the output's parts ``stores`` and ``rejected_pairs``."""
     output = Output(spark, output_path)
     with output.replace() as version:
-        _write_load(parse_pairs(read_text_files(spark, folder)), version.path)
+        _write_load(spark, folder, version.path)
     return IndexedDocuments(spark, output.path("stores"))
 
 
@@ -79,7 +83,7 @@ def restore_stores(files: DataFrame, output_path: str) -> DataFrame:
     output = Output(spark, output_path)
     with output.replace() as version:
         _write_conversion(records, version.path)
-        _write_load(parse_pairs(read_text_files(spark, f"{version.path}/bulk")), version.path)
+        _write_load(spark, f"{version.path}/bulk", version.path)
     origins = records.where(F.isnull("reason")).groupBy("index_name", "doc_id").agg(F.max("file_id").alias("file_id"))
     return IndexedDocuments(spark, output.path("stores")).read().join(origins, ["index_name", "doc_id"])
 
@@ -100,7 +104,7 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of a backup exactly as they were stored. Unlike a load, it fails on any damage."""
     strict = {"mode": "FAILFAST"}
     fields = "title string, content string, fake_news_rating string, bigrams string, topicDistribution array<double>"
-    pairs = pair_lines(read_text_files(spark, folder)).select(
+    pairs = read_bulk_pairs(spark, folder).select(
         F.from_json("action_line", "index struct<_index string, _id string>", strict)["index"].alias("key"),
         F.from_json("document_line", fields, strict).alias("document"),
     )

@@ -1,13 +1,16 @@
-"""Recurring jobs that keep the stores, the recorded replies and the dashboard up to date."""
+"""Recurring jobs that keep the stores, the recorded replies, the models and the dashboard up to date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsvet.operators.classifier import StoryClassifier, evaluate
 from newsvet.operators.dashboard import all_panels
 from newsvet.operators.ratings import refreshed_articles
 from newsvet.operators.requests import distinct_titles
+from newsvet.operators.text import TextPreparation
+from newsvet.operators.title_index import TitleIndex
 from newsvet.operators.topics import TopicModel, TopicSettings, rescored_records, stored_corpus
 from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
@@ -47,6 +50,24 @@ def backfill_topics(topics: DataFrame, output_path: str, settings: TopicSettings
     return output
 
 
+def train_classifier(labeled: DataFrame, text: TextPreparation, output_path: str) -> Output:
+    """Train on the articles that are not held out, into the output's parts ``model`` and ``evaluation``."""
+    classifier = StoryClassifier.train(labeled.where(~F.col("holdout")), text)
+    output = Output(labeled.sparkSession, output_path)
+    with output.replace() as version:
+        classifier.save(f"{version.path}/model")
+        evaluate(classifier.score(labeled)).write.parquet(f"{version.path}/evaluation")
+    return output
+
+
+def index_titles(articles: DataFrame, output_path: str) -> Output:
+    """Index the stored headlines into the output's part ``postings``, which ``TitleIndex.load`` reads."""
+    output = Output(articles.sparkSession, output_path)
+    with output.replace() as version:
+        TitleIndex.build(articles).save(f"{version.path}/postings")
+    return output
+
+
 def refresh_dashboard(rated: DataFrame, topics: DataFrame, output_path: str) -> None:
     """Replace all six panels at once, in one Spark query. Each gets a folder of its own."""
     with Output(rated.sparkSession, output_path).replace() as version:

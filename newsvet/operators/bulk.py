@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvet.functions import json
@@ -13,6 +13,8 @@ ACTION_SCHEMA = "index variant"
 DOCUMENT_SCHEMA = "title string, content string, fake_news_rating string, bigrams string, topicDistribution variant"
 TEXT_FIELDS = ("title", "content", "fake_news_rating", "bigrams")
 
+_NOT_BLANK = r"[^ \t\r]"
+
 
 def bulk_record(index_name: Column, doc_id: Column, document: Column) -> Column:
     """Both lines of a document as one text, so that no file or partition boundary can part them."""
@@ -29,7 +31,7 @@ def pair_lines(files: DataFrame) -> DataFrame:
     numbered = F.transform(
         F.split("body", "\n"), lambda line, at: F.struct((at + 1).alias("number"), line.alias("text"))
     )
-    filled = F.filter(numbered, lambda line: line["text"].rlike(r"[^ \t\r]"))
+    filled = F.filter(numbered, lambda line: line["text"].rlike(_NOT_BLANK))
 
     def pairs(lines: Column) -> Column:
         return F.transform(
@@ -45,9 +47,41 @@ def pair_lines(files: DataFrame) -> DataFrame:
     return files.select("file_id", F.inline(let(filled, pairs)))
 
 
-def parse_pairs(files: DataFrame) -> DataFrame:
-    """Every pair of lines with its key and document, or with the ``reason`` it cannot be loaded."""
-    pairs = pair_lines(files)
+def pair_split_lines(lines: DataFrame) -> DataFrame:
+    """Like ``pair_lines``, for files that are too large for one task and were read in splits.
+
+    ``lines`` has ``file_id``, the ``split``'s place in its file, the ``row``'s place in its split,
+    and the ``text``. Splits are paired up on their own, given one row each about their neighbours.
+    """
+    lines = lines.withColumn("text", F.when(F.col("text").rlike(_NOT_BLANK), F.col("text")))
+    splits = lines.groupBy("file_id", "split").agg(
+        F.count("*").alias("n_lines"),
+        F.count("text").alias("n_filled"),
+        F.min_by("text", F.when(F.isnotnull("text"), F.col("row"))).alias("opening"),
+    )
+    others = Window.partitionBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = others.orderBy("split"), others.orderBy(F.desc("split"))
+    neighbours = splits.select(
+        "file_id",
+        "split",
+        F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before"),
+        F.coalesce(F.sum("n_filled").over(earlier), F.lit(0)).alias("filled_before"),
+        F.last("opening", ignorenulls=True).over(later).alias("next_opening"),
+    )
+    in_split = Window.partitionBy("file_id", "split").orderBy("row")
+    numbered = lines.join(neighbours, ["file_id", "split"]).select(
+        "file_id",
+        (F.col("filled_before") + F.count("text").over(in_split)).alias("place"),
+        (F.col("lines_before") + F.row_number().over(in_split)).alias("line_no"),
+        F.col("text").alias("action_line"),
+        F.coalesce(F.expr("lead(text) IGNORE NULLS").over(in_split), "next_opening").alias("document_line"),
+    )
+    actions = numbered.where("action_line IS NOT NULL AND place & 1 = 1")
+    return actions.selectExpr("file_id", "(place + 1) div 2 AS pair_no", "line_no", "action_line", "document_line")
+
+
+def parse_pairs(pairs: DataFrame) -> DataFrame:
+    """Every pair of lines with its key and document, or with its lines and the ``reason`` it cannot be loaded."""
     key = json.members(json.parse_object(F.col("action_line"), ACTION_SCHEMA)["index"])
     document = json.parse_object(F.col("document_line"), DOCUMENT_SCHEMA)
     parsed = pairs.withColumn("key", pinned(key)).withColumn("document", pinned(document))
@@ -58,9 +92,13 @@ def parse_pairs(files: DataFrame) -> DataFrame:
         .when(F.isnull("index_name") | F.isnull("doc_id"), "no_key")
         .when(F.isnull("document"), "bad_document")
     )
-    return parsed.withColumns({"index_name": index_name, "doc_id": doc_id}).select(
-        *pairs.columns,
-        reason.alias("reason"),
+    judged = parsed.withColumns({"index_name": index_name, "doc_id": doc_id}).withColumn("reason", reason)
+    return judged.select(
+        "file_id",
+        "pair_no",
+        "line_no",
+        "reason",
+        *(F.when(F.isnotnull("reason"), F.col(line)).alias(line) for line in ("action_line", "document_line")),
         "index_name",
         "doc_id",
         *(f"document.{name}" for name in TEXT_FIELDS),

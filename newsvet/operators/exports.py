@@ -18,7 +18,7 @@ from newsvet.operators.partitioning import skew_join
 from newsvet.scratch import materialize
 
 EXPORT_SCHEMA = "is_partial variant, start_time_in_millis variant, response variant"
-HITS_SCHEMA = "array<struct<_index string, _id string, _version variant, fields map<string,variant>>>"
+HITS_SCHEMA = "array<struct<_index variant, _id variant, _version variant, fields map<string,variant>>>"
 
 # The text that a converted document gets for a field that its hit lacks.
 TEXT_DEFAULTS = {"title": "No Title", "content": "No Content", "fake_news_rating": "Unknown", "bigrams": ""}
@@ -27,13 +27,12 @@ FIELD_SHAPES = ("n_single", "n_multi", "n_empty", "n_null", "n_lone")
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
-    """Replace each file's ``body`` by its ``status``, ``hits``, ``incomplete`` and ``started_at``.
+    """Add each file's ``status``, ``hits``, ``incomplete`` and ``started_at``.
 
     The status is ``invalid`` for a file that is not one JSON object, ``bad_hits`` if its hits are
     no list, ``no_hits`` if it has none, and else ``ok``.
     """
-    kept = [name for name in files.columns if name != "body"]
-    parsed = files.select(*kept, pinned(json.parse_object(F.col("body"), EXPORT_SCHEMA)).alias("export"))
+    parsed = files.withColumn("export", pinned(json.parse_object(F.col("body"), EXPORT_SCHEMA)))
     response = F.col("export.response")
     listed = parsed.withColumn("hits", pinned(F.try_variant_get(response, "$.hits.hits", HITS_SCHEMA)))
     status = (
@@ -45,7 +44,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
     incomplete = json.is_true(F.col("export.is_partial")) | json.is_true(json.value_at(response, "$.timed_out"))
     started_micros = F.try_multiply(json.as_integer(F.col("export.start_time_in_millis")), F.lit(1_000))
     return listed.select(
-        *kept,
+        *files.columns,
         status.alias("status"),
         F.coalesce("hits", F.array()).alias("hits"),
         incomplete.alias("incomplete"),
@@ -53,29 +52,42 @@ def parse_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def explode_hits(exports: DataFrame) -> DataFrame:
-    """One row per hit of parsed exports, numbered from 1 in each file, with no defaults filled in."""
-    hits = exports.select("file_id", F.posexplode("hits").alias("position", "hit"))
-    return hits.select(
-        "file_id",
-        (F.col("position") + 1).alias("hit_no"),
-        F.col("hit._index").alias("index_name"),
-        F.col("hit._id").alias("doc_id"),
-        json.as_integer(F.col("hit._version")).alias("version"),
-        "hit.fields",
+def _path_in_hit(position: Column, path: str) -> Column:
+    return F.format_string(f"$.response.hits.hits[%s].{path}", position)
+
+
+def _hit_key(hit: Column, position: Column) -> list[Column]:
+    """A hit's ``index_name`` and ``doc_id``, null where it lacks one."""
+    return [
+        json.text_as_written(hit[field], F.col("body"), _path_in_hit(position, field)).alias(name)
+        for field, name in (("_index", "index_name"), ("_id", "doc_id"))
+    ]
+
+
+def _each_hit(read: Callable[[Column, Column], list[Column]]) -> Column:
+    """Every hit's number from 1, its key and what ``read`` takes from it, ready to be exploded."""
+    return F.transform(
+        "hits",
+        lambda hit, position: F.struct((position + 1).alias("hit_no"), *_hit_key(hit, position), *read(hit, position)),
     )
 
 
+def explode_hits(exports: DataFrame) -> DataFrame:
+    """One row per hit of parsed exports, with its ``version`` and ``fields`` and no defaults filled in."""
+    hits = _each_hit(lambda hit, _: [json.as_integer(hit["_version"]).alias("version"), hit["fields"].alias("fields")])
+    return exports.select("file_id", F.inline(hits))
+
+
 def audit_exports(exports: DataFrame) -> DataFrame:
-    """Replace ``hits`` by their number, and by how many lack a key or repeat one within the file."""
-    keyed = F.filter("hits", lambda hit: hit["_index"].isNotNull() & hit["_id"].isNotNull())
-    keys = F.transform(keyed, lambda hit: F.to_json(F.array(hit["_index"], hit["_id"])))
+    """Add the number of ``hits``, and how many lack a key or repeat one within the file."""
+    all_keys = F.transform("hits", lambda hit, position: F.array(*_hit_key(hit, position)))
+    keys = F.transform(F.filter(all_keys, lambda key: F.forall(key, F.isnotnull)), lambda key: F.to_json(key))
     counts = {
         "n_hits": F.size("hits"),
         "n_unkeyed": F.size("hits") - F.size("keys"),
         "n_repeats": F.size("keys") - F.size(F.array_distinct("keys")),
     }
-    return exports.withColumn("keys", keys).withColumns(counts).drop("hits", "keys")
+    return exports.withColumn("keys", keys).withColumns(counts).drop("keys")
 
 
 def mark_newest(hits: DataFrame) -> DataFrame:
@@ -140,27 +152,22 @@ class Converter:
     read_weights: Callable[[Column], Column] | None = None
     """What is kept of the field ``topicDistribution``."""
 
+    def _document(self, hit: Column, position: Column) -> list[Column]:
+        values = []
+        for name in self.text_fields:
+            text = json.first_text(hit["fields"][name], F.col("body"), _path_in_hit(position, f"fields.{name}"))
+            values.append(F.coalesce(text, F.lit(TEXT_DEFAULTS[name])).alias(name))
+        if self.read_weights:
+            values.append(self.read_weights(hit["fields"]["topicDistribution"]).alias("topicDistribution"))
+        return [F.struct(*values).alias("document")]
+
     def convert(self, exports: DataFrame) -> DataFrame:
         """One row per hit with its ``document``, and one per rejected file or hit with a ``reason``."""
-        listed = exports.select("file_id", "status", F.posexplode_outer("hits").alias("position", "hit"))
-        fields = F.col("hit.fields")
-        values = [
-            F.coalesce(json.text_at(json.first_value(fields[name])), F.lit(TEXT_DEFAULTS[name])).alias(name)
-            for name in self.text_fields
-        ]
-        if self.read_weights:
-            values.append(self.read_weights(fields["topicDistribution"]).alias("topicDistribution"))
-        default_index, default_id = self.default_key or (None, None)
-        index_name, doc_id = F.coalesce("hit._index", F.lit(default_index)), F.coalesce("hit._id", F.lit(default_id))
-        reason = F.when(F.col("status") != "ok", F.col("status")).when(index_name.isNull() | doc_id.isNull(), "no_key")
-        return listed.where(F.col("status") != "no_hits").select(
-            "file_id",
-            (F.col("position") + 1).alias("hit_no"),
-            index_name.alias("index_name"),
-            doc_id.alias("doc_id"),
-            F.struct(*values).alias("document"),
-            reason.alias("reason"),
-        )
+        hits = exports.where("status <> 'no_hits'").select("file_id", "status", F.inline_outer(_each_hit(self._document)))
+        if self.default_key:
+            hits = hits.fillna(dict(zip(("index_name", "doc_id"), self.default_key)))
+        reason = "CASE WHEN status <> 'ok' THEN status WHEN index_name IS NULL OR doc_id IS NULL THEN 'no_key' END"
+        return hits.withColumn("reason", F.expr(reason)).drop("status")
 
 
 # The topics converter keeps the weight of topic 0, not the largest. The mixed one drops ratings.

@@ -46,9 +46,9 @@ def rate_replies(replies: DataFrame) -> DataFrame:
 def flatten_claims(replies: DataFrame) -> DataFrame:
     """One row per claim of each reply, numbered from 1, with defaults for what a claim lacks."""
     listed = reply_claims(F.col("status"), F.col("body"))
-    claims = replies.select("title", F.posexplode(listed).alias("position", "claim"))
-    fields = claims.withColumns({name: claim_field(F.col("claim"), name) for name in CLAIM_FIELDS})
-    return fields.select(
+    claims = replies.select("title", "body", F.posexplode(listed).alias("position", "claim"))
+    fields = {name: claim_field(name, F.col("claim"), F.col("position"), F.col("body")) for name in CLAIM_FIELDS}
+    return claims.withColumns(fields).select(
         "title",
         (F.col("position") + 1).alias("claim_no"),
         "claim_text",

@@ -23,7 +23,7 @@ PLACEHOLDER = "⚠ Nessun contenuto disponibile per '%s'."
 
 def accepted(submissions: DataFrame) -> DataFrame:
     """Every submission with a title, once, however often its row was delivered."""
-    return with_title(submissions).dropDuplicates(["submission_id"])
+    return with_title(submissions).distinct()
 
 
 def as_requests(resolved: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bulk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bulk.parse_pairs(Tables(spark, data_dir).read_spread("bulk_files"))
+    return bulk.parse_pairs(bulk.pair_lines(Tables(spark, data_dir).read_spread("bulk_files")))
 
 
 def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:

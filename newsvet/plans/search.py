@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.jobs import headlines
+from newsvet.jobs.upkeep import index_titles
 from newsvet.operators import borrowing, matching
 from newsvet.operators.ratings import attach_ratings
 from newsvet.operators.requests import distinct_titles
 from newsvet.operators.submissions import accepted
-from newsvet.operators.title_index import TitleIndex
 from newsvet.scratch import scratch_path
 from newsvet.sources.channels import FileChannel
 from newsvet.sources.stores import RatingsStore
@@ -22,9 +22,8 @@ from newsvet.streaming.title_index import LiveTitleIndex
 
 def title_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the index of stored headlines, and return each term's weight in each document."""
-    path = scratch_path(spark, "title-index")
-    TitleIndex.build(Tables(spark, data_dir).read("rated_articles")).save(path)
-    return spark.read.parquet(path).drop("seq")
+    output = index_titles(Tables(spark, data_dir).read("rated_articles"), scratch_path(spark, "title-index"))
+    return output.read("postings").drop("seq")
 
 
 def title_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:

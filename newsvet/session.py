@@ -12,6 +12,8 @@ RUNTIME_SETTINGS = {
     # One headline can hold a third of all rows, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Work on text is heavy for its size, so even a small shuffle should keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",

@@ -24,6 +24,7 @@ Position = str | int
 # A backlog is worked off in batches of this much input per core.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _KAFKA_PARTITION_BITS = 16
+_KAFKA_SCHEME = "kafka://"
 
 
 class Source(Protocol):
@@ -127,3 +128,13 @@ class KafkaChannel:
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         to_kafka_records(messages).write.format("kafka").options(topic=self.topic, **self._options()).save()
+
+
+def open_channel(spark: SparkSession, location: str) -> Channel:
+    """The topic ``kafka://<servers>/<topic>``, or else the folder of message files at ``location``."""
+    if not location.startswith(_KAFKA_SCHEME):
+        return FileChannel(spark, location)
+    servers, _, topic = location.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not topic:
+        raise ValueError(f"Expected {_KAFKA_SCHEME}<servers>/<topic>, not {location!r}.")
+    return KafkaChannel(spark, servers, topic)

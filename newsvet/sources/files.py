@@ -1,4 +1,4 @@
-"""Folders of export and bulk files. Neither format can be split, so they scale by their number."""
+"""Folders of export and bulk files."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsvet.operators.bulk import bulk_record
+from newsvet.locations import Location
+from newsvet.operators.bulk import bulk_record, pair_lines, pair_split_lines
 from newsvet.sources.channels import EARLIEST, LATEST, Position
 
-# A bulk file is read as one row, so it is kept to some tens of megabytes.
+# A bulk file up to this size is paired up inside one row, which needs no shuffle.
+MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 DOCUMENTS_PER_BULK_FILE = 20_000
 
 _NUMBERED_NAME = r"^(-?[0-9]+)(\.[A-Za-z].*)?$"
@@ -28,22 +30,45 @@ def _in_natural_order(name: Column) -> Column:
     return F.struct(F.regexp_replace(padded, "0*([0-9]{12,})", "$1").alias("place"), name.alias("name"))
 
 
-def read_text_files(spark: SparkSession, folder: str, *, include_empty: bool = False) -> DataFrame:
-    """Each file of a folder as one row of ``file_id`` and its whole text, ``body``.
+def _file_names(scan: DataFrame) -> list[str]:
+    return [path.rpartition("/")[2] for path in scan.inputFiles()]
 
-    If all files are named like ``17.json``, that number is the id. Otherwise the id is a struct
-    holding the ``name``. Either way the ids sort in the files' natural order.
+
+def _file_id(name: Column, all_names: list[str]) -> Column:
+    """The number of a file named like ``17.json`` if all are, else a struct holding its ``name``.
+
+    Either way the ids sort in the files' natural order.
+    """
+    numbered = all(re.match(_NUMBERED_NAME, listed) for listed in all_names)
+    return (_file_number(name) if numbered else _in_natural_order(name)).alias("file_id")
+
+
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file of a folder, even an empty one, as a row of ``file_id`` and its whole text, ``body``.
+
+    An export is one JSON value and cannot be split, so exports scale by their number. Spark's own
+    multi-line JSON reader is not used because it takes a top-level list for several good exports.
     """
-    scan = spark.read.text(folder, wholetext=True)
-    names = [path.rpartition("/")[2] for path in scan.inputFiles()]
-    files = scan.select(F.col("_metadata.file_name").alias("name"), F.col("value").alias("body"))
-    if include_empty:
-        # Spark lists empty files but never scans them.
-        listed = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-        scanned = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_name").alias("name"))
-        files = files.unionByName(listed.join(scanned, "name", "left_anti").withColumn("body", F.lit("")))
-    identify = _file_number if all(re.match(_NUMBERED_NAME, name) for name in names) else _in_natural_order
-    return files.select(identify(F.col("name")).alias("file_id"), "body")
+    scan = spark.read.format("binaryFile").load(folder)
+    names = _file_names(scan)
+    files = scan.selectExpr("_metadata.file_name AS name", "string(content) AS body")
+    # Spark lists empty files but never scans them.
+    listed = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    empty = listed.join(files, "name", "left_anti").withColumn("body", F.lit(""))
+    return files.unionByName(empty).select(_file_id(F.col("name"), names), "body")
+
+
+def read_bulk_pairs(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """The paired lines of a folder of bulk files. A large file is shared out among many tasks."""
+    whole = spark.read.text(folder, wholetext=True)
+    file_id = _file_id(F.col("_metadata.file_name"), _file_names(whole))
+    is_large = F.col("_metadata.file_size") > max_whole_bytes
+    pairs = pair_lines(whole.where(~is_large).select(file_id, F.col("value").alias("body")))
+    large = spark.read.text(folder, lineSep="\n").where(is_large)
+    if large.isEmpty():
+        return pairs
+    lines = large.select(file_id, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    return pairs.unionByName(pair_split_lines(lines.toDF("file_id", "split", "row", "text")))
 
 
 @dataclass(frozen=True)
@@ -56,8 +81,9 @@ class NumberedFileSource:
     def fix_position(self, start: Position) -> Position:
         if start != LATEST:
             return start
-        last = read_text_files(self.spark, self.folder).agg(F.max("file_id")).first()[0]
-        return EARLIEST if last is None else last + 1
+        names = Location(self.spark, self.folder).child_names()
+        numbers = [int(found[1]) for name in names if (found := re.match(_NUMBERED_NAME, name))]
+        return max(numbers) + 1 if numbers else EARLIEST
 
     def stream(self, start: Position = EARLIEST) -> DataFrame:
         files = self.spark.readStream.text(self.folder, wholetext=True).select(

@@ -52,6 +52,9 @@ class RatingsStore:
         self._append(articles, _SEED, written_at=0)
         return self
 
+    def exists(self) -> bool:
+        return bool(self._log.feeds())
+
     def holds(self, batch: Batch) -> bool:
         return self._log.holds(batch)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsvet.functions.times import utc_day
-from newsvet.operators.bulk import load_documents, parse_pairs, rejected_pairs
+from newsvet.operators.bulk import load_documents, pair_lines, parse_pairs, rejected_pairs
 from newsvet.operators.requests import decode_requests
 from newsvet.operators.results import decode_results
 from newsvet.parallel import side_by_side
@@ -62,4 +62,4 @@ def start_bulk_merge_job(
         writes = documents.withColumnsRenamed({"file_id": "seq", "pair_no": "part"})
         side_by_side(lambda: rejects.append(rejected_pairs(pairs), batch), lambda: store.upsert(writes, batch))
 
-    return start_batches("bulk merge", parse_pairs(read_stream(files, options)), handle, options, whole)
+    return start_batches("bulk merge", parse_pairs(pair_lines(read_stream(files, options))), handle, options, whole)

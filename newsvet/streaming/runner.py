@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import TypeVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -91,10 +93,14 @@ def start_batches(
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for the jobs to end. An interrupt or the failure of the one waited for stops the rest."""
+    """Wait for all jobs to end, then raise the first failure. One job's failure leaves the others running."""
     try:
         for query in queries:
-            query.awaitTermination()
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
+    for query in queries:
+        if failure := query.exception():
+            raise failure

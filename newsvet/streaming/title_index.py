@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsvet.functions.sequence import ERA_SEQ, seq_in_era
+from newsvet.functions.sequence import ERA_SEQ, LAST_ERA, seq_in_era
 from newsvet.operators.requests import decode_requests, with_title
 from newsvet.operators.title_index import TitleIndex, count_terms, invert, term_statistics
 from newsvet.scratch import materialize
@@ -15,8 +15,6 @@ from newsvet.sources.channels import Source
 from newsvet.streaming.runner import StreamOptions, read_stream, start_batches
 
 _SEED = Batch("seed")
-# Stored articles and messages are numbered separately; the stored ones come first.
-_STORED, _STREAMED = 0, 1
 
 
 class LiveTitleIndex:
@@ -31,7 +29,7 @@ class LiveTitleIndex:
     def seed(self, articles: DataFrame) -> LiveTitleIndex:
         """Start from the titles of existing articles, once."""
         if not self._documents.holds(_SEED):
-            placed = {"seq": seq_in_era(_STORED, F.col("seq")), "replaces": F.lit(None).cast(ERA_SEQ)}
+            placed = {"seq": F.col("seq").cast(ERA_SEQ), "replaces": F.lit(None).cast(ERA_SEQ)}
             self._add(articles.select("doc_id", "seq", "title").withColumns(placed), _SEED)
         return self
 
@@ -39,7 +37,7 @@ class LiveTitleIndex:
         """Index each requested headline under its title, unless that document already has it."""
 
         def first_requests(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(F.col("title").alias("doc_id")).agg(seq_in_era(_STREAMED, F.min("seq")).alias("seq"))
+            return rows.groupBy(F.col("title").alias("doc_id")).agg(seq_in_era(LAST_ERA, F.min("seq")).alias("seq"))
 
         def handle(arrived: DataFrame, batch: Batch) -> None:
             if self._documents.holds(batch):
