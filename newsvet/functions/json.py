@@ -1,4 +1,4 @@
-"""Strict JSON parsing, and typed access to values whose shape is not known in advance."""
+"""Writing JSON, and typed access to parsed values whose shape is not known in advance."""
 
 from __future__ import annotations
 
@@ -7,31 +7,6 @@ from pyspark.sql import functions as F
 
 from newsvet.functions.arrays import let
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_broken",
-}
-_LAST_BRACE = r"\}[ \t\r\n]*\z"
-
-
-def parse_object(text: Column, fields: str) -> Column:
-    """The declared ``fields`` of a text that is exactly one JSON object in UTF-8, else null.
-
-    ``fields`` is DDL with the types ``string`` and ``variant`` only, which accept any JSON value:
-    a value that is no string reads as its compact JSON text. The last of repeated names counts.
-
-    Spark's parser stops after the first value and ignores what follows. So a seal that holds the
-    text's hash is put before its last brace, and is only found if that brace ends the first value.
-    """
-    checksum = F.hex(F.xxhash64(text))
-    comma = F.when(text.contains('"'), ",").otherwise("")
-    seal = F.concat(comma, F.lit('"_seal":"'), checksum, F.lit('"}'))
-    sealed = F.regexp_replace(text, F.lit(_LAST_BRACE), seal)
-    parsed = F.from_json(sealed, f"{fields}, _seal string, _broken string", _STRICT)
-    intact = let(parsed, lambda found: F.when(found["_broken"].isNull() & (found["_seal"] == checksum), found))
-    return F.when(F.is_valid_utf8(text), intact)
-
 
 def json_object(*fields: Column | str) -> Column:
     """One line of JSON holding ``fields``, with nulls written out rather than left out."""

@@ -1,12 +1,11 @@
-"""Reading ratings and claims out of fact-check replies, and judging a rating's wording."""
+"""Reading a fact-check claim, and judging a rating's wording."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsvet.functions.arrays import let
-from newsvet.functions.json import elements, parse_object, text_as_written, value_at
+from newsvet.functions.json import text_as_written, value_at
 
 HTTP_OK = 200
 UNKNOWN_RATING = "Unknown"
@@ -22,16 +21,6 @@ CLAIM_FIELDS = {
 FALSE, TRUE, UNVERIFIABLE = VERDICTS = ("false", "true", "unverifiable")
 
 
-def parse_reply(body: Column) -> Column:
-    """A reply's body as a struct with its ``claims``; null unless it is a JSON object."""
-    return parse_object(body, "claims variant")
-
-
-def reply_claims(status: Column, body: Column) -> Column:
-    """The claims of a reply in their order; null if the call failed or it lists none."""
-    return F.when(status == HTTP_OK, elements(parse_reply(body)["claims"]))
-
-
 def claim_field(name: str, claim: Column, position: Column, body: Column) -> Column:
     """One of ``CLAIM_FIELDS`` of the claim at ``position`` in ``body``. Only its first review is read."""
     path, default = CLAIM_FIELDS[name]
@@ -39,12 +28,6 @@ def claim_field(name: str, claim: Column, position: Column, body: Column) -> Col
     return F.coalesce(text, F.lit(default))
 
 
-def reply_rating(status: Column, body: Column) -> Column:
-    """The rating that a reply gives its headline: that of the first claim, with no voting."""
-    first_claim = F.when(status == HTTP_OK, value_at(parse_reply(body)["claims"], "$[0]"))
-    return let(first_claim, lambda claim: claim_field("rating", claim, F.lit(0), body))
-
-
 def or_unknown(rating: Column | str) -> Column:
     return F.coalesce(rating, F.lit(UNKNOWN_RATING))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,13 +15,9 @@ from newsvet.functions.bm25 import STEPS_PER_POINT
 _MATCHES_PER_RUN = 1 << 18
 
 
-def _together(left: pa.ChunkedArray, right: pa.ChunkedArray) -> pa.Array:
-    return pa.concat_arrays([*left.chunks, *right.chunks])
-
-
 def _common_codes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> list[np.ndarray]:
     """Both columns as integers, which are equal where the values are."""
-    codes = _together(left, right).dictionary_encode().indices
+    codes = pa.concat_arrays([*left.chunks, *right.chunks]).dictionary_encode().indices
     return np.split(codes.to_numpy().astype(np.int64), [len(left)])
 
 
@@ -31,19 +27,16 @@ def _ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 
 def _line_up(asks: pa.Table, holders: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The holders by tile and age, and for each ask the first and the number of those it may see."""
+    """The holders by tile and age, and for each ask the first and the number of those in its tile."""
     held_tiles, asked_tiles = _common_codes(holders["tile"], asks["tile"])
-    ages = pc.rank(_together(holders["seq"], asks["before"]), tiebreaker="dense").to_numpy().astype(np.int64)
-    held_ages, limits = np.split(ages, [len(holders)])
-    span = ages.max() + 1
-    places = held_tiles * span + held_ages
-    order = np.lexsort((pc.rank(holders["doc_id"]).to_numpy(), places))
-    first, end = np.searchsorted(places[order], [asked_tiles * span, asked_tiles * span + limits])
+    places = pa.table({"tile": held_tiles, "seq": holders["seq"], "doc_id": holders["doc_id"]})
+    order = pc.sort_indices(places, [(name, "ascending") for name in places.column_names]).to_numpy()
+    first, end = np.searchsorted(held_tiles[order], [asked_tiles, asked_tiles + 1])
     return holders.take(order), first, end - first
 
 
 def _scores(asks: pa.Table, holders: pa.Table, first: np.ndarray, widths: np.ndarray) -> Iterator[tuple]:
-    """Yield runs of asks, each with the scores of all holders that its asks see, ask after ask."""
+    """Yield runs of asks, each with the scores of all holders in their tiles, ask after ask."""
     held_terms, asked_terms = _common_codes(pc.list_flatten(holders["terms"]), pc.list_flatten(asks["terms"]))
     holder, ask = (pc.list_parent_indices(rows["terms"]).to_numpy() for rows in (holders, asks))
     postings = held_terms * len(holders) + holder
@@ -64,32 +57,43 @@ def _scores(asks: pa.Table, holders: pa.Table, first: np.ndarray, widths: np.nda
         yield run, np.bincount(cells, earned, widths[run].sum())
 
 
-def _leading(scores: np.ndarray, widths: np.ndarray, floors: np.ndarray, k: int) -> Iterator[tuple]:
-    """Yield ``k`` times the asks with a hit left above their floor, with its place and its score."""
+def _steps(scores: np.ndarray) -> np.ndarray:
+    return (scores * STEPS_PER_POINT + 0.5).astype(np.int64)
+
+
+def pick_best(scores: np.ndarray, widths: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` best of each ask's scores lie. Of equal ones the earlier is better."""
     span, offsets = widths.max(), np.cumsum(widths) - widths
-    merits = (scores * STEPS_PER_POINT + 0.5).astype(np.int64) * span + (span - 1 - _ranges(0, widths))
+    merits = _steps(scores) * span + (span - 1 - _ranges(0, widths))
     for _ in range(min(k, span)):
-        best = np.maximum.reduceat(merits, offsets)
-        places = span - 1 - best % span
-        served = np.flatnonzero((best >= 0) & (scores[offsets + places] >= floors))
-        merits[offsets + places] = -1
-        yield served, places[served], scores[(offsets + places)[served]]
+        merits[offsets + (span - 1 - np.maximum.reduceat(merits, offsets) % span)] = -1
+    return np.flatnonzero(merits < 0)
+
+
+def pick_records(scores: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Where the scores lie that beat all earlier ones of their ask."""
+    steps = _steps(scores)
+    lifted_by_ask = steps + np.repeat(np.arange(len(widths)) * (steps.max() + 1), widths)
+    return np.flatnonzero(np.diff(np.maximum.accumulate(lifted_by_ask), prepend=-1))
 
 
-def best_in_tiles(asks: pa.Table, holders: pa.Table, k: int) -> pa.Table:
-    """Each ask's ``k`` best holders in its own ``tile``, as ``ask``, ``doc_id``, ``seq`` and ``score``.
+def score_tiles(asks: pa.Table, holders: pa.Table, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """The holders that ``pick`` takes for each ask in its ``tile``, as ``ask``, ``doc_id``, ``seq`` and ``score``.
 
     A score sums, over the ``terms`` that both have, the ask's ``boosts`` times the holder's
-    ``shares``. It must reach the ask's ``floor``, and ``seq`` must be below a non-null ``before``.
+    ``shares``. It must reach the ask's ``floor``.
     """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(asks) and len(holders):
         holders, first, widths = _line_up(asks, holders)
         asks, first, widths = asks.filter(widths > 0), first[widths > 0], widths[widths > 0]
-        floors = asks["floor"].to_numpy()
+        offsets = np.cumsum(widths) - widths
         for run, scores in _scores(asks, holders, first, widths):
-            for served, places, best in _leading(scores, widths[run], floors[run], k):
-                found.append((served + run.start, first[run][served] + places, best))
+            picked = pick(scores, widths[run])
+            cells = offsets[run.start] + picked
+            ask = np.searchsorted(offsets, cells, "right") - 1
+            found.append((ask, first[ask] + cells - offsets[ask], scores[picked]))
     ask, holder, score = map(np.concatenate, zip(*found))
     hits = holders.select(["doc_id", "seq"]).take(holder)
-    return pa.table({"ask": asks["ask"].take(ask), "doc_id": hits["doc_id"], "seq": hits["seq"], "score": score})
+    answers = pa.table({"ask": asks["ask"].take(ask), "doc_id": hits["doc_id"], "seq": hits["seq"], "score": score})
+    return answers.filter(score >= asks["floor"].to_numpy()[ask])

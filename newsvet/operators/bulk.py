@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsvet.functions import json
 from newsvet.functions.arrays import let, pinned
 from newsvet.operators.ordering import latest_by_key
+from newsvet.operators.parsing import with_object
 
 ACTION_SCHEMA = "index variant"
 DOCUMENT_SCHEMA = "title string, content string, fake_news_rating string, bigrams string, topicDistribution variant"
@@ -82,9 +83,9 @@ def pair_split_lines(lines: DataFrame) -> DataFrame:
 
 def parse_pairs(pairs: DataFrame) -> DataFrame:
     """Every pair of lines with its key and document, or with its lines and the ``reason`` it cannot be loaded."""
-    key = json.members(json.parse_object(F.col("action_line"), ACTION_SCHEMA)["index"])
-    document = json.parse_object(F.col("document_line"), DOCUMENT_SCHEMA)
-    parsed = pairs.withColumn("key", pinned(key)).withColumn("document", pinned(document))
+    parsed = with_object(pairs, F.col("action_line"), ACTION_SCHEMA, "action")
+    parsed = with_object(parsed, F.col("document_line"), DOCUMENT_SCHEMA, "document")
+    parsed = parsed.withColumn("key", pinned(json.members(F.col("action.index"))))
     index_name, doc_id = json.as_string(F.col("key")["_index"]), json.as_string(F.col("key")["_id"])
     reason = (
         F.when(F.isnull("document_line"), "no_document")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsvet.functions import json
 from newsvet.functions.arrays import pinned
+from newsvet.operators.parsing import with_object
 from newsvet.operators.partitioning import skew_join
 from newsvet.scratch import materialize
 
@@ -32,7 +33,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
     The status is ``invalid`` for a file that is not one JSON object, ``bad_hits`` if its hits are
     no list, ``no_hits`` if it has none, and else ``ok``.
     """
-    parsed = files.withColumn("export", pinned(json.parse_object(F.col("body"), EXPORT_SCHEMA)))
+    parsed = with_object(files, F.col("body"), EXPORT_SCHEMA, "export")
     response = F.col("export.response")
     listed = parsed.withColumn("hits", pinned(F.try_variant_get(response, "$.hits.hits", HITS_SCHEMA)))
     status = (

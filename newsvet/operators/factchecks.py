@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvet.functions.arrays import pinned
-from newsvet.functions.json import elements
+from newsvet.functions.json import elements, value_at
 from newsvet.functions.ratings import (
     CLAIM_FIELDS,
     FALSE,
@@ -18,15 +17,15 @@ from newsvet.functions.ratings import (
     VERDICTS,
     claim_field,
     count_verdicts,
-    parse_reply,
-    reply_claims,
-    reply_rating,
     verdict,
 )
 from newsvet.functions.times import utc_hour
 from newsvet.operators.ordering import carry_forward, latest_by_key
+from newsvet.operators.parsing import with_object
 from newsvet.scratch import materialize
 
+REPLY_SCHEMA = "claims variant"
+
 # Takes distinct headlines in a column ``title``. Returns ``title``, ``response_id``, ``status``
 # and ``body``, at most once per headline. A failed call is a row, not an exception.
 FactCheckSource = Callable[[DataFrame], DataFrame]
@@ -38,15 +37,21 @@ def current_replies(responses: DataFrame) -> DataFrame:
     return latest_by_key(replies, ["title"], ["response_id"])
 
 
+def _parse_replies(replies: DataFrame) -> DataFrame:
+    """Add ``reply``, the body with its ``claims``; null if the call failed or that is no JSON object."""
+    return with_object(replies, F.when(F.col("status") == HTTP_OK, F.col("body")), REPLY_SCHEMA, "reply")
+
+
 def rate_replies(replies: DataFrame) -> DataFrame:
-    """Replace each reply's ``body`` by the ``fake_news_rating`` that it gives its headline."""
-    return replies.withColumn("fake_news_rating", reply_rating(F.col("status"), F.col("body"))).drop("body")
+    """Replace each reply's ``body`` by its ``fake_news_rating``: that of the first claim, with no voting."""
+    rating = claim_field("rating", value_at(F.col("reply.claims"), "$[0]"), F.lit(0), F.col("body"))
+    return _parse_replies(replies).withColumn("fake_news_rating", rating).drop("body", "reply")
 
 
 def flatten_claims(replies: DataFrame) -> DataFrame:
     """One row per claim of each reply, numbered from 1, with defaults for what a claim lacks."""
-    listed = reply_claims(F.col("status"), F.col("body"))
-    claims = replies.select("title", "body", F.posexplode(listed).alias("position", "claim"))
+    listed = F.posexplode(elements(F.col("reply.claims"))).alias("position", "claim")
+    claims = _parse_replies(replies).select("title", "body", listed)
     fields = {name: claim_field(name, F.col("claim"), F.col("position"), F.col("body")) for name in CLAIM_FIELDS}
     return claims.withColumns(fields).select(
         "title",
@@ -117,7 +122,7 @@ def hourly_outcomes(responses: DataFrame) -> DataFrame:
         .otherwise("n_without_claims")
     )
     calls = (
-        responses.withColumn("reply", pinned(parse_reply(F.col("body"))))
+        _parse_replies(responses)
         .select("response_id", utc_hour("fetched_at").alias("hour_start"), outcome.alias("outcome"))
         .distinct()
     )

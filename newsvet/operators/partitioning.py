@@ -21,15 +21,16 @@ def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") ->
     return rows.join(keyed, F.col(key).eqNullSafe(F.col(partner)), how).drop(partner)
 
 
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
+def spread(rows: DataFrame, scan: DataFrame | None = None, splits_per_core: float = 0.5) -> DataFrame:
+    """Give every core a share of a small input ahead of costly per-row work, by its first column.
 
-    A large scan has enough splits already and is returned as it is, without a shuffle.
+    With more than ``splits_per_core`` the input is returned as it is, so a large one is never
+    shuffled. ``rows`` must be a plain scan, or else a stream over the same files as ``scan``.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, unique_key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if (rows if scan is None else scan).rdd.getNumPartitions() > splits_per_core * cores:
+        return rows
+    return rows.repartition(cores, rows.columns[0])
 
 
 def restore_copies(corpus: DataFrame, n_partitions: int) -> DataFrame:

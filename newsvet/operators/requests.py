@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvet.functions.arrays import pinned
-from newsvet.functions.json import json_object, parse_object
+from newsvet.functions.json import json_object
 from newsvet.functions.text import is_filled, null_if_empty
 from newsvet.functions.times import utc_day
 from newsvet.operators.ordering import latest_by_key
+from newsvet.operators.parsing import with_object
 
 REQUEST_SCHEMA = "title string, content string"
 
@@ -27,10 +27,8 @@ def decode_requests(messages: DataFrame) -> DataFrame:
 
     A message that is not one JSON object stays, with ``parsed`` false and null fields.
     """
-    request = parse_object(F.col("value").cast("string"), REQUEST_SCHEMA)
-    return messages.withColumn("_request", pinned(request)).select(
-        *messages.columns, F.isnotnull("_request").alias("parsed"), "_request.title", "_request.content"
-    )
+    parsed = with_object(messages, F.col("value").cast("string"), REQUEST_SCHEMA, "request")
+    return parsed.select(*messages.columns, F.isnotnull("request").alias("parsed"), "request.title", "request.content")
 
 
 def encode_requests(requests: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvet.functions.arrays import pinned
-from newsvet.functions.json import members, parse_object
+from newsvet.functions.json import members
 from newsvet.operators.ordering import carry_forward
+from newsvet.operators.parsing import with_object
 
 RESULT_SCHEMA = "title string, content string, fake_news_rating string"
 
@@ -24,12 +24,12 @@ def decode_results(messages: DataFrame, dropped: Sequence[str] = TRANSPORT_FIELD
     """
     text = F.col("value").cast("string")
     kept = F.map_filter(members(F.try_parse_json(text)), lambda name, _: ~name.isin(*dropped))
-    return messages.withColumn("_result", pinned(parse_object(text, RESULT_SCHEMA))).select(
+    return with_object(messages, text, RESULT_SCHEMA, "result").select(
         *messages.columns,
-        "_result.title",
-        "_result.content",
-        "_result.fake_news_rating",
-        F.when(F.isnotnull("_result"), F.to_json(kept)).alias("doc"),
+        "result.title",
+        "result.content",
+        "result.fake_news_rating",
+        F.when(F.isnotnull("result"), F.to_json(kept)).alias("doc"),
     )
 
 

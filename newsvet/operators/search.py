@@ -20,15 +20,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvet.functions import bm25
 from newsvet.functions.arrays import array_sum
 from newsvet.functions.text import digest
-from newsvet.kernels.tiles import best_in_tiles
+from newsvet.kernels.tiles import pick_best, pick_records, score_tiles
 from newsvet.operators.ordering import top_rows_by_key
 from newsvet.operators.partitioning import skew_join
 from newsvet.operators.title_index import TitleIndex, count_terms, each_term
@@ -59,7 +60,7 @@ class TitleSearch:
     scope: str | None = None
     """A text column of both documents and probes; a probe sees only the documents that agree in it."""
     earlier_only: bool = False
-    """A probe sees only the documents whose ``seq`` is below its own column ``before``."""
+    """A probe sees only the documents whose ``seq`` is below its column ``before``. Needs k = 1."""
     quality: float = 1.0
     """Below 1, the search settles for hits that provably score that share of the best ones."""
     tiling: Tiling = Tiling()
@@ -67,6 +68,8 @@ class TitleSearch:
     def __post_init__(self) -> None:
         if self.k < 1 or not 0 < self.quality <= 1:
             raise ValueError("k must be at least 1, and quality above 0 and at most 1.")
+        if self.earlier_only and self.k > 1:
+            raise ValueError("A search among earlier documents finds only the best one.")
 
     def hits(self, probes: DataFrame, probe_id: str = "title") -> DataFrame:
         """One row per probe and hit for its ``title``: ``probe_id``, ``rank``, ``doc_id`` and ``score``.
@@ -81,7 +84,8 @@ class TitleSearch:
             holders = self._lengthen_holders(holders)
             grid, n_rows, n_crowded = self._lay_out(asks, holders, key_terms)
             holders = skew_join(holders, grid, "key", "inner")
-            found = self._score(asks, self._thin_out(holders) if n_crowded else holders, grid, n_rows)
+            answers = self._score(asks, self._thin_out(holders) if n_crowded else holders, grid, n_rows)
+            found = self._hand_out(answers, asks).select("probe", "doc_id", "seq", "score")
             hits = self._best(found if hits is None else found.unionByName(hits.drop("rank")))
             if not n_crowded:
                 break
@@ -114,32 +118,47 @@ class TitleSearch:
         return f"if(df > {ahead}, (total_share - {ahead} * peak) / (df - {ahead}), 0D)" if ahead else "peak"
 
     def _plan(self, probes: DataFrame) -> DataFrame:
-        """Each probe's known terms as ``steps``, rarest first, and the ``floor`` that the index proves.
+        """Each probe's known ``terms``, rarest first, and the ``floor`` that the index proves.
 
-        A step's ``boost`` is its idf times its repeats, and ``cap`` the most it adds to any score.
+        ``boosts`` has each term's idf times its repeats, and ``caps`` the most it adds to any score.
         ``cutoff`` is what an ask must be able to reach; it spares the ask that backs the floor.
         """
-        before = F.col("before") if self.earlier_only else F.lit(None)
+        before = F.col("before") if self.earlier_only else F.lit(None).cast("bigint")
         asked = count_terms(probes, self.index.stop_words).select(
-            "probe", self._empty_key(), before.cast(self.index.seq_type).alias("before"), each_term()
+            "probe", self._empty_key(), before.alias("before"), each_term()
         )
-        step = f"struct(df, term, tf, tf * idf AS boost, tf * idf * peak AS cap, tf * idf * {self._sure_share()} AS sure)"
-        plans = skew_join(asked, self.index.terms, "term", "inner").groupBy("probe", "key", "before")
-        plans = plans.agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
-        backing = F.expr("slice(steps.cap, int(array_position(steps.sure, floor)), size(steps))")
-        cutoff = F.least(F.col("floor") / self.quality, array_sum(backing))
-        return plans.withColumn("floor", F.array_max("steps.sure")).withColumn("cutoff", cutoff)
+        weighted = skew_join(asked, self.index.terms, "term", "inner").selectExpr(
+            "*", "tf * idf AS boost", "boost * peak AS cap", f"boost * {self._sure_share()} AS sure"
+        )
+        steps = F.expr("sort_array(collect_list(struct(df, term, boost, cap, sure))) AS steps")
+        plans = weighted.groupBy("probe", "key", "before").agg(steps).selectExpr(
+            "*", "steps.term AS terms", "steps.boost AS boosts", "steps.cap AS caps", "array_max(steps.sure) AS floor"
+        )
+        backing = F.expr("slice(caps, int(array_position(steps.sure, floor)), size(caps))")
+        return plans.withColumn("cutoff", F.least(F.col("floor") / self.quality, array_sum(backing)))
 
     @staticmethod
     def _lengthen_asks(asks: DataFrame, key_terms: int) -> DataFrame:
-        """Extend each key by every commoner term that could pay off. ``steps`` begins with the key's."""
-        skipping = f"concat(slice(steps, 1, {key_terms - 1}), slice(steps, {key_terms} + skipped, size(steps)))"
-        longer = asks.selectExpr(
-            "*", f"posexplode(slice(steps.term, {key_terms}, size(steps))) AS (skipped, term)"
-        ).selectExpr("probe", "before", "floor", "cutoff", "concat_ws(' ', term, key) AS key", f"{skipping} AS steps")
-        wording = F.expr("concat_ws(' ', string(before), cast(steps.tf AS array<string>), '/', steps.term, '/', key)")
-        promising = longer.where(array_sum("steps.cap") >= F.col("cutoff") - _TIE_MARGIN)
-        return promising.withColumn("ask", digest(wording))
+        """Extend each key by every commoner term that could pay off. ``terms`` begins with the key's."""
+
+        def skipping(name: str) -> str:
+            onward = f"slice({name}, next, size({name}))"
+            return f"concat(slice({name}, 1, {key_terms - 1}), {onward})" if key_terms > 1 else onward
+
+        reach = f"aggregate({skipping('caps')}, 0D, (total, cap) -> total + cap)"
+        promising = f"filter(sequence({key_terms}, size(caps)), next -> {reach} >= cutoff - {_TIE_MARGIN})"
+        longer = (
+            asks.where(F.size("terms") >= key_terms)
+            .selectExpr("*", f"explode({promising}) AS next")
+            .selectExpr(
+                "probe",
+                "before",
+                "floor",
+                "concat_ws(' ', terms[next - 1], key) AS key",
+                *(f"{skipping(name)} AS {name}" for name in ("terms", "boosts", "caps")),
+            )
+        )
+        return longer.withColumn("ask", digest(F.expr("concat_ws(' ', string(xxhash64(boosts)), terms, '/', key)")))
 
     @staticmethod
     def _lengthen_holders(holders: DataFrame) -> DataFrame:
@@ -172,28 +191,39 @@ class TitleSearch:
         return holders.where("NOT crowded").unionByName(leaders.drop("rank"))
 
     def _score(self, asks: DataFrame, holders: DataFrame, grid: DataFrame, n_rows: int) -> DataFrame:
-        """Answer every distinct ask in its tiles, and hand the answers to the probes that made it."""
+        """Answer every distinct ask in each of its tiles."""
         cores = asks.sparkSession.sparkContext.defaultParallelism
         n_groups = max(math.ceil(n_rows / self.tiling.rows_per_group), 4 * cores)
         tile = ["concat_ws(' ', lane, slice, key) AS tile", f"pmod(xxhash64(lane, slice, key), {n_groups}) AS tiles"]
 
-        distinct = asks.selectExpr("ask", "key", "before", "steps.term AS terms", "steps.boost AS boosts", "floor")
-        distinct = distinct.groupBy(*distinct.columns[:-1]).agg((F.min("floor") - _TIE_MARGIN).alias("floor"))
+        distinct = asks.groupBy("ask", "key", "terms", "boosts").agg((F.min("floor") - _TIE_MARGIN).alias("floor"))
         tiled_asks = (
             skew_join(distinct, grid, "key", "inner")
             .selectExpr("*", "pmod(hash(ask), lanes) AS lane", "explode(sequence(0, slices - 1)) AS slice")
-            .selectExpr(*tile, "ask", "before", "terms", "boosts", "floor")
+            .selectExpr(*tile, "ask", "terms", "boosts", "floor")
         )
         tiled_holders = holders.selectExpr(
             "*", "pmod(hash(doc_id), slices) AS slice", "explode(sequence(0, lanes - 1)) AS lane"
         ).selectExpr(*tile, "doc_id", "seq", "terms", "shares")
 
-        k = self.k
-        schema = f"ask binary, doc_id string, seq {self.index.seq_type.simpleString()}, score double"
+        pick = pick_records if self.earlier_only else partial(pick_best, k=self.k)
+        schema = f"ask binary, doc_id string, seq {holders.schema['seq'].dataType.simpleString()}, score double"
         tiles = tiled_asks.groupBy("tiles").cogroup(tiled_holders.groupBy("tiles"))
-        answers = tiles.applyInArrow(lambda asked, held: best_in_tiles(asked, held, k), schema)
-        answers = self._top(answers, "ask").drop("rank")
-        return skew_join(asks.select("probe", "ask"), answers, "ask", "inner").drop("ask")
+        return tiles.applyInArrow(lambda asked, held: score_tiles(asked, held, pick), schema)
+
+    def _hand_out(self, answers: DataFrame, asks: DataFrame) -> DataFrame:
+        """Merge each ask's answers from its tiles, and give them to the probes that made it.
+
+        Probes that see different lengths of the past still share an ask. Its answer is then every
+        document that beats all earlier ones, and each probe takes those that came before it.
+        """
+        if not self.earlier_only:
+            return skew_join(asks.select("probe", "ask"), self._top(answers, "ask"), "ask", "inner")
+        by_score = answers.groupBy("ask", bm25.score_steps(F.col("score")).alias("steps"))
+        firsts = by_score.agg(F.min(F.struct("seq", "doc_id", "score")).alias("first"))
+        earliest = F.min("first").over(Window.partitionBy("ask").orderBy(F.desc("steps")))
+        records = firsts.withColumn("earliest", earliest).where("first = earliest").select("ask", "first.*")
+        return skew_join(asks.select("probe", "ask", "before"), records, "ask", "inner").where("seq < before")
 
     def _top(self, scored: DataFrame, owner: str) -> DataFrame:
         return top_rows_by_key(scored, [owner], [bm25.score_steps(F.col("score")).desc(), "seq", "doc_id"], self.k)
@@ -212,6 +242,6 @@ class TitleSearch:
     def _in_full(hits: DataFrame, plans: DataFrame, documents: DataFrame) -> DataFrame:
         """Score hits on all terms, since a relaxed search may drop the ask that would have done so."""
         shares = documents.select("doc_id", F.map_from_arrays("terms", "shares").alias("shares"))
-        earned = F.expr("transform(steps, step -> step.boost * coalesce(shares[step.term], 0D))")
+        earned = F.expr("zip_with(terms, boosts, (term, boost) -> boost * coalesce(shares[term], 0D))")
         paired = skew_join(hits.join(plans, "probe"), shares, "doc_id")
         return paired.select("probe", "doc_id", "seq", array_sum(earned).alias("score"))

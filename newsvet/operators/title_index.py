@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from newsvet.functions import bm25
 from newsvet.functions.arrays import pinned, run_lengths
@@ -57,8 +56,9 @@ class TitleIndex:
     @classmethod
     def build(cls, articles: DataFrame, stop_words: Collection[str] = (), keep: Sequence[str] = ()) -> TitleIndex:
         """Index articles by title, with the columns to ``keep``. ``stop_words`` are never counted."""
-        counted = count_terms(articles.select("doc_id", "seq", "title", *keep), stop_words)
-        return cls._of_documents(counted.drop("title"), stop_words)
+        # Titles are a small part of a store's files, so those say little about how to split the work.
+        titles = articles.select("doc_id", "seq", "title", *keep).repartition("doc_id")
+        return cls._of_documents(count_terms(titles, stop_words).drop("title"), stop_words)
 
     @classmethod
     def from_postings(cls, postings: DataFrame) -> TitleIndex:
@@ -79,10 +79,6 @@ class TitleIndex:
         terms = term_statistics(postings, n_documents, F.max("share").alias("peak"), F.sum("share").alias("total_share"))
         return cls(documents, terms, n_documents, avgdl, stop_words)
 
-    @property
-    def seq_type(self) -> DataType:
-        return self.documents.schema["seq"].dataType
-
     def postings(self) -> DataFrame:
         """One row per term and document, with the ``weight`` that the term adds to a score."""
         weight = F.col("idf") * bm25.saturation(F.col("tf"), F.col("dl"), self.avgdl)

@@ -18,11 +18,11 @@ from newsvet.streaming.runner import StreamOptions, await_all
 
 
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.parse_exports(Tables(spark, data_dir).read_spread("export_files"))
+    return exports.parse_exports(Tables(spark, data_dir).read_files("export_files"))
 
 
 def _bulk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bulk.parse_pairs(bulk.pair_lines(Tables(spark, data_dir).read_spread("bulk_files")))
+    return bulk.parse_pairs(bulk.pair_lines(Tables(spark, data_dir).read_files("bulk_files")))
 
 
 def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def reconcile_exports_with_bulk(spark: SparkSession, data_dir: str) -> DataFrame
 
 def restore_stores_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stores from the exports by way of bulk files, and return their documents."""
-    files = Tables(spark, data_dir).read_spread("export_files")
+    files = Tables(spark, data_dir).read_files("export_files")
     restored = transfer.restore_stores(files, scratch_path(spark, "restore"))
     return restored.select("index_name", "doc_id", "version", "file_id", *bulk.TEXT_FIELDS, "topic_distribution")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.locations import Location
+from newsvet.operators.partitioning import spread
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.outputs import read_folders
 
@@ -23,6 +24,8 @@ Position = str | int
 
 # A backlog is worked off in batches of this much input per core.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+
 _KAFKA_PARTITION_BITS = 16
 _KAFKA_SCHEME = "kafka://"
 
@@ -73,7 +76,7 @@ class FileChannel:
             limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism}
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit)
         rows = reader.parquet(self._watched_path())
-        return rows if start == EARLIEST else rows.where(F.col(rows.columns[0]) >= int(start))
+        return spread(rows if start == EARLIEST else rows.where(F.col(rows.columns[0]) >= int(start)), self.read())
 
     def _watched_path(self) -> str:
         """A file stream refuses a single file's path, but takes a pattern that matches only it."""
@@ -123,7 +126,13 @@ class KafkaChannel:
         return start
 
     def stream(self, start: Position = EARLIEST) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(subscribe=self.topic, startingOffsets=start)
+        cores = self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.format("kafka").options(
+            subscribe=self.topic,
+            startingOffsets=start,
+            minPartitions=cores,
+            maxOffsetsPerTrigger=_BATCH_MESSAGES_PER_CORE * cores,
+        )
         return from_kafka_records(reader.options(**self._options()).load())
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:

@@ -45,8 +45,11 @@ class Tables:
 
     def read_spread(self, name: str) -> DataFrame:
         """The table on all cores even if it is one small file, for work that is heavy per row."""
-        table = self.read(name)
-        return spread(table, table.columns[0])
+        return spread(self.read(name))
+
+    def read_files(self, name: str) -> DataFrame:
+        """A table of whole files on all cores. Its row groups are so large that many splits are empty."""
+        return spread(self.read(name), splits_per_core=2)
 
     def channel(self, name: str) -> FileChannel:
         """The table as a stream, which also delivers the files added to it later."""

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsvet.operators.classifier import StoryClassifier, decide_verdicts
 from newsvet.operators.factchecks import FactCheckSource
-from newsvet.operators.partitioning import spread
 from newsvet.operators.ratings import ask_ratings, attach_ratings
 from newsvet.operators.requests import decode_requests, distinct_titles, with_title
 from newsvet.sources.batch_table import Batch, BatchTable
@@ -28,7 +27,7 @@ def start_verdict_job(
     def handle(rows: DataFrame, batch: Batch) -> None:
         if verdicts.holds(batch):
             return
-        scored = classifier.score(spread(rows, "seq"))
+        scored = classifier.score(rows)
         verdicts.append(decide_verdicts(attach_ratings(scored, ask_ratings(distinct_titles(rows), checker))), batch)
 
     titled = with_title(decode_requests(read_stream(requests, options))).select("seq", "title", "content")

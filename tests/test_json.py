@@ -3,9 +3,9 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from newsvet.functions.ratings import reply_rating, verdict
+from newsvet.functions.ratings import verdict
+from newsvet.operators.factchecks import rate_replies
 from newsvet.operators.requests import decode_requests, encode_requests
 from newsvet.operators.results import decode_results
 from tests.support import frame, rows_of
@@ -66,7 +66,7 @@ def test_results_lose_only_their_top_level_transport_fields(spark):
 def test_a_rating_that_is_no_string_reads_as_its_json_text(spark, rating):
     body = f'{{"claims": [{{"claimReview": [{{"textualRating": {rating}}}]}}]}}'
     replies = frame(spark, "status int, body string", [(200, body)])
-    assert replies.select(reply_rating(F.col("status"), F.col("body"))).first()[0] == rating
+    assert rate_replies(replies).first()["fake_news_rating"] == rating
 
 
 def test_a_verdict_is_a_substring_test_that_tries_false_first(spark):

@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -56,13 +57,34 @@ def test_hits_are_those_of_scoring_every_pair(index, probes, k, tiling):
     assert rows_of(TitleSearch(index, k, tiling=tiling).hits(probes, "probe_id")) == _expected(k)
 
 
+def test_a_scoped_search_sees_only_the_documents_of_its_scope(index, probes):
+    search = TitleSearch(index, 2, scope="shelf", tiling=CROWDED_KEYS)
+    assert rows_of(search.hits(probes, "probe_id")) == _expected(2, lambda probe, seen: seen.shelf == probe.shelf)
+
+
 @pytest.mark.parametrize("tiling", [ONE_LEVEL, CROWDED_KEYS])
-def test_a_restricted_search_sees_only_earlier_documents_of_its_scope(index, probes, tiling):
-    search = TitleSearch(index, 2, scope="shelf", earlier_only=True, tiling=tiling)
-    expected = _expected(2, lambda probe, document: document.shelf == probe.shelf and document.seq < probe.seq)
+def test_a_search_of_the_past_sees_only_earlier_documents(index, probes, tiling):
+    search = TitleSearch(index, scope="shelf", earlier_only=True, tiling=tiling)
+    expected = _expected(1, lambda probe, seen: seen.shelf == probe.shelf and seen.seq < probe.seq)
     assert rows_of(search.hits(probes, "probe_id")) == expected
 
 
+@pytest.mark.parametrize("arguments", [{"k": 3}, {"earlier_only": True}], ids=["top", "earlier"])
+def test_the_work_on_copies_of_a_hot_headline_grows_only_with_their_number(spark, monkeypatch, arguments):
+    n_copies, n_terms, scored = 3_000, 7, spark.sparkContext.accumulator(0)
+
+    def counting_scores(asks, holders, pick, score_tiles=tiles.score_tiles):
+        return score_tiles(asks, holders, lambda scores, widths: scored.add(len(scores)) or pick(scores, widths))
+
+    monkeypatch.setattr("newsvet.operators.search.score_tiles", counting_scores)
+    copies = spark.range(n_copies).selectExpr(
+        "string(id) AS doc_id", "id AS seq", "id AS before", "concat('a b c d e f ', if(id < 1500, '', string(id))) AS title"
+    )
+    hits = TitleSearch(TitleIndex.build(copies), tiling=Tiling(side=50), **arguments).hits(copies, "seq")
+    assert len(hits.toArrow()) >= n_copies - 1
+    assert 0 < scored.value <= n_copies * n_terms
+
+
 @pytest.mark.parametrize("tiling", [ONE_LEVEL, CROWDED_KEYS])
 def test_a_relaxed_search_keeps_its_promise_and_reports_full_scores(index, probes, tiling):
     hits = rows_of(TitleSearch(index, quality=0.6, tiling=tiling).hits(probes, "probe_id"))
@@ -80,9 +102,9 @@ def test_a_saved_index_gives_the_same_hits(spark, index, probes, tmp_path):
     assert rows_of(TitleSearch(loaded, 2).hits(probes, "probe_id")) == _expected(2)
 
 
-@pytest.mark.parametrize("arguments", [{"k": 0}, {"quality": 0}, {"quality": 1.1}])
-def test_meaningless_settings_are_refused(index, arguments):
-    with pytest.raises(ValueError, match="at least 1"):
+@pytest.mark.parametrize("arguments", [{"k": 0}, {"quality": 0}, {"quality": 1.1}, {"k": 2, "earlier_only": True}])
+def test_unsupported_settings_are_refused(index, arguments):
+    with pytest.raises(ValueError):
         TitleSearch(index, **arguments)
 
 
@@ -92,29 +114,30 @@ _WEIGHTS = st.dictionaries(st.sampled_from("abcd"), st.sampled_from([0.5, 1.0, 2
 
 @settings(deadline=None, database=None)
 @given(
-    asks=st.lists(st.tuples(_TILE, st.none() | st.integers(0, 5), _WEIGHTS, st.sampled_from([0.0, 3.0])), min_size=1),
+    asks=st.lists(st.tuples(_TILE, st.sampled_from([0.0, 3.0]), _WEIGHTS), min_size=1),
     holders=st.lists(st.tuples(_TILE, st.integers(0, 5), _WEIGHTS), min_size=1, max_size=30),
     k=st.integers(1, 4),
     run_length=st.sampled_from([1, 7, 1_000]),
 )
 def test_tiles_are_scored_like_dot_products(asks, holders, k, run_length):
-    def vector(weights, name):
-        return {"terms": ["key", *weights], name: [1.0, *weights.values()]}
-
-    asked = pa.Table.from_pylist(
-        [{"ask": n, "tile": tile, "floor": floor, **vector(held, "boosts")} for n, (tile, _, held, floor) in enumerate(asks)]
-    ).append_column("before", pa.array([ask[1] for ask in asks], pa.int64()))
-    held = pa.Table.from_pylist(
-        [{"doc_id": n, "tile": tile, "seq": seq, **vector(held, "shares")} for n, (tile, seq, held) in enumerate(holders)]
-    )
-    expected = []
-    for n, (tile, before, boosts, floor) in enumerate(asks):
-        scored = [
+    def table(rows, *names):
+        cells = ((n, tile, number, ["key", *held], [1.0, *held.values()]) for n, (tile, number, held) in enumerate(rows))
+        return pa.table(list(map(list, zip(*cells))), names)
+
+    best, records = [], []
+    for n, (tile, floor, boosts) in enumerate(asks):
+        scored = sorted(
             (-1 - sum(boost * shares.get(term, 0) for term, boost in boosts.items()), seq, doc_id)
             for doc_id, (own_tile, seq, shares) in enumerate(holders)
-            if own_tile == tile and (before is None or seq < before)
-        ]
-        expected += [(n, doc_id, seq, -cost) for cost, seq, doc_id in sorted(scored)[:k] if -cost >= floor]
+            if own_tile == tile
+        )
+        hits = [(n, doc_id, seq, -cost) for cost, seq, doc_id in scored if -cost >= floor]
+        best += hits[:k]
+        records += [hit for rank, hit in enumerate(hits) if all(scored[rank][1:] < other[1:] for other in scored[:rank])]
+
+    asked = table(asks, "ask", "tile", "floor", "terms", "boosts")
+    held = table(holders, "doc_id", "tile", "seq", "terms", "shares")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tiles, "_MATCHES_PER_RUN", run_length)
-        assert rows_of(tiles.best_in_tiles(asked, held, k)) == sorted(expected)
+        assert rows_of(tiles.score_tiles(asked, held, partial(tiles.pick_best, k=k))) == sorted(best)
+        assert rows_of(tiles.score_tiles(asked, held, tiles.pick_records)) == sorted(records)
