@@ -26,6 +26,8 @@ OPTION_HELP = {
     "k": "number of hits per headline",
     "kind": "ratings, topics or mixed",
     "labeled": "Parquet table of articles with a label and a holdout flag",
+    "language": "the language of the stop words",
+    "lemmas": "text file with lines like 'make -> made makes making'",
     "model": "the output of backfill-topics; without it, every batch gets a model of its own",
     "name": "a function of newsvet.plans, such as stores.rating_share",
     "output": "folder for the results",

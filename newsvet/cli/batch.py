@@ -10,11 +10,13 @@ from newsvet.cli.inputs import open_articles, open_checker, open_service, open_t
 from newsvet.jobs import headlines, transfer, upkeep
 from newsvet.operators.requests import decode_requests, distinct_titles
 from newsvet.operators.search import TitleSearch
+from newsvet.operators.text import TextPreparation
 from newsvet.operators.title_index import TitleIndex
 from newsvet.sources.channels import open_channel
 from newsvet.sources.outputs import Output
 from newsvet.sources.stores import RatingsStore
-from newsvet.sources.tables import RATINGS_INDEX, TOPICS_INDEX, Tables
+from newsvet.sources.tables import RATINGS_INDEX, TOPICS_INDEX
+from newsvet.sources.word_lists import default_stop_words, read_lemma_list
 
 
 def submit(spark: SparkSession, submissions: str, articles: str, factchecks: str, requests: str, output: str) -> None:
@@ -74,6 +76,11 @@ def refresh_ratings(spark: SparkSession, store: str, replies: str) -> None:
     upkeep.refresh_ratings(RatingsStore(spark, store), open_table(spark, replies, "factcheck_responses"))
 
 
+def prepare_words(spark: SparkSession, lemmas: str, words: str, language: str = "english") -> None:
+    """Write a new folder of word lists from a lemma list and Spark's own stop words."""
+    TextPreparation(default_stop_words(spark, language), read_lemma_list(spark, lemmas)).save(words)
+
+
 def backfill_topics(spark: SparkSession, topics: str, output: str) -> None:
     """Fit one topic model on the topics store, save it, and rescore every article with it."""
     upkeep.backfill_topics(open_table(spark, topics, TOPICS_INDEX), output)
@@ -81,7 +88,7 @@ def backfill_topics(spark: SparkSession, topics: str, output: str) -> None:
 
 def train_classifier(spark: SparkSession, labeled: str, words: str, output: str) -> None:
     """Train, evaluate and save the false-story classifier."""
-    text = Tables(spark, words).text_preparation()
+    text = TextPreparation.load(spark, words)
     upkeep.train_classifier(open_table(spark, labeled, "labeled_articles"), text, output)
 
 
@@ -133,6 +140,7 @@ COMMANDS = (
     compact_store,
     fetch_replies,
     refresh_ratings,
+    prepare_words,
     backfill_topics,
     train_classifier,
     refresh_dashboard,

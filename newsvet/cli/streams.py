@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 from newsvet.cli.inputs import open_articles, open_checker
 from newsvet.operators.classifier import StoryClassifier
+from newsvet.operators.text import TextPreparation
 from newsvet.operators.topics import TopicModel
 from newsvet.sources.channels import FileChannel, open_channel
 from newsvet.sources.factcheck import RatingCache
 from newsvet.sources.files import NumberedFileSource
 from newsvet.sources.outputs import Output
 from newsvet.sources.stores import RatingsStore, topics_store
-from newsvet.sources.tables import SCHEMAS, Tables
+from newsvet.sources.tables import SCHEMAS
 from newsvet.streaming import intake
 from newsvet.streaming.fan_out import FanOut
 from newsvet.streaming.monitors import FrequentBigrams, IntakeCounts, TrendingHeadlines
@@ -45,7 +46,7 @@ def score_topics(
     spark: SparkSession, requests: str, words: str, topics: str, options: StreamOptions, model: str | None = None
 ) -> None:
     """The topic job: append every request with content to the topics store with its topic weights."""
-    source, text = open_channel(spark, requests), Tables(spark, words).text_preparation()
+    source, text = open_channel(spark, requests), TextPreparation.load(spark, words)
     saved = TopicModel.load(spark, Output(spark, model).path("model")) if model else None
     await_all(start_topic_job(source, text, topics_store(spark, topics), options, model=saved))
 
@@ -64,7 +65,7 @@ def fan_out(
     jobs = FanOut(
         requests=open_channel(spark, requests),
         checker=open_checker(spark, factchecks),
-        text=Tables(spark, words).text_preparation(),
+        text=TextPreparation.load(spark, words),
         ratings=RatingsStore(spark, store),
         topics=topics_store(spark, topics),
         rejects_path=rejects,
@@ -105,7 +106,13 @@ def publish_submissions(
 
 
 def live_loop(
-    spark: SparkSession, submissions: str, factchecks: str, store: str, output: str, rejects: str, options: StreamOptions
+    spark: SparkSession,
+    submissions: str,
+    factchecks: str,
+    store: str,
+    output: str,
+    rejects: str,
+    options: StreamOptions,
 ) -> None:
     """Find text for submissions, rate and store them, so that each sees what earlier ones stored."""
     source, checker = FileChannel(spark, submissions, SCHEMAS["submissions"]), open_checker(spark, factchecks)
@@ -142,7 +149,7 @@ def track_trending(spark: SparkSession, requests: str, factchecks: str, output:
 
 def track_bigrams(spark: SparkSession, requests: str, words: str, output: str, options: StreamOptions) -> None:
     """Keep estimated counts of the most frequent word pairs."""
-    source, text = open_channel(spark, requests), Tables(spark, words).text_preparation()
+    source, text = open_channel(spark, requests), TextPreparation.load(spark, words)
     await_all(FrequentBigrams(spark, output).start(source, text, options))
 
 

@@ -36,7 +36,10 @@ def _write_conversion(records: DataFrame, folder: str) -> None:
     """Write ``rejects``, and ``bulk`` files that load in the order of the exports and their hits."""
     rejects = records.where(F.isnotnull("reason")).select("file_id", "hit_no", "reason")
     in_order = records.where(F.isnull("reason")).orderBy("file_id", "hit_no")
-    side_by_side(lambda: rejects.write.parquet(f"{folder}/rejects"), lambda: write_bulk_files(in_order, f"{folder}/bulk"))
+    side_by_side(
+        lambda: rejects.write.parquet(f"{folder}/rejects"),
+        lambda: write_bulk_files(in_order, f"{folder}/bulk"),
+    )
 
 
 def _write_load(spark: SparkSession, bulk_folder: str, folder: str) -> None:

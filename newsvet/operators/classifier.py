@@ -145,6 +145,5 @@ def evaluate(scored: DataFrame) -> DataFrame:
     for (holdout,) in groups.where(n_positive.between(1, n - 1)).select("holdout").collect():
         in_group = F.col("holdout") == holdout
         auc = F.when(in_group, roc.evaluate(judged.where(in_group))).otherwise(auc)
-    return groups.withColumns(
-        {"accuracy": (F.col("tp") + F.col("tn")) / n, "baseline": F.greatest(n_positive, n - n_positive) / n, "auc": auc}
-    )
+    accuracy, baseline = (F.col("tp") + F.col("tn")) / n, F.greatest(n_positive, n - n_positive) / n
+    return groups.withColumns({"accuracy": accuracy, "baseline": baseline, "auc": auc})

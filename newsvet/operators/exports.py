@@ -164,7 +164,8 @@ class Converter:
 
     def convert(self, exports: DataFrame) -> DataFrame:
         """One row per hit with its ``document``, and one per rejected file or hit with a ``reason``."""
-        hits = exports.where("status <> 'no_hits'").select("file_id", "status", F.inline_outer(_each_hit(self._document)))
+        documents = F.inline_outer(_each_hit(self._document))
+        hits = exports.where("status <> 'no_hits'").select("file_id", "status", documents)
         if self.default_key:
             hits = hits.fillna(dict(zip(("index_name", "doc_id"), self.default_key)))
         reason = "CASE WHEN status <> 'ok' THEN status WHEN index_name IS NULL OR doc_id IS NULL THEN 'no_key' END"

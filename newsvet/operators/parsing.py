@@ -23,11 +23,9 @@ def with_object(rows: DataFrame, text: Column, fields: str, output: str) -> Data
     Spark's parser stops after the first value and ignores what follows. So a seal is put before the
     text's last brace, where it is only found if that brace ends the first value.
     """
-    sealed = f"""
-        CASE WHEN endswith(_text, '}}') AND is_valid_utf8(_text) THEN concat(
-            string(substr(binary(_text), 1, octet_length(_text) - 1)), if(contains(_text, '"'), ',', ''), '"{_SEAL}":1}}'
-        ) END
-    """
+    opened = "string(substr(binary(_text), 1, octet_length(_text) - 1))"
+    seal = f"""if(contains(_text, '"'), ',', '') || '"{_SEAL}":1}}'"""
+    sealed = f"if(endswith(_text, '}}') AND is_valid_utf8(_text), {opened} || {seal}, NULL)"
     parsed = F.from_json("_text", f"{fields}, {_SEAL} int, _broken string", _STRICT)
     intact = F.expr(f"if(_parsed._broken IS NULL AND _parsed.{_SEAL} = 1, _parsed, NULL)")
     # The parser is interpreted; as a step of its own it leaves the steps around it in generated code.

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MEBIBYTE = 1024 * 1024
+
+_MIN_BYTES_PER_TASK = 64 * 1024
 _COPIES_PER_PIECE = 1_000
 
 
@@ -21,16 +24,16 @@ def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") ->
     return rows.join(keyed, F.col(key).eqNullSafe(F.col(partner)), how).drop(partner)
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None, splits_per_core: float = 0.5) -> DataFrame:
-    """Give every core a share of a small input ahead of costly per-row work, by its first column.
+def spread(rows: DataFrame, scan: DataFrame | None = None, max_bytes_per_core: int = 2 * MEBIBYTE) -> DataFrame:
+    """Share out an input that has too few row groups for all cores, by its first column.
 
-    With more than ``splits_per_core`` the input is returned as it is, so a large one is never
-    shuffled. ``rows`` must be a plain scan, or else a stream over the same files as ``scan``.
+    Only the size of its files is known, so they are shuffled up to ``max_bytes_per_core`` and never
+    beyond. ``rows`` is a scan of those files, or else a stream over the same files as ``scan``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if (rows if scan is None else scan).rdd.getNumPartitions() > splits_per_core * cores:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    n_bytes = (rows if scan is None else scan)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
+    return rows.repartition(n_tasks, rows.columns[0]) if n_tasks > 1 and n_bytes <= cores * max_bytes_per_core else rows
 
 
 def restore_copies(corpus: DataFrame, n_partitions: int) -> DataFrame:

@@ -11,6 +11,7 @@ from newsvet.operators.factchecks import FactCheckSource, rate_replies
 from newsvet.operators.ordering import carry_forward, latest_by_key
 from newsvet.operators.partitioning import skew_join
 from newsvet.operators.requests import with_title
+from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
 
 
@@ -40,7 +41,10 @@ def ratings_as_of(requests: DataFrame, responses: DataFrame) -> DataFrame:
     Replies and requests are merged into one timeline per headline, so no request is ever paired
     with more than one reply. A reply fetched at the very instant of a request comes before it.
     """
-    replies = materialize(rate_replies(with_title(responses)).distinct())
+    replies, sent = side_by_side(
+        lambda: materialize(rate_replies(with_title(responses)).distinct()),
+        lambda: materialize(with_title(requests).selectExpr("title", "sent_at AS at", "true AS is_request", "seq")),
+    )
     fetched = replies.select(
         "title",
         F.col("fetched_at").alias("at"),
@@ -48,8 +52,7 @@ def ratings_as_of(requests: DataFrame, responses: DataFrame) -> DataFrame:
         F.col("response_id").alias("seq"),
         F.struct("response_id", "fake_news_rating").alias("reply"),
     )
-    sent = with_title(requests).select("title", F.col("sent_at").alias("at"), F.lit(True).alias("is_request"), "seq")
-    timeline = fetched.unionByName(materialize(sent), allowMissingColumns=True)
+    timeline = fetched.unionByName(sent, allowMissingColumns=True)
     known = carry_forward(timeline, "title", ["at", "is_request", "seq"], "reply", "known").where("is_request")
     rated = attach_ratings(known, latest_by_key(replies, ["title"], ["response_id"]))
     then, now = or_unknown("known.fake_news_rating"), F.col("fake_news_rating")

@@ -67,12 +67,12 @@ class TextPreparation:
 
     def save(self, path: str) -> None:
         for name, table in self._tables.items():
-            table.write.parquet(f"{path}/{name}")
+            table.write.parquet(f"{path}/{name}.parquet")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextPreparation:
-        stop_words = spark.read.schema("word string").parquet(f"{path}/stop_words")
-        return cls(stop_words, spark.read.schema("form string, lemma string").parquet(f"{path}/lemma_forms"))
+        stop_words = spark.read.schema("word string").parquet(f"{path}/stop_words.parquet")
+        return cls(stop_words, spark.read.schema("form string, lemma string").parquet(f"{path}/lemma_forms.parquet"))
 
     def _with_words(self, articles: DataFrame) -> DataFrame:
         tokens = articles.withColumn("tokens", letter_tokens("content"))

@@ -57,7 +57,7 @@ def classifier_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_unverifiable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the stored articles rated false or true, and score all, the unverifiable ones too."""
     tables = Tables(spark, data_dir)
-    labelled = tables.read("rated_articles").withColumn("label", label_from_rating("fake_news_rating"))
+    labelled = tables.read_spread("rated_articles").withColumn("label", label_from_rating("fake_news_rating"))
     scored = StoryClassifier.train(labelled, tables.text_preparation()).score(labelled)
     return scored.select("doc_id", "label", "n_known", "probability", "prediction")
 

@@ -149,7 +149,8 @@ SELECT doc_id, b.title, b.content, b.fake_news_rating, b.version + coalesce(a.ve
        CASE WHEN a.version IS NULL THEN 'created' WHEN len({_DIFFERING}) = 0 THEN 'same' ELSE 'replaced' END AS change
 FROM loaded b LEFT JOIN rated_articles a USING (doc_id)
 UNION ALL
-SELECT doc_id, title, content, fake_news_rating, version, 'untouched' FROM rated_articles ANTI JOIN loaded USING (doc_id)
+SELECT doc_id, title, content, fake_news_rating, version, 'untouched'
+FROM rated_articles ANTI JOIN loaded USING (doc_id)
 """
 
 EXPORTS_AGAINST_BULK = f"""

@@ -29,7 +29,7 @@ def title_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests into an index of the stored headlines, and return its terms' statistics."""
     tables, run = Tables(spark, data_dir), scratch_path(spark, "live-index")
-    index = LiveTitleIndex(spark, f"{run}/index").seed(tables.read("rated_articles"))
+    index = LiveTitleIndex(spark, f"{run}/index").seed(tables.read_spread("rated_articles"))
     await_all(index.start(tables.channel("request_messages"), StreamOptions(f"{run}/progress")))
     return index.terms()
 
@@ -73,7 +73,7 @@ def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored article's text traced back to the article that first held it."""
-    return borrowing.content_lineage(Tables(spark, data_dir).read("rated_articles"))
+    return borrowing.content_lineage(Tables(spark, data_dir).read_spread("rated_articles"))
 
 
 def submit_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,7 @@ def live_submission_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, run = Tables(spark, data_dir), scratch_path(spark, "live")
     store = RatingsStore(spark, f"{run}/ratings").seed(tables.read("rated_articles"))
     served, options = served_submissions(spark, f"{run}/served"), StreamOptions(f"{run}/progress")
-    await_all(start_live_loop(tables.channel("submissions"), store, tables.checker(), served, f"{run}/rejects", options))
+    submissions = tables.channel("submissions")
+    await_all(start_live_loop(submissions, store, tables.checker(), served, f"{run}/rejects", options))
     ratings = store.read().where(F.col("doc_id") == F.col("title"))
     return attach_ratings(served.read().drop("feed", "batch_id"), ratings)

@@ -29,7 +29,8 @@ FROM sized
 def _scores(probes: str, documents: str, kept: str = "true") -> str:
     return f"""
 SELECT title, doc_id, seq, sum(weight) AS score
-FROM (SELECT title, unnest({terms_sql("title")}) AS term FROM ({probes})) JOIN ({_postings(documents, kept)}) USING (term)
+FROM (SELECT title, unnest({terms_sql("title")}) AS term FROM ({probes}))
+JOIN ({_postings(documents, kept)}) USING (term)
 GROUP BY ALL
 """
 
@@ -59,7 +60,8 @@ TITLE_SEARCH = _hits(10)
 BEST_HITS = f"""
 SELECT submission_id, title, doc_id, hit_title, fake_news_rating, score,
        coalesce(len(shared), 0)::INT AS shared_terms, coalesce(title = hit_title, false) AS same_title
-FROM (SELECT DISTINCT submission_id, title FROM submissions WHERE title <> '') LEFT JOIN ({_BEST_ARTICLES}) USING (title)
+FROM (SELECT DISTINCT submission_id, title FROM submissions WHERE title <> '')
+LEFT JOIN ({_BEST_ARTICLES}) USING (title)
 """
 
 STRICT_BEST_HITS = f"""
@@ -102,7 +104,8 @@ lineage AS (
     SELECT doc_id, NULL::VARCHAR AS parent_doc_id, doc_id AS root_doc_id, 0 AS depth
     FROM rated_articles ANTI JOIN parents USING (doc_id) WHERE content <> ''
     UNION ALL
-    SELECT p.doc_id, p.parent_doc_id, root_doc_id, depth + 1 FROM parents p JOIN lineage l ON l.doc_id = p.parent_doc_id)
+    SELECT p.doc_id, p.parent_doc_id, root_doc_id, depth + 1
+    FROM parents p JOIN lineage l ON l.doc_id = p.parent_doc_id)
 SELECT * FROM lineage
 """
 

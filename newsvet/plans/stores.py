@@ -18,6 +18,10 @@ def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read(TOPICS_INDEX)
 
 
+def _spread_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).read_spread(TOPICS_INDEX)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all six dashboard panels in one run, and return them."""
     path = scratch_path(spark, "dashboard")
@@ -42,7 +46,7 @@ def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent stored word pairs."""
-    return dashboard.top_bigrams(_topics(spark, data_dir))
+    return dashboard.top_bigrams(_spread_topics(spark, data_dir))
 
 
 def rating_topic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +71,7 @@ def dominant_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent word pairs of the articles that each stored topic dominates."""
-    return stored_topics.topic_top_bigrams(_topics(spark, data_dir))
+    return stored_topics.topic_top_bigrams(_spread_topics(spark, data_dir))
 
 
 def topic_instability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_topic_job(tables: Tables, model: TopicModel | None = None) -> DataFrame:
     run = scratch_path(tables.spark, "topics")
     store, options = topics_store(tables.spark, f"{run}/topics"), StreamOptions(f"{run}/progress")
-    await_all(start_topic_job(tables.channel("request_messages"), tables.text_preparation(), store, options, model=model))
+    requests, text = tables.channel("request_messages"), tables.text_preparation()
+    await_all(start_topic_job(requests, text, store, options, model=model))
     return store.read()
 
 

@@ -17,6 +17,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Work on text is heavy for its size, so even a small shuffle should keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Exports come as thousands of small files, which the default packs only 32 to a task.
+    "spark.sql.files.openCostInBytes": "512k",
     # Parquet keeps statistics for this encoding, which lets time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Otherwise every stream starts its own Python workers and compiles all generated code anew.
@@ -30,10 +32,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A search has more stages than the default of 100 keeps compiled from one batch to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The ids of served submissions are kept for good and outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 _EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsvet.locations import Location
+from newsvet.scratch import scratch_scope
 
 _PREFIX = "version-"
 
@@ -42,8 +43,12 @@ class Output:
 
     @contextmanager
     def replace(self) -> Iterator[Location]:
-        """Yield a new folder to write to, which becomes the output when the block succeeds."""
-        with self._folder.committed_child(f"{_PREFIX}{self._last_number() + 1:06d}") as draft:
+        """Yield a new folder to write to, which becomes the output when the block succeeds.
+
+        Scratch tables that the block makes are freed when it ends.
+        """
+        name = f"{_PREFIX}{self._last_number() + 1:06d}"
+        with scratch_scope(self._spark), self._folder.committed_child(name) as draft:
             yield draft
 
     def path(self, part: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvet.operators.factchecks import FactCheckSource
-from newsvet.operators.partitioning import spread
+from newsvet.operators.partitioning import MEBIBYTE, spread
 from newsvet.operators.requests import decode_requests
 from newsvet.operators.text import TextPreparation, collect_stop_words
 from newsvet.session import configure
@@ -48,8 +48,8 @@ class Tables:
         return spread(self.read(name))
 
     def read_files(self, name: str) -> DataFrame:
-        """A table of whole files on all cores. Its row groups are so large that many splits are empty."""
-        return spread(self.read(name), splits_per_core=2)
+        """A table of whole files on all cores. Its rows are long, and so its row groups are few."""
+        return spread(self.read(name), max_bytes_per_core=128 * MEBIBYTE)
 
     def channel(self, name: str) -> FileChannel:
         """The table as a stream, which also delivers the files added to it later."""

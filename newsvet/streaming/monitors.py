@@ -146,7 +146,8 @@ class FrequentBigrams:
 
     def _merge(self, summary: DataFrame, corpus: DataFrame) -> DataFrame:
         is_total = F.isnull("bigram")
-        listed = corpus.selectExpr("copies", "size(bigrams) AS length", "explode(array_append(bigrams, NULL)) AS bigram")
+        and_total = "explode(array_append(bigrams, NULL)) AS bigram"
+        listed = corpus.selectExpr("copies", "size(bigrams) AS length", and_total)
         arrived = listed.selectExpr("bigram", "copies * if(bigram IS NULL, length, 1) AS n")
         merged = summary.unionByName(arrived).groupBy("bigram").agg(F.sum("n").alias("n"))
         first_left_out = self._capacity + 2

@@ -76,11 +76,10 @@ def start_batches(
     def run_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope(spark):
             if options.console:
-                rows = materialize(rows, reader=spark)
+                rows = materialize(rows)
                 rows.show()
             if stage:
-                # The job's own session has adaptive execution, which a stateful stream's copy lacks.
-                rows = materialize(stage(rows), reader=spark)
+                rows = materialize(stage(rows))
             if rows.isEmpty():
                 log.info("%s: batch %d is empty", job, number)
                 return

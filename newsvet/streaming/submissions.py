@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsvet.operators.factchecks import FactCheckSource
 from newsvet.operators.matching import ArticleMatcher
+from newsvet.operators.partitioning import skew_join
 from newsvet.operators.ratings import headline_documents
 from newsvet.operators.requests import encode_requests, with_title, without_title
 from newsvet.operators.submissions import as_requests, resolve_content, resolve_content_in_turn
+from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.channels import Channel, Source
 from newsvet.sources.stores import RatingsStore
 from newsvet.sources.tables import SCHEMAS
 from newsvet.streaming.rating import rate_documents
-from newsvet.streaming.runner import StreamOptions, read_stream, start_batches, whole
+from newsvet.streaming.runner import BatchHandler, StreamOptions, read_stream, start_batches
 
 
 def rejected_submissions(spark: SparkSession, path: str) -> BatchTable:
@@ -27,9 +30,25 @@ def served_submissions(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, f"{SCHEMAS['submissions']}, content string, origin string, borrowed_from bigint")
 
 
-def _first_deliveries(submissions: Source, options: StreamOptions) -> DataFrame:
-    """A row may be delivered again at any later time, so the ids seen are kept with no watermark."""
-    return read_stream(submissions, options).dropDuplicates(["submission_id"])
+def _start_serving(
+    job: str, submissions: Source, serve: BatchHandler, rejects_path: str, options: StreamOptions
+) -> StreamingQuery:
+    """Call ``serve`` on the titled submissions that no earlier batch delivered, and reject the untitled.
+
+    A row may come again at any later time, so stream state could never forget an id. The ids are
+    kept in a table instead. They rise with time, which lets a batch skip nearly all its row groups.
+    """
+    seen = BatchTable(submissions.spark, f"{options.progress}/seen", SCHEMAS["submissions"])
+    rejects = rejected_submissions(submissions.spark, rejects_path)
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        lowest, highest = rows.agg(F.min("submission_id"), F.max("submission_id")).first()
+        earlier = seen.read().where(F.col("submission_id").between(lowest, highest))
+        seen.append(skew_join(rows, earlier, "submission_id", "left_anti").distinct(), batch)
+        new = seen.read_batch(batch).select(*rows.columns)
+        side_by_side(lambda: rejects.append(without_title(new), batch), lambda: serve(with_title(new), batch))
+
+    return start_batches(job, read_stream(submissions, options), handle, options)
 
 
 def start_submission_job(
@@ -41,14 +60,12 @@ def start_submission_job(
     options: StreamOptions,
 ) -> StreamingQuery:
     """Publish one request per titled submission, with text from ``articles`` as they stand at the start."""
-    rejects = rejected_submissions(submissions.spark, rejects_path)
     matcher = ArticleMatcher(articles)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        rejects.append(without_title(rows), batch)
-        requests.publish(encode_requests(as_requests(resolve_content(with_title(rows), matcher, checker))), batch)
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        requests.publish(encode_requests(as_requests(resolve_content(rows, matcher, checker))), batch)
 
-    return start_batches("submissions", _first_deliveries(submissions, options), handle, options, whole)
+    return _start_serving("submissions", submissions, publish, rejects_path, options)
 
 
 def start_live_loop(
@@ -64,15 +81,13 @@ def start_live_loop(
     ``served`` records the text that each submission got. It is written before the store, so that
     a replay stores the same texts even if other jobs have changed the store meanwhile.
     """
-    rejects = rejected_submissions(submissions.spark, rejects_path)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
+    def serve(rows: DataFrame, batch: Batch) -> None:
         if store.holds(batch):
             return
-        rejects.append(without_title(rows), batch)
         if not served.holds(batch):
-            served.append(resolve_content_in_turn(with_title(rows), store.articles(), checker), batch)
+            served.append(resolve_content_in_turn(rows, store.articles(), checker), batch)
         documents = materialize(headline_documents(as_requests(served.read_batch(batch))))
         store.upsert(rate_documents(documents, checker, batch), batch)
 
-    return start_batches("live loop", _first_deliveries(submissions, options), handle, options, whole)
+    return _start_serving("live loop", submissions, serve, rejects_path, options)

@@ -20,7 +20,11 @@ def verdict_table(spark: SparkSession, path: str) -> BatchTable:
 
 
 def start_verdict_job(
-    requests: Source, checker: FactCheckSource, classifier: StoryClassifier, verdicts: BatchTable, options: StreamOptions
+    requests: Source,
+    checker: FactCheckSource,
+    classifier: StoryClassifier,
+    verdicts: BatchTable,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Append a verdict for each titled request. The classifier is never refitted in the stream."""
 

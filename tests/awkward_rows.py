@@ -96,7 +96,7 @@ _HITS = [
     _hit("rated_articles", MOON, 2, title=[MOON, "second"], content=[QUOTED], fake_news_rating=["False"]),
     _hit("rated_articles", MOON, 1, title="lone", content=[], fake_news_rating=[None], **{"title.keyword": ["x"]}),
     _hit("topic_articles", "t1", "3", title=None, content=[""], bigrams=["a b, b c"], topicDistribution=[0.1, 0.9]),
-    _hit("topic_articles", 7, None, title=[12], topicDistribution=0.5),
+    _hit("topic_articles", 7, None, title=[12.0], content={"z": [1], "a": 2}, topicDistribution=0.5),
     _hit("Other/Index", "t3", topicDistribution=[]),
     _hit("topic_articles", "t4", topicDistribution=[None]),
     _hit("topic_articles", "t5", topicDistribution=["0.5"]),

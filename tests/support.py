@@ -69,7 +69,9 @@ class Feeder:
 
     def send(self, rows: Iterable[Sequence]) -> None:
         self._n_files += 1
-        write_table(Path(self.channel.path) / f"{self._n_files}.parquet", self.channel.schema, rows)
+        hidden = Path(self.channel.path) / "_incoming"
+        write_table(hidden, self.channel.schema, rows)
+        hidden.rename(hidden.with_name(f"{self._n_files}.parquet"))
 
 
 @contextmanager
@@ -105,8 +107,9 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     rows = zip(*(map(_plain, table[name].to_pylist()) for name in columns or table.column_names))
 
     def place(row: tuple) -> list:
-        cells = sorted(row, key=lambda cell: isinstance(cell, float))
-        return [(cell is not None, type(cell).__name__, repr(cell) if isinstance(cell, list) else cell) for cell in cells]
+        cells = (repr(cell) if isinstance(cell, list) else cell for cell in row)
+        doubles_last = sorted(cells, key=lambda cell: isinstance(cell, float))
+        return [(cell is not None, type(cell).__name__, cell) for cell in doubles_last]
 
     return sorted(rows, key=place)
 

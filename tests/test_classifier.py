@@ -21,7 +21,8 @@ def _log_loss(scored: list[tuple[int, float]]) -> float:
 def test_the_classifier_tells_held_out_false_stories_from_sound_ones(spark, sample_dir):
     scored = rows_of(classifier.classify_articles(spark, sample_dir), "holdout", "label", "probability", "prediction")
     assert all(prediction == (probability > 0.5) for *_, probability, prediction in scored)
-    held_out, training = ([row[1:3] for row in scored if row[0] is flag and row[1] is not None] for flag in (True, False))
+    labelled = [row for row in scored if row[1] is not None]
+    held_out, training = ([row[1:3] for row in labelled if row[0] is flag] for flag in (True, False))
     assert _auc(held_out) >= 0.75
     share = sum(label for label, _ in training) / len(training)
     assert _log_loss(training) < _log_loss([(label, share) for label, _ in training])
@@ -53,7 +54,8 @@ def test_ratings_label_the_stored_articles_and_the_others_are_estimated(spark, a
 def test_evaluation_counts_ties_as_half_and_needs_both_labels_for_an_auc(spark):
     training = [(1, 0.9), (1, 0.4), (1, 0.4), (0, 0.4), (0, 0.6), (0, 0.1), (0, 0.1)]
     rows = [(False, *row) for row in training] + [(True, 1, 0.7), (True, None, 0.2), (True, 2, 0.2), (None, 0, 0.3)]
-    scored = frame(spark, "holdout boolean, label int, probability double, prediction int", [(*row, int(row[2] > 0.5)) for row in rows])
+    schema = "holdout boolean, label int, probability double, prediction int"
+    scored = frame(spark, schema, [(*row, int(row[2] > 0.5)) for row in rows])
     assert rows_of(evaluate(scored)) == [
         (False, 7, 3, 1, 1, 3, 2, 4 / 7, 4 / 7, pytest.approx(_auc(training))),
         (True, 1, 1, 1, 0, 0, 0, 1.0, 1.0, None),
@@ -61,7 +63,12 @@ def test_evaluation_counts_ties_as_half_and_needs_both_labels_for_an_auc(spark):
 
 
 def test_fact_checkers_outrank_the_model_which_abstains_on_unknown_text(spark):
-    rows = [(1, "true", 3, 0.9, 1), (2, "unverifiable", 3, 0.9, 1), (3, "unverifiable", 1, 0.5, 0), (4, "unverifiable", 0, 0.9, 1)]
+    rows = [
+        (1, "true", 3, 0.9, 1),
+        (2, "unverifiable", 3, 0.9, 1),
+        (3, "unverifiable", 1, 0.5, 0),
+        (4, "unverifiable", 0, 0.9, 1),
+    ]
     scored = frame(spark, "seq int, verdict string, n_known int, probability double, prediction int", rows)
     assert rows_of(decide_verdicts(scored), "seq", "probability", "basis", "verdict") == [
         (1, 0.9, "factcheck", "true"),

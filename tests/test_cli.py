@@ -4,12 +4,14 @@ import pytest
 
 from newsvet.cli import main
 from newsvet.cli.inputs import API_KEY_VARIABLE
+from newsvet.jobs.transfer import DUMPED_FIELDS
 from newsvet.jobs.upkeep import read_dashboard
+from newsvet.operators.text import TextPreparation
 from newsvet.parallel import side_by_side
 from newsvet.sources.outputs import Output
 from newsvet.sources.stores import IndexedDocuments, RatingsStore, topics_store
 from tests.awkward_rows import MOON, TABLES
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 @pytest.fixture
@@ -50,8 +52,8 @@ def test_submissions_reach_the_stores_the_dashboard_and_a_backup(spark, run, tmp
     assert ("top_titles", MOON, 1, 2) in rows_of(read_dashboard(spark, f"{tmp_path}/dashboard"))
     assert ("Is unheard", "Is unheard") in rows_of(Output(spark, f"{tmp_path}/hits").read("hits"), "title", "doc_id")
     loaded = IndexedDocuments(spark, Output(spark, f"{tmp_path}/loaded").path("stores"))
-    for index_name, original, last in (("rated_articles", stored, "fake_news_rating"), ("topic_articles", topics, "topic_distribution")):
-        columns = ("doc_id", "title", "content", last)
+    for index_name, original in (("rated_articles", stored), ("topic_articles", topics)):
+        columns = ("doc_id", *DUMPED_FIELDS[index_name].values())
         assert rows_of(loaded.read(index_name), *columns) == rows_of(original, *columns)
 
 
@@ -90,6 +92,14 @@ def test_the_other_commands_write_their_outputs(run, tmp_path):
         assert any((tmp_path / line.split()[0]).rglob("*.parquet")), line
 
 
+def test_word_lists_are_made_from_a_lemma_list(spark, run, tmp_path):
+    (tmp_path / "lemmas.txt").write_text("; a heading\nfly\t->\tflew\tflying\r\n\ncar->cars\nalone ->\n")
+    run("prepare-words --lemmas /lemmas.txt --words /words")
+    articles = frame(spark, "content string", [("Both of his first flying cars, in 2031.",)])
+    prepared = TextPreparation.load(spark, f"{tmp_path}/words").with_bigrams(articles)
+    assert prepared.first()["bigrams"] == ["first fly", "fly car"]
+
+
 def test_the_live_service_needs_its_key_from_the_environment(run, monkeypatch):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=API_KEY_VARIABLE):

@@ -14,7 +14,8 @@ def data_dir(request):
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = f"""
         SELECT period, count(*) AS n, count(DISTINCT nullif(title, '')) AS titles, count(DISTINCT nullif(content, ''))
-        FROM (SELECT *, unnest(['all', sent_at::DATE::VARCHAR]) AS period FROM ({requests_sql.REQUESTS})) GROUP BY period
+        FROM (SELECT *, unnest(['all', sent_at::DATE::VARCHAR]) AS period FROM ({requests_sql.REQUESTS}))
+        GROUP BY period
     """
     assert rows_of(requests.approx_distinct_headlines(spark, data_dir)) == [
         (period, n, pytest.approx(titles, rel=0.05), pytest.approx(contents, rel=0.05))
@@ -24,7 +25,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 def test_percentiles_are_stored_weights_within_one_percent_in_rank(spark, data_dir):
     stored = run_sql(data_dir, "SELECT topic_distribution FROM topic_articles").column(0).to_pylist()
-    usable = [row for row in stored if row and len(row) == 5 and None not in row and 0 <= min(row) and 0 < max(row) <= 1]
+    complete = (row for row in stored if row and len(row) == 5 and None not in row)
+    usable = [row for row in complete if min(row) >= 0 and 0 < max(row) <= 1]
     estimates = rows_of(stores.approx_weight_percentiles(spark, data_dir))
     assert len(estimates) == (30 if usable else 0)
     for topic, percentile, n, weight in estimates:

@@ -43,7 +43,8 @@ def test_a_folder_of_exports_becomes_bulk_files_in_order(spark, awkward_dir, tmp
 
     output, lines = Output(spark, str(tmp_path / "out")), []
     for _, _, index_name, doc_id, *values in expected:
-        lines += [{"index": {"_index": index_name, "_id": doc_id}}, dict(zip(["title", "content", *last_fields], values))]
+        lines.append({"index": {"_index": index_name, "_id": doc_id}})
+        lines.append(dict(zip(["title", "content", *last_fields], values)))
     assert _written_lines(output.path("bulk")) == lines
     unkeyed = [(0, hit_no, "no_key") for hit_no in (8, 9, 10, 11) if kind == "topics"]
     broken = [(4, None, "bad_hits"), *((n, None, "invalid") for n in (6, 7, 8, 9))]
@@ -52,7 +53,7 @@ def test_a_folder_of_exports_becomes_bulk_files_in_order(spark, awkward_dir, tmp
 
 def test_a_rerun_on_fewer_exports_leaves_only_its_own_files(spark, tmp_path):
     for run, doc_ids in enumerate([["a", "b"], ["c"]]):
-        bodies = {f"site {doc_id}.json": json.dumps({"response": {"hits": {"hits": [{"_id": doc_id}]}}}) for doc_id in doc_ids}
+        bodies = {f"site {key}.json": json.dumps({"response": {"hits": {"hits": [{"_id": key}]}}}) for key in doc_ids}
         transfer.convert_exports(spark, _unpack(tmp_path / str(run), bodies), "ratings", str(tmp_path / "out"))
     output = Output(spark, str(tmp_path / "out"))
     assert _written_lines(output.path("bulk")) == [

@@ -1,6 +1,7 @@
 """The building blocks that keep a hot key out of a single task."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,8 @@ from newsvet.operators.partitioning import restore_copies, skew_join
 from tests.support import frame, rows_of, settings
 
 
-def _largest_share(rows) -> float:
-    sizes = rows.select(F.spark_partition_id().alias("task")).toArrow()["task"].value_counts().field("counts").to_pylist()
-    return max(sizes) / sum(sizes)
+def _rows_per_task(rows) -> Counter:
+    return Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
 
 
 def test_a_hot_key_is_split_even_when_joined_to_a_fresh_aggregate(spark):
@@ -25,9 +25,8 @@ def test_a_hot_key_is_split_even_when_joined_to_a_fresh_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, as_on_a_large_table):
-        joined = skew_join(rows, totals, "key").withColumn("task", F.spark_partition_id()).toArrow()
-    assert len(joined) == 120_000
-    assert max(joined["task"].value_counts().field("counts").to_pylist()) < 120_000 / 6
+        tasks = _rows_per_task(skew_join(rows, totals, "key"))
+    assert tasks.total() == 120_000 and max(tasks.values()) < 120_000 / 6
 
 
 def test_null_keys_match_nothing(spark):
@@ -40,7 +39,8 @@ def test_copies_of_a_hot_row_are_spread_evenly(spark):
     corpus = [("hot", 80_001), ("once", 1), ("round", 2_000)]
     restored = restore_copies(frame(spark, "name string, copies bigint", corpus), 8)
     assert rows_of(restored.groupBy("name").count()) == corpus
-    assert _largest_share(restored) < 1 / 6
+    tasks = _rows_per_task(restored)
+    assert max(tasks.values()) < tasks.total() / 6
 
 
 def test_the_latest_row_wins_even_if_its_values_are_null(spark):

@@ -18,7 +18,13 @@ def plan_of(spark, awkward_dir, capsys):
 
 @pytest.mark.parametrize(
     "query",
-    [search.title_search, ratings.enrich_requests, ratings.rating_as_of_request, text.content_bigrams, stores.rating_share],
+    [
+        search.title_search,
+        ratings.enrich_requests,
+        ratings.rating_as_of_request,
+        text.content_bigrams,
+        stores.rating_share,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(plan_of, query):

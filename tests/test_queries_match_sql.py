@@ -97,7 +97,8 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries, run several at a time because one alone leaves most cores idle."""
-    selected = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.module is request.module)
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in own_tests)
     pool = ThreadPoolExecutor(6)
     yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
     pool.shutdown(cancel_futures=True)

@@ -27,7 +27,9 @@ def _headlines(seed: int, n: int) -> list[Document]:
     titles = [" ".join(draw.choices(words, odds, k=draw.randint(1, 7))) for _ in range(2 * n // 3)]
     titles += ["W0 w3, w9!"] * (n // 3) + [None, "", "?", f"only{seed}", " ".join(words * 2)]
     draw.shuffle(titles)
-    return [Document(f"d{n}", draw.randrange(-200, 200) << 50, title, draw.choice("aab")) for n, title in enumerate(titles)]
+    return [
+        Document(f"d{n}", draw.randrange(-200, 200) << 50, title, draw.choice("aab")) for n, title in enumerate(titles)
+    ]
 
 
 DOCUMENTS, PROBES = _headlines(1, 400), _headlines(2, 150)
@@ -52,7 +54,9 @@ def _expected(k, sees=lambda probe, document: True):
     return sorted(ranked)
 
 
-@pytest.mark.parametrize(("k", "tiling"), [(1, ONE_LEVEL), (500, ONE_LEVEL), (1, CROWDED_KEYS), (10, CROWDED_KEYS), (3, CUT_BOTH_WAYS)])
+@pytest.mark.parametrize(
+    ("k", "tiling"), [(1, ONE_LEVEL), (500, ONE_LEVEL), (1, CROWDED_KEYS), (10, CROWDED_KEYS), (3, CUT_BOTH_WAYS)]
+)
 def test_hits_are_those_of_scoring_every_pair(index, probes, k, tiling):
     assert rows_of(TitleSearch(index, k, tiling=tiling).hits(probes, "probe_id")) == _expected(k)
 
@@ -77,9 +81,8 @@ def test_the_work_on_copies_of_a_hot_headline_grows_only_with_their_number(spark
         return score_tiles(asks, holders, lambda scores, widths: scored.add(len(scores)) or pick(scores, widths))
 
     monkeypatch.setattr("newsvet.operators.search.score_tiles", counting_scores)
-    copies = spark.range(n_copies).selectExpr(
-        "string(id) AS doc_id", "id AS seq", "id AS before", "concat('a b c d e f ', if(id < 1500, '', string(id))) AS title"
-    )
+    title = f"concat('a b c d e f ', if(id < {n_copies // 2}, '', string(id))) AS title"
+    copies = spark.range(n_copies).selectExpr("string(id) AS doc_id", "id AS seq", "id AS before", title)
     hits = TitleSearch(TitleIndex.build(copies), tiling=Tiling(side=50), **arguments).hits(copies, "seq")
     assert len(hits.toArrow()) >= n_copies - 1
     assert 0 < scored.value <= n_copies * n_terms
@@ -121,7 +124,7 @@ _WEIGHTS = st.dictionaries(st.sampled_from("abcd"), st.sampled_from([0.5, 1.0, 2
 )
 def test_tiles_are_scored_like_dot_products(asks, holders, k, run_length):
     def table(rows, *names):
-        cells = ((n, tile, number, ["key", *held], [1.0, *held.values()]) for n, (tile, number, held) in enumerate(rows))
+        cells = ((n, *place, ["key", *held], [1.0, *held.values()]) for n, (*place, held) in enumerate(rows))
         return pa.table(list(map(list, zip(*cells))), names)
 
     best, records = [], []
@@ -133,7 +136,8 @@ def test_tiles_are_scored_like_dot_products(asks, holders, k, run_length):
         )
         hits = [(n, doc_id, seq, -cost) for cost, seq, doc_id in scored if -cost >= floor]
         best += hits[:k]
-        records += [hit for rank, hit in enumerate(hits) if all(scored[rank][1:] < other[1:] for other in scored[:rank])]
+        ages = [(seq, doc_id) for _, doc_id, seq, _ in hits]
+        records += [hit for rank, hit in enumerate(hits) if ages[rank] == min(ages[: rank + 1])]
 
     asked = table(asks, "ask", "tile", "floor", "terms", "boosts")
     held = table(holders, "doc_id", "tile", "seq", "terms", "shares")

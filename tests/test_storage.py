@@ -2,7 +2,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from newsvet.jobs.upkeep import read_dashboard, refresh_dashboard, refresh_ratings
 from newsvet.parallel import side_by_side
@@ -22,7 +21,7 @@ def _writes(spark, *rows):
 
 def test_a_batch_is_stored_once_and_whole_or_not_at_all(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
-    failing = spark.range(0, 10, 1, 2).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("disk full")).alias("id"))
+    failing = spark.range(0, 10, 1, 2).selectExpr("if(id < 9, id, raise_error('disk full')) AS id")
     with pytest.raises(PySparkException, match="disk full"):
         table.append(failing, Batch("feed", 0))
     assert table.read().isEmpty()
@@ -44,7 +43,8 @@ def test_a_failed_run_leaves_the_last_output_in_place(spark, tmp_path):
 
 
 def test_the_greatest_seq_wins_within_a_feed_and_the_last_writer_between_feeds(spark, tmp_path):
-    store = RatingsStore(spark, str(tmp_path)).seed(_writes(spark, ("a", 99, "seed"), ("b", 98, "seed"), ("c", 97, "seed")))
+    store = RatingsStore(spark, str(tmp_path))
+    store.seed(_writes(spark, ("a", 99, "seed"), ("b", 98, "seed"), ("c", 97, "seed")))
     store.upsert(_writes(spark, ("a", 7, None), ("b", 8, "first feed")), Batch("1", 0))
     store.upsert(_writes(spark, ("a", 6, "delivered late")), Batch("1", 1))
     store.upsert(_writes(spark, ("b", 1, "second feed")), Batch("2", 0))
@@ -73,7 +73,8 @@ def test_a_dashboard_refresh_replaces_the_panels_and_each_has_a_folder(spark, aw
     rated, topics = awkward.read("rated_articles"), awkward.read("topic_articles")
     refresh_dashboard(rated, topics, str(tmp_path))
     refresh_dashboard(rated.where("doc_id = '...'"), topics, str(tmp_path))
-    assert rows_of(read_dashboard(spark, str(tmp_path)).where("panel = 'verdict_counts'"), "label", "n") == [("false", 1)]
+    verdicts = read_dashboard(spark, str(tmp_path)).where("panel = 'verdict_counts'")
+    assert rows_of(verdicts, "label", "n") == [("false", 1)]
     assert rows_of(Output(spark, str(tmp_path)).read("panels/panel=rating_share")) == [("False ", 0, 1)]
 
 
@@ -89,8 +90,9 @@ def test_a_scope_frees_its_own_scratch_tables_also_those_of_its_threads(spark):
 
 
 def test_kafka_records_keep_their_order_within_a_partition(spark):
-    records = [(partition, offset, at(0), f"{partition}:{offset}".encode()) for offset in (1, 2**40) for partition in (0, 9)]
-    messages = from_kafka_records(frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", records))
+    records = [(part, offset, at(0), f"{part}:{offset}".encode()) for offset in (1, 2**40) for part in (0, 9)]
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    messages = from_kafka_records(frame(spark, schema, records))
     assert list(dict(rows_of(messages, "seq", "value")).values()) == [record[3] for record in records]
     outgoing = to_kafka_records(frame(spark, "seq bigint, key binary, value binary", [(7, b"k", b"v")]))
     assert rows_of(outgoing) == [(b"k", b"v", [{"key": "seq", "value": b"7"}])]

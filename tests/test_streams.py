@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,11 +16,11 @@ from newsvet.operators.store_audits import store_changes, stores_by_title
 from newsvet.operators.topics import TopicModel
 from newsvet.plans import files_sql, ratings_sql, requests_sql, search_sql, topics_sql
 from newsvet.scratch import scratch_scope
-from newsvet.sources.channels import LATEST, FileChannel
+from newsvet.sources.channels import EARLIEST, LATEST, FileChannel
 from newsvet.sources.factcheck import RatingCache
 from newsvet.sources.files import NumberedFileSource
 from newsvet.sources.stores import RatingsStore, quarantine, topics_store
-from newsvet.sources.tables import SCHEMAS
+from newsvet.sources.tables import SCHEMAS, Tables
 from newsvet.streaming import intake, runner
 from newsvet.streaming.fan_out import FanOut
 from newsvet.streaming.monitors import FrequentBigrams, IntakeCounts, TrendingHeadlines
@@ -36,11 +37,18 @@ from tests.support import Feeder, assert_same_rows, at, encoded, frame, rows_of,
 STORE_COLUMNS = ("doc_id", "title", "content", "fake_news_rating", "version")
 
 
-def _out_of_order(rows):
+def out_of_order(rows):
     """Two deliveries, of which the first holds the last row and the second fills its gaps."""
     return rows[::-2], rows[-2::-2]
 
 
+def busy_messages(seed, n, seconds):
+    """Messages in no order of time, of which a third have one title."""
+    draw = random.Random(seed)
+    titles = draw.choices(["hot", *"abcdefghijkl"], [6, *[1] * 12], k=n)
+    return [(seq, at(draw.randrange(seconds)), encoded(title=title)) for seq, title in enumerate(titles)]
+
+
 def crash_before_commit(start):
     """Run a job that dies after storing its batch, but before its progress is recorded."""
 
@@ -65,110 +73,120 @@ def run_roughly(start, send, deliveries):
     await_all(start())
 
 
-@pytest.fixture
-def options(tmp_path):
-    return StreamOptions(str(tmp_path / "progress"))
-
-
-@pytest.fixture
-def requests(spark, tmp_path):
-    return Feeder(spark, tmp_path / "requests")
-
-
-@pytest.fixture
-def run_on_requests(requests):
-    return lambda start: run_roughly(start, requests.send, _out_of_order(TABLES["request_messages"]))
-
+class Rig:
+    """The awkward tables, and new folders for everything that a job reads and writes."""
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return RatingsStore(spark, str(tmp_path / "store"))
+    def __init__(self, spark, data_dir, folder):
+        tables = Tables(spark, data_dir)
+        self.articles, self.checker = tables.read("rated_articles"), tables.checker()
+        self.feeder = Feeder(spark, folder / "requests")
+        self.requests = self.feeder.channel
+        self.store = RatingsStore(spark, str(folder / "store"))
+        self.rejects, self.output = str(folder / "rejects"), str(folder / "output")
+        self.options = StreamOptions(str(folder / "progress"))
+        self.sql = partial(run_sql, data_dir)
 
+    def run_on_requests(self, start):
+        run_roughly(start, self.feeder.send, out_of_order(TABLES["request_messages"]))
 
-@pytest.fixture
-def rejects(tmp_path):
-    return str(tmp_path / "rejects")
+    def start_rating(self, **extras):
+        return start_rating_job(self.requests, self.checker, self.store, self.rejects, self.options, **extras)
 
 
 @pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
+def rig(spark, awkward_dir, tmp_path):
+    return Rig(spark, awkward_dir, tmp_path)
 
 
-def test_rating_job_with_cache_and_panel(spark, awkward, awkward_dir, requests, run_on_requests, store, rejects, options, output):
+def test_rating_job_with_cache_and_panel(spark, awkward, rig):
     asked = Counter()
 
-    def checker(headlines):
+    def counting_checker(headlines):
         asked.update(title for (title,) in rows_of(headlines))
         return awkward.checker()(headlines)
 
-    store.seed(awkward.read("rated_articles"))
-    cache, panel = RatingCache(spark, f"{output}/cache"), RatingSharePanel(spark, f"{output}/panel")
-    run_on_requests(lambda: start_rating_job(requests.channel, checker, store, rejects, options, cache=cache, panel=panel))
+    rig.checker = counting_checker
+    rig.store.seed(rig.articles)
+    cache, panel = RatingCache(spark, f"{rig.output}/cache"), RatingSharePanel(spark, f"{rig.output}/panel")
+    rig.run_on_requests(lambda: rig.start_rating(cache=cache, panel=panel))
 
-    assert_same_rows(store.read().select(*STORE_COLUMNS), run_sql(awkward_dir, ratings_sql.RATINGS_STORE_AFTER_REQUESTS))
-    assert_same_rows(panel.read(), run_sql(awkward_dir, ratings_sql.RATING_SHARE_AFTER_REQUESTS))
+    assert_same_rows(rig.store.read().select(*STORE_COLUMNS), rig.sql(ratings_sql.RATINGS_STORE_AFTER_REQUESTS))
+    assert_same_rows(panel.read(), rig.sql(ratings_sql.RATING_SHARE_AFTER_REQUESTS))
     refused = f"SELECT seq, reason, value FROM ({requests_sql.REQUEST_REJECTS}) JOIN request_messages USING (seq)"
-    expected = run_sql(awkward_dir, f"{refused} WHERE job = 'ratings'")
-    assert_same_rows(quarantine(spark, rejects).read().select("seq", "reason", "value"), expected)
-    outcomes = rows_of(run_sql(awkward_dir, ratings_sql.FACTCHECK_LOOKUP), "title", "outcome")
+    quarantined = quarantine(spark, rig.rejects).read().select("seq", "reason", "value")
+    assert_same_rows(quarantined, rig.sql(f"{refused} WHERE job = 'ratings'"))
+    outcomes = rows_of(rig.sql(ratings_sql.FACTCHECK_LOOKUP), "title", "outcome")
     assert rows_of(cache.usage()) == [(title, outcome == "answered", asked[title]) for title, outcome in outcomes]
     assert asked[MOON] == 1
 
 
-def test_a_failed_answer_is_asked_for_again_in_the_next_batch(spark, awkward, requests, store, rejects, options, output):
+def test_a_failed_answer_is_asked_for_again_in_the_next_batch(spark, rig):
     for seq in (1, 2):
-        requests.send([(seq, at(0), encoded(title="Failing"))])
-    cache, one_by_one = RatingCache(spark, output), replace(requests.channel, files_per_batch=1)
-    await_all(start_rating_job(one_by_one, awkward.checker(), store, rejects, options, cache=cache))
+        rig.feeder.send([(seq, at(0), encoded(title="Failing"))])
+    rig.requests = replace(rig.requests, files_per_batch=1)
+    cache = RatingCache(spark, rig.output)
+    await_all(rig.start_rating(cache=cache))
     assert rows_of(cache.usage()) == [("Failing", False, 2)]
 
 
-def test_a_job_started_at_the_end_skips_the_backlog_and_nothing_else(awkward, requests, store, rejects, options):
-    for seq, start in enumerate([LATEST, LATEST, "earliest"]):
-        requests.send([(seq, at(0), encoded(title=f"message {seq}"))])
-        await_all(start_rating_job(requests.channel, awkward.checker(), store, rejects, replace(options, start=start)))
-    assert rows_of(store.read(), "title", "version") == [("message 1", 1), ("message 2", 1)]
-
-
-def test_an_empty_batch_causes_no_lookup_and_no_write(requests, store, rejects, options, tmp_path):
-    requests.send([])
-    await_all(start_rating_job(requests.channel, lambda _: pytest.fail("asked"), store, rejects, options))
+def test_a_job_started_at_the_end_skips_the_backlog_and_nothing_else(rig):
+    for seq, start in enumerate([LATEST, LATEST, EARLIEST]):
+        rig.feeder.send([(seq, at(0), encoded(title=f"message {seq}"))])
+        rig.options = replace(rig.options, start=start)
+        await_all(rig.start_rating())
+    assert rows_of(rig.store.read(), "title", "version") == [("message 1", 1), ("message 2", 1)]
+
+
+def test_a_job_with_an_interval_keeps_following_its_source(rig):
+    rig.options = replace(rig.options, interval="200 milliseconds")
+    job = rig.start_rating()
+    try:
+        for seq in (1, 2):
+            rig.feeder.send([(seq, at(0), encoded(title="Wolves"))])
+            # The first call may return on a listing from before the delivery.
+            job.processAllAvailable()
+            job.processAllAvailable()
+            assert rows_of(rig.store.read(), "title", "version") == [("Wolves", seq)]
+    finally:
+        job.stop()
+
+
+def test_an_empty_batch_causes_no_lookup_and_no_write(rig, tmp_path):
+    rig.feeder.send([])
+    rig.checker = lambda _: pytest.fail("asked")
+    await_all(rig.start_rating())
     assert sorted(path.name for path in tmp_path.iterdir()) == ["progress", "requests"]
 
 
-def test_a_failed_write_fails_the_batch_which_is_then_delivered_again(awkward, requests, store, rejects, options, capsys):
-    def start():
-        return start_rating_job(requests.channel, awkward.checker(), store, rejects, replace(options, console=True))
-
+def test_a_failed_write_fails_the_batch_which_is_then_delivered_again(rig):
     def refuse(*_):
         raise OSError("disk full")
 
-    requests.send([(1, at(0), encoded(title="Wolves"))])
+    rig.feeder.send([(1, at(0), encoded(title="Wolves"))])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-        patch.setattr(store, "upsert", refuse)
-        await_all(start())
-    await_all(start())
-    assert rows_of(store.read(), "title", "version") == [("Wolves", 1)]
-    assert "Wolves" in capsys.readouterr().out
+        patch.setattr(rig.store, "upsert", refuse)
+        await_all(rig.start_rating())
+    await_all(rig.start_rating())
+    assert rows_of(rig.store.read(), "title", "version") == [("Wolves", 1)]
 
 
-def test_archive(spark, requests, run_on_requests, options, output):
-    archive = intake.request_archive(spark, output)
-    run_on_requests(lambda: intake.start_archive_job(requests.channel, archive, options))
+def test_the_archive_keeps_every_message_once_and_can_show_them(spark, rig, capsys):
+    archive = intake.request_archive(spark, rig.output)
+    start = partial(intake.start_archive_job, rig.requests, archive, replace(rig.options, console=True))
+    rig.run_on_requests(start)
     expected = [(seq, sent_at.date(), value) for seq, sent_at, value in TABLES["request_messages"]]
     assert rows_of(archive.read(), "seq", "day", "value") == expected
+    assert "Wolves" in capsys.readouterr().out
     ids = rows_of(archive.read(), "doc_id")
-    await_all(intake.start_archive_job(requests.channel, archive, options))
+    await_all(start())
     assert rows_of(archive.read(), "doc_id") == ids and len(set(ids)) == len(expected)
 
 
-def test_relay_adds_documents_and_replaces_none(spark, awkward, store, rejects, options, tmp_path):
-    results, articles = Feeder(spark, tmp_path / "results"), awkward.read("rated_articles")
-    store.seed(articles)
-    deliveries = _out_of_order(TABLES["result_messages"])
-    run_roughly(lambda: intake.start_relay_job(results.channel, store, rejects, options), results.send, deliveries)
-    assert rows_of(store.read().where("doc IS NULL"), *STORE_COLUMNS) == rows_of(articles, *STORE_COLUMNS)
+def test_the_relay_adds_documents_and_replaces_none(spark, rig):
+    store = rig.store.seed(rig.articles)
+    start = partial(intake.start_relay_job, rig.feeder.channel, store, rig.rejects, rig.options)
+    run_roughly(start, rig.feeder.send, out_of_order(TABLES["result_messages"]))
+    assert rows_of(store.read().where("doc IS NULL"), *STORE_COLUMNS) == rows_of(rig.articles, *STORE_COLUMNS)
     assert rows_of(store.read().where("doc IS NOT NULL"), "seq", "title", "fake_news_rating", "version") == [
         (-2, MOON, "False", 1),
         (-1, MOON, "3", 1),
@@ -176,120 +194,114 @@ def test_relay_adds_documents_and_replaces_none(spark, awkward, store, rejects,
         (1, "Dogs ran", None, 1),
         (2, None, None, 1),
     ]
-    assert rows_of(quarantine(spark, rejects).read(), "seq", "value") == [(3, b'"a string"'), (4, None)]
+    assert rows_of(quarantine(spark, rig.rejects).read(), "seq", "value") == [(3, b'"a string"'), (4, None)]
 
 
-def test_bulk_files_are_merged_once_in_whatever_order_they_arrive(spark, awkward, awkward_dir, store, rejects, options, tmp_path):
+def test_bulk_files_are_merged_once_in_whatever_order_they_arrive(spark, rig, tmp_path):
     def send(files):
         for file_id, body in files:
             (tmp_path / "bulk" / f"{file_id}.ndjson").write_bytes((body or "").encode())
 
     (tmp_path / "bulk").mkdir()
-    source, articles = NumberedFileSource(spark, str(tmp_path / "bulk")), awkward.read("rated_articles")
-    store.seed(articles)
-    deliveries = _out_of_order(TABLES["bulk_files"])
-    run_roughly(lambda: intake.start_bulk_merge_job(source, store, rejects, options), send, deliveries)
-    merged = store_changes(articles, store.read()).select(*STORE_COLUMNS, "change")
-    assert_same_rows(merged, run_sql(awkward_dir, files_sql.RATINGS_STORE_AFTER_BULK))
-    refused = intake.bulk_quarantine(spark, rejects).read().select("file_id", "pair_no", "line_no", "reason")
-    assert_same_rows(refused, run_sql(awkward_dir, files_sql.BULK_REJECTS))
+    source, store = NumberedFileSource(spark, str(tmp_path / "bulk")), rig.store.seed(rig.articles)
+    start = partial(intake.start_bulk_merge_job, source, store, rig.rejects, rig.options)
+    run_roughly(start, send, out_of_order(TABLES["bulk_files"]))
+    merged = store_changes(rig.articles, store.read()).select(*STORE_COLUMNS, "change")
+    assert_same_rows(merged, rig.sql(files_sql.RATINGS_STORE_AFTER_BULK))
+    refused = intake.bulk_quarantine(spark, rig.rejects).read().select("file_id", "pair_no", "line_no", "reason")
+    assert_same_rows(refused, rig.sql(files_sql.BULK_REJECTS))
 
 
-def test_a_submission_delivered_again_later_is_not_published_again(spark, awkward, awkward_dir, rejects, options, output, tmp_path):
-    submissions = Feeder(spark, tmp_path / "submissions", SCHEMAS["submissions"])
-    articles, published = awkward.read("rated_articles"), FileChannel(spark, output)
+def test_a_submission_delivered_again_later_is_not_published_again(spark, rig, tmp_path):
+    feeder, published = Feeder(spark, tmp_path / "submitted", SCHEMAS["submissions"]), FileChannel(spark, rig.output)
 
     def start():
-        return start_submission_job(submissions.channel, articles, awkward.checker(), published, rejects, options)
+        return start_submission_job(feeder.channel, rig.articles, rig.checker, published, rig.rejects, rig.options)
 
-    run_roughly(start, submissions.send, (TABLES["submissions"][::-2], TABLES["submissions"]))
-    assert_same_rows(read_published(spark, output), run_sql(awkward_dir, search_sql.SERVED_SUBMISSIONS))
-    assert rows_of(rejected_submissions(spark, rejects).read(), "title", "reason") == [(None, "missing"), ("", "empty")]
+    run_roughly(start, feeder.send, (TABLES["submissions"][::-2], TABLES["submissions"]))
+    assert_same_rows(read_published(spark, rig.output), rig.sql(search_sql.SERVED_SUBMISSIONS))
+    rejected = rejected_submissions(spark, rig.rejects).read()
+    assert rows_of(rejected, "title", "reason") == [(None, "missing"), ("", "empty")]
 
 
-def test_either_fanned_out_job_can_lag_behind_the_other(spark, awkward, awkward_dir, text, requests, store, rejects, options, output):
-    jobs = FanOut(requests.channel, awkward.checker(), text, store, topics_store(spark, output), rejects, options)
-    first, second = _out_of_order(TABLES["request_messages"])
-    requests.send(first)
+def test_either_fanned_out_job_can_lag_behind_the_other(spark, text, rig):
+    topics = topics_store(spark, rig.output)
+    jobs = FanOut(rig.requests, rig.checker, text, rig.store, topics, rig.rejects, rig.options)
+    first, second = out_of_order(TABLES["request_messages"])
+    rig.feeder.send(first)
     running = jobs.start()
     await_all(*running.values())
-    assert running["topics"].lastProgress.observedMetrics["articles"]["n"] == jobs.topics.read().count()
-    requests.send(second)
+    assert running["topics"].lastProgress.observedMetrics["articles"]["n"] == topics.read().count()
+
+    rig.feeder.send(second)
     await_all(jobs.start(["ratings"])["ratings"])
     crash_before_commit(lambda: jobs.start(["topics"])["topics"])
     await_all(*jobs.start().values())
-    assert_same_rows(stores_by_title(store.read(), jobs.topics.read()), run_sql(awkward_dir, topics_sql.STORES_BY_TITLE))
-    ids, batches = zip(*rows_of(jobs.topics.read(), "doc_id", "batch_id"))
+    assert_same_rows(stores_by_title(rig.store.read(), topics.read()), rig.sql(topics_sql.STORES_BY_TITLE))
+    ids, batches = zip(*rows_of(topics.read(), "doc_id", "batch_id"))
     assert len(set(ids)) == len(ids) and set(batches) == {0, 1}
 
 
-def test_a_given_topic_model_scores_every_batch_as_it_scores_a_table(spark, awkward, text, requests, run_on_requests, options, output):
+def test_a_given_topic_model_scores_every_batch_as_it_scores_a_table(spark, awkward, text, rig):
     articles = awkward.requests().where("content <> ''")
-    model, topics = TopicModel.fit(text.corpus(articles)), topics_store(spark, output)
-    run_on_requests(lambda: start_topic_job(requests.channel, text, topics, options, model=model))
+    model, topics = TopicModel.fit(text.corpus(articles)), topics_store(spark, rig.output)
+    rig.run_on_requests(lambda: start_topic_job(rig.requests, text, topics, rig.options, model=model))
     columns = ("seq", "n_known", "topic_distribution", "topic")
     assert rows_of(topics.read(), *columns) == rows_of(model.score(text.with_bigrams(articles)), *columns)
 
 
-def test_streamed_verdicts_use_the_probabilities_of_a_table(spark, awkward, awkward_dir, text, requests, run_on_requests, options, output):
-    classifier, verdicts = StoryClassifier.train(awkward.read("labeled_articles"), text), verdict_table(spark, output)
-    run_on_requests(lambda: start_verdict_job(requests.channel, awkward.checker(), classifier, verdicts, options))
+def test_streamed_verdicts_use_the_probabilities_of_a_table(spark, awkward, text, rig):
+    classifier = StoryClassifier.train(awkward.read("labeled_articles"), text)
+    verdicts = verdict_table(spark, rig.output)
+    rig.run_on_requests(lambda: start_verdict_job(rig.requests, rig.checker, classifier, verdicts, rig.options))
     scored = rows_of(classifier.score(awkward.requests().where("title <> ''")), "seq", "n_known", "probability")
-    checked = dict(rows_of(run_sql(awkward_dir, ratings_sql.ENRICH_REQUESTS), "seq", "verdict"))
+    checked = dict(rows_of(rig.sql(ratings_sql.ENRICH_REQUESTS), "seq", "verdict"))
     assert rows_of(verdicts.read(), "seq", "checked_verdict", "n_known", "probability") == [
         (seq, checked[seq], n_known, probability if n_known else None) for seq, n_known, probability in scored
     ]
 
 
-def test_intake_counts(spark, awkward, awkward_dir, requests, run_on_requests, options, output):
-    counts = IntakeCounts(spark, output)
-    run_on_requests(lambda: counts.start(requests.channel, awkward.checker(), options))
-    assert_same_rows(counts.read(), run_sql(awkward_dir, requests_sql.INTAKE_COUNTS))
+def test_intake_counts_take_every_message_once(spark, rig):
+    counts = IntakeCounts(spark, rig.output)
+    rig.run_on_requests(lambda: counts.start(rig.requests, rig.checker, rig.options))
+    assert_same_rows(counts.read(), rig.sql(requests_sql.INTAKE_COUNTS))
 
 
-def test_streamed_headlines_become_searchable(spark, awkward, awkward_dir, requests, run_on_requests, options, output):
-    index = LiveTitleIndex(spark, output).seed(awkward.read("rated_articles"))
-    run_on_requests(lambda: index.start(requests.channel, options))
-    assert_same_rows(index.terms(), run_sql(awkward_dir, search_sql.TERMS_AFTER_REQUESTS))
+def test_streamed_headlines_become_searchable(spark, rig):
+    index = LiveTitleIndex(spark, rig.output).seed(rig.articles)
+    rig.run_on_requests(lambda: index.start(rig.requests, rig.options))
+    assert_same_rows(index.terms(), rig.sql(search_sql.TERMS_AFTER_REQUESTS))
     hits = TitleSearch(index.searchable()).hits(frame(spark, "title string", [("wolves!",)]))
     assert rows_of(hits, "doc_id") == [("Wolves",)]
 
 
-def _busy_messages(seed, n, seconds):
-    """Messages in no order of time, of which a third have one title."""
-    draw = random.Random(seed)
-    titles = draw.choices(["hot", *"abcdefghijkl"], [6, *[1] * 12], k=n)
-    return [(seq, at(draw.randrange(seconds)), encoded(title=title)) for seq, title in enumerate(titles)]
-
-
-def test_a_headline_can_overtake_the_leaders_of_an_earlier_batch(spark, awkward, awkward_dir, requests, options, output):
-    trending = TrendingHeadlines(spark, output)
-    messages = _busy_messages(6, 300, 20 * 3_600)
+def test_a_headline_can_overtake_the_leaders_of_an_earlier_batch(spark, rig):
+    trending = TrendingHeadlines(spark, rig.output)
+    messages = busy_messages(6, 300, 20 * 3_600)
     late = [(1_000 + n, at(10 * 3_600), encoded(title="l")) for n in range(4)]
-    run_roughly(lambda: trending.start(requests.channel, awkward.checker(), options), requests.send, (messages, late))
-    expected = run_sql(awkward_dir, requests_sql.TRENDING_HEADLINES, request_messages=messages + late)
-    assert_same_rows(trending.read(), expected)
+    run_roughly(lambda: trending.start(rig.requests, rig.checker, rig.options), rig.feeder.send, (messages, late))
+    assert_same_rows(trending.read(), rig.sql(requests_sql.TRENDING_HEADLINES, request_messages=messages + late))
 
 
-def test_requests_and_results_match_whichever_arrives_first(spark, awkward_dir, requests, options, output, tmp_path):
+def test_requests_and_results_match_whichever_arrives_first(spark, rig, tmp_path):
     def send(delivery):
-        requests.send(delivery[0])
+        rig.feeder.send(delivery[0])
         results.send(delivery[1])
 
-    results, matcher = Feeder(spark, tmp_path / "results"), ResultMatcher(spark, output)
-    asked, answered = _busy_messages(7, 400, 100), _busy_messages(8, 150, 100)
-    deliveries = zip(_out_of_order(asked), _out_of_order(answered))
-    run_roughly(lambda: matcher.start(requests.channel, results.channel, options), send, deliveries)
-    expected = run_sql(awkward_dir, requests_sql.REQUEST_RESULT_MATCHES, request_messages=asked, result_messages=answered)
+    results, matcher = Feeder(spark, tmp_path / "results"), ResultMatcher(spark, rig.output)
+    asked, answered = busy_messages(7, 400, 100), busy_messages(8, 150, 100)
+    deliveries = zip(out_of_order(asked), out_of_order(answered))
+    run_roughly(lambda: matcher.start(rig.requests, results.channel, rig.options), send, deliveries)
+    expected = rig.sql(requests_sql.REQUEST_RESULT_MATCHES, request_messages=asked, result_messages=answered)
     assert_same_rows(matcher.read(), expected)
 
 
-def test_a_full_bigram_summary_keeps_its_error_bound(spark, text, requests, options, output):
+def test_a_full_bigram_summary_keeps_its_error_bound(spark, text, rig):
     draw = random.Random(9)
     pairs = draw.choices([f"x{'y' * n} z" for n in range(200)], [1 / (n + 1) for n in range(200)], k=3_000)
     messages = [(seq, at(0), encoded(content=pair)) for seq, pair in enumerate(pairs)]
-    frequent = FrequentBigrams(spark, output, capacity=49)
-    run_roughly(lambda: frequent.start(requests.channel, text, options), requests.send, _out_of_order(messages))
+    frequent = FrequentBigrams(spark, rig.output, capacity=49)
+    run_roughly(lambda: frequent.start(rig.requests, text, rig.options), rig.feeder.send, out_of_order(messages))
     counts, reported = Counter(pairs), rows_of(frequent.read(min_share=0.04))
     assert {row[0] for row in reported} >= {pair for pair, n in counts.items() if n >= 120} != set()
     assert all(total == 3_000 and counts[pair] - 60 <= n <= counts[pair] for pair, n, total in reported)

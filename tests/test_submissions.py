@@ -34,7 +34,8 @@ def test_only_headlines_without_stored_text_go_to_the_fact_checkers(spark, awkwa
         return awkward.checker()(titles)
 
     requests = FileChannel(spark, str(tmp_path / "requests"))
-    output = headlines.submit(awkward.read("submissions"), awkward.read("rated_articles"), checker, requests, str(tmp_path / "out"))
+    submissions, articles = awkward.read("submissions"), awkward.read("rated_articles")
+    output = headlines.submit(submissions, articles, checker, requests, str(tmp_path / "out"))
     published = rows_of(headlines.read_published(spark, requests.path), "title", "origin")
     assert asked == [title for title, origin in published if origin != "stored"]
     assert {origin for _, origin in published} == {"stored", "claim", "placeholder"}
@@ -64,7 +65,8 @@ def test_serving_all_at_once_equals_serving_one_by_one(spark, awkward):
     ages = {}
     for age, title in [*enumerate(stored, -len(stored)), *enumerate(submitted)]:
         ages.setdefault(title, age)
-    search, texts, expected = PlainSearch([Document(title, age, title) for title, age in ages.items()]), dict(stored), []
+    search = PlainSearch([Document(title, age, title) for title, age in ages.items()])
+    texts, expected = dict(stored), []
     for turn, title in enumerate(submitted):
         borrowed = next((texts[hit.doc_id] for hit, _ in search.hits(title) if hit.seq < turn), None)
         texts[title] = borrowed or PLACEHOLDER % title
@@ -79,10 +81,10 @@ def test_serving_all_at_once_equals_serving_one_by_one(spark, awkward):
 def test_the_live_loop_finds_what_an_earlier_batch_stored(spark, awkward, tmp_path):
     submissions = Feeder(spark, tmp_path / "submissions", SCHEMAS["submissions"])
     store, served = RatingsStore(spark, str(tmp_path / "store")), served_submissions(spark, str(tmp_path / "served"))
-    options = StreamOptions(str(tmp_path / "progress"))
+    rejects, options = str(tmp_path / "rejects"), StreamOptions(str(tmp_path / "progress"))
     for submission_id, title in enumerate(["Unheard claimed", "Claimed again"]):
         submissions.send([(submission_id, at(0), title)])
-        await_all(start_live_loop(submissions.channel, store, awkward.checker(), served, str(tmp_path / "rejects"), options))
+        await_all(start_live_loop(submissions.channel, store, awkward.checker(), served, rejects, options))
     assert rows_of(served.read(), "submission_id", "origin") == [(0, "claim"), (1, "stored")]
     assert rows_of(store.read(), "title", "content", "fake_news_rating") == [
         ("Claimed again", "Text of the claim", "Unknown"),

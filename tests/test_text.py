@@ -48,7 +48,8 @@ def test_ngrams_of_any_length(spark):
 def test_null_gives_the_empty_value(spark):
     nothing = frame(spark, "listed array<string>, joined string", [(None, None)])
     assert tuple(nothing.select(join_bigrams("listed"), split_bigrams("joined")).first()) == ("", [])
-    vectors = spark.createDataFrame([(None,), (Vectors.sparse(2, [1], [3]),)], StructType([StructField("v", VectorUDT())]))
+    schema = StructType([StructField("v", VectorUDT())])
+    vectors = spark.createDataFrame([(None,), (Vectors.sparse(2, [1], [3]),)], schema)
     assert rows_of(vectors.select(vector_values(F.col("v")).alias("values"))) == [([0.0, 3.0],), ([],)]
 
 

@@ -82,8 +82,8 @@ def test_a_backfill_scores_every_stored_article_from_its_word_pairs_alone(spark,
 
 
 def test_texts_that_share_a_word_pair_tend_to_share_their_topic(spark, sample, sample_dir):
-    scored = topics.topic_backfill(spark, sample_dir).join(sample.read("topic_articles").select("doc_id", "bigrams"), "doc_id")
-    texts = [(set(bigrams.split(", ")), topic) for bigrams, topic in set(rows_of(scored, "bigrams", "topic")) if bigrams]
+    scored = topics.topic_backfill(spark, sample_dir).join(sample.read("topic_articles"), "doc_id")
+    texts = [(set(stored.split(", ")), topic) for stored, topic in set(rows_of(scored, "bigrams", "topic")) if stored]
     pairs = Counter(
         (not one.isdisjoint(other), topic == other_topic)
         for n, (one, topic) in enumerate(texts)
@@ -132,7 +132,13 @@ def test_a_theme_keeps_its_number_however_the_fits_number_it(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [topics.fit_topics, topics.topic_backfill, topics.topic_stream, topics.topic_scoring_stream, topics.align_topics_across_refits],
+    [
+        topics.fit_topics,
+        topics.topic_backfill,
+        topics.topic_stream,
+        topics.topic_scoring_stream,
+        topics.align_topics_across_refits,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_empty_tables_give_no_topics(spark, empty_dir, query):
