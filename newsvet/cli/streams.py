@@ -120,7 +120,7 @@ def live_loop(
     await_all(start_live_loop(source, RatingsStore(spark, store), checker, served, rejects, options))
 
 
-def judge_requests(
+def classify_requests(
     spark: SparkSession, requests: str, factchecks: str, classifier: str, output: str, options: StreamOptions
 ) -> None:
     """Give every request the fact-checkers' verdict, or else the classifier's."""
@@ -167,7 +167,7 @@ COMMANDS = (
     merge_bulk,
     publish_submissions,
     live_loop,
-    judge_requests,
+    classify_requests,
     index_requests,
     count_intake,
     track_trending,

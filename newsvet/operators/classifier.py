@@ -61,6 +61,8 @@ class StoryClassifier:
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
             regParam=settings.regularisation,
+            fitIntercept=True,
+            standardization=True,
             weightCol="copies",
             probabilityCol="_probabilities",
             predictionCol="",

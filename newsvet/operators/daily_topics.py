@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
-from itertools import permutations
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,15 +55,24 @@ def _similarities(signatures: DataFrame) -> DataFrame:
     )
 
 
+def _pair_up(day: date, similarity: Mapping[tuple, float], n_topics: int) -> list[int]:
+    """Each topic's partner among those of the fit before, one to one and the most similar pair first."""
+    partners: dict[int, int] = {}
+    for topic, old in sorted(product(range(n_topics), repeat=2), key=lambda pair: -similarity.get((day, *pair), 0.0)):
+        if topic not in partners and old not in partners.values():
+            partners[topic] = old
+    return [partners[topic] for topic in range(n_topics)]
+
+
 def _follow_themes(days: list[date], similarity: Mapping[tuple, float], n_topics: int) -> list[tuple]:
-    """Pair each day's topics one to one with the day before, maximising the total similarity."""
+    """Number the first day's topics as themes, and let every later topic inherit its partner's."""
     themes = list(range(n_topics))
     rows = [(day, topic, topic, None, None) for day in days[:1] for topic in themes]
     for day in days[1:]:
-        table = [[similarity.get((day, topic, old), 0.0) for old in range(n_topics)] for topic in range(n_topics)]
-        pairing = max(permutations(range(n_topics)), key=lambda olds: sum(row[old] for row, old in zip(table, olds)))
-        themes = [themes[old] for old in pairing]
-        rows += [(day, topic, themes[topic], old, table[topic][old]) for topic, old in enumerate(pairing)]
+        partners = _pair_up(day, similarity, n_topics)
+        themes = [themes[old] for old in partners]
+        for topic, old in enumerate(partners):
+            rows.append((day, topic, themes[topic], old, similarity.get((day, topic, old), 0.0)))
     return rows
 
 

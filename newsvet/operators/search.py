@@ -7,18 +7,16 @@ Instead, a document is looked for only under the rarest term that it shares with
    commoner terms". Equal asks are answered once.
 2. The headline's *floor* is a score that k documents are known to reach. An ask that cannot reach
    it is dropped, which disposes of nearly all asks for common words.
-3. A key's asks and holders are cut into *tiles* of bounded size and scored there. If one side fits
-   a single tile, cutting the other at most doubles the rows, however hot the key is.
-4. A key is *crowded* if neither side fits. Then only its *leaders* are scored: the holders that
-   could win on the key alone. Any other winner shares a further term, so the asks that can still
-   reach the raised floor go back to step 1 with keys that are one term longer.
+3. The asks are scored against the *holders* of their keys in bounded tiles; see ``tiling``.
+4. Where a key has very many of both, only the holders that could win on the key alone are scored.
+   Any other winner shares a further term, so the asks that can still reach the raised floor go
+   back to step 1 with keys that are one term longer.
 
-Nothing is skipped without proof, and no row takes part in more scores than a tile is wide.
+No document is passed over without proof that it cannot be a hit.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -29,9 +27,10 @@ from pyspark.sql import functions as F
 from newsvet.functions import bm25
 from newsvet.functions.arrays import array_sum
 from newsvet.functions.text import digest
-from newsvet.kernels.tiles import pick_best, pick_records, score_tiles
+from newsvet.kernels.tiles import pick_best, pick_records
 from newsvet.operators.ordering import top_rows_by_key
 from newsvet.operators.partitioning import skew_join
+from newsvet.operators.tiling import Grid, Tiling
 from newsvet.operators.title_index import TitleIndex, count_terms, each_term
 from newsvet.scratch import materialize
 
@@ -39,18 +38,6 @@ from newsvet.scratch import materialize
 _TIE_MARGIN = 2 / bm25.STEPS_PER_POINT
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """How the work is cut up. These change the running time, never the result."""
-
-    side: int = 2_048
-    """A tile holds about this many asks and this many documents at most."""
-    rows_per_group: int = 100_000
-    """Tiles are scored in groups of about this many rows."""
-    max_key_terms: int = 4
-    """A key of this many terms is cut along both sides rather than made longer."""
-
-
 @dataclass(frozen=True)
 class TitleSearch:
     """Finds the ``k`` best documents of an index for each of many headlines."""
@@ -82,16 +69,13 @@ class TitleSearch:
         for key_terms in count(1):
             asks = materialize(self._lengthen_asks(asks, key_terms))
             holders = self._lengthen_holders(holders)
-            grid, n_rows, n_crowded = self._lay_out(asks, holders, key_terms)
-            holders = skew_join(holders, grid, "key", "inner")
-            answers = self._score(asks, self._thin_out(holders) if n_crowded else holders, grid, n_rows)
-            found = self._hand_out(answers, asks).select("probe", "doc_id", "seq", "score")
+            grid = Grid(asks, holders, self.tiling, key_terms)
+            found = self._answer(asks, grid).where("score >= floor").select("probe", "doc_id", "seq", "score")
             hits = self._best(found if hits is None else found.unionByName(hits.drop("rank")))
-            if not n_crowded:
+            if not grid.n_crowded:
                 break
             hits = materialize(hits)
-            asks = self._raise_floors(skew_join(asks, grid.where("crowded"), "key", "left_semi"), hits)
-            holders = holders.where("crowded").select(*documents.columns)
+            asks, holders = self._raise_floors(grid.crowded(asks), hits), grid.crowded(holders)
         if self.quality < 1 and key_terms > 1:
             hits = self._best(self._in_full(hits, plans, documents))
         return hits.select(F.col("probe").alias(probe_id), "rank", "doc_id", "score")
@@ -130,12 +114,14 @@ class TitleSearch:
         weighted = skew_join(asked, self.index.terms, "term", "inner").selectExpr(
             "*", "tf * idf AS boost", "boost * peak AS cap", f"boost * {self._sure_share()} AS sure"
         )
-        steps = F.expr("sort_array(collect_list(struct(df, term, boost, cap, sure))) AS steps")
-        plans = weighted.groupBy("probe", "key", "before").agg(steps).selectExpr(
-            "*", "steps.term AS terms", "steps.boost AS boosts", "steps.cap AS caps", "array_max(steps.sure) AS floor"
+        backing = F.expr("slice(caps, int(array_position(steps.sure, array_max(steps.sure))), size(caps))")
+        return (
+            weighted.groupBy("probe", "key", "before")
+            .agg(F.expr("sort_array(collect_list(struct(df, term, boost, cap, sure))) AS steps"))
+            .selectExpr("*", "steps.term AS terms", "steps.boost AS boosts", "steps.cap AS caps")
+            .withColumn("floor", F.array_max("steps.sure") - _TIE_MARGIN)
+            .withColumn("cutoff", F.least(F.col("floor") / self.quality, array_sum(backing)))
         )
-        backing = F.expr("slice(caps, int(array_position(steps.sure, floor)), size(caps))")
-        return plans.withColumn("cutoff", F.least(F.col("floor") / self.quality, array_sum(backing)))
 
     @staticmethod
     def _lengthen_asks(asks: DataFrame, key_terms: int) -> DataFrame:
@@ -146,7 +132,7 @@ class TitleSearch:
             return f"concat(slice({name}, 1, {key_terms - 1}), {onward})" if key_terms > 1 else onward
 
         reach = f"aggregate({skipping('caps')}, 0D, (total, cap) -> total + cap)"
-        promising = f"filter(sequence({key_terms}, size(caps)), next -> {reach} >= cutoff - {_TIE_MARGIN})"
+        promising = f"filter(sequence({key_terms}, size(caps)), next -> {reach} >= cutoff)"
         longer = (
             asks.where(F.size("terms") >= key_terms)
             .selectExpr("*", f"explode({promising}) AS next")
@@ -166,64 +152,20 @@ class TitleSearch:
         longer = {"key": F.concat_ws(" ", "term", "key"), "shape": F.concat_ws(" ", "tf", "shape")}
         return holders.select("*", each_term()).withColumns(longer).drop("term", "tf")
 
-    def _lay_out(self, asks: DataFrame, holders: DataFrame, key_terms: int) -> tuple[DataFrame, int, int]:
-        """Per key, the ``lanes`` for its asks and the ``slices`` for its holders, or that it is ``crowded``.
-
-        Also returns the number of rows in all tiles and the number of crowded keys.
-        """
-        side = self.tiling.side
-        sides = asks.select("key", "ask").distinct().unionByName(holders.select("key"), allowMissingColumns=True)
-        sizes = sides.groupBy("key").agg(F.expr("count(ask) AS n_asks"), F.expr("count_if(ask IS NULL) AS n_holders"))
-        grid = sizes.where("least(n_asks, n_holders) > 0").selectExpr(
-            "key",
-            f"least(n_asks, n_holders) > {side} AND {key_terms < self.tiling.max_key_terms} AS crowded",
-            f"int(ceil(n_asks / {side})) AS lanes",
-            f"if(crowded, 1, int(ceil(n_holders / {side}))) AS slices",
-            f"n_asks * slices + if(crowded, {side}, n_holders) * lanes AS n_rows",
-        )
-        grid = materialize(grid)
-        n_rows, n_crowded = grid.agg(F.sum("n_rows"), F.count_if("crowded")).first()
-        return grid.drop("n_rows"), n_rows or 0, n_crowded
-
-    def _thin_out(self, holders: DataFrame) -> DataFrame:
-        """Keep only the leaders of crowded keys: the first k holders of every shape."""
-        leaders = top_rows_by_key(holders.where("crowded"), ["key", "shape"], ["seq", "doc_id"], self.k)
-        return holders.where("NOT crowded").unionByName(leaders.drop("rank"))
-
-    def _score(self, asks: DataFrame, holders: DataFrame, grid: DataFrame, n_rows: int) -> DataFrame:
-        """Answer every distinct ask in each of its tiles."""
-        cores = asks.sparkSession.sparkContext.defaultParallelism
-        n_groups = max(math.ceil(n_rows / self.tiling.rows_per_group), 4 * cores)
-        tile = ["concat_ws(' ', lane, slice, key) AS tile", f"pmod(xxhash64(lane, slice, key), {n_groups}) AS tiles"]
-
-        distinct = asks.groupBy("ask", "key", "terms", "boosts").agg((F.min("floor") - _TIE_MARGIN).alias("floor"))
-        tiled_asks = (
-            skew_join(distinct, grid, "key", "inner")
-            .selectExpr("*", "pmod(hash(ask), lanes) AS lane", "explode(sequence(0, slices - 1)) AS slice")
-            .selectExpr(*tile, "ask", "terms", "boosts", "floor")
-        )
-        tiled_holders = holders.selectExpr(
-            "*", "pmod(hash(doc_id), slices) AS slice", "explode(sequence(0, lanes - 1)) AS lane"
-        ).selectExpr(*tile, "doc_id", "seq", "terms", "shares")
-
-        pick = pick_records if self.earlier_only else partial(pick_best, k=self.k)
-        schema = f"ask binary, doc_id string, seq {holders.schema['seq'].dataType.simpleString()}, score double"
-        tiles = tiled_asks.groupBy("tiles").cogroup(tiled_holders.groupBy("tiles"))
-        return tiles.applyInArrow(lambda asked, held: score_tiles(asked, held, pick), schema)
-
-    def _hand_out(self, answers: DataFrame, asks: DataFrame) -> DataFrame:
-        """Merge each ask's answers from its tiles, and give them to the probes that made it.
+    def _answer(self, asks: DataFrame, grid: Grid) -> DataFrame:
+        """Each ask with its best documents, merged from all its tiles.
 
         Probes that see different lengths of the past still share an ask. Its answer is then every
         document that beats all earlier ones, and each probe takes those that came before it.
         """
         if not self.earlier_only:
-            return skew_join(asks.select("probe", "ask"), self._top(answers, "ask"), "ask", "inner")
-        by_score = answers.groupBy("ask", bm25.score_steps(F.col("score")).alias("steps"))
+            best = self._top(grid.answers(partial(pick_best, k=self.k), self.k), "ask")
+            return skew_join(asks, best, "ask", "inner")
+        by_score = grid.answers(pick_records, self.k).groupBy("ask", bm25.score_steps(F.col("score")).alias("steps"))
         firsts = by_score.agg(F.min(F.struct("seq", "doc_id", "score")).alias("first"))
         earliest = F.min("first").over(Window.partitionBy("ask").orderBy(F.desc("steps")))
         records = firsts.withColumn("earliest", earliest).where("first = earliest").select("ask", "first.*")
-        return skew_join(asks.select("probe", "ask", "before"), records, "ask", "inner").where("seq < before")
+        return skew_join(asks, records, "ask", "inner").where("seq < before")
 
     def _top(self, scored: DataFrame, owner: str) -> DataFrame:
         return top_rows_by_key(scored, [owner], [bm25.score_steps(F.col("score")).desc(), "seq", "doc_id"], self.k)
@@ -235,7 +177,8 @@ class TitleSearch:
 
     def _raise_floors(self, asks: DataFrame, hits: DataFrame) -> DataFrame:
         last_hits = hits.where(F.col("rank") == self.k).select("probe", "score")
-        raised = {"floor": F.greatest("floor", "score"), "cutoff": F.greatest("floor", F.col("score") / self.quality)}
+        reached = F.col("score") - _TIE_MARGIN
+        raised = {"floor": F.greatest("floor", reached), "cutoff": F.greatest("floor", reached / self.quality)}
         return asks.join(last_hits, "probe", "left").withColumns(raised)
 
     @staticmethod

@@ -40,9 +40,10 @@ _DUPLICATING_RULE = "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGen
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's runtime settings to a session that somebody else has built."""
+    """Apply the library's runtime settings to a session, except those that its owner has set."""
     for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     excluded = spark.conf.get(_EXCLUDED_RULES, None) or ""
     if _DUPLICATING_RULE not in excluded:
         spark.conf.set(_EXCLUDED_RULES, f"{excluded},{_DUPLICATING_RULE}".lstrip(","))

@@ -50,9 +50,13 @@ def claim_search(
     return ask
 
 
-def fetch_replies(headlines: DataFrame, ask: Ask, *, tasks: int = 8, threads: int = 8, first_id: int = 0) -> DataFrame:
+def fetch_replies(
+    headlines: DataFrame, ask: Ask, *, tasks: int | None = None, threads: int = 8, first_id: int = 0
+) -> DataFrame:
     """Ask about every distinct headline from the executors, ``tasks * threads`` at a time at most.
 
+    ``tasks`` is one per core unless the service's quota calls for fewer.
+
     A call that raises gives a null status and names its kind in ``error``; its message is dropped,
     because it may quote the API key. The replies are stored before they are returned, so that no
     later step or lost executor repeats the calls of a finished task.
@@ -74,11 +78,12 @@ def fetch_replies(headlines: DataFrame, ask: Ask, *, tasks: int = 8, threads: in
                 columns = zip(*pool.map(call, batch["title"].to_pylist()))
                 yield pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, types)], names)
 
+    tasks = tasks or headlines.sparkSession.sparkContext.defaultParallelism
     replies = headlines.select("title").repartition(tasks, "title").mapInArrow(call_all, schema)
     return materialize(replies.select((F.monotonically_increasing_id() + first_id).alias("response_id"), "*"))
 
 
-def remote_service(ask: Ask, *, tasks: int = 8, threads: int = 8) -> FactCheckSource:
+def remote_service(ask: Ask, *, tasks: int | None = None, threads: int = 8) -> FactCheckSource:
     """A source that calls the service for every headline it is given."""
 
     def answer(headlines: DataFrame) -> DataFrame:

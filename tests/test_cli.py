@@ -77,7 +77,7 @@ def test_the_other_commands_write_their_outputs(run, tmp_path):
         f"publish-submissions {submitted} --rejects /b --requests",
         f"rate-requests {requests} {checks} --rejects /c --cache /cache --panel /panel --start 5 --store",
         f"score-topics {requests} --words @ --model /backfill-topics --topics",
-        f"judge-requests {requests} {checks} --classifier /train-classifier --output",
+        f"classify-requests {requests} {checks} --classifier /train-classifier --output",
         f"archive-requests {requests} --output",
         f"index-requests {requests} --articles @rated_articles --output",
         f"count-intake {requests} {checks} --output",

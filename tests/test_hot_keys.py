@@ -36,7 +36,7 @@ def test_null_keys_match_nothing(spark):
 
 
 def test_copies_of_a_hot_row_are_spread_evenly(spark):
-    corpus = [("hot", 80_001), ("once", 1), ("round", 2_000)]
+    corpus = [("hot", 80_001), ("once", 1), ("two pieces", 2_000)]
     restored = restore_copies(frame(spark, "name string, copies bigint", corpus), 8)
     assert rows_of(restored.groupBy("name").count()) == corpus
     tasks = _rows_per_task(restored)

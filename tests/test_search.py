@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newsvet.kernels import tiles
-from newsvet.operators.search import Tiling, TitleSearch
+from newsvet.operators.search import TitleSearch
+from newsvet.operators.tiling import Tiling
 from newsvet.operators.title_index import TitleIndex
 from tests.brute_force import Document, PlainSearch
 from tests.support import frame, rows_of
@@ -80,7 +81,7 @@ def test_the_work_on_copies_of_a_hot_headline_grows_only_with_their_number(spark
     def counting_scores(asks, holders, pick, score_tiles=tiles.score_tiles):
         return score_tiles(asks, holders, lambda scores, widths: scored.add(len(scores)) or pick(scores, widths))
 
-    monkeypatch.setattr("newsvet.operators.search.score_tiles", counting_scores)
+    monkeypatch.setattr("newsvet.operators.tiling.score_tiles", counting_scores)
     title = f"concat('a b c d e f ', if(id < {n_copies // 2}, '', string(id))) AS title"
     copies = spark.range(n_copies).selectExpr("string(id) AS doc_id", "id AS seq", "id AS before", title)
     hits = TitleSearch(TitleIndex.build(copies), tiling=Tiling(side=50), **arguments).hits(copies, "seq")
@@ -99,6 +100,15 @@ def test_a_relaxed_search_keeps_its_promise_and_reports_full_scores(index, probe
         assert score >= 0.6 * max(scores.values())
 
 
+def test_every_word_of_a_pasted_text_counts(spark):
+    words = [f"w{n}" for n in range(1_500)]
+    documents = [Document("most", 1, " ".join(words[:-1] + ["other"])), Document("all", 2, " ".join(words))]
+    index = TitleIndex.build(frame(spark, DOCUMENT_SCHEMA, documents))
+    hits = TitleSearch(index, 2).hits(frame(spark, "n int, title string", [(0, documents[1].title)]), "n")
+    expected = enumerate(PlainSearch(documents).hits(documents[1].title), 1)
+    assert rows_of(hits) == [(0, rank, hit.doc_id, pytest.approx(score)) for rank, (hit, score) in expected]
+
+
 def test_a_saved_index_gives_the_same_hits(spark, index, probes, tmp_path):
     index.save(str(tmp_path / "index"))
     loaded = TitleIndex.load(spark, str(tmp_path / "index"))
