@@ -69,7 +69,8 @@ class StoryClassifier:
             rawPredictionCol="",
         )
         n_tasks = math.ceil(sum(label_counts.values()) / _TRAINING_ROWS_PER_TASK)
-        return cls(settings, text, vocabulary, regression.fit(vocabulary.with_features(examples).coalesce(n_tasks)))
+        vectors = materialize(vocabulary.with_features(examples).select("features", "label", "copies"))
+        return cls(settings, text, vocabulary, regression.fit(vectors.coalesce(n_tasks)))
 
     def score(self, articles: DataFrame) -> DataFrame:
         """Add ``n_known``, the ``probability`` of a false story, and the ``prediction`` 1 or 0."""

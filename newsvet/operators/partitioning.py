@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsvet.scratch import materialize
+
 MEBIBYTE = 1024 * 1024
 
 _MIN_BYTES_PER_TASK = 64 * 1024
@@ -37,7 +39,12 @@ def spread(rows: DataFrame, scan: DataFrame | None = None, max_bytes_per_core: i
 
 
 def restore_copies(corpus: DataFrame, n_partitions: int) -> DataFrame:
-    """Repeat each row ``copies`` times. A hot row is cut into pieces first, so partitions stay even."""
+    """Repeat each row ``copies`` times. A hot row is cut into pieces first, so partitions stay even.
+
+    The pieces are stored, which fixes their order. Spark gives up on a job that samples straight
+    from a shuffle if an executor is lost, because it could not draw the same sample again.
+    """
     pieces = corpus.selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_PER_PIECE})) AS _left")
+    stored = materialize(pieces.repartition(n_partitions)).coalesce(n_partitions)
     repeat = f"explode(array_repeat(0, int(least(_left, {_COPIES_PER_PIECE})))) AS _copy"
-    return pieces.repartition(n_partitions).selectExpr("*", repeat).drop("copies", "_left", "_copy")
+    return stored.selectExpr("*", repeat).drop("copies", "_left", "_copy")

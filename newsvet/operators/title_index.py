@@ -77,7 +77,7 @@ class TitleIndex:
         n_documents, avgdl = documents.selectExpr("count(*)", "coalesce(avg(dl), 1D)").first()
         postings = invert(documents).withColumn("share", bm25.saturation(F.col("tf"), F.col("dl"), avgdl))
         bounds = F.max("share").alias("peak"), F.sum("share").alias("total_share")
-        terms = term_statistics(postings, n_documents, *bounds)
+        terms = materialize(term_statistics(postings, n_documents, *bounds))
         return cls(documents, terms, n_documents, avgdl, stop_words)
 
     def postings(self) -> DataFrame:
