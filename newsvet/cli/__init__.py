@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from newsvet.cli import batch, streams
+from newsvet.cli.queries import QUERIES, describe_queries
+from newsvet.operators.exports import CONVERTERS
 from newsvet.session import build_session
 from newsvet.sources.channels import EARLIEST, LATEST, Position
 from newsvet.streaming.runner import StreamOptions
@@ -29,7 +31,7 @@ OPTION_HELP = {
     "language": "the language of the stop words",
     "lemmas": "text file with lines like 'make -> made makes making'",
     "model": "the output of backfill-topics; without it, every batch gets a model of its own",
-    "name": "a function of newsvet.plans, such as stores.rating_share",
+    "name": "one of the queries below",
     "output": "folder for the results",
     "panel": "folder for a live table of rating shares",
     "rejects": "folder for the rows that are refused",
@@ -42,6 +44,8 @@ OPTION_HELP = {
     "words": "folder with stop_words.parquet and lemma_forms.parquet",
 }
 
+OPTION_CHOICES = {"kind": CONVERTERS, "name": QUERIES}
+
 
 def _position(text: str) -> Position:
     return text if text in (EARLIEST, LATEST) else int(text)
@@ -59,14 +63,18 @@ def _add_command(parsers: argparse._SubParsersAction, command: Callable) -> None
     summary = inspect.getdoc(command)
     parser = parsers.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
     parser.set_defaults(command=command)
+    if command is batch.query:
+        parser.formatter_class, parser.epilog = argparse.RawDescriptionHelpFormatter, describe_queries()
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+        help_text = OPTION_HELP.get(name)
         if name == "options":
             _add_stream_options(parser)
         elif parameter.default is parameter.empty:
-            parser.add_argument(f"--{name}", required=True, help=OPTION_HELP[name])
+            allowed = OPTION_CHOICES.get(name)
+            parser.add_argument(f"--{name}", required=True, choices=allowed, metavar=name.upper(), help=help_text)
         else:
             kind = str if parameter.default is None else type(parameter.default)
-            parser.add_argument(f"--{name}", type=kind, default=parameter.default, help=OPTION_HELP[name])
+            parser.add_argument(f"--{name}", type=kind, default=parameter.default, help=help_text)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-
 from pyspark.sql import SparkSession
 
 from newsvet.cli.inputs import open_articles, open_checker, open_service, open_table
+from newsvet.cli.queries import QUERIES
 from newsvet.jobs import headlines, transfer, upkeep
 from newsvet.operators.requests import decode_requests, distinct_titles
 from newsvet.operators.search import TitleSearch
@@ -120,8 +119,7 @@ def dump_stores(spark: SparkSession, articles: str, topics: str, output: str) ->
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query, and write its rows or else print the first of them."""
-    module, _, function = f"newsvet.plans.{name}".rpartition(".")
-    rows = getattr(import_module(module), function)(spark, data)
+    rows = QUERIES[name](spark, data)
     if output is None:
         rows.show(truncate=60)
         return

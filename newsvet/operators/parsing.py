@@ -23,6 +23,7 @@ def with_object(rows: DataFrame, text: Column, fields: str, output: str) -> Data
     Spark's parser stops after the first value and ignores what follows. So a seal is put before the
     text's last brace, where it is only found if that brace ends the first value.
     """
+    trimmed = r"if(endswith(_text, '}'), _text, trim(TRAILING ' \t\r\n' FROM _text))"
     opened = "string(substr(binary(_text), 1, octet_length(_text) - 1))"
     seal = f"""if(contains(_text, '"'), ',', '') || '"{_SEAL}":1}}'"""
     sealed = f"if(endswith(_text, '}}') AND is_valid_utf8(_text), {opened} || {seal}, NULL)"
@@ -30,7 +31,8 @@ def with_object(rows: DataFrame, text: Column, fields: str, output: str) -> Data
     intact = F.expr(f"if(_parsed._broken IS NULL AND _parsed.{_SEAL} = 1, _parsed, NULL)")
     # The parser is interpreted; as a step of its own it leaves the steps around it in generated code.
     return (
-        rows.withColumn("_text", F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n"))))
+        rows.withColumn("_text", text)
+        .withColumn("_text", F.expr(trimmed))
         .withColumn("_text", pinned(F.expr(sealed)))
         .withColumn("_parsed", pinned(parsed))
         .select(*rows.columns, intact.alias(output))

@@ -70,7 +70,7 @@ def test_the_other_commands_write_their_outputs(run, tmp_path):
         "train-classifier --labeled @labeled_articles --words @ --output",
         "convert-exports --folder /exports --kind mixed --output",
         "restore-stores --exports @export_files --output",
-        "query --name stores.rating_share --data @ --output",
+        "query --name rating_share --data @ --output",
     ]
     stream_commands = [
         f"live-loop --submissions @submissions {checks} --store /live --rejects /a --output",
@@ -104,3 +104,10 @@ def test_the_live_service_needs_its_key_from_the_environment(run, monkeypatch):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=API_KEY_VARIABLE):
         run("fetch-replies --requests @request_messages --endpoint https://factcheck.invalid --replies /replies")
+
+
+@pytest.mark.parametrize("line", ["query --name nope --data @", "convert-exports --folder /a --kind nope --output /b"])
+def test_an_unknown_name_is_refused_with_the_known_ones(run, capsys, line):
+    with pytest.raises(SystemExit):
+        run(line)
+    assert "invalid choice: 'nope'" in capsys.readouterr().err

@@ -151,6 +151,15 @@ def test_a_job_with_an_interval_keeps_following_its_source(rig):
         job.stop()
 
 
+def test_a_batch_is_planned_adaptively_so_that_hot_keys_are_split(rig, capsys):
+    def explain(rows, batch):
+        rows.join(rows.groupBy("seq").count(), "seq").explain()
+
+    rig.feeder.send(TABLES["request_messages"])
+    await_all(runner.start_batches("explain", runner.read_stream(rig.requests, rig.options), explain, rig.options))
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
+
+
 def test_an_empty_batch_causes_no_lookup_and_no_write(rig, tmp_path):
     rig.feeder.send([])
     rig.checker = lambda _: pytest.fail("asked")
