@@ -6,7 +6,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scanned_names(scan: DataFrame) -> list[str]:
+    """The names of a scan's files, fetched at once; ``inputFiles`` makes two JVM calls for each."""
+    listed = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return [uri.rpartition("/")[2] for uri in listed.split("\n") if uri]
+
+
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of a scan's files, known without reading them."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 class Location:

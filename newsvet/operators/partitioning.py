@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsvet.locations import scanned_bytes
 from newsvet.scratch import materialize
 
 MEBIBYTE = 1024 * 1024
@@ -33,7 +34,7 @@ def spread(rows: DataFrame, scan: DataFrame | None = None, max_bytes_per_core: i
     beyond. ``rows`` is a scan of those files, or else a stream over the same files as ``scan``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = (rows if scan is None else scan)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_bytes = scanned_bytes(rows if scan is None else scan)
     n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
     return rows.repartition(n_tasks, rows.columns[0]) if n_tasks > 1 and n_bytes <= cores * max_bytes_per_core else rows
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsvet.locations import Location
+from newsvet.locations import Location, scanned_names
 from newsvet.operators.bulk import bulk_record, pair_lines, pair_split_lines
 from newsvet.sources.channels import EARLIEST, LATEST, Position
 
@@ -30,10 +30,6 @@ def _in_natural_order(name: Column) -> Column:
     return F.struct(F.regexp_replace(padded, "0*([0-9]{12,})", "$1").alias("place"), name.alias("name"))
 
 
-def _file_names(scan: DataFrame) -> list[str]:
-    return [path.rpartition("/")[2] for path in scan.inputFiles()]
-
-
 def _file_id(name: Column, all_names: list[str]) -> Column:
     """The number of a file named like ``17.json`` if all are, else a struct holding its ``name``.
 
@@ -50,7 +46,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     multi-line JSON reader is not used because it takes a top-level list for several good exports.
     """
     scan = spark.read.format("binaryFile").load(folder)
-    names = _file_names(scan)
+    names = scanned_names(scan)
     files = scan.selectExpr("_metadata.file_name AS name", "string(content) AS body")
     # Spark lists empty files but never scans them.
     listed = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
@@ -61,7 +57,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_bulk_pairs(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
     """The paired lines of a folder of bulk files. A large file is shared out among many tasks."""
     whole = spark.read.text(folder, wholetext=True)
-    file_id = _file_id(F.col("_metadata.file_name"), _file_names(whole))
+    file_id = _file_id(F.col("_metadata.file_name"), scanned_names(whole))
     is_large = F.col("_metadata.file_size") > max_whole_bytes
     pairs = pair_lines(whole.where(~is_large).select(file_id, F.col("value").alias("body")))
     large = spark.read.text(folder, lineSep="\n").where(is_large)

@@ -3,8 +3,7 @@
 import threading
 from contextlib import contextmanager
 
-import pytest
-
+from newsvet.parallel import side_by_side
 from newsvet.plans import ratings, ratings_sql, requests, requests_sql, search, search_sql, topics, topics_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -37,9 +36,9 @@ def losing_executors(spark):
         saboteur.join()
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_a_query_survives(spark, sample_dir, query):
+def test_queries_survive(spark, sample_dir):
     with losing_executors(spark) as losses:
-        result = query(spark, sample_dir).toArrow()
+        results = side_by_side(*(lambda query=query: query(spark, sample_dir).toArrow() for query in STATEMENTS))
     assert losses
-    assert_same_rows(result, run_sql(sample_dir, STATEMENTS[query]))
+    for result, statement in zip(results, STATEMENTS.values()):
+        assert_same_rows(result, run_sql(sample_dir, statement))

@@ -10,15 +10,28 @@ from newsvet.kernels import tiles
 from newsvet.operators.search import TitleSearch
 from newsvet.operators.tiling import Tiling
 from newsvet.operators.title_index import TitleIndex
+from newsvet.parallel import side_by_side
 from tests.brute_force import Document, PlainSearch
 from tests.support import frame, rows_of
 
 DOCUMENT_SCHEMA = "doc_id string, seq bigint, title string, shelf string"
 
-ONE_LEVEL = Tiling()
 CROWDED_KEYS = Tiling(side=6, rows_per_group=50, max_key_terms=3)
 CUT_BOTH_WAYS = Tiling(side=6, max_key_terms=1)
 
+SEARCHES = {
+    "best": {},
+    "all": {"k": 500},
+    "best, crowded": {"tiling": CROWDED_KEYS},
+    "ten, crowded": {"k": 10, "tiling": CROWDED_KEYS},
+    "three, cut both ways": {"k": 3, "tiling": CUT_BOTH_WAYS},
+    "scoped, crowded": {"k": 2, "scope": "shelf", "tiling": CROWDED_KEYS},
+    "past": {"scope": "shelf", "earlier_only": True},
+    "past, crowded": {"scope": "shelf", "earlier_only": True, "tiling": CROWDED_KEYS},
+    "relaxed": {"quality": 0.6},
+    "relaxed, crowded": {"quality": 0.6, "tiling": CROWDED_KEYS},
+}
+
 
 def _headlines(seed: int, n: int) -> list[Document]:
     """Headlines over few words, with many ties and repeated words. A third are copies of one."""
@@ -47,6 +60,16 @@ def probes(spark):
     return frame(spark, "probe_id string, before bigint, title string, shelf string", PROBES)
 
 
+@pytest.fixture(scope="module")
+def found(index, probes):
+    """The hits of all searches, run several at a time because one alone leaves most cores idle."""
+
+    def search(name):
+        return rows_of(TitleSearch(index, **SEARCHES[name]).hits(probes, "probe_id"))
+
+    return dict(zip(SEARCHES, side_by_side(*(partial(search, name) for name in SEARCHES))))
+
+
 def _expected(k, sees=lambda probe, document: True):
     ranked = []
     for probe in PROBES:
@@ -55,23 +78,18 @@ def _expected(k, sees=lambda probe, document: True):
     return sorted(ranked)
 
 
-@pytest.mark.parametrize(
-    ("k", "tiling"), [(1, ONE_LEVEL), (500, ONE_LEVEL), (1, CROWDED_KEYS), (10, CROWDED_KEYS), (3, CUT_BOTH_WAYS)]
-)
-def test_hits_are_those_of_scoring_every_pair(index, probes, k, tiling):
-    assert rows_of(TitleSearch(index, k, tiling=tiling).hits(probes, "probe_id")) == _expected(k)
+@pytest.mark.parametrize("name", ["best", "all", "best, crowded", "ten, crowded", "three, cut both ways"])
+def test_hits_are_those_of_scoring_every_pair(found, name):
+    assert found[name] == _expected(SEARCHES[name].get("k", 1))
 
 
-def test_a_scoped_search_sees_only_the_documents_of_its_scope(index, probes):
-    search = TitleSearch(index, 2, scope="shelf", tiling=CROWDED_KEYS)
-    assert rows_of(search.hits(probes, "probe_id")) == _expected(2, lambda probe, seen: seen.shelf == probe.shelf)
+def test_a_scoped_search_sees_only_the_documents_of_its_scope(found):
+    assert found["scoped, crowded"] == _expected(2, lambda probe, seen: seen.shelf == probe.shelf)
 
 
-@pytest.mark.parametrize("tiling", [ONE_LEVEL, CROWDED_KEYS])
-def test_a_search_of_the_past_sees_only_earlier_documents(index, probes, tiling):
-    search = TitleSearch(index, scope="shelf", earlier_only=True, tiling=tiling)
-    expected = _expected(1, lambda probe, seen: seen.shelf == probe.shelf and seen.seq < probe.seq)
-    assert rows_of(search.hits(probes, "probe_id")) == expected
+@pytest.mark.parametrize("name", ["past", "past, crowded"])
+def test_a_search_of_the_past_sees_only_earlier_documents(found, name):
+    assert found[name] == _expected(1, lambda probe, seen: seen.shelf == probe.shelf and seen.seq < probe.seq)
 
 
 @pytest.mark.parametrize("arguments", [{"k": 3}, {"earlier_only": True}], ids=["top", "earlier"])
@@ -89,9 +107,9 @@ def test_the_work_on_copies_of_a_hot_headline_grows_only_with_their_number(spark
     assert 0 < scored.value <= n_copies * n_terms
 
 
-@pytest.mark.parametrize("tiling", [ONE_LEVEL, CROWDED_KEYS])
-def test_a_relaxed_search_keeps_its_promise_and_reports_full_scores(index, probes, tiling):
-    hits = rows_of(TitleSearch(index, quality=0.6, tiling=tiling).hits(probes, "probe_id"))
+@pytest.mark.parametrize("name", ["relaxed", "relaxed, crowded"])
+def test_a_relaxed_search_keeps_its_promise_and_reports_full_scores(found, name):
+    hits = found[name]
     assert [hit[0] for hit in hits] == [hit[0] for hit in _expected(1)]
     titles = {probe.doc_id: probe.title for probe in PROBES}
     for probe_id, _, doc_id, score in hits:
