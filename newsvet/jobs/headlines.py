@@ -32,7 +32,10 @@ def _publish(submissions: DataFrame, matcher: ArticleMatcher, checker: FactCheck
 def submit(
     submissions: DataFrame, articles: DataFrame, checker: FactCheckSource, requests: Channel, output_path: str
 ) -> Output:
-    """Publish one request per titled submission. The output's part ``rejects`` lists the others."""
+    """Publish one request per titled submission. The output's part ``rejects`` lists the others.
+
+    Every run publishes all that it is given; ``start_submission_job`` remembers what it has served.
+    """
     output = Output(submissions.sparkSession, output_path)
     with output.replace() as version:
         _publish(submissions, _screen(submissions, articles, version.path), checker, requests)
