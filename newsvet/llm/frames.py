@@ -29,7 +29,7 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.isnotnull("doc_id"))
 
 
-def shard_count(spark: SparkSession, size: int, size_per_shard: int) -> int:
+def shard_count(spark: SparkSession, size: float, size_per_shard: int) -> int:
     """The session's number of shuffle partitions, or more if that keeps each shard within its size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / size_per_shard))
 

@@ -34,6 +34,7 @@ from newsvet.operators.partitioning import skew_join
 
 # A shingle takes at least two bytes of text and usually six, so a shard gets about three million.
 _TEXT_BYTES_PER_SHARD = 20_000_000
+_MAX_TEXTS_PER_TILE = 2_000
 _VISIT = ("text_id", "n_shingles", "tile")
 
 TileSearch = Callable[[pa.Table, pa.Table, int], pa.Table]
@@ -75,6 +76,11 @@ def _part(n_parts: Column, salt: str) -> Column:
     return F.pmod(F.xxhash64("text_id", F.lit(salt)), n_parts)
 
 
+def _tiles_filled(tile_size: int) -> Column:
+    """How many tiles the texts of a group fill, by their shingles and by their number."""
+    return F.sum(F.col("n_shingles") / tile_size + 1 / _MAX_TEXTS_PER_TILE)
+
+
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each text's shared ``prefix`` shingles, if it has any, and an ``anchor`` that similar texts mostly share."""
     postings = sets.select("text_id", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -106,8 +112,8 @@ class _Tiles:
     def deal(cls, sets: DataFrame, percent: int, tile_size: int) -> _Tiles:
         """Texts go to a tile by their anchor; those of a crowded anchor are split into quarter tiles."""
         texts = _prefixes(sets, percent)
-        n_tiles = shard_count(sets.sparkSession, texts.agg(F.sum("n_shingles")).first()[0] or 0, tile_size)
-        crowds = texts.groupBy("anchor").agg(F.ceil(4 * F.sum("n_shingles") / tile_size).alias("n_parts"))
+        n_tiles = shard_count(sets.sparkSession, texts.agg(_tiles_filled(tile_size)).first()[0] or 0, 1)
+        crowds = texts.groupBy("anchor").agg(F.ceil(4 * _tiles_filled(tile_size)).alias("n_parts"))
         tile = F.pmod(F.xxhash64("anchor", _part(F.col("n_parts"), "home")), F.lit(n_tiles))
         homes = store(skew_join(texts, crowds, "anchor").select("text_id", "n_shingles", "prefix", tile.alias("tile")))
         return cls(sets.join(lookup_table(homes.select("text_id", "tile")), "text_id"), homes, percent, tile_size)
@@ -119,7 +125,7 @@ class _Tiles:
     def _search(self, sets: DataFrame, visits: DataFrame, search: TileSearch, schema: str) -> DataFrame:
         """Let texts search the tiles that they visit. A tile with many visitors is copied into several lanes."""
         visits = lookup_table(visits.select(*_VISIT).distinct())
-        n_lanes = F.ceil(F.sum("n_shingles") / (4 * self.tile_size))
+        n_lanes = F.ceil(_tiles_filled(self.tile_size) / 2)
         lanes = lookup_table(visits.groupBy("tile").agg(n_lanes.alias("n_lanes")))
         residents = sets.join(lanes, "tile").withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
         visitors = sets.drop("tile").join(visits.drop("n_shingles"), "text_id").join(lanes, "tile")
