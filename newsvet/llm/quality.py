@@ -89,30 +89,37 @@ class Vocabulary:
         return (self._read(batch)[0] for batch in text_batches(batches))
 
     def tokenize_plausible(self, batches: Iterable[pa.RecordBatch]) -> Iterator[TokenBatch]:
-        """Like ``tokenize``, without the documents that cannot have been meant as examples of good text."""
+        """Like ``tokenize``, without the documents that cannot have been meant as examples of good text.
+
+        Unknown shapes are left out too. Their token stands for countless shapes, so what a model
+        learnt about it would make each of them look far too likely.
+        """
         for batch in text_batches(batches):
             (doc_ids, models, tokens), is_odd = self._read(batch)
             kept = np.flatnonzero(3 * tokens.where(is_odd).lengths <= tokens.lengths)
-            yield TokenBatch(doc_ids[kept], models[kept], tokens.take(kept))
+            yield TokenBatch(doc_ids[kept], models[kept], tokens.where(tokens.values != _UNKNOWN).take(kept))
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents of each language have each word and each shape, added up in bounded memory."""
+    """How many documents of each language and half have each word and shape, added up in bounded memory."""
 
     def added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
         grouped = pa.concat_tables(counts).group_by(["lang", "entry"], use_threads=False)
-        return grouped.aggregate([("n", "sum")]).to_batches()
+        return grouped.aggregate([("first", "sum"), ("second", "sum")]).to_batches()
 
     counts = []
     for batch in text_batches(batches):
         languages, numbers = factorize(batch["lang"])
         for number, language in enumerate(languages):
-            words, numbered = split_words(batch["text"].filter(numbers == number))
+            own = batch.filter(numbers == number)
+            words, numbered = split_words(own["text"])
             shapes, shape_numbers = factorize(word_shapes(words))
             shaped = Ragged(shape_numbers[numbered.values], numbered.offsets)
-            for entries, texts in ((words, numbered), (shapes, shaped)):
-                n = np.bincount(texts.distinct().values, minlength=len(entries))
-                counts.append(pa.table({"lang": pa.repeat(language, len(entries)), "entry": entries, "n": n}))
+            for entries, held in ((words, numbered.distinct()), (shapes, shaped.distinct())):
+                cells = held.values + len(entries) * np.repeat(own["half"].to_numpy(), held.lengths)
+                first, second = np.split(np.bincount(cells, minlength=2 * len(entries)), 2)
+                lang = pa.repeat(language, len(entries))
+                counts.append(pa.table({"lang": lang, "entry": entries, "first": first, "second": second}))
         if sum(map(len, counts)) >= _BUFFERED_ENTRIES:
             yield from added_up(counts)
             counts = []
@@ -123,10 +130,12 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def learn_vocabulary(trusted: DataFrame, size: int) -> tuple[Vocabulary, int]:
     """The entries that the largest share of any language's documents has, and a rough count of all words.
 
-    An entry of a single document is left out, so that a small corpus too shows how common rare words are.
+    An entry must occur in both halves. Otherwise the rare words of a much-copied text would become
+    tokens that the model which scores this text has never seen.
     """
-    partial = trusted.mapInArrow(_count_entries, "lang string, entry string, n_sum bigint")
-    counts = partial.groupBy("lang", "entry").agg(F.sum("n_sum").alias("n")).where("n > 1")
+    partial = trusted.mapInArrow(_count_entries, "lang string, entry string, first_sum bigint, second_sum bigint")
+    halves = partial.groupBy("lang", "entry").sum().toDF("lang", "entry", "first", "second")
+    counts = halves.where("first > 0 AND second > 0").selectExpr("lang", "entry", "first + second AS n")
     totals = trusted.groupBy("lang").count()
     rated = counts.join(lookup_table(totals), "lang").groupBy("entry")
     shares = store(rated.agg(F.expr("max(n / count) AS share"), F.expr("sum(n) AS n")))
@@ -156,8 +165,8 @@ def _thresholds(trusted_scores: DataFrame, quantile: float, margin: float, min_t
 def classify_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
-    quantile: float = 0.9,
-    margin: float = 6.0,
+    quantile: float = 0.75,
+    margin: float = 4.0,
     vocabulary_size: int = 4096,
     min_trusted: int = 5,
 ) -> DataFrame:
