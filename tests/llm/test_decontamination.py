@@ -42,7 +42,7 @@ def test_the_pigeonhole_search_misses_nothing_within_the_budget(chance, percent)
             place = chance.randrange(len(edited))
             edited[place : place + chance.randint(0, 1)] = letters(chance.randint(0, 1))
         texts.append("".join(letters(chance.randint(0, 9)) + edited + letters(chance.randint(0, 9))))
-    closest = {(t, i): min(distances_by_table(item, text)) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    closest = {(t, i): min(distances_by_table(items[i], texts[t])) for t in range(4) for i in range(2)}
     expected = {(t, i, d) for (t, i), d in closest.items() if d <= len(items[i]) * percent // 100}
     assert {found[:3] for found in ItemMatcher(items, percent, 1).find(pa.array(texts))} == expected
 

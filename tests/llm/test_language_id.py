@@ -19,7 +19,7 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     marginals, expected_moves = np.zeros_like(scores), np.zeros_like(transitions)
     for positions in np.split(np.arange(lengths.sum()), lengths.cumsum()[:-1]):
         paths = list(product(range(3), repeat=len(positions)))
-        weights = np.exp([scores[path, positions].sum() + sum(transitions[m] for m in pairwise(path)) for path in paths])
+        weights = np.exp([scores[path, positions].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
         for path, share in zip(paths, weights / weights.sum()):
             marginals[path, positions] += share
             for move in pairwise(path):

@@ -51,7 +51,8 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, rows, expected):
 
 
 def test_the_sample_corpus_is_packed_exactly_and_with_little_padding(spark, sample_dir):
-    ids = {i: [*library_ids(BYTE_TOKENIZER, text), 1] for i, text in column_by_id(sample_dir, "documents", "text").items()}
+    texts = column_by_id(sample_dir, "documents", "text")
+    ids = {doc_id: [*library_ids(BYTE_TOKENIZER, text), 1] for doc_id, text in texts.items()}
     pieces = queries.packing_plan(spark, sample_dir).collect()
     covered, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):

@@ -49,7 +49,7 @@ def test_with_nothing_to_learn_the_score_is_the_share_of_toxic_examples(spark, r
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     labels = column_by_id(folder, "labels", "toxic")
-    held_out = [row for row in queries.toxicity_scores(spark, folder).collect() if row.held_out and row.doc_id in labels]
-    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in held_out]).T
+    held_out = queries.toxicity_scores(spark, folder).where("held_out").collect()
+    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in held_out if row.doc_id in labels]).T
     assert predicted[truth == 1].mean() > 0.9
     assert truth[predicted == 1].mean() > 0.95
