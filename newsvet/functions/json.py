@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsvet.functions.arrays import let
 
+# From the end of the last match, all strings and punctuation, and then the number that follows.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# No sender can guess it.
+_NUMBER_MARK = f"number{uuid.uuid4().hex[:16]}:"
+
 
 def json_object(*fields: Column | str) -> Column:
     """One line of JSON holding ``fields``, with nulls written out rather than left out."""
@@ -18,14 +26,27 @@ def text_at(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "string")
 
 
-def text_as_written(value: Column, source: Column, path: Column) -> Column:
-    """Like ``text_at``, for the ``value`` that was found at ``path`` in the JSON text ``source``.
+def is_rewritten(value: Column) -> Column:
+    """Whether a variant may spell a value in its own way: it sorts names and drops trailing zeros."""
+    return ~F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
 
-    A variant sorts an object's names and drops a number's trailing zeros. So the rare value of
-    such a kind is read from the source again.
-    """
-    is_normalised = ~F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
-    return F.when(is_normalised, F.call_function("get_json_object", source, path)).otherwise(text_at(value))
+
+def source_at(source: Column, *path: str | int) -> Column:
+    """The JSON text at a path of names and positions in ``source``. The last of repeated names counts."""
+    for step in path:
+        is_position = isinstance(step, int)
+        source = F.get(element_sources(source), step) if is_position else F.from_json(source, f"`{step}` string")[step]
+    return source
+
+
+def element_sources(source: Column) -> Column:
+    """The JSON text of each element of a list."""
+    return F.from_json(source, "array<string>")
+
+
+def text_as_written(value: Column, source: Column) -> Column:
+    """Like ``text_at``, but the rare value that ``is_rewritten`` is taken from its own ``source`` text."""
+    return F.when(is_rewritten(value), source).otherwise(text_at(value))
 
 
 def value_at(value: Column, path: str) -> Column:
@@ -48,10 +69,20 @@ def first_value(value: Column) -> Column:
     return F.when(elements(value).isNull(), value).otherwise(value_at(value, "$[0]"))
 
 
-def first_text(value: Column, source: Column, path: Column) -> Column:
+def first_text(value: Column, source: Column) -> Column:
     """The ``first_value`` as ``text_as_written`` gives it."""
-    first_path = F.when(elements(value).isNull(), path).otherwise(F.concat(path, F.lit("[0]")))
-    return let(first_value(value), lambda first: text_as_written(first, source, first_path))
+    first_source = F.when(elements(value).isNull(), source).otherwise(source_at(source, 0))
+    return let(first_value(value), lambda first: text_as_written(first, first_source))
+
+
+def without_members(source: Column, names: Sequence[str]) -> Column:
+    """The text of a JSON object without some of its top-level members.
+
+    Numbers pass through the parser as marked strings, so that they keep every digit and any exponent.
+    """
+    marked = F.regexp_replace(source, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    kept = F.map_filter(members(F.try_parse_json(marked)), lambda name, _: ~name.isin(*names))
+    return F.regexp_replace(F.to_json(kept), f'"{_NUMBER_MARK}([^"]*)"', "$1")
 
 
 def as_string(value: Column) -> Column:

@@ -5,27 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsvet.functions.json import text_as_written, value_at
+from newsvet.functions.json import is_rewritten, source_at, text_as_written, value_at
 
 HTTP_OK = 200
 UNKNOWN_RATING = "Unknown"
 
 # What a report shows of a claim: the column, its path in the claim, and the text if it is missing.
 CLAIM_FIELDS = {
-    "claim_text": ("text", "N/A"),
-    "rating": ("claimReview[0].textualRating", UNKNOWN_RATING),
-    "source": ("claimReview[0].publisher.name", "Unknown Source"),
-    "url": ("claimReview[0].url", "#"),
+    "claim_text": (("text",), "N/A"),
+    "rating": (("claimReview", 0, "textualRating"), UNKNOWN_RATING),
+    "source": (("claimReview", 0, "publisher", "name"), "Unknown Source"),
+    "url": (("claimReview", 0, "url"), "#"),
 }
 
 FALSE, TRUE, UNVERIFIABLE = VERDICTS = ("false", "true", "unverifiable")
 
 
-def claim_field(name: str, claim: Column, position: Column, body: Column) -> Column:
-    """One of ``CLAIM_FIELDS`` of the claim at ``position`` in ``body``. Only its first review is read."""
+def _value_of(name: str, claim: Column) -> Column:
+    steps = (f"[{step}]" if isinstance(step, int) else f".{step}" for step in CLAIM_FIELDS[name][0])
+    return value_at(claim, f"${''.join(steps)}")
+
+
+def needs_source(claim: Column) -> Column:
+    """Whether ``claim_field`` will look at the claim's JSON text."""
+    return F.exists(F.array(*(_value_of(name, claim) for name in CLAIM_FIELDS)), is_rewritten)
+
+
+def claim_field(name: str, claim: Column, source: Column) -> Column:
+    """One of ``CLAIM_FIELDS`` of a claim, which has the JSON text ``source``. Only its first review is read."""
     path, default = CLAIM_FIELDS[name]
-    text = text_as_written(value_at(claim, f"$.{path}"), body, F.format_string(f"$.claims[%s].{path}", position))
-    return F.coalesce(text, F.lit(default))
+    return F.coalesce(text_as_written(_value_of(name, claim), source_at(source, *path)), F.lit(default))
 
 
 def or_unknown(rating: Column | str) -> Column:

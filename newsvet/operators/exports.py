@@ -27,15 +27,23 @@ TEXT_DEFAULTS = {"title": "No Title", "content": "No Content", "fake_news_rating
 FIELD_SHAPES = ("n_single", "n_multi", "n_empty", "n_null", "n_lone")
 
 
+def _needs_source(hit: Column) -> Column:
+    first_values = (json.first_value(hit["fields"][name]) for name in TEXT_DEFAULTS)
+    return F.exists(F.array(hit["_index"], hit["_id"], *first_values), json.is_rewritten)
+
+
 def parse_exports(files: DataFrame) -> DataFrame:
-    """Add each file's ``status``, ``hits``, ``incomplete`` and ``started_at``.
+    """Add each file's ``status``, ``hits``, ``hit_sources``, ``incomplete`` and ``started_at``.
 
     The status is ``invalid`` for a file that is not one JSON object, ``bad_hits`` if its hits are
-    no list, ``no_hits`` if it has none, and else ``ok``.
+    no list, ``no_hits`` if it has none, and else ``ok``. ``hit_sources`` holds the JSON text of each hit
+    if any has a value that must be read from there, so that the file is not parsed again for each.
     """
     parsed = with_object(files, F.col("body"), EXPORT_SCHEMA, "export")
     response = F.col("export.response")
     listed = parsed.withColumn("hits", pinned(F.try_variant_get(response, "$.hits.hits", HITS_SCHEMA)))
+    sources = json.element_sources(json.source_at(F.col("body"), "response", "hits", "hits"))
+    listed = listed.withColumn("hit_sources", pinned(F.when(F.exists("hits", _needs_source), sources)))
     status = (
         F.when(F.isnull("export"), "invalid")
         .when(F.size("hits") > 0, "ok")
@@ -48,19 +56,20 @@ def parse_exports(files: DataFrame) -> DataFrame:
         *files.columns,
         status.alias("status"),
         F.coalesce("hits", F.array()).alias("hits"),
+        "hit_sources",
         incomplete.alias("incomplete"),
         F.timestamp_micros(started_micros).alias("started_at"),
     )
 
 
-def _path_in_hit(position: Column, path: str) -> Column:
-    return F.format_string(f"$.response.hits.hits[%s].{path}", position)
+def _source_in_hit(position: Column, *path: str) -> Column:
+    return json.source_at(F.get("hit_sources", position), *path)
 
 
 def _hit_key(hit: Column, position: Column) -> list[Column]:
     """A hit's ``index_name`` and ``doc_id``, null where it lacks one."""
     return [
-        json.text_as_written(hit[field], F.col("body"), _path_in_hit(position, field)).alias(name)
+        json.text_as_written(hit[field], _source_in_hit(position, field)).alias(name)
         for field, name in (("_index", "index_name"), ("_id", "doc_id"))
     ]
 
@@ -156,7 +165,7 @@ class Converter:
     def _document(self, hit: Column, position: Column) -> list[Column]:
         values = []
         for name in self.text_fields:
-            text = json.first_text(hit["fields"][name], F.col("body"), _path_in_hit(position, f"fields.{name}"))
+            text = json.first_text(hit["fields"][name], _source_in_hit(position, "fields", name))
             values.append(F.coalesce(text, F.lit(TEXT_DEFAULTS[name])).alias(name))
         if self.read_weights:
             values.append(self.read_weights(hit["fields"]["topicDistribution"]).alias("topicDistribution"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvet.functions.json import elements, value_at
+from newsvet.functions.json import element_sources, elements, source_at, value_at
 from newsvet.functions.ratings import (
     CLAIM_FIELDS,
     FALSE,
@@ -17,6 +17,7 @@ from newsvet.functions.ratings import (
     VERDICTS,
     claim_field,
     count_verdicts,
+    needs_source,
     verdict,
 )
 from newsvet.functions.times import utc_hour
@@ -44,15 +45,17 @@ def _parse_replies(replies: DataFrame) -> DataFrame:
 
 def rate_replies(replies: DataFrame) -> DataFrame:
     """Replace each reply's ``body`` by its ``fake_news_rating``: that of the first claim, with no voting."""
-    rating = claim_field("rating", value_at(F.col("reply.claims"), "$[0]"), F.lit(0), F.col("body"))
+    rating = claim_field("rating", value_at(F.col("reply.claims"), "$[0]"), source_at(F.col("body"), "claims", 0))
     return _parse_replies(replies).withColumn("fake_news_rating", rating).drop("body", "reply")
 
 
 def flatten_claims(replies: DataFrame) -> DataFrame:
     """One row per claim of each reply, numbered from 1, with defaults for what a claim lacks."""
-    listed = F.posexplode(elements(F.col("reply.claims"))).alias("position", "claim")
-    claims = _parse_replies(replies).select("title", "body", listed)
-    fields = {name: claim_field(name, F.col("claim"), F.col("position"), F.col("body")) for name in CLAIM_FIELDS}
+    listed = _parse_replies(replies).select("title", "body", elements(F.col("reply.claims")).alias("claim"))
+    sources = F.when(F.exists("claim", needs_source), element_sources(source_at(F.col("body"), "claims")))
+    zipped = F.arrays_zip("claim", sources.otherwise(F.array()).alias("text"))
+    claims = listed.select("title", F.posexplode(zipped).alias("position", "each"))
+    fields = {name: claim_field(name, F.col("each.claim"), F.col("each.text")) for name in CLAIM_FIELDS}
     return claims.withColumns(fields).select(
         "title",
         (F.col("position") + 1).alias("claim_no"),

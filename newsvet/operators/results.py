@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvet.functions.json import members
+from newsvet.functions.json import without_members
 from newsvet.operators.ordering import carry_forward
 from newsvet.operators.parsing import with_object
 
@@ -23,13 +23,12 @@ def decode_results(messages: DataFrame, dropped: Sequence[str] = TRANSPORT_FIELD
     ``doc`` is null for a message that is not one JSON object.
     """
     text = F.col("value").cast("string")
-    kept = F.map_filter(members(F.try_parse_json(text)), lambda name, _: ~name.isin(*dropped))
     return with_object(messages, text, RESULT_SCHEMA, "result").select(
         *messages.columns,
         "result.title",
         "result.content",
         "result.fake_news_rating",
-        F.when(F.isnotnull("result"), F.to_json(kept)).alias("doc"),
+        F.when(F.isnotnull("result"), without_members(text, dropped)).alias("doc"),
     )
 
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newsvet.functions.ratings import verdict
-from newsvet.operators.factchecks import rate_replies
+from newsvet.operators.factchecks import flatten_claims, rate_replies
 from newsvet.operators.requests import decode_requests, encode_requests
 from newsvet.operators.results import decode_results
 from tests.support import frame, rows_of
@@ -62,11 +62,21 @@ def test_results_lose_only_their_top_level_transport_fields(spark):
     assert [doc and json.loads(doc) for _, doc in rows_of(decoded, "seq", "doc")] == [kept, {}, None, None]
 
 
+def test_relayed_numbers_keep_every_digit(spark):
+    numbers = f"[{'9' * 45},1e400,-0.10,1E-400]"
+    text = 'say \\"12\\" \\\\' * 20_000
+    value = f'{{"host": 7, "a": {numbers}, "b 3": {{"c": "{text}", "d": true, "e": -1}}}}'
+    (doc,) = decode_results(frame(spark, "value binary", [(value.encode(),)])).select("doc").first()
+    assert doc == f'{{"a":{numbers},"b 3":{{"c":"{text}","d":true,"e":-1}}}}'
+
+
 @pytest.mark.parametrize("rating", ["5", "2.5", "5.0", "false", '["a",1]', '{"z":1,"a":{"y":"é"}}'])
 def test_a_rating_that_is_no_string_reads_as_its_json_text(spark, rating):
-    body = f'{{"claims": [{{"claimReview": [{{"textualRating": {rating}}}]}}]}}'
-    replies = frame(spark, "status int, body string", [(200, body)])
+    claim = f'{{"claimReview": [{{"textualRating": "overruled", "textualRating": {rating}}}]}}'
+    body = f'{{"claims": [{claim}, 1, {claim}]}}'
+    replies = frame(spark, "title string, status int, body string", [("t", 200, body)])
     assert rate_replies(replies).first()["fake_news_rating"] == rating
+    assert rows_of(flatten_claims(replies), "claim_no", "rating") == [(1, rating), (2, "Unknown"), (3, rating)]
 
 
 def test_a_verdict_is_a_substring_test_that_tries_false_first(spark):
