@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from newsvet.functions.ratings import FALSE, TRUE, UNVERIFIABLE, verdict
 from newsvet.functions.weights import vector_values
 from newsvet.locations import Location
+from newsvet.operators.partitioning import join_by_text
 from newsvet.operators.text import TextPreparation
 from newsvet.operators.vocabulary import MAX_VOCABULARY, Vocabulary
 from newsvet.parallel import side_by_side
@@ -23,7 +24,8 @@ from newsvet.scratch import materialize
 SOUND_STORY, FALSE_STORY = LABELS = (0, 1)
 
 # Every task sends back a dense gradient on each iteration, so it should have a fair load of rows.
-_TRAINING_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 2_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -68,20 +70,27 @@ class StoryClassifier:
             predictionCol="",
             rawPredictionCol="",
         )
-        n_tasks = math.ceil(sum(label_counts.values()) / _TRAINING_ROWS_PER_TASK)
-        vectors = materialize(vocabulary.with_features(examples).select("features", "label", "copies"))
-        return cls(settings, text, vocabulary, regression.fit(vectors.coalesce(n_tasks)))
+        n_rows, cores = sum(label_counts.values()), articles.sparkSession.sparkContext.defaultParallelism
+        n_tasks = math.ceil(max(min(cores, n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
+        vectors = vocabulary.with_features(examples.repartition(n_tasks)).select("features", "label", "copies")
+        return cls(settings, text, vocabulary, regression.fit(materialize(vectors).coalesce(n_tasks)))
 
     def score(self, articles: DataFrame) -> DataFrame:
-        """Add ``n_known``, the ``probability`` of a false story, and the ``prediction`` 1 or 0."""
-        featured = self.vocabulary.with_features(self.text.with_bigrams(articles))
+        """Add ``n_known``, the ``probability`` of a false story, and the ``prediction`` 1 or 0.
+
+        Each distinct text is scored once, so ``articles`` is read twice.
+        """
+        keyed = articles.withColumn("_content", F.coalesce("content", F.lit("")))
+        texts = keyed.select(F.col("_content").alias("content")).distinct()
+        featured = self.vocabulary.with_features(self.text.with_bigrams(texts))
         if self.regression is None:
             scored = featured.withColumn("probability", F.lit(None).cast("double"))
         else:
             probability = vector_values(F.col("_probabilities"))[FALSE_STORY]
             scored = self.regression.transform(featured).withColumn("probability", probability)
         prediction = (F.col("probability") > self.settings.threshold).cast("int")
-        return scored.select(*articles.columns, "n_known", "probability", prediction.alias("prediction"))
+        scores = scored.selectExpr("content AS _content", "n_known", "probability").withColumn("prediction", prediction)
+        return join_by_text(keyed, scores, "_content").drop("_content")
 
     def save(self, path: str) -> None:
         """Write the classifier to a new folder. The settings go last and mark it as complete."""

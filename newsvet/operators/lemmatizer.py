@@ -17,6 +17,18 @@ MAX_BROADCAST_FORMS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def rewrite_by_join(
+    rows: DataFrame, words: Column | str, output: str, rewrite: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add ``output``: the array ``words`` after ``rewrite`` has changed or dropped rows of one ``word`` each."""
+    keyed = rows.withColumn("_text", digest(F.to_json(words)))
+    texts = keyed.select("_text", words).toDF("_text", "words").distinct()
+    occurrences = rewrite(texts.select("_text", F.posexplode("words").alias("position", "word")))
+    in_order = F.expr("sort_array(collect_list(struct(position, word))).word")
+    joined = skew_join(keyed, occurrences.groupBy("_text").agg(in_order.alias("_rewritten")), "_text")
+    return joined.withColumn(output, F.coalesce("_rewritten", F.array())).drop("_text", "_rewritten")
+
+
 class Lemmatizer:
     """A table of ``form`` and ``lemma``. Forms match exactly; of several lemmas the smallest is used.
 
@@ -32,7 +44,7 @@ class Lemmatizer:
     def with_lemmas(self, rows: DataFrame) -> DataFrame:
         """Add ``lemmas``: the non-null array ``words`` in order, with unknown words left as they are."""
         if self._probe is None:
-            return self._by_join(rows)
+            return rewrite_by_join(rows, "words", "lemmas", self._joined)
         return rows.withColumn("lemmas", self._probe("words"))
 
     @cached_property
@@ -49,12 +61,6 @@ class Lemmatizer:
         # The flag stops Catalyst from copying the call into later expressions.
         return F.arrow_udf(lemmas, "array<string>").asNondeterministic()
 
-    def _by_join(self, rows: DataFrame) -> DataFrame:
-        lemmas = self._forms.groupBy("form").agg(F.min("lemma").alias("lemma"))
-        keyed = rows.withColumn("_text", digest(F.to_json("words")))
-        texts = keyed.select("_text", "words").distinct()
-        occurrences = texts.select("_text", F.posexplode("words").alias("position", "form"))
-        in_order = F.expr("sort_array(collect_list(struct(position, coalesce(lemma, form) AS lemma))).lemma")
-        translated = skew_join(occurrences, lemmas, "form").groupBy("_text").agg(in_order.alias("lemmas"))
-        joined = skew_join(keyed, translated, "_text")
-        return joined.withColumn("lemmas", F.coalesce("lemmas", F.array())).drop("_text")
+    def _joined(self, words: DataFrame) -> DataFrame:
+        lemmas = self._forms.groupBy(F.col("form").alias("word")).agg(F.min("lemma").alias("lemma"))
+        return skew_join(words, lemmas, "word").withColumn("word", F.coalesce("lemma", "word"))

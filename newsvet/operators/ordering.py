@@ -23,6 +23,19 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     return rows.groupBy(*keys).agg(latest, *aggregates).select(*keys, "_latest.*", *totals)
 
 
+def with_position(rows: DataFrame, order: Order, output: str, first: int = 0) -> DataFrame:
+    """Number the rows in a total ``order``, from ``first`` on and with gaps between partitions."""
+    return rows.orderBy(*order).withColumn(output, F.monotonically_increasing_id() + first)
+
+
+def leading_ranges(rows: DataFrame, order: Order, k: int, n_rows: int) -> DataFrame:
+    """The first ``k`` of ``n_rows`` rows and about as many more, for a ``k`` too large to take from every task."""
+    ranged = materialize(rows.repartitionByRange(-(-n_rows // k), *order).withColumn("_range", F.spark_partition_id()))
+    reached = ranged.groupBy("_range").count().withColumn("n", F.sum("count").over(Window.orderBy("_range")))
+    last = reached.where(F.col("n") >= k).agg(F.min("_range")).first()[0]
+    return ranged.where(F.col("_range") <= last).drop("_range")
+
+
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, for a small ``k``, with their ``rank`` from 1."""
     rank = F.row_number().over(Window.orderBy(*order))

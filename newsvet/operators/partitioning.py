@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsvet.functions.text import digest
 from newsvet.locations import scanned_bytes
 from newsvet.scratch import materialize
 
@@ -27,6 +28,12 @@ def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") ->
     return rows.join(keyed, F.col(key).eqNullSafe(F.col(partner)), how).drop(partner)
 
 
+def join_by_text(rows: DataFrame, per_text: DataFrame, text: str) -> DataFrame:
+    """Add what ``per_text`` knows about each row's ``text``. Only its digest is compared, and shuffled twice."""
+    keyed = per_text.withColumn("_digest", digest(text)).drop(text)
+    return skew_join(rows.withColumn("_digest", digest(text)), keyed, "_digest").drop("_digest")
+
+
 def spread(rows: DataFrame, scan: DataFrame | None = None, max_bytes_per_core: int = 2 * MEBIBYTE) -> DataFrame:
     """Share out an input that has too few row groups for all cores, by its first column.
 

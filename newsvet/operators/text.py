@@ -6,25 +6,13 @@ counts or learns from texts works on a *corpus*: each distinct text once, with i
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.functions.arrays import count_where
-from newsvet.functions.text import letter_tokens, ngrams, raw_tokens, without_stop_words
+from newsvet.functions.text import letter_tokens, ngrams, raw_tokens
 from newsvet.operators.lemmatizer import Lemmatizer
-
-# Stop words become part of the query plan, so their number is checked. Real lists hold hundreds.
-MAX_STOP_WORDS = 100_000
-
-
-def collect_stop_words(words: DataFrame) -> frozenset[str]:
-    """The lower-cased entries of a table's column ``word``."""
-    listed = words.select(F.lower("word")).dropna().take(MAX_STOP_WORDS + 1)
-    if len(listed) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop word list may hold at most {MAX_STOP_WORDS:,} rows.")
-    return frozenset(word for (word,) in listed)
+from newsvet.operators.stop_words import StopWords
 
 
 def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
@@ -62,7 +50,7 @@ class TextPreparation:
 
     def __init__(self, stop_words: DataFrame, lemma_forms: DataFrame):
         self._tables = {"stop_words": stop_words, "lemma_forms": lemma_forms}
-        self.stop_words: Collection[str] = collect_stop_words(stop_words)
+        self._stop_words = StopWords(stop_words)
         self._lemmatizer = Lemmatizer(lemma_forms)
 
     def save(self, path: str) -> None:
@@ -75,8 +63,7 @@ class TextPreparation:
         return cls(stop_words, spark.read.schema("form string, lemma string").parquet(f"{path}/lemma_forms.parquet"))
 
     def _with_words(self, articles: DataFrame) -> DataFrame:
-        tokens = articles.withColumn("tokens", letter_tokens("content"))
-        return tokens.withColumn("words", without_stop_words("tokens", self.stop_words))
+        return self._stop_words.remove(articles.withColumn("tokens", letter_tokens("content")), "tokens", "words")
 
     def with_lemmas(self, articles: DataFrame) -> DataFrame:
         """Add ``lemmas``, and how many tokens were dropped (``n_stop``) and altered (``n_changed``)."""

@@ -7,17 +7,20 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsvet.functions.arrays import array_sum
 from newsvet.kernels.words import count_vectors
-from newsvet.operators.ordering import top_rows
+from newsvet.operators.ordering import leading_ranges, top_rows
 from newsvet.operators.text import word_frequencies
 from newsvet.scratch import materialize
 
 MAX_VOCABULARY = 262_144
 
+# Beyond this, ties at the cut are thinned out by many tasks before one ranks the rest.
+_MAX_CONTENDERS_PER_PLACE = 4
+
 
 def bigram_frequencies(corpus: DataFrame) -> DataFrame:
     """Each ``bigram`` of a corpus with its occurrences (``tf``) and the texts holding it (``df``)."""
@@ -30,11 +33,14 @@ def bigram_counts(corpus: DataFrame) -> DataFrame:
     return uses.groupBy("bigram").agg(F.sum("copies").alias("tf"))
 
 
-def _lowest_kept_count(counts: DataFrame, size: int) -> int:
-    """The ``tf`` at rank ``size``, from its histogram. n occurrences make fewer than sqrt(2n) bars."""
+def _cut(counts: DataFrame, size: int) -> Row | None:
+    """The ``tf`` at rank ``size`` and how many bigrams reach it, or None if there are fewer.
+
+    Both come from the histogram of ``tf``, in which n occurrences make fewer than sqrt(2n) bars.
+    """
     at_least = F.sum("count").over(Window.orderBy(F.desc("tf")))
     histogram = counts.groupBy("tf").count().withColumn("at_least", at_least)
-    return histogram.where(F.col("at_least") >= size).agg(F.max("tf")).first()[0]
+    return histogram.where(F.col("at_least") >= size).orderBy(F.desc("tf")).first()
 
 
 def most_frequent(counts: DataFrame, size: int = MAX_VOCABULARY) -> DataFrame:
@@ -43,10 +49,12 @@ def most_frequent(counts: DataFrame, size: int = MAX_VOCABULARY) -> DataFrame:
     ``CountVectorizer`` leaves ties to chance, which would change a model's features between runs.
     The long tail is cut off by its count first, so that only the contenders are ever sorted.
     """
-    counts = materialize(counts)
-    if counts.count() > size:
-        counts = counts.where(F.col("tf") >= _lowest_kept_count(counts, size))
-    ranked = top_rows(counts, [F.desc("tf"), "bigram"], size)
+    counts, order = materialize(counts), [F.desc("tf"), "bigram"]
+    if cut := _cut(counts, size):
+        counts = counts.where(F.col("tf") >= cut.tf)
+        if cut.at_least > _MAX_CONTENDERS_PER_PLACE * size:
+            counts = leading_ranges(counts, order, size, cut.at_least)
+    ranked = top_rows(counts, order, size)
     return ranked.select(*counts.columns, (F.col("rank") - 1).alias("idx"))
 
 

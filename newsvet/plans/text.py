@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsvet.functions.text import join_bigrams
 from newsvet.functions.times import utc_day
-from newsvet.operators.partitioning import skew_join
+from newsvet.operators.partitioning import join_by_text
 from newsvet.operators.requests import with_content
 from newsvet.operators.text import with_tokens
 from newsvet.operators.topics import stored_corpus
@@ -58,8 +58,9 @@ def bigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def bigram_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's text as a sparse vector of counts over the vocabulary of all requests."""
     tables = Tables(spark, data_dir)
-    corpus = materialize(request_corpus(tables))
-    vectors = skew_join(with_content(tables.requests()), Vocabulary.fit(corpus).with_counts(corpus), "content")
+    articles = materialize(with_content(tables.requests()).select("seq", "content"))
+    corpus = materialize(tables.text_preparation().corpus(articles))
+    vectors = join_by_text(articles, Vocabulary.fit(corpus).with_counts(corpus), "content")
     return vectors.select("seq", "indices", "counts", "n_unknown")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from newsvet.operators.factchecks import FactCheckSource
 from newsvet.operators.partitioning import MEBIBYTE, spread
 from newsvet.operators.requests import decode_requests
-from newsvet.operators.text import TextPreparation, collect_stop_words
+from newsvet.operators.stop_words import StopWords
+from newsvet.operators.text import TextPreparation
 from newsvet.session import configure
 from newsvet.sources.channels import MESSAGE_SCHEMA, FileChannel
 from newsvet.sources.factcheck import recorded_replies
@@ -61,8 +62,8 @@ class Tables:
     def checker(self) -> FactCheckSource:
         return recorded_replies(self.read("factcheck_responses"))
 
-    def stop_words(self) -> frozenset[str]:
-        return collect_stop_words(self.read("stop_words"))
+    def stop_words(self) -> StopWords:
+        return StopWords(self.read("stop_words"))
 
     def text_preparation(self) -> TextPreparation:
         return TextPreparation(self.read("stop_words"), self.read("lemma_forms"))

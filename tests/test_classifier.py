@@ -3,8 +3,8 @@ import math
 import pytest
 
 from newsvet.operators.classifier import StoryClassifier, decide_verdicts, evaluate
-from newsvet.plans import classifier
-from tests.support import frame, rows_of
+from newsvet.plans import classifier, ratings_sql
+from tests.support import frame, rows_of, run_sql
 
 ARTICLE_SCHEMA = "content string, label int"
 
@@ -28,6 +28,29 @@ def test_the_classifier_tells_held_out_false_stories_from_sound_ones(spark, samp
     assert _log_loss(training) < _log_loss([(label, share) for label, _ in training])
 
 
+def test_the_evaluation_counts_every_labelled_article_and_beats_guessing(spark, sample_dir):
+    groups = classifier.classifier_evaluation(spark, sample_dir).sort("holdout").collect()
+    sizes = "SELECT holdout, count(*), sum(label)::BIGINT FROM labeled_articles WHERE label IN (0, 1) GROUP BY ALL"
+    assert [(row.holdout, row.n, row.n_positive) for row in groups] == rows_of(run_sql(sample_dir, sizes))
+    for row in groups:
+        assert (row.tp + row.fn, row.fp + row.tn) == (row.n_positive, row.n - row.n_positive)
+        assert row.auc >= 0.75 and row.accuracy > row.baseline
+
+
+def test_streamed_requests_get_the_fact_checkers_verdict_or_else_the_models(spark, sample_dir):
+    rows = classifier.classify_request_stream(spark, sample_dir).sort("seq").collect()
+    checked = run_sql(sample_dir, f"SELECT seq, verdict FROM ({ratings_sql.ENRICH_REQUESTS}) WHERE title <> ''")
+    assert [(row.seq, row.checked_verdict) for row in rows] == rows_of(checked)
+    assert {row.basis for row in rows} == {"factcheck", "model", "none"}
+    for row in rows:
+        if row.checked_verdict != "unverifiable":
+            assert (row.basis, row.verdict) == ("factcheck", row.checked_verdict)
+        elif row.n_known:
+            assert (row.basis, row.verdict) == ("model", "false" if row.probability > 0.5 else "true")
+        else:
+            assert (row.basis, row.verdict, row.probability) == ("none", "unverifiable", None)
+
+
 def test_copies_count_separately_and_only_training_rows_count_at_all(spark, awkward_dir):
     rows = {article_id: rest for article_id, *rest in rows_of(classifier.classifier_reload(spark, awkward_dir))}
     assert [rows[article_id][0] for article_id in range(1, 10)] == [2, 2, 2, 2, 0, 1, 0, 0, 1]

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructField, StructType
 from newsvet.functions.text import join_bigrams, ngrams, split_bigrams, title_terms
 from newsvet.functions.weights import vector_values
 from newsvet.operators.lemmatizer import Lemmatizer
-from newsvet.operators.vocabulary import Vocabulary
+from newsvet.operators.stop_words import StopWords
+from newsvet.operators.vocabulary import Vocabulary, most_frequent
 from tests.support import frame, rows_of
 
 
@@ -81,3 +82,16 @@ def test_a_vocabulary_keeps_the_most_frequent_and_counts_only_those(spark, size,
         known = Counter(kept.index(bigram) for bigram in corpus[n][1] if bigram in kept)
         assert list(zip(indices, counts)) == sorted(known.items())
         assert n_unknown == len(corpus[n][1]) - known.total()
+
+
+def test_very_many_ties_at_the_cut_go_in_code_point_order(spark):
+    counts = spark.range(2_000).selectExpr("string(id) AS bigram", "if(id = 999, 2L, 1L) AS tf")
+    expected = ["999", *sorted(map(str, range(2_000)))[:49]]
+    assert rows_of(most_frequent(counts, 50), "idx", "bigram") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("max_inline", [1_000, 2, 1], ids=["inline", "inline once distinct", "joined"])
+def test_a_stop_word_list_may_be_of_any_length(spark, max_inline):
+    stop_words = StopWords(frame(spark, "word string", [("The",), ("of",), ("the",), (None,)] * 5), max_inline)
+    texts = frame(spark, "n int, tokens array<string>", enumerate([["b", "THE", "a", "b"], ["of"], [], ["of"]]))
+    assert rows_of(stop_words.remove(texts, "tokens", "tokens")) == [(0, ["b", "a", "b"]), (1, []), (2, []), (3, [])]

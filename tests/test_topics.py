@@ -3,10 +3,13 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.sql import functions as F
 
 from newsvet.operators.daily_topics import align_topics, describe_days
 from newsvet.operators.topics import TopicModel, TopicSettings
-from newsvet.plans import text_sql, topics
+from newsvet.parallel import side_by_side
+from newsvet.plans import requests_sql, text_sql, topics
 from tests.support import frame, rows_of, run_sql
 
 CORPUS_SCHEMA = "theme int, bigrams array<string>, copies bigint"
@@ -47,6 +50,21 @@ def test_held_out_texts_of_a_theme_get_one_topic_of_their_own(spark, model):
     assert pairs in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
 
 
+def test_a_large_corpus_is_learnt_whole_and_on_all_cores(spark, monkeypatch):
+    seen, fit = {}, LDA.fit
+
+    def watched_fit(lda, vectors):
+        loads = vectors.groupBy(F.spark_partition_id().alias("task")).count()
+        seen.update(rate=lda.getSubsamplingRate(), loads=[n for _, n in rows_of(loads)])
+        return fit(lda, vectors)
+
+    monkeypatch.setattr(LDA, "fit", watched_fit)
+    corpus = spark.range(45_000).selectExpr("array(concat('w ', id % 50)) AS bigrams", "1L AS copies")
+    TopicModel.fit(corpus, TopicSettings(iterations=1))
+    assert seen["rate"] == 1 and sum(seen["loads"]) == 45_000
+    assert len(seen["loads"]) == spark.sparkContext.defaultParallelism
+
+
 def test_a_loaded_model_scores_like_the_saved_one(spark, model, tmp_path):
     mixed = [(n, ["t0 w1"] * n + ["t1 w2"] * (6 - n) + ["not known"], 1) for n in range(7)]
     texts = frame(spark, CORPUS_SCHEMA, mixed)
@@ -117,6 +135,30 @@ def test_every_day_has_a_vocabulary_and_a_model_of_its_own(spark):
         assert_description_is_sound([row[1:5] for row in described if row[0] == day], len(bigrams))
 
 
+def test_the_daily_queries_describe_and_align_each_day_of_the_requests(spark, awkward_dir):
+    n_messages, vocabularies = Counter(), defaultdict(set)
+    texts = f"({requests_sql.REQUESTS}) JOIN ({text_sql.CONTENT_BIGRAMS}) USING (seq)"
+    for day, bigrams in rows_of(run_sql(awkward_dir, f"SELECT sent_at::DATE AS day, bigrams FROM {texts}")):
+        n_messages[day] += 1
+        if bigrams:
+            vocabularies[day].update(bigrams.split(", "))
+    described, aligned = side_by_side(
+        lambda: rows_of(topics.topic_refit_daily(spark, awkward_dir)),
+        lambda: topics.align_topics_across_refits(spark, awkward_dir).collect(),
+    )
+    assert len(vocabularies) > 1
+    sizes = {(day, n_messages[day], len(vocabulary)) for day, vocabulary in vocabularies.items()}
+    assert {(row[0], *row[5:]) for row in described} == sizes
+    themes_before = {}
+    for day, vocabulary in sorted(vocabularies.items()):
+        assert_description_is_sound([row[1:5] for row in described if row[0] == day], min(10, len(vocabulary)))
+        own = [row for row in aligned if row.day == day]
+        assert {row[3] for row in described if row[0] == day} | {row.bigram for row in own} <= vocabulary
+        assert sorted(row.theme for row in own) == [0, 1, 2, 3, 4]
+        assert all(row.theme == themes_before.get(row.previous_topic, row.topic) for row in own)
+        themes_before = {row.topic: row.theme for row in own}
+
+
 def test_a_theme_keeps_its_number_however_the_fits_number_it(spark):
     themes_by_day = {date(2031, 5, 5): [0, 1, 2], date(2031, 5, 6): [2, 0, 1], date(2031, 5, 9): [1, 2, 0]}
     descriptions = [
