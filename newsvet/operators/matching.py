@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvet.functions.bm25 import score_steps
 from newsvet.functions.ratings import verdict
-from newsvet.functions.text import shared_terms, without_stop_words
+from newsvet.functions.text import shared_terms
 from newsvet.operators.ordering import top_rows_by_key
 from newsvet.operators.partitioning import skew_join
 from newsvet.operators.requests import distinct_titles
 from newsvet.operators.search import TitleSearch
+from newsvet.operators.stop_words import StopWords
+from newsvet.operators.tiling import Tiling
 from newsvet.operators.title_index import TitleIndex
 from newsvet.parallel import side_by_side
 
 # The score that a match needs, without stop words, before its text is taken to be related.
 STRICT_MIN_SCORE = 5.0
 
+_COMMON_FROM = 48
+
 
 class ArticleMatcher:
-    """Finds stored articles by title. The index is built once and serves any number of calls."""
+    """Finds stored articles by title. Unless their ``index`` is given, it is built once for all calls."""
 
-    def __init__(self, articles: DataFrame):
+    def __init__(self, articles: DataFrame, index: TitleIndex | None = None):
         self._articles = articles.select("doc_id", F.struct(*articles.columns).alias("hit"))
-        self._search = TitleSearch(TitleIndex.build(articles))
+        self._search = TitleSearch(index or TitleIndex.build(articles))
 
     def match(self, headlines: DataFrame) -> DataFrame:
         """Add to rows with distinct titles the best article as struct ``hit``, and its ``score``.
@@ -43,8 +45,13 @@ def search_titles(headlines: DataFrame, articles: DataFrame, k: int = 10) -> Dat
 
 
 def nearly_best_hits(headlines: DataFrame, articles: DataFrame, quality: float = 0.9) -> DataFrame:
-    """For each distinct headline, an article that scores at least ``quality`` times the best one."""
-    hits = TitleSearch(TitleIndex.build(articles), quality=quality).hits(headlines)
+    """For each distinct headline, an article that scores at least ``quality`` times the best one.
+
+    A word that is common on both sides is answered from its highest-weight postings alone. Only
+    headlines that could still gain more than the allowed error go on to pairs of words.
+    """
+    search = TitleSearch(TitleIndex.build(articles), quality=quality, tiling=Tiling(crowd=_COMMON_FROM))
+    hits = search.hits(headlines)
     return headlines.join(hits.drop("rank"), "title", "left")
 
 
@@ -67,7 +74,7 @@ def describe_best_hits(probes: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def strict_best_hits(
-    headlines: DataFrame, articles: DataFrame, stop_words: Collection[str], min_score: float = STRICT_MIN_SCORE
+    headlines: DataFrame, articles: DataFrame, stop_words: StopWords, min_score: float = STRICT_MIN_SCORE
 ) -> DataFrame:
     """Each distinct headline's best strong match without stop words, and whether the plain search differs."""
     plain, strict = side_by_side(
@@ -82,7 +89,7 @@ def strict_best_hits(
     )
 
 
-def stop_word_matches(submissions: DataFrame, articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def stop_word_matches(submissions: DataFrame, articles: DataFrame, stop_words: StopWords) -> DataFrame:
     """The submitted headlines that share nothing but stop words with their best article."""
     headlines = submissions.groupBy("title").agg(F.count_distinct("submission_id").alias("n_submissions"))
     matches = ArticleMatcher(articles).match(headlines).where(F.isnotnull("score"))
@@ -94,7 +101,7 @@ def stop_word_matches(submissions: DataFrame, articles: DataFrame, stop_words: C
         shared_terms("title", "hit.title").alias("shared_terms"),
         "n_submissions",
     )
-    return described.where(F.size(without_stop_words(F.col("shared_terms"), stop_words)) == 0)
+    return stop_words.remove(described, "shared_terms", "telling").where(F.size("telling") == 0).drop("telling")
 
 
 def related_articles(articles: DataFrame, k: int = 3) -> DataFrame:

@@ -12,13 +12,14 @@ Instead, a document is looked for only under the rarest term that it shares with
    Any other winner shares a further term, so the asks that can still reach the raised floor go
    back to step 1 with keys that are one term longer.
 
-No document is passed over without proof that it cannot be a hit.
+No document is passed over without proof that it cannot be a hit. The rare pasted text of hundreds
+of words is scored by a plain join of postings, which costs in proportion to its length.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,22 +64,49 @@ class TitleSearch:
 
         ``probe_id`` names a unique column. Equal scores go to the document with the smallest ``seq``.
         """
-        asks = plans = self._plan(probes.withColumn("probe", F.col(probe_id)))
-        holders = documents = self._documents()
-        hits = None
+        plans, documents = materialize(self._plan(probes.withColumn("probe", F.col(probe_id)))), self._documents()
+        is_long = F.size("terms") > self.tiling.max_terms
+        hits = self._by_tiles(plans.where(~is_long), documents.where(~is_long))
+        others = []
+        if self.index.max_dl > self.tiling.max_terms:
+            hits = materialize(hits)
+            others.append(self._by_postings(self._raise_floors(plans.where(~is_long), hits), documents.where(is_long)))
+        if not plans.where(is_long).isEmpty():
+            others.append(self._by_postings(plans.where(is_long), documents))
+        if others:
+            hits = self._best(reduce(DataFrame.unionByName, others, hits.drop("rank")))
+        return hits.select(F.col("probe").alias(probe_id), "rank", "doc_id", "score")
+
+    def _by_tiles(self, plans: DataFrame, documents: DataFrame) -> DataFrame:
+        asks, holders = self._lengthen_asks(plans, 1), self._lengthen_holders(documents, each_term())
+        hits = rarities = None
         for key_terms in count(1):
-            asks = materialize(self._lengthen_asks(asks, key_terms))
-            holders = self._lengthen_holders(holders)
             grid = Grid(asks, holders, self.tiling, key_terms)
             found = self._answer(asks, grid).where("score >= floor").select("probe", "doc_id", "seq", "score")
             hits = self._best(found if hits is None else found.unionByName(hits.drop("rank")))
             if not grid.n_crowded:
                 break
-            hits = materialize(hits)
-            asks, holders = self._raise_floors(grid.crowded(asks), hits), grid.crowded(holders)
-        if self.quality < 1 and key_terms > 1:
-            hits = self._best(self._in_full(hits, plans, documents))
-        return hits.select(F.col("probe").alias(probe_id), "rank", "doc_id", "score")
+            hits, holders = materialize(hits), materialize(grid.crowded(holders))
+            asks = materialize(self._lengthen_asks(self._raise_floors(grid.crowded(asks), hits), key_terms + 1))
+            rarities = materialize(self._in_order_of_rarity(holders)) if rarities is None else rarities
+            commoner = F.expr("inline(slice(ordered, int(array_position(ordered.term, last)) + 1, size(ordered)))")
+            holders = self._lengthen_holders(holders.join(rarities, "doc_id"), commoner).drop("ordered")
+        return self._best(self._in_full(hits, plans, documents)) if self.quality < 1 and key_terms > 1 else hits
+
+    def _by_postings(self, plans: DataFrame, documents: DataFrame) -> DataFrame:
+        """The best of all pairs that share a term. Ids may be whole titles, so only their digests are repeated."""
+        documents = documents.withColumn("holder", digest("doc_id"))
+        asked = plans.selectExpr("asker", "key", "before", "floor", "inline(arrays_zip(terms, boosts))")
+        held = documents.selectExpr("holder", "key", "seq", "inline(arrays_zip(terms, shares))")
+        peaks = held.groupBy("key", "terms").agg(F.max("shares").alias("peak"))
+        caps = asked.join(peaks, ["key", "terms"]).groupBy("asker", "floor").agg(F.expr("sum(boosts * peak) AS cap"))
+        matches = asked.join(caps.where("cap >= floor"), "asker", "left_semi").join(held, ["key", "terms"])
+        visible = matches.where("seq < before") if self.earlier_only else matches
+        scored = visible.groupBy("asker", "holder", "seq").agg(F.expr("sum(boosts * shares) AS score"))
+        rank = F.rank().over(Window.partitionBy("asker").orderBy(bm25.score_steps(F.col("score")).desc(), "seq"))
+        best = scored.withColumn("rank", rank).where(F.col("rank") <= self.k)
+        named = best.join(plans.select("asker", "probe"), "asker").join(documents.select("holder", "doc_id"), "holder")
+        return named.select("probe", "doc_id", "seq", "score")
 
     def _empty_key(self) -> Column:
         return (F.col(self.scope) if self.scope else F.lit("")).alias("key")
@@ -108,19 +136,25 @@ class TitleSearch:
         ``cutoff`` is what an ask must be able to reach; it spares the ask that backs the floor.
         """
         before = F.col("before") if self.earlier_only else F.lit(None).cast("bigint")
-        asked = count_terms(probes, self.index.stop_words).select(
-            "probe", self._empty_key(), before.alias("before"), each_term()
-        )
-        weighted = skew_join(asked, self.index.terms, "term", "inner").selectExpr(
+        counted = count_terms(probes, self.index.stop_words).withColumn("asker", digest(F.col("probe").cast("string")))
+        numbered_terms = F.expr("posexplode(arrays_zip(terms, tfs)) AS (place, counted)")
+        asked = counted.select("asker", "probe", self._empty_key(), before.alias("before"), numbered_terms)
+        # A probe's id may be its whole title, so only its first term carries it.
+        probe = "if(place = 0, probe, NULL) AS probe"
+        asked = asked.selectExpr("asker", probe, "key", "before", "counted.terms AS term", "counted.tfs AS tf")
+        weighted = skew_join(asked, self.index.terms, "term").selectExpr(
             "*", "tf * idf AS boost", "boost * peak AS cap", f"boost * {self._sure_share()} AS sure"
         )
+        steps = "sort_array(collect_list(if(df IS NULL, NULL, struct(df, term, boost, cap, sure)))) AS steps"
         backing = F.expr("slice(caps, int(array_position(steps.sure, array_max(steps.sure))), size(caps))")
         return (
-            weighted.groupBy("probe", "key", "before")
-            .agg(F.expr("sort_array(collect_list(struct(df, term, boost, cap, sure))) AS steps"))
+            weighted.groupBy("asker", "key", "before")
+            .agg(F.max("probe").alias("probe"), F.expr(steps))
+            .where(F.size("steps") > 0)
             .selectExpr("*", "steps.term AS terms", "steps.boost AS boosts", "steps.cap AS caps")
             .withColumn("floor", F.array_max("steps.sure") - _TIE_MARGIN)
             .withColumn("cutoff", F.least(F.col("floor") / self.quality, array_sum(backing)))
+            .drop("steps")
         )
 
     @staticmethod
@@ -147,10 +181,17 @@ class TitleSearch:
         return longer.withColumn("ask", digest(F.expr("concat_ws(' ', string(xxhash64(boosts)), terms, '/', key)")))
 
     @staticmethod
-    def _lengthen_holders(holders: DataFrame) -> DataFrame:
-        """Extend each key by every term of its holder. Holders of one ``shape`` score alike on a key."""
+    def _lengthen_holders(holders: DataFrame, further_terms: Column) -> DataFrame:
+        """Extend each key by every generated ``term``. Holders of one ``shape`` score alike on a key."""
         longer = {"key": F.concat_ws(" ", "term", "key"), "shape": F.concat_ws(" ", "tf", "shape")}
-        return holders.select("*", each_term()).withColumns(longer).drop("term", "tf")
+        extended = holders.select("*", further_terms).withColumns(longer)
+        return extended.withColumn("last", F.col("term")).drop("df", "term", "tf")
+
+    def _in_order_of_rarity(self, holders: DataFrame) -> DataFrame:
+        """The holders' terms, ``ordered`` as in a plan, since an ask extends its key by commoner terms only."""
+        postings = self.index.documents.join(holders, "doc_id", "left_semi").select("doc_id", each_term())
+        ordered = F.expr("sort_array(collect_list(struct(df, term, tf))) AS ordered")
+        return skew_join(postings, self.index.terms, "term").groupBy("doc_id").agg(ordered)
 
     def _answer(self, asks: DataFrame, grid: Grid) -> DataFrame:
         """Each ask with its best documents, merged from all its tiles.

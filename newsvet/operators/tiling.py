@@ -3,6 +3,10 @@
 A key's asks are dealt into *lanes* and its holders into *slices*; each lane meets each slice in one
 tile. If one side fits a single tile, cutting the other at most doubles the rows, however hot the
 key is, and the scores grow only with the rows. A key is *crowded* if neither side fits.
+
+A crowded key is lengthened, which may turn an ask with r further terms into 2^r. Beyond the first few
+terms, that is only done while those asks would cost less than the key's tiles. So however large
+the tables grow, an ask meets a number of holders that depends on the length of its headline alone.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from newsvet.operators.partitioning import skew_join
 from newsvet.scratch import materialize
 
 _MIN_GROUPS_PER_CORE = 4
+# Scoring an ask against a full tile costs about as much as shuffling this many longer asks.
+_FREE_OFFSPRING = 64
 
 
 @dataclass(frozen=True)
@@ -30,8 +36,19 @@ class Tiling:
     """A tile holds about this many asks and this many documents at most."""
     rows_per_group: int = 50_000
     """Tiles are scored in groups of about this many rows."""
-    max_key_terms: int = 4
-    """A key of this many terms is cut along both sides and never counts as crowded."""
+    eager_key_terms: int = 3
+    """Up to this many terms, a key is crowded whenever neither of its sides fits a tile."""
+    crowd: int | None = None
+    """Any key with more than this on both sides, by default ``side``, is crowded if lengthening it pays."""
+    max_terms: int = 256
+    """Each key of a headline carries all its terms, so a longer one is scored by its postings instead."""
+
+    def is_crowded(self, key_terms: int) -> str:
+        """SQL over a key's ``n_asks`` and ``n_holders``, and the asks that each could become (``offspring``)."""
+        limit = f"{self.crowd or self.side} * greatest(1, offspring / {_FREE_OFFSPRING})"
+        if key_terms <= self.eager_key_terms:
+            limit = f"least({self.side}, {limit})"
+        return f"least(n_asks, n_holders) > {limit}"
 
 
 class Grid:
@@ -44,14 +61,16 @@ class Grid:
 
     def __init__(self, asks: DataFrame, holders: DataFrame, tiling: Tiling, key_terms: int):
         side = tiling.side
-        sides = asks.select("key", "ask").distinct().unionByName(holders.select("key"), allowMissingColumns=True)
-        sizes = sides.groupBy("key").agg(F.expr("count(ask) AS n_asks"), F.expr("count_if(ask IS NULL) AS n_holders"))
+        distinct = asks.selectExpr("key", "ask", f"pow(2, size(terms) - {key_terms}) AS offspring").distinct()
+        sides = distinct.unionByName(holders.select("key"), allowMissingColumns=True)
+        counts = "count(ask) AS n_asks", "count_if(ask IS NULL) AS n_holders", "avg(offspring) AS offspring"
+        sizes = sides.groupBy("key").agg(*map(F.expr, counts))
         keys = sizes.where("least(n_asks, n_holders) > 0").selectExpr(
             "key",
-            f"least(n_asks, n_holders) > {side} AND {key_terms < tiling.max_key_terms} AS crowded",
+            f"{tiling.is_crowded(key_terms)} AS crowded",
             f"int(ceil(n_asks / {side})) AS lanes",
             f"if(crowded, 1, int(ceil(n_holders / {side}))) AS slices",
-            f"n_asks * slices + if(crowded, {side}, n_holders) * lanes AS n_rows",
+            f"n_asks * slices + if(crowded, least({side}, n_holders), n_holders) * lanes AS n_rows",
         )
         self._keys = materialize(keys)
         self._asks = asks

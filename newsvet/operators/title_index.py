@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.functions import bm25
 from newsvet.functions.arrays import pinned, run_lengths
-from newsvet.functions.text import title_terms, without_stop_words
+from newsvet.functions.text import title_terms
 from newsvet.operators.partitioning import skew_join
+from newsvet.operators.stop_words import StopWords
 from newsvet.scratch import materialize
 
 
-def count_terms(headlines: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
+def count_terms(headlines: DataFrame, stop_words: StopWords | None = None) -> DataFrame:
     """Add the title's distinct sorted ``terms``, their counts ``tfs``, and the sum of those, ``dl``."""
-    words = F.sort_array(without_stop_words(title_terms("title"), stop_words))
+    split = headlines.withColumn("_terms", title_terms("title"))
+    kept = stop_words.remove(split, "_terms", "_terms") if stop_words else split
     counted = {"terms": F.array_distinct("_words"), "tfs": run_lengths("_words"), "dl": F.size("_words")}
-    return headlines.withColumn("_words", pinned(words)).withColumns(counted).drop("_words")
+    return kept.withColumn("_words", pinned(F.sort_array("_terms"))).withColumns(counted).drop("_terms", "_words")
 
 
 def each_term() -> Column:
@@ -32,12 +34,20 @@ def invert(documents: DataFrame) -> DataFrame:
     return documents.select(each_term(), "doc_id", "seq", "dl")
 
 
-def term_statistics(postings: DataFrame, n_documents: Column | int, *more: Column) -> DataFrame:
-    """Per term, the documents holding it (``df``), its occurrences (``total_tf``), ``more``, and its ``idf``."""
-    counts = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"), *more)
+def term_statistics(postings: DataFrame, n_documents: Column | int) -> DataFrame:
+    """Per term, the documents holding it (``df``), its occurrences (``total_tf``) and its ``idf``."""
+    counts = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
     return counts.withColumn("idf", bm25.idf(F.col("df"), n_documents))
 
 
+def _share_bounds(postings: DataFrame, avgdl: float, copies: Column | int = 1) -> DataFrame:
+    """Each term's ``df``, ``peak`` and ``total_share``, where a posting stands for ``copies`` documents."""
+    share = bm25.saturation(F.col("tf"), F.col("dl"), avgdl)
+    return postings.groupBy("term").agg(
+        F.sum(F.lit(copies)).alias("df"), F.max(share).alias("peak"), F.sum(share * copies).alias("total_share")
+    )
+
+
 @dataclass(frozen=True)
 class TitleIndex:
     """A snapshot of the documents that have terms, and the statistics that BM25 needs of them.
@@ -51,10 +61,11 @@ class TitleIndex:
     terms: DataFrame
     n_documents: int
     avgdl: float
-    stop_words: Collection[str] = ()
+    max_dl: int
+    stop_words: StopWords | None = None
 
     @classmethod
-    def build(cls, articles: DataFrame, stop_words: Collection[str] = (), keep: Sequence[str] = ()) -> TitleIndex:
+    def build(cls, articles: DataFrame, stop_words: StopWords | None = None, keep: Sequence[str] = ()) -> TitleIndex:
         """Index articles by title, with the columns to ``keep``. ``stop_words`` are never counted."""
         # Titles are a small part of a store's files, so those say little about how to split the work.
         titles = articles.select("doc_id", "seq", "title", *keep).repartition("doc_id")
@@ -72,13 +83,42 @@ class TitleIndex:
         return cls.from_postings(spark.read.parquet(path))
 
     @classmethod
-    def _of_documents(cls, documents: DataFrame, stop_words: Collection[str] = ()) -> TitleIndex:
+    def from_holdings(cls, documents: DataFrame, holdings: DataFrame) -> TitleIndex:
+        """Take the statistics from rows that count, in ``n``, the documents with a ``term``, ``tf`` and ``dl``.
+
+        Rows of the same kind add up, and those of the null term count all documents.
+        """
+        held = holdings.groupBy("term", "tf", "dl").agg(F.sum("n").alias("n")).where("n > 0")
+        totals = "coalesce(sum(n), 0)", "coalesce(sum(n * dl) / sum(n), 1D)", "coalesce(max(dl), 0)"
+        n_documents, avgdl, max_dl = held.where(F.isnull("term")).selectExpr(*totals).first()
+        terms = _share_bounds(held.where(F.isnotnull("term")), avgdl, F.col("n"))
+        return cls(documents, terms.withColumn("idf", bm25.idf(F.col("df"), n_documents)), n_documents, avgdl, max_dl)
+
+    @classmethod
+    def _of_documents(cls, documents: DataFrame, stop_words: StopWords | None = None) -> TitleIndex:
         documents = materialize(documents.where("dl > 0"))
-        n_documents, avgdl = documents.selectExpr("count(*)", "coalesce(avg(dl), 1D)").first()
-        postings = invert(documents).withColumn("share", bm25.saturation(F.col("tf"), F.col("dl"), avgdl))
-        bounds = F.max("share").alias("peak"), F.sum("share").alias("total_share")
-        terms = materialize(term_statistics(postings, n_documents, *bounds))
-        return cls(documents, terms, n_documents, avgdl, stop_words)
+        totals = "count(*)", "coalesce(avg(dl), 1D)", "coalesce(max(dl), 0)"
+        n_documents, avgdl, max_dl = documents.selectExpr(*totals).first()
+        terms = _share_bounds(invert(documents), avgdl).withColumn("idf", bm25.idf(F.col("df"), n_documents))
+        return cls(documents, materialize(terms), n_documents, avgdl, max_dl, stop_words)
+
+    def with_uncounted(self, articles: DataFrame) -> TitleIndex:
+        """Make further articles findable without letting them change any statistic, and so any score.
+
+        One that the index already has under the same id and terms is passed over. Only a search among
+        earlier documents may use the result, since ``total_share`` leaves the new ones out.
+        """
+        counted = count_terms(articles, self.stop_words).where("dl > 0").select(*self.documents.columns)
+        new = materialize(counted.join(self.documents, ["doc_id", "terms", "tfs"], "left_anti"))
+        peaks = _share_bounds(invert(new), self.avgdl, F.lit(0))
+        merged = self.terms.drop("idf").unionByName(peaks).groupBy("term")
+        terms = merged.agg(*map(F.expr, ("sum(df) AS df", "max(peak) AS peak", "sum(total_share) AS total_share")))
+        return replace(
+            self,
+            documents=self.documents.unionByName(new),
+            terms=terms.withColumn("idf", bm25.idf(F.col("df"), self.n_documents)),
+            max_dl=max(self.max_dl, new.agg(F.max("dl")).first()[0] or 0),
+        )
 
     def postings(self) -> DataFrame:
         """One row per term and document, with the ``weight`` that the term adds to a score."""

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
 
@@ -18,19 +19,27 @@ def terms(title: str | None) -> list[str]:
 
 
 class PlainSearch:
-    def __init__(self, documents: list[Document]):
+    """The ``uncounted`` documents can be found, but have no part in the statistics."""
+
+    def __init__(self, documents: list[Document], uncounted: Sequence[Document] = ()):
         self._counts = {document: Counter(terms(document.title)) for document in documents if terms(document.title)}
         self._df = Counter(term for counts in self._counts.values() for term in counts)
         self._avgdl = sum(counts.total() for counts in self._counts.values()) / len(self._counts)
+        self._n_documents = len(self._counts)
+        self._counts |= {document: Counter(terms(document.title)) for document in uncounted}
+
+    def _weight(self, term: str, counts: Counter, length: int) -> float:
+        idf = math.log(1 + (self._n_documents - self._df[term] + 0.5) / (self._df[term] + 0.5))
+        return idf * counts[term] * 2.2 / (counts[term] + 1.2 * (0.25 + 0.75 * length / self._avgdl))
 
-    def _weight(self, term: str, counts: Counter) -> float:
-        idf = math.log(1 + (len(self._counts) - self._df[term] + 0.5) / (self._df[term] + 0.5))
-        return idf * counts[term] * 2.2 / (counts[term] + 1.2 * (0.25 + 0.75 * counts.total() / self._avgdl))
+    def _score(self, asked: list[str], counts: Counter) -> float:
+        length = counts.total()
+        return sum(self._weight(term, counts, length) for term in asked if term in counts)
 
     def hits(self, title: str | None) -> list[tuple[Document, float]]:
         asked = terms(title)
         scored = [
-            (document, sum(self._weight(term, counts) for term in asked if term in counts))
+            (document, self._score(asked, counts))
             for document, counts in self._counts.items()
             if not counts.keys().isdisjoint(asked)
         ]

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newsvet.kernels import tiles
+from newsvet.operators.matching import nearly_best_hits, search_titles
 from newsvet.operators.search import TitleSearch
 from newsvet.operators.tiling import Tiling
 from newsvet.operators.title_index import TitleIndex
@@ -16,8 +17,9 @@ from tests.support import frame, rows_of
 
 DOCUMENT_SCHEMA = "doc_id string, seq bigint, title string, shelf string"
 
-CROWDED_KEYS = Tiling(side=6, rows_per_group=50, max_key_terms=3)
-CUT_BOTH_WAYS = Tiling(side=6, max_key_terms=1)
+CROWDED_KEYS = Tiling(side=6, rows_per_group=50)
+CUT_BOTH_WAYS = Tiling(side=6, eager_key_terms=0, crowd=10**6)
+MANY_LONG = Tiling(max_terms=3)
 
 SEARCHES = {
     "best": {},
@@ -28,6 +30,8 @@ SEARCHES = {
     "scoped, crowded": {"k": 2, "scope": "shelf", "tiling": CROWDED_KEYS},
     "past": {"scope": "shelf", "earlier_only": True},
     "past, crowded": {"scope": "shelf", "earlier_only": True, "tiling": CROWDED_KEYS},
+    "three, many long": {"k": 3, "tiling": MANY_LONG},
+    "past, many long": {"scope": "shelf", "earlier_only": True, "tiling": MANY_LONG},
     "relaxed": {"quality": 0.6},
     "relaxed, crowded": {"quality": 0.6, "tiling": CROWDED_KEYS},
 }
@@ -78,7 +82,9 @@ def _expected(k, sees=lambda probe, document: True):
     return sorted(ranked)
 
 
-@pytest.mark.parametrize("name", ["best", "all", "best, crowded", "ten, crowded", "three, cut both ways"])
+@pytest.mark.parametrize(
+    "name", ["best", "all", "best, crowded", "ten, crowded", "three, cut both ways", "three, many long"]
+)
 def test_hits_are_those_of_scoring_every_pair(found, name):
     assert found[name] == _expected(SEARCHES[name].get("k", 1))
 
@@ -87,19 +93,44 @@ def test_a_scoped_search_sees_only_the_documents_of_its_scope(found):
     assert found["scoped, crowded"] == _expected(2, lambda probe, seen: seen.shelf == probe.shelf)
 
 
-@pytest.mark.parametrize("name", ["past", "past, crowded"])
+@pytest.mark.parametrize("name", ["past", "past, crowded", "past, many long"])
 def test_a_search_of_the_past_sees_only_earlier_documents(found, name):
     assert found[name] == _expected(1, lambda probe, seen: seen.shelf == probe.shelf and seen.seq < probe.seq)
 
 
-@pytest.mark.parametrize("arguments", [{"k": 3}, {"earlier_only": True}], ids=["top", "earlier"])
-def test_the_work_on_copies_of_a_hot_headline_grows_only_with_their_number(spark, monkeypatch, arguments):
-    n_copies, n_terms, scored = 3_000, 7, spark.sparkContext.accumulator(0)
+@pytest.fixture
+def scored(spark, monkeypatch):
+    """Counts the pairs that are scored in tiles."""
+    pairs = spark.sparkContext.accumulator(0)
 
     def counting_scores(asks, holders, pick, score_tiles=tiles.score_tiles):
-        return score_tiles(asks, holders, lambda scores, widths: scored.add(len(scores)) or pick(scores, widths))
+        return score_tiles(asks, holders, lambda scores, widths: pairs.add(len(scores)) or pick(scores, widths))
 
     monkeypatch.setattr("newsvet.operators.tiling.score_tiles", counting_scores)
+    return pairs
+
+
+def test_on_common_words_the_approximate_search_scores_far_fewer_pairs(spark, scored):
+    draw = random.Random(3)
+    titles = [" ".join(f"w{n}" for n in draw.sample(range(300), 7)) for _ in range(10_000)]
+    articles = frame(spark, DOCUMENT_SCHEMA, [Document(f"d{n}", n, title) for n, title in enumerate(titles[::2])])
+    headlines = frame(spark, "title string", [(title,) for title in titles[1::2]])
+    best = dict(rows_of(search_titles(headlines, articles, 1), "title", "score"))
+    exact_pairs, scored.value = scored.value, 0
+    nearly = dict(rows_of(nearly_best_hits(headlines, articles), "title", "score"))
+    assert all(0.9 * score <= nearly[title] <= score + 1e-9 for title, score in best.items())
+    assert 0 < scored.value < exact_pairs / 5
+
+
+def test_keys_are_lengthened_at_any_depth_unless_that_would_cost_more_than_their_tiles(spark):
+    keys = [(10**6, 10**6, 2.0**4), (10**6, 2_000, 2.0**4), (10**6, 10**6, 2.0**40)]
+    sizes = frame(spark, "n_asks bigint, n_holders bigint, offspring double", keys)
+    assert [row[0] for row in sizes.selectExpr(Tiling().is_crowded(key_terms=9)).collect()] == [True, False, False]
+
+
+@pytest.mark.parametrize("arguments", [{"k": 3}, {"earlier_only": True}], ids=["top", "earlier"])
+def test_the_work_on_copies_of_a_hot_headline_grows_only_with_their_number(spark, scored, arguments):
+    n_copies, n_terms = 3_000, 7
     title = f"concat('a b c d e f ', if(id < {n_copies // 2}, '', string(id))) AS title"
     copies = spark.range(n_copies).selectExpr("string(id) AS doc_id", "id AS seq", "id AS before", title)
     hits = TitleSearch(TitleIndex.build(copies), tiling=Tiling(side=50), **arguments).hits(copies, "seq")
@@ -119,7 +150,7 @@ def test_a_relaxed_search_keeps_its_promise_and_reports_full_scores(found, name)
 
 
 def test_every_word_of_a_pasted_text_counts(spark):
-    words = [f"w{n}" for n in range(1_500)]
+    words = [f"w{n}" for n in range(20_000)]
     documents = [Document("most", 1, " ".join(words[:-1] + ["other"])), Document("all", 2, " ".join(words))]
     index = TitleIndex.build(frame(spark, DOCUMENT_SCHEMA, documents))
     hits = TitleSearch(index, 2).hits(frame(spark, "n int, title string", [(0, documents[1].title)]), "n")
