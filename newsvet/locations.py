@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def scanned_names(scan: DataFrame) -> list[str]:
-    """The names of a scan's files, fetched at once; ``inputFiles`` makes two JVM calls for each."""
-    listed = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
-    return [uri.rpartition("/")[2] for uri in listed.split("\n") if uri]
+def file_name(uri: str = "_metadata.file_path") -> Column:
+    """The last part of a URI without its escapes; by default the name of the file that a row was read from."""
+    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
+
+
+def scanned_names(scan: DataFrame) -> DataFrame:
+    """The ``name`` of each of a scan's files, even an empty one. The listing never leaves the JVM."""
+    spark = scan.sparkSession
+    listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(uris, spark).select(file_name("value").alias("name"))
 
 
 def scanned_bytes(scan: DataFrame) -> int:
@@ -30,7 +40,9 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     @property
     def uri(self) -> str:
@@ -59,14 +71,24 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small file; fails if it exists."""
-        stream = self._files.create(self._path, False)
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Create a small file; fails if it exists, unless told to ``overwrite`` it."""
+        stream = self._files.create(self._path, overwrite)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
+    def rename_to(self, target: Location) -> bool:
+        """Give this folder another name in one step. If that name is taken, nothing changes and this is false."""
+        if target.exists():
+            return False
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self.path} to {target.path}.")
+        # Hadoop moves a folder *into* one that another writer has created since the check.
+        stray = target / self._path.getName()
+        return not (stray.exists() and stray.rename_to(self))
+
     def session_child(self, prefix: str) -> Location:
         """Make a uniquely named folder in this one, which goes away when the application ends."""
         child = (self / f"{prefix}-{uuid.uuid4().hex}").make_folder()
@@ -82,14 +104,58 @@ class Location:
         finally:
             self._files.delete(child._path, True)
 
+    def draft(self) -> AbstractContextManager[Location]:
+        """A temporary child that Spark's readers pass over, to be filled and then renamed."""
+        return self.temporary_child("_draft")
+
     @contextmanager
     def committed_child(self, name: str) -> Iterator[Location]:
         """Fill a hidden folder, and give it ``name`` in one rename if the block succeeds.
 
         Readers see all of the new folder or nothing, and an existing folder is never touched.
         """
-        with (self / "_drafts").temporary_child("draft") as draft:
+        with self.draft() as draft:
             yield draft
-            target = self / name
-            if target.exists() or not self._files.rename(draft._path, target._path):
-                raise OSError(f"Could not commit {target.path}; is another job writing there?")
+            if not draft.rename_to(self / name):
+                raise FileExistsError(f"Another job has written {self.path}/{name}.")
+
+
+class NumberedFolders:
+    """Folders ``<prefix>000001`` and so on, without gaps. Each number goes to exactly one writer.
+
+    The name of an empty folder in ``_last`` points at or near the highest number, so finding that
+    takes the same few calls however many folders there are, and also after early ones were deleted.
+    """
+
+    def __init__(self, parent: Location, prefix: str):
+        self.parent = parent
+        self._prefix = prefix
+        self._pointers = parent / "_last"
+
+    def __getitem__(self, number: int) -> Location:
+        return self.parent / f"{self._prefix}{number:06d}"
+
+    def last(self) -> int:
+        """The highest number, or 0 if there is no folder yet."""
+        number = self._highest(self._pointers) or self._highest(self.parent)
+        while self[number + 1].exists():
+            number += 1
+        return number
+
+    def commit(self, draft: Location, number: int) -> bool:
+        """Make ``draft`` the folder of that number, unless another writer was faster."""
+        if not draft.rename_to(self[number]):
+            return False
+        # The pointer is only a hint, so losing a race for it does no harm.
+        with suppress(OSError, Py4JJavaError):
+            noted = self._highest(self._pointers)
+            old, new = (self._pointers / f"{self._prefix}{n}" for n in (noted, number))
+            if not noted:
+                new.make_folder()
+            elif noted < number:
+                old.rename_to(new)
+        return True
+
+    def _highest(self, folder: Location) -> int:
+        names = (name for name in folder.child_names() if name.startswith(self._prefix))
+        return max((int(name.removeprefix(self._prefix)) for name in names), default=0)

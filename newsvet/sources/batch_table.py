@@ -5,17 +5,22 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsvet.locations import Location
+from newsvet.locations import Location, NumberedFolders, scanned_bytes
 from newsvet.sources.outputs import Output, read_folders
 
-_PREFIX = "batch="
+# Every so many folders are merged into one, and so on upwards, unless they are large anyway.
+_MERGED_AT_ONCE = 32
+_MAX_MERGED_BYTES = 8 * 1024**3
+
+_FOLLOWED = "followed"
 
 
 def new_feed() -> str:
@@ -25,7 +30,7 @@ def new_feed() -> str:
 
 @dataclass(frozen=True)
 class Batch:
-    """A batch's identity. Numbers restart with every new checkpoint, so the feed is part of it."""
+    """A batch's identity. Numbers rise within a feed and restart with every new checkpoint."""
 
     feed: str
     number: int = 0
@@ -35,11 +40,6 @@ class Batch:
         """The only batch of a job that is not a stream."""
         return cls(new_feed())
 
-    @classmethod
-    def parse(cls, name: str) -> Batch:
-        feed, number = name.rsplit(".", 1)
-        return cls(feed, int(number))
-
     def __str__(self) -> str:
         return f"{self.feed}.{self.number}"
 
@@ -47,65 +47,150 @@ class Batch:
         """An id that no other feed uses and that a replay of the same message repeats."""
         return F.concat_ws("-", F.lit(self.feed), seq)
 
+    def wrote_row(self) -> Column:
+        return (F.col("feed") == self.feed) & (F.col("batch_id") == self.number)
+
+
+class _Head(NamedTuple):
+    """The number of stored batches, and for each feed its last batch's number and position."""
+
+    end: int
+    feeds: dict[str, list[int]]
+
+    def last_of(self, feed: str) -> list[int]:
+        return self.feeds.get(feed, [-1, 0])
+
+    def holds(self, batch: Batch) -> bool:
+        return batch.number <= self.last_of(batch.feed)[0]
+
 
 class BatchTable:
-    """One folder per batch, which appears whole or not at all. Rows gain ``feed`` and ``batch_id``."""
+    """One folder per batch, which appears whole or not at all. Rows gain ``feed`` and ``batch_id``.
+
+    A batch's *position* is its place, from 1, in the order of storing. The last folder says what the
+    table holds, and runs of small folders are merged as they fill up, so neither appending nor
+    opening the table takes longer as it ages. Any number of jobs may append at the same time.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: bool = True):
         self._spark = spark
-        self._folder = Location(spark, path)
+        self._batches = NumberedFolders(Location(spark, path), "batch-")
+        self._merged = self._batches.parent / "_merged"
         self._compacted = Output(spark, f"{path}/_compacted")
+        self._columns = schema
         self._schema = StructType.fromDDL(f"{schema}, feed string, batch_id bigint")
+        self._merges = merge
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> BatchTable:
+        """An existing table, with the columns of its last batch."""
+        batches = NumberedFolders(Location(spark, path), "batch-")
+        if not batches.last():
+            raise FileNotFoundError(f"No batch has been stored in {path}.")
+        return cls(spark, path, json.loads((batches[batches.last()] / "_table.json").read_text())["columns"])
+
+    def end(self) -> int:
+        """The position of the last batch, or 0."""
+        return self._batches.last()
+
+    def feeds(self) -> list[str]:
+        """The feeds that have written, in the order of their first batches."""
+        return list(self._head().feeds)
 
     def holds(self, batch: Batch) -> bool:
-        if (self._folder / f"{_PREFIX}{batch}").exists():
-            return True
-        return batch.number <= self._covered(self._compacted.current()).get(batch.feed, -1)
+        return self._head().holds(batch)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Store the batch, unless an earlier attempt did. A failed write leaves nothing behind."""
-        if self.holds(batch):
+        head = self._head()
+        if head.holds(batch):
             return
-        stamped = rows.withColumns({"feed": F.lit(batch.feed), "batch_id": F.lit(batch.number)})
-        with self._folder.committed_child(f"{_PREFIX}{batch}") as draft:
-            stamped.to(self._schema).write.parquet(draft.path)
+        with self._batches.parent.draft() as draft:
+            self._write(rows, batch, draft)
+            while not head.holds(batch) and not self._commit(draft, batch, head):
+                head = self._head()
+
+    def append_next(self, make_rows: Callable[[int], DataFrame], batch: Batch) -> None:
+        """Like ``append``, for rows that depend on the table's ``end``. They are made again if that moves."""
+        while not (head := self._head()).holds(batch):
+            self._try_append(make_rows(head.end), batch, head)
+
+    def follow(self, through: int, derive: Callable[[int, int], DataFrame]) -> None:
+        """Append what ``derive(after, through)`` makes of those batches of another table that are new here."""
+        batch = Batch(_FOLLOWED, through)
+        while through and not (head := self._head()).holds(batch):
+            self._try_append(derive(max(0, head.last_of(_FOLLOWED)[0]), through), batch, head)
+
+    def followed(self) -> int:
+        """The other table's position up to which ``follow`` has come; also the ``batch_id`` of its last rows."""
+        return max(0, self._head().last_of(_FOLLOWED)[0])
 
     def read(self, without: Batch | None = None) -> DataFrame:
         """All rows. A batch that reads what it writes passes itself, to see the same on a replay."""
-        base = self._compacted.current()
-        return self._read(base, [batch for batch in self._batches_after(base) if batch != without])
+        rows = self.read_between(0, self.end())
+        return rows.where(~without.wrote_row()) if without else rows
 
-    def feeds(self) -> list[str]:
-        """The feeds that have written, oldest first."""
-        base = self._compacted.current()
-        return sorted({*self._covered(base), *(batch.feed for batch in self._batches_after(base))})
+    def read_between(self, after: int, through: int) -> DataFrame:
+        """The rows of the batches whose position is above ``after`` and at most ``through``."""
+        base = None if after else self._compacted.current()
+        if base and (covered := int((base / "_covered").read_text())) <= through:
+            return read_folders(self._spark, [base.path, *self._folders(covered, through)], self._schema)
+        return read_folders(self._spark, list(self._folders(after, through)), self._schema)
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        return self._read(None, [batch])
+        number, position = self._head().last_of(batch.feed)
+        if number != batch.number:
+            return self.read().where(batch.wrote_row())
+        return read_folders(self._spark, [self._batches[position].path], self._schema)
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Let one table, which ``reduce`` may shrink, stand in for all batches so far."""
+        end = self.end()
+        rows = self.read_between(0, end)
+        with self._compacted.replace() as version:
+            (reduce(rows) if reduce else rows).to(self._schema).write.parquet(version.path)
+            (version / "_covered").write_text(str(end))
 
-    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Let one reduced table stand in for all batches so far, so that reads stay short.
+    def _head(self) -> _Head:
+        end = self.end()
+        return _Head(end, json.loads((self._batches[end] / "_table.json").read_text())["feeds"] if end else {})
 
-        The batches' folders are no longer read and can be left to a retention policy.
-        """
-        base = self._compacted.current()
-        batches, covered = self._batches_after(base), self._covered(base)
-        for batch in batches:
-            covered[batch.feed] = max(batch.number, covered.get(batch.feed, -1))
-        with self._compacted.replace() as version:
-            reduce(self._read(base, batches)).to(self._schema).write.parquet(version.path)
-            (version / "_covered.json").write_text(json.dumps(covered))
-
-    @staticmethod
-    def _covered(base: Location | None) -> dict[str, int]:
-        """The last batch number of each feed that a compacted table includes."""
-        return json.loads((base / "_covered.json").read_text()) if base else {}
-
-    def _batches_after(self, base: Location | None) -> list[Batch]:
-        covered = self._covered(base)
-        names = (name.removeprefix(_PREFIX) for name in self._folder.child_names() if name.startswith(_PREFIX))
-        return [batch for batch in map(Batch.parse, names) if batch.number > covered.get(batch.feed, -1)]
-
-    def _read(self, base: Location | None, batches: list[Batch]) -> DataFrame:
-        paths = [f"{self._folder.path}/{_PREFIX}{batch}" for batch in batches]
-        return read_folders(self._spark, [base.path, *paths] if base else paths, self._schema)
+    def _write(self, rows: DataFrame, batch: Batch, draft: Location) -> None:
+        stamped = rows.withColumns({"feed": F.lit(batch.feed), "batch_id": F.lit(batch.number)})
+        stamped.to(self._schema).write.parquet(draft.path)
+
+    def _try_append(self, rows: DataFrame, batch: Batch, head: _Head) -> None:
+        with self._batches.parent.draft() as draft:
+            self._write(rows, batch, draft)
+            self._commit(draft, batch, head)
+
+    def _commit(self, draft: Location, batch: Batch, head: _Head) -> bool:
+        position = head.end + 1
+        state = {"columns": self._columns, "feeds": {**head.feeds, batch.feed: [batch.number, position]}}
+        (draft / "_table.json").write_text(json.dumps(state), overwrite=True)
+        committed = self._batches.commit(draft, position)
+        if committed and self._merges and position % _MERGED_AT_ONCE == 0:
+            self._merge(position - max(_run_lengths(0, position)), position)
+        return committed
+
+    def _merge(self, after: int, through: int) -> None:
+        rows = read_folders(self._spark, list(self._folders(after, through)), self._schema)
+        if scanned_bytes(rows) <= _MAX_MERGED_BYTES:
+            with self._merged.committed_child(f"{after + 1}-{through}") as draft:
+                rows.hint("rebalance").write.parquet(draft.path)
+
+    def _folders(self, after: int, through: int) -> Iterator[str]:
+        """The fewest folders that hold the batches between the positions."""
+        while through > after:
+            merged = {n: self._merged / f"{through - n + 1}-{through}" for n in _run_lengths(after, through)}
+            length = max((n for n, folder in merged.items() if folder.exists()), default=1)
+            yield merged.get(length, self._batches[through]).path
+            through -= length
+
+
+def _run_lengths(after: int, through: int) -> Iterator[int]:
+    """The lengths of the runs of batches that end at ``through`` and may have been merged."""
+    length = _MERGED_AT_ONCE
+    while through % length == 0 and through - length >= after:
+        yield length
+        length *= _MERGED_AT_ONCE

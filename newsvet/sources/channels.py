@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.locations import Location
+from newsvet.operators.ordering import with_position
 from newsvet.operators.partitioning import spread
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.outputs import read_folders
@@ -26,6 +27,9 @@ Position = str | int
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _BATCH_MESSAGES_PER_CORE = 2_000_000
 
+# The library publishes into this folder of a file channel. Other senders put their files beside it.
+_PUBLISHED = "published"
+
 _KAFKA_PARTITION_BITS = 16
 _KAFKA_SCHEME = "kafka://"
 
@@ -46,7 +50,10 @@ class Channel(Source, Protocol):
     """A source that can also be published to."""
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
-        """Send ``seq``, ``sent_at``, ``key`` and ``value``; further columns travel beside them."""
+        """Send ``sent_at``, ``key`` and ``value`` in the order of ``seq``; further columns travel beside them.
+
+        The channel gives each message a ``seq`` of its own, above those of all earlier messages.
+        """
 
 
 @dataclass(frozen=True)
@@ -88,7 +95,17 @@ class FileChannel:
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Add the batch's messages all at once, and only once however often it is replayed."""
-        BatchTable(self.spark, self.path, messages.schema.toNullable().toDDL()).append(messages, batch)
+        columns = messages.withColumn("seq", F.lit(0).cast("bigint")).schema.toNullable().toDDL()
+        published = BatchTable(self.spark, f"{self.path}/{_PUBLISHED}", columns, merge=False)
+
+        def numbered(end: int) -> DataFrame:
+            names = Location(self.spark, self.path).child_names()
+            dropped_in = [f"{self.path}/{name}" for name in names if name != _PUBLISHED and name[0] not in "._"]
+            latest = published.read_between(max(0, end - 1), end).select("seq")
+            last = latest.union(read_folders(self.spark, dropped_in, "seq bigint")).agg(F.max("seq")).first()[0]
+            return with_position(messages, ["seq"], "seq", 0 if last is None else last + 1)
+
+        published.append_next(numbered, batch)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -136,7 +153,8 @@ class KafkaChannel:
         return from_kafka_records(reader.options(**self._options()).load())
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
-        to_kafka_records(messages).write.format("kafka").options(topic=self.topic, **self._options()).save()
+        in_order = messages.repartitionByRange("key").sortWithinPartitions("seq")
+        to_kafka_records(in_order).write.format("kafka").options(topic=self.topic, **self._options()).save()
 
 
 def open_channel(spark: SparkSession, location: str) -> Channel:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,10 @@ from newsvet.sources.batch_table import Batch, BatchTable
 
 TIMEOUT_SECONDS = 10
 
+ENDPOINT_VARIABLE = "FACTCHECK_ENDPOINT"
+# A key on the command line would show up in process lists and in Spark's logs.
+API_KEY_VARIABLE = "FACTCHECK_API_KEY"
+
 # Asks about one headline and returns the HTTP status and body, or raises.
 Ask = Callable[[str], tuple[int, str]]
 
@@ -29,7 +34,7 @@ def recorded_replies(responses: DataFrame) -> FactCheckSource:
     """A source that answers with the last reply recorded for a headline."""
 
     def answer(headlines: DataFrame) -> DataFrame:
-        return current_replies(responses).join(headlines, "title", "left_semi")
+        return current_replies(responses.join(headlines, "title", "left_semi"))
 
     return answer
 
@@ -50,6 +55,21 @@ def claim_search(
     return ask
 
 
+def configured_service() -> Ask:
+    """The claim search that the environment names. If it names none, every call fails as ``NoEndpoint``."""
+    if endpoint := os.environ.get(ENDPOINT_VARIABLE):
+        return claim_search(endpoint, os.environ.get(API_KEY_VARIABLE, ""))
+
+    # Defined in here so that it travels with the task, like the function that raises it.
+    class NoEndpoint(ConnectionError):
+        pass
+
+    def ask(title: str) -> tuple[int, str]:
+        raise NoEndpoint
+
+    return ask
+
+
 def fetch_replies(
     headlines: DataFrame, ask: Ask, *, tasks: int | None = None, threads: int = 8, first_id: int = 0
 ) -> DataFrame:
@@ -106,14 +126,12 @@ class RatingCache:
     def ratings(self, headlines: DataFrame, checker: FactCheckSource, batch: Batch) -> DataFrame:
         """The known ratings of distinct headlines, after asking about those that the cache lacks."""
         headlines = headlines.select("title")
+        known = materialize(self._answers.read(without=batch).join(headlines, "title", "left_semi"))
         if not self._lookups.holds(batch):
-            misses = materialize(headlines.join(self._among(headlines), "title", "left_anti"))
+            misses = materialize(headlines.join(known, "title", "left_anti"))
             self._lookups.append(misses.join(ask_ratings(misses, checker), "title", "left"), batch)
         self._answers.append(self._lookups.read_batch(batch).where(F.col("status") == HTTP_OK), batch)
-        return self._among(headlines)
-
-    def _among(self, headlines: DataFrame) -> DataFrame:
-        return self._answers.read().join(headlines, "title", "left_semi")
+        return known.unionByName(self._answers.read_batch(batch))
 
     def usage(self) -> DataFrame:
         """Per headline, whether it is ``cached`` and how many ``lookups`` it has cost."""

@@ -5,23 +5,28 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsvet.locations import Location, scanned_names
+from newsvet.locations import file_name, scanned_names
 from newsvet.operators.bulk import bulk_record, pair_lines, pair_split_lines
+from newsvet.sources.batch_table import Batch
 from newsvet.sources.channels import EARLIEST, LATEST, Position
 
 # A bulk file up to this size is paired up inside one row, which needs no shuffle.
 MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 DOCUMENTS_PER_BULK_FILE = 20_000
 
+# A stream numbers the files that have no number in their name from here on.
+_FIRST_UNNUMBERED = 2**62
+_FILES_PER_BATCH = 10_000
+
 _NUMBERED_NAME = r"^(-?[0-9]+)(\.[A-Za-z].*)?$"
 
 
 def _file_number(name: Column) -> Column:
-    return F.regexp_extract(name, _NUMBERED_NAME, 1).cast("bigint")
+    """The number of a file named like ``17.json``, else null."""
+    return F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint")
 
 
 def _in_natural_order(name: Column) -> Column:
@@ -30,12 +35,12 @@ def _in_natural_order(name: Column) -> Column:
     return F.struct(F.regexp_replace(padded, "0*([0-9]{12,})", "$1").alias("place"), name.alias("name"))
 
 
-def _file_id(name: Column, all_names: list[str]) -> Column:
+def _file_id(name: Column, all_names: DataFrame) -> Column:
     """The number of a file named like ``17.json`` if all are, else a struct holding its ``name``.
 
     Either way the ids sort in the files' natural order.
     """
-    numbered = all(re.match(_NUMBERED_NAME, listed) for listed in all_names)
+    numbered = all_names.where(F.isnull(_file_number(F.col("name")))).isEmpty()
     return (_file_number(name) if numbered else _in_natural_order(name)).alias("file_id")
 
 
@@ -47,20 +52,22 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     scan = spark.read.format("binaryFile").load(folder)
     names = scanned_names(scan)
-    files = scan.selectExpr("_metadata.file_name AS name", "string(content) AS body")
+    files = scan.select(file_name().alias("name"), F.col("content").cast("string").alias("body"))
     # Spark lists empty files but never scans them.
-    listed = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    empty = listed.join(files, "name", "left_anti").withColumn("body", F.lit(""))
+    empty = names.join(files, "name", "left_anti").withColumn("body", F.lit(""))
     return files.unionByName(empty).select(_file_id(F.col("name"), names), "body")
 
 
 def read_bulk_pairs(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
     """The paired lines of a folder of bulk files. A large file is shared out among many tasks."""
     whole = spark.read.text(folder, wholetext=True)
-    file_id = _file_id(F.col("_metadata.file_name"), scanned_names(whole))
+    return _pairs(whole, [folder], _file_id(file_name(), scanned_names(whole)), max_whole_bytes)
+
+
+def _pairs(whole: DataFrame, paths: list[str], file_id: Column, max_whole_bytes: int) -> DataFrame:
     is_large = F.col("_metadata.file_size") > max_whole_bytes
     pairs = pair_lines(whole.where(~is_large).select(file_id, F.col("value").alias("body")))
-    large = spark.read.text(folder, lineSep="\n").where(is_large)
+    large = whole.sparkSession.read.text(paths, lineSep="\n").where(is_large)
     if large.isEmpty():
         return pairs
     lines = large.select(file_id, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
@@ -68,24 +75,43 @@ def read_bulk_pairs(spark: SparkSession, folder: str, max_whole_bytes: int = MAX
 
 
 @dataclass(frozen=True)
-class NumberedFileSource:
-    """A folder that gains text files named like ``17.ndjson``, as a stream of ``file_id`` and ``body``."""
+class BulkFolder:
+    """A folder that gains bulk files of any name and size. The stream only names them; ``pairs`` reads them.
+
+    A file named like ``17.ndjson`` has that number as its ``file_id``. The others come after all such
+    files, in the order of their batches and, within a batch, in the natural order of their names.
+    """
 
     spark: SparkSession
     folder: str
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 
     def fix_position(self, start: Position) -> Position:
+        """A number is the first ``file_id`` to read. The end is fixed as a time, since not all files have one."""
         if start != LATEST:
             return start
-        names = Location(self.spark, self.folder).child_names()
-        numbers = [int(found[1]) for name in names if (found := re.match(_NUMBERED_NAME, name))]
-        return max(numbers) + 1 if numbers else EARLIEST
+        newest = self.spark.read.format("binaryFile").load(self.folder).agg(F.max(F.unix_micros("modificationTime")))
+        return f"{LATEST} {newest.first()[0] or 0}"
 
     def stream(self, start: Position = EARLIEST) -> DataFrame:
-        files = self.spark.readStream.text(self.folder, wholetext=True).select(
-            _file_number(F.col("_metadata.file_name")).alias("file_id"), F.col("value").alias("body")
-        )
-        return files if start == EARLIEST else files.where(F.col("file_id") >= int(start))
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        files = self.spark.readStream.load(self.folder, "binaryFile", schema, maxFilesPerTrigger=_FILES_PER_BATCH)
+        if isinstance(start, int):
+            files = files.where(F.coalesce(_file_number(F.substring_index("path", "/", -1)) >= start, F.lit(True)))
+        elif start != EARLIEST:
+            files = files.where(F.unix_micros("modificationTime") > int(start.removeprefix(LATEST)))
+        return files.select("path")
+
+    def pairs(self, arrived: DataFrame, batch: Batch) -> DataFrame:
+        """The paired lines of a batch's files, of which there are at most ``_FILES_PER_BATCH``."""
+        # If one name looks like a pattern, Spark's file stream repeats the other files of its batch.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in arrived.distinct().collect()]
+        whole = self.spark.read.text(paths, wholetext=True)
+        place = F.row_number().over(Window.orderBy(_in_natural_order(F.col("name"))))
+        number = F.coalesce(_file_number(F.col("name")), place + (_FIRST_UNNUMBERED + batch.number * _FILES_PER_BATCH))
+        numbers = scanned_names(whole).select("name", number.alias("file_id"))
+        by_name = _pairs(whole, paths, file_name().alias("file_id"), self.max_whole_bytes)
+        return by_name.withColumnRenamed("file_id", "name").join(F.broadcast(numbers), "name").drop("name")
 
 
 def bulk_records(documents: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from newsvet.locations import Location
+from newsvet.locations import Location, NumberedFolders
 from newsvet.scratch import scratch_scope
 
 _PREFIX = "version-"
@@ -31,15 +33,11 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._folder = Location(spark, path)
-
-    def _last_number(self) -> int:
-        names = self._folder.child_names()
-        return max((int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)), default=0)
+        self._versions = NumberedFolders(Location(spark, path), _PREFIX)
 
     def current(self) -> Location | None:
-        number = self._last_number()
-        return self._folder / f"{_PREFIX}{number:06d}" if number else None
+        number = self._versions.last()
+        return self._versions[number] if number else None
 
     @contextmanager
     def replace(self) -> Iterator[Location]:
@@ -47,15 +45,17 @@ class Output:
 
         Scratch tables that the block makes are freed when it ends.
         """
-        name = f"{_PREFIX}{self._last_number() + 1:06d}"
-        with scratch_scope(self._spark), self._folder.committed_child(name) as draft:
+        number = self._versions.last() + 1
+        with scratch_scope(self._spark), self._versions.parent.draft() as draft:
             yield draft
+            if not self._versions.commit(draft, number):
+                raise FileExistsError(f"Another run has written {self._versions[number].path} meanwhile.")
 
     def path(self, part: str) -> str:
         """Where a named part of the current output lies."""
         version = self.current()
         if version is None:
-            raise FileNotFoundError(f"No run has finished in {self._folder.path}.")
+            raise FileNotFoundError(f"No run has finished in {self._versions.parent.path}.")
         return f"{version.path}/{part}"
 
     def read(self, part: str) -> DataFrame:
@@ -67,21 +67,39 @@ class RunningTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
-        self._output = Output(spark, path)
+        self._versions = NumberedFolders(Location(spark, path), _PREFIX)
         self._schema = StructType.fromDDL(schema)
-
-    def exists(self) -> bool:
-        return self._output.current() is not None
+        self._turn = threading.Lock()
 
     def read(self) -> DataFrame:
-        version = self._output.current()
-        return read_folders(self._spark, [version.path] if version else [], self._schema)
+        return self._read(self._versions.last())
 
     def update(self, stamp: object, advance: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``advance(table)`` together with ``stamp``; repeating the last stamp does nothing."""
-        last = self._output.current()
-        if last and (last / "_stamp").read_text() == str(stamp):
-            return
-        with self._output.replace() as version:
-            advance(self.read()).to(self._schema).write.parquet(version.path)
-            (version / "_stamp").write_text(str(stamp))
+        while self._stamp(number := self._versions.last()) != str(stamp):
+            self._try_replace(number, str(stamp), advance)
+
+    def follow(self, ends: Sequence[Callable[[], int]], advance: Callable[..., DataFrame]) -> None:
+        """Bring the table up to the ``ends`` of the logs that it sums up.
+
+        ``advance`` gets the table, and for each log the positions ``(after, through)`` that are new.
+        """
+        # The lock only saves work. Between processes, the loser of a race starts again.
+        with self._turn:
+            while True:
+                number = self._versions.last()
+                after, through = self._stamp(number) or [0] * len(ends), [end() for end in ends]
+                if after == through or self._try_replace(number, through, advance, *zip(after, through)):
+                    return
+
+    def _read(self, number: int) -> DataFrame:
+        return read_folders(self._spark, [self._versions[number].path] if number else [], self._schema)
+
+    def _stamp(self, number: int) -> str | list[int] | None:
+        return json.loads((self._versions[number] / "_stamp").read_text()) if number else None
+
+    def _try_replace(self, number: int, stamp: str | list[int], advance: Callable[..., DataFrame], *more) -> bool:
+        with scratch_scope(self._spark), self._versions.parent.draft() as draft:
+            advance(self._read(number), *more).to(self._schema).write.parquet(draft.path)
+            (draft / "_stamp").write_text(json.dumps(stamp))
+            return self._versions.commit(draft, number + 1)

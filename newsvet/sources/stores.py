@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.functions.sequence import seq_in_era
-from newsvet.operators.ordering import latest_by_key
+from newsvet.functions.weights import dominant_topic
+from newsvet.operators.ordering import latest_by_key, with_position
 from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch, BatchTable
 
 _RATING_WRITES = (
     "doc_id string, title string, content string, fake_news_rating string, doc string, "
-    "seq bigint, part int, version bigint, written_at bigint"
+    "first_seq bigint, seq bigint, part int, version bigint, written_at bigint"
 )
 _TOPIC_RECORDS = (
     "doc_id string, seq bigint, title string, content string, bigrams string, "
@@ -26,11 +27,23 @@ _REFUSALS = "seq bigint, sent_at timestamp, value binary, job string, reason str
 _SEED = Batch("0")
 
 
+def was_seeded(feed: Column) -> Column:
+    """Whether a row of either store belongs to the contents that the store was started with."""
+    return feed == _SEED.feed
+
+
 def topics_store(spark: SparkSession, path: str) -> BatchTable:
     """The append-only table of articles with their word pairs and topic weights."""
     return BatchTable(spark, path, _TOPIC_RECORDS)
 
 
+def append_loaded_topics(store: BatchTable, documents: DataFrame, batch: Batch = _SEED) -> None:
+    """Add existing articles with their weights, once. The store never replaces an id that it holds."""
+    if not store.holds(batch):
+        unknown = {"seq": F.lit(None), "n_known": F.lit(None), "topic": dominant_topic("topic_distribution")}
+        store.append(documents.join(store.read(), "doc_id", "left_anti").withColumns(unknown), batch)
+
+
 def quarantine(spark: SparkSession, path: str) -> BatchTable:
     """The append-only table of messages that a job refused, with their original bytes."""
     return BatchTable(spark, path, _REFUSALS)
@@ -53,7 +66,11 @@ class RatingsStore:
         return self
 
     def exists(self) -> bool:
-        return bool(self._log.feeds())
+        return self.end() > 0
+
+    def end(self) -> int:
+        """The number of batches stored so far, by all jobs; see ``changes``."""
+        return self._log.end()
 
     def holds(self, batch: Batch) -> bool:
         return self._log.holds(batch)
@@ -61,32 +78,46 @@ class RatingsStore:
     def upsert(self, documents: DataFrame, batch: Batch) -> None:
         """Create or replace whole documents. A row's ``version`` is the number of writes it stands for.
 
-        ``part`` may order writes with the same ``seq``, and ``doc`` may hold further fields as JSON.
+        ``first_seq`` may name the first of them, ``part`` may order writes with the same ``seq``, and
+        ``doc`` may hold further fields as JSON.
         """
         self._append(documents, batch, written_at=time.time_ns())
 
     def _append(self, documents: DataFrame, batch: Batch, written_at: int) -> None:
-        optional = {"doc": F.lit(None).cast("string"), "part": F.lit(0)}
+        optional = {"doc": F.lit(None).cast("string"), "part": F.lit(0), "first_seq": F.col("seq")}
         missing = {name: default for name, default in optional.items() if name not in documents.columns}
         self._log.append(documents.withColumns({**missing, "written_at": F.lit(written_at)}), batch)
 
-    def read(self, only: DataFrame | None = None, without: Batch | None = None) -> DataFrame:
-        """The current documents, optionally ``only`` those with the given ``doc_id`` values."""
-        writes = self._log.read(without)
+    def read(self, only: DataFrame | None = None, through: int | None = None) -> DataFrame:
+        """The documents as they are, or as they were at an earlier ``end``; optionally ``only`` some ids.
+
+        ``first_write`` and ``last_write`` order the documents' writes across all feeds.
+        """
+        writes = self._log.read_between(0, self.end() if through is None else through)
         if only is not None:
             writes = writes.join(only.select("doc_id"), "doc_id", "left_semi")
+        era = F.array_position(F.split(F.lit(" ".join([_SEED.feed, *self._log.feeds()])), " "), F.col("feed"))
         # A batch holds a document once, so no key is hot, and both reductions share this shuffle.
         by_feed = _latest_by_feed(writes.repartition("doc_id"))
-        return latest_by_key(by_feed, ["doc_id"], ["written_at", "feed"], version=F.sum("version"))
+        totals = {"version": F.sum("version"), "first_write": F.min(seq_in_era(era, F.col("first_seq")))}
+        documents = latest_by_key(by_feed, ["doc_id"], ["written_at", "feed"], **totals)
+        return documents.withColumn("last_write", seq_in_era(era, F.col("seq"), F.col("part")))
+
+    def changes(self, after: int, through: int) -> DataFrame:
+        """What happened between two ``end`` values: documents written with ``sign`` 1, those replaced with -1."""
+        if not after:
+            return self.read(through=through).withColumn("sign", F.lit(1))
+        written = self._log.read_between(after, through)
+        new, old = self.read(written, through), self.read(written, after)
+        return new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
 
     def writes(self) -> DataFrame:
         """What was written since the store was seeded."""
-        return self._log.read().where(F.col("feed") != _SEED.feed)
+        return self._log.read().where(~was_seeded(F.col("feed")))
 
     def articles(self) -> DataFrame:
         """A snapshot to search in: the current documents, with ``seq`` ordering their last writes."""
-        era = F.array_position(F.lit([_SEED.feed, *self._log.feeds()]), F.col("feed"))
-        seq = seq_in_era(era, F.col("seq"), F.col("part")).alias("seq")
+        seq = F.col("last_write").alias("seq")
         return materialize(self.read().select("doc_id", seq, "version", "title", "content", "fake_news_rating"))
 
     def compact(self) -> None:
@@ -95,7 +126,8 @@ class RatingsStore:
 
 
 def _latest_by_feed(writes: DataFrame) -> DataFrame:
-    return latest_by_key(writes, ["doc_id", "feed"], ["seq", "part"], version=F.sum("version"))
+    totals = {"version": F.sum("version"), "first_seq": F.min("first_seq")}
+    return latest_by_key(writes, ["doc_id", "feed"], ["seq", "part"], **totals)
 
 
 def _index_folder(index_name: Column) -> Column:
@@ -104,10 +136,13 @@ def _index_folder(index_name: Column) -> Column:
 
 
 class IndexedDocuments:
-    """Loaded documents in one folder per index, so that reading an index touches no other."""
+    """Loaded documents in one folder per index, so that reading an index touches no other.
+
+    ``seq`` rises with the documents' last writes, by file and by place in the file.
+    """
 
     SCHEMA = (
-        "index_name string, doc_id string, version bigint, title string, content string, "
+        "index_name string, doc_id string, seq bigint, version bigint, title string, content string, "
         "fake_news_rating string, bigrams string, topic_distribution array<double>, index string"
     )
 
@@ -116,7 +151,8 @@ class IndexedDocuments:
         self._path = path
 
     def write(self, documents: DataFrame) -> None:
-        foldered = documents.drop("file_id", "pair_no").withColumn("index", _index_folder(F.col("index_name")))
+        numbered = with_position(documents, ["file_id", "pair_no"], "seq")
+        foldered = numbered.drop("file_id", "pair_no").withColumn("index", _index_folder(F.col("index_name")))
         foldered.write.partitionBy("index").parquet(self._path)
 
     def read(self, index_name: str | None = None) -> DataFrame:

@@ -3,12 +3,25 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from newsvet.operators.requests import distinct_titles
 from newsvet.plans import files, ratings, requests, search, stores, text
+from newsvet.sources.batch_table import Batch, BatchTable
+from newsvet.sources.factcheck import RatingCache
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, capsys):
+def plan_of(spark, awkward_dir, capsys, monkeypatch):
+    """The plan of a query's result, after those of all the tables that it writes on the way."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
     def explain(query) -> str:
         query(spark, awkward_dir).explain("formatted")
         return capsys.readouterr().out
@@ -37,7 +50,8 @@ def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(plan_of, query):
     ids=lambda query: query.__name__,
 )
 def test_json_is_parsed_once_however_many_fields_and_filters_use_it(plan_of, query):
-    assert plan_of(query).count("from_json(") == 1
+    # The parser of a whole message is the one with this option. Others only read rare values' own text.
+    assert plan_of(query).count("columnNameOfCorruptRecord") == 1
 
 
 def test_text_is_tokenised_and_lemmatised_once(plan_of):
@@ -51,3 +65,17 @@ def test_a_panel_reads_only_its_columns_and_pushes_its_filter_down(plan_of):
     assert "ReadSchema: struct<title:string>" in plan
     assert "Not(EqualTo(title,))" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_replies_are_narrowed_to_a_batchs_titles_before_they_are_reduced(awkward, capsys):
+    awkward.checker()(awkward.read("submissions").select("title")).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi")
+
+
+def test_a_batch_reads_the_rating_cache_once(spark, awkward, tmp_path, monkeypatch):
+    reads, read = [], BatchTable.read
+    monkeypatch.setattr(BatchTable, "read", lambda table, **options: reads.append(table) or read(table, **options))
+    headlines = distinct_titles(awkward.read("submissions"))
+    assert RatingCache(spark, str(tmp_path)).ratings(headlines, awkward.checker(), Batch("feed")).count() > 0
+    assert len(reads) == 1

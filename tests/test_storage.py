@@ -1,11 +1,14 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from newsvet.jobs.upkeep import read_dashboard, refresh_dashboard, refresh_ratings
+from newsvet.locations import Location
 from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize, scratch_scope
+from newsvet.sources import batch_table
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.channels import KafkaChannel, from_kafka_records, open_channel, to_kafka_records
 from newsvet.sources.outputs import Output
@@ -30,6 +33,45 @@ def test_a_batch_is_stored_once_and_whole_or_not_at_all(spark, tmp_path):
     assert rows_of(table.read()) == [(0, "feed", 0), (0, "other", 0)]
 
 
+def test_writers_that_append_at_the_same_time_lose_nothing(spark, tmp_path):
+    def write(feed: int) -> None:
+        for number in range(3):
+            BatchTable(spark, str(tmp_path), "id bigint").append(spark.range(0, 1, 1, 1), Batch(str(feed), number))
+
+    side_by_side(*(partial(write, feed) for feed in (0, 1, 2, 3, 3)))
+    table = BatchTable.open(spark, str(tmp_path))
+    assert rows_of(table.read(), "feed", "batch_id") == [(str(feed), n) for feed in range(4) for n in range(3)]
+
+
+def test_small_batches_are_merged_and_can_still_be_read_by_position(spark, tmp_path, monkeypatch):
+    def folders(rows) -> int:
+        return len({name.rpartition("/")[0] for name in rows.inputFiles()})
+
+    monkeypatch.setattr(batch_table, "_MERGED_AT_ONCE", 3)
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    for number in range(13):
+        table.append(spark.range(number, number + 1, 1, 1), Batch("feed", number))
+    assert folders(table.read()) == 3
+    for compacted in (False, True):
+        if compacted:
+            table.compact()
+            assert folders(table.read()) == 1
+        for after, through in ((0, 13), (0, 8), (2, 12)):
+            assert rows_of(table.read_between(after, through), "id") == [(n,) for n in range(after, through)]
+        assert rows_of(table.read_batch(Batch("feed", 4)), "id") == [(4,)]
+
+
+def test_finding_the_last_of_ten_thousand_folders_lists_none_of_them(spark, tmp_path, monkeypatch):
+    for number in range(5_000, 10_000):
+        (tmp_path / f"version-{number:06d}").mkdir()
+    with Output(spark, str(tmp_path)).replace() as version:
+        version.make_folder()
+    listed, child_names = [], Location.child_names
+    monkeypatch.setattr(Location, "child_names", lambda place: listed.extend(child_names(place)) or child_names(place))
+    assert Output(spark, str(tmp_path)).current().path.endswith("version-010000")
+    assert len(listed) == 1
+
+
 def test_a_failed_run_leaves_the_last_output_in_place(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
