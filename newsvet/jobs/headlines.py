@@ -9,52 +9,94 @@ from newsvet.operators.factchecks import FactCheckSource
 from newsvet.operators.matching import ArticleMatcher
 from newsvet.operators.requests import decode_requests, distinct_titles, encode_requests, with_title, without_title
 from newsvet.operators.submissions import accepted, as_requests, resolve_content, verification_report
+from newsvet.operators.title_index import TitleIndex
 from newsvet.parallel import side_by_side
 from newsvet.sources.batch_table import Batch
-from newsvet.sources.channels import LATEST, MESSAGE_SCHEMA, Channel, FileChannel
+from newsvet.sources.channels import MESSAGE_SCHEMA, Channel, FileChannel
 from newsvet.sources.outputs import Output
 from newsvet.sources.stores import RatingsStore
 from newsvet.streaming.rating import start_rating_job
 from newsvet.streaming.runner import StreamOptions, await_all
+from newsvet.streaming.store_index import StoreIndex
 
 
-def _screen(submissions: DataFrame, articles: DataFrame, folder: str) -> ArticleMatcher:
-    """Write the submissions without a title to ``rejects``, and meanwhile index the articles."""
-    rejects = without_title(submissions).distinct()
-    return side_by_side(lambda: ArticleMatcher(articles), lambda: rejects.write.parquet(f"{folder}/rejects"))[0]
+def _match(submissions: DataFrame, articles: DataFrame, index: TitleIndex | None, folder: str) -> DataFrame:
+    """Each distinct title's best article. Meanwhile, submissions without a title are written to ``rejects``."""
+    return side_by_side(
+        lambda: ArticleMatcher(articles, index).match(distinct_titles(submissions)),
+        lambda: without_title(submissions).distinct().write.parquet(f"{folder}/rejects"),
+    )[0]
 
 
-def _publish(submissions: DataFrame, matcher: ArticleMatcher, checker: FactCheckSource, requests: Channel) -> None:
-    resolved = resolve_content(accepted(submissions), matcher, checker)
+def _publish(submissions: DataFrame, matches: DataFrame, checker: FactCheckSource, requests: Channel) -> None:
+    resolved = resolve_content(accepted(submissions), matches, checker)
     requests.publish(encode_requests(as_requests(resolved)), Batch.single())
 
 
+def _write_report(submissions: DataFrame, matches: DataFrame, checker: FactCheckSource, folder: str) -> None:
+    verification_report(distinct_titles(submissions), matches, checker).write.parquet(f"{folder}/report")
+
+
 def submit(
-    submissions: DataFrame, articles: DataFrame, checker: FactCheckSource, requests: Channel, output_path: str
+    submissions: DataFrame,
+    articles: DataFrame,
+    checker: FactCheckSource,
+    requests: Channel,
+    output_path: str,
+    index: TitleIndex | None = None,
 ) -> Output:
     """Publish one request per titled submission. The output's part ``rejects`` lists the others.
 
     Every run publishes all that it is given; ``start_submission_job`` remembers what it has served.
+    Without a saved or kept ``index`` of the articles, one is built.
     """
     output = Output(submissions.sparkSession, output_path)
     with output.replace() as version:
-        _publish(submissions, _screen(submissions, articles, version.path), checker, requests)
+        _publish(submissions, _match(submissions, articles, index, version.path), checker, requests)
     return output
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The submissions behind the requests in a file channel, decoded from those requests."""
-    requests = decode_requests(FileChannel(spark, path, f"{MESSAGE_SCHEMA}, origin string").read())
-    named = requests.withColumnsRenamed({"seq": "submission_id", "sent_at": "submitted_at"})
-    return named.select("submission_id", "submitted_at", "title", "content", "origin")
+    messages = FileChannel(spark, path, f"{MESSAGE_SCHEMA}, submission_id bigint, origin string").read()
+    requests = decode_requests(messages.where(F.isnotnull("submission_id")))
+    return requests.select("submission_id", F.col("sent_at").alias("submitted_at"), "title", "content", "origin")
 
 
-def report(submissions: DataFrame, articles: DataFrame, checker: FactCheckSource, output_path: str) -> Output:
+def report(
+    submissions: DataFrame,
+    articles: DataFrame,
+    checker: FactCheckSource,
+    output_path: str,
+    index: TitleIndex | None = None,
+) -> Output:
     """Write the parts ``report``, with every submitted headline's match and claims, and ``rejects``."""
     output = Output(submissions.sparkSession, output_path)
     with output.replace() as version:
-        rows = verification_report(distinct_titles(submissions), _screen(submissions, articles, version.path), checker)
-        rows.write.parquet(f"{version.path}/report")
+        _write_report(submissions, _match(submissions, articles, index, version.path), checker, version.path)
+    return output
+
+
+def serve(
+    submissions: DataFrame,
+    store: RatingsStore,
+    index: StoreIndex,
+    checker: FactCheckSource,
+    requests: Channel,
+    output_path: str,
+) -> Output:
+    """``submit`` and ``report`` from one search in a kept index, changing neither that nor the store.
+
+    The part ``matches`` has each headline's ``hit`` as it is stored, and its ``score``.
+    """
+    output = Output(submissions.sparkSession, output_path)
+    with output.replace() as version:
+        _match(submissions, store.read(), index.searchable(), version.path).write.parquet(f"{version.path}/matches")
+        matches = submissions.sparkSession.read.parquet(f"{version.path}/matches")
+        side_by_side(
+            lambda: _publish(submissions, matches, checker, requests),
+            lambda: _write_report(submissions, matches, checker, version.path),
+        )
     return output
 
 
@@ -68,7 +110,7 @@ def check_end_to_end(submissions: DataFrame, articles: DataFrame, checker: FactC
     output = Output(spark, output_path)
     with output.replace() as version:
         requests = FileChannel(spark, f"{version.path}/requests")
-        _publish(submissions, _screen(submissions, articles, version.path), checker, requests)
+        _publish(submissions, _match(submissions, articles, None, version.path), checker, requests)
 
         store = RatingsStore(spark, f"{version.path}/ratings").seed(articles)
         options = StreamOptions(f"{version.path}/progress")
@@ -82,10 +124,10 @@ def check_end_to_end(submissions: DataFrame, articles: DataFrame, checker: FactC
     return output
 
 
-def republish(articles: DataFrame, requests: Channel) -> None:
-    """Publish every titled article as a request again, oldest first, so that the jobs reprocess it."""
-    end = requests.fix_position(LATEST)
-    seq = F.monotonically_increasing_id() + (end if isinstance(end, int) else 0)
-    in_order = with_title(articles).orderBy("seq").withColumn("seq", seq)
-    again = in_order.select("seq", F.current_timestamp().alias("sent_at"), "doc_id", "title", "content")
-    requests.publish(encode_requests(again), Batch.single())
+def republish(articles: DataFrame, requests: Channel, batch: Batch | None = None) -> None:
+    """Publish every titled article as a request again, oldest first, so that the jobs reprocess it.
+
+    A run that is repeated under the same ``batch`` publishes nothing twice.
+    """
+    again = with_title(articles).select("seq", F.current_timestamp().alias("sent_at"), "doc_id", "title", "content")
+    requests.publish(encode_requests(again), batch or Batch.single())

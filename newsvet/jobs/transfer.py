@@ -15,10 +15,13 @@ from newsvet.operators.bulk import load_documents, parse_pairs, rejected_pairs
 from newsvet.operators.exports import CONVERTERS, parse_exports
 from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
+from newsvet.sources.batch_table import BatchTable
 from newsvet.sources.files import bulk_records, read_bulk_pairs, read_export_files, write_bulk_files
 from newsvet.sources.outputs import Output
-from newsvet.sources.stores import IndexedDocuments
+from newsvet.sources.stores import IndexedDocuments, RatingsStore, append_loaded_topics
 from newsvet.sources.tables import RATINGS_INDEX, TOPICS_INDEX
+from newsvet.streaming.fan_out import FanOut
+from newsvet.streaming.runner import await_all
 
 # The fields of each store's documents in a bulk file, and the columns that they come from.
 DUMPED_FIELDS = {
@@ -71,6 +74,29 @@ def load_bulk(spark: SparkSession, folder: str, output_path: str) -> IndexedDocu
     return IndexedDocuments(spark, output.path("stores"))
 
 
+def start_stores(loaded: IndexedDocuments, ratings: RatingsStore | None, topics: BatchTable | None) -> None:
+    """Make loaded documents the first contents of the stores that the jobs write to. A rerun adds nothing."""
+    side_by_side(
+        lambda: ratings and ratings.seed(loaded.read(RATINGS_INDEX)),
+        lambda: topics and append_loaded_topics(topics, loaded.read(TOPICS_INDEX)),
+    )
+
+
+def resume_from_bulk(folder: str, service: FanOut) -> IndexedDocuments:
+    """Load a folder of bulk files into the service's empty stores, and run its jobs on top of them.
+
+    The load, with its rejects and any other index, is kept in ``loaded`` under the service's progress
+    folder, so a restart goes on where the last run stopped.
+    """
+    spark, path = service.requests.spark, f"{service.options.progress}/loaded"
+    if Output(spark, path).current() is None:
+        load_bulk(spark, folder, path)
+    loaded = IndexedDocuments(spark, Output(spark, path).path("stores"))
+    start_stores(loaded, service.ratings, service.topics)
+    await_all(*service.start().values())
+    return loaded
+
+
 def restore_stores(files: DataFrame, output_path: str) -> DataFrame:
     """Convert each export by its ``kind``, write the bulk files, and load those into new stores.
 

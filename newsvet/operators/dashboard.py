@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvet.functions.ratings import or_unknown, verdict
@@ -17,6 +17,8 @@ from newsvet.operators.stored_topics import with_dominant_topic
 from newsvet.operators.vocabulary import bigram_frequencies
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
+TOP_TITLES = 20
+TOP_BIGRAMS = 100
 
 
 def rating_counts(rated: DataFrame) -> DataFrame:
@@ -35,26 +37,27 @@ def verdict_counts(rated: DataFrame) -> DataFrame:
     return by_verdict.agg(F.count("*").alias("n"), F.sum("version").alias("writes"))
 
 
-def top_titles(topics: DataFrame, k: int = 20) -> DataFrame:
+def top_titles(topics: DataFrame, k: int = TOP_TITLES) -> DataFrame:
     """The ``k`` most often submitted headlines."""
     counts = with_title(topics).groupBy("title").agg(F.count("*").alias("n"))
     return top_rows(counts, [F.desc("n"), "title"], k)
 
 
-def top_bigrams(topics: DataFrame, k: int = 100) -> DataFrame:
+def top_bigrams(topics: DataFrame, k: int = TOP_BIGRAMS) -> DataFrame:
     """The ``k`` most frequent word pairs, with the number of articles that hold each."""
     counts = bigram_frequencies(topics.select(split_bigrams("bigrams").alias("bigrams"), F.lit(1).alias("copies")))
     return top_rows(counts.withColumnsRenamed({"tf": "n", "df": "n_docs"}), [F.desc("n"), "bigram"], k)
 
 
-def rating_topic_matrix(rated: DataFrame, topics: DataFrame) -> DataFrame:
+def rating_topic_matrix(rated: DataFrame, topics: DataFrame, sign: Column | int = 1) -> DataFrame:
     """The articles by dominant topic and by the rating of the document that their title names.
 
     Articles are counted per title before the join, which leaves a hot title five rows at most.
+    Those of a document with ``sign`` -1 are counted out instead of in.
     """
     counts = with_dominant_topic(topics).groupBy(F.col("title").alias("doc_id"), "topic").count()
-    ratings = rated.select("doc_id", or_unknown("fake_news_rating").alias("rating"))
-    return counts.join(ratings, "doc_id").groupBy("rating", "topic").agg(F.sum("count").alias("n"))
+    ratings = rated.select("doc_id", or_unknown("fake_news_rating").alias("rating"), F.lit(sign).alias("sign"))
+    return counts.join(ratings, "doc_id").groupBy("rating", "topic").agg(F.expr("sum(sign * count) AS n"))
 
 
 def _weights(topics: DataFrame) -> DataFrame:
@@ -76,18 +79,19 @@ def weight_percentiles(topics: DataFrame, percentiles: Sequence[int] = PERCENTIL
     return sketched.select("topic", "n", F.inline(labelled)).select("topic", "percentile", "n", "weight")
 
 
+def as_panel(name: str, rows: DataFrame, label: str, slot: str = "0") -> DataFrame:
+    """A chart in the shape that all share: ``panel``, a ``label``, a numeric ``slot`` and the count ``n``."""
+    return rows.selectExpr(f"'{name}' AS panel", f"string({label}) AS label", f"{slot} AS slot", "n")
+
+
 def all_panels(rated: DataFrame, topics: DataFrame) -> DataFrame:
-    """The six charts in one shape: ``panel``, a ``label``, a numeric ``slot`` and the count ``n``."""
-    panels = {
-        "rating_share": (rating_counts(rated), "rating", F.lit(0)),
-        "verdict_counts": (verdict_counts(rated), "verdict", F.lit(0)),
-        "top_titles": (top_titles(topics), "title", F.col("rank")),
-        "top_bigrams": (top_bigrams(topics), "bigram", F.col("rank")),
-        "rating_topic_matrix": (rating_topic_matrix(rated, topics), "rating", F.col("topic")),
-        "topic_weight_histogram": (topic_weight_histogram(topics), "topic", F.col("bucket")),
-    }
-    shaped = (
-        rows.select(F.lit(name).alias("panel"), F.col(label).cast("string").alias("label"), slot.alias("slot"), "n")
-        for name, (rows, label, slot) in panels.items()
+    """The six charts in one table."""
+    panels = (
+        as_panel("rating_share", rating_counts(rated), "rating"),
+        as_panel("verdict_counts", verdict_counts(rated), "verdict"),
+        as_panel("top_titles", top_titles(topics), "title", "rank"),
+        as_panel("top_bigrams", top_bigrams(topics), "bigram", "rank"),
+        as_panel("rating_topic_matrix", rating_topic_matrix(rated, topics), "rating", "topic"),
+        as_panel("topic_weight_histogram", topic_weight_histogram(topics), "topic", "bucket"),
     )
-    return reduce(DataFrame.unionByName, shaped)
+    return reduce(DataFrame.unionByName, panels)

@@ -31,7 +31,7 @@ def attach_ratings(rows: DataFrame, ratings: DataFrame) -> DataFrame:
 def headline_documents(requests: DataFrame) -> DataFrame:
     """What requests do to the ratings store: per headline, the last content and the number of writes."""
     messages = with_title(requests).select("title", "seq", "content")
-    latest = latest_by_key(messages, ["title"], ["seq"], version=F.count("*"))
+    latest = latest_by_key(messages, ["title"], ["seq"], version=F.count("*"), first_seq=F.min("seq"))
     return latest.withColumn("doc_id", F.col("title"))
 
 

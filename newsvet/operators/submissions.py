@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from newsvet.functions.sequence import LAST_ERA, seq_in_era
 from newsvet.functions.text import is_filled, null_if_empty
 from newsvet.operators.factchecks import FactCheckSource, flatten_claims
 from newsvet.operators.graphs import find_roots
-from newsvet.operators.matching import ArticleMatcher
 from newsvet.operators.ordering import carry_forward
 from newsvet.operators.partitioning import skew_join
 from newsvet.operators.requests import distinct_titles, with_title
@@ -27,8 +28,8 @@ def accepted(submissions: DataFrame) -> DataFrame:
 
 
 def as_requests(resolved: DataFrame) -> DataFrame:
-    """Resolved submissions as requests, whose ``seq`` and ``sent_at`` are the submission's."""
-    return resolved.withColumnsRenamed({"submission_id": "seq", "submitted_at": "sent_at"})
+    """Resolved submissions as requests, in the order of their ids and sent when they were submitted."""
+    return resolved.withColumn("seq", F.col("submission_id")).withColumnRenamed("submitted_at", "sent_at")
 
 
 def _fill_in_content(rows: DataFrame, checker: FactCheckSource, placeholder: str) -> DataFrame:
@@ -45,17 +46,18 @@ def _fill_in_content(rows: DataFrame, checker: FactCheckSource, placeholder: str
 
 
 def resolve_content(
-    submissions: DataFrame, matcher: ArticleMatcher, checker: FactCheckSource, placeholder: str = PLACEHOLDER
+    submissions: DataFrame, matches: DataFrame, checker: FactCheckSource, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
     """Add ``content`` and its ``origin`` to accepted submissions that all see the same store.
 
-    The text comes from the best stored match if it has one. The second best is never tried.
+    ``matches`` is what ``ArticleMatcher`` makes of their distinct titles. The text comes from the best
+    stored match if it has one. The second best is never tried.
     """
-    borrowed = matcher.match(distinct_titles(submissions)).select("title", "hit.content")
+    borrowed = matches.select("title", "hit.content")
     return skew_join(submissions, _fill_in_content(borrowed, checker, placeholder), "title")
 
 
-def _hits_in_turn(submissions: DataFrame, articles: DataFrame) -> DataFrame:
+def _hits_in_turn(submissions: DataFrame, index: TitleIndex) -> DataFrame:
     """Add the ``doc_id`` of each submission's best match among the documents that exist by then.
 
     A submission creates the document named by its title; ``is_first`` marks the title's first.
@@ -63,10 +65,7 @@ def _hits_in_turn(submissions: DataFrame, articles: DataFrame) -> DataFrame:
     turn = seq_in_era(LAST_ERA, F.col("submission_id"))
     firsts = submissions.groupBy("title").agg(F.min("submission_id").alias("submission_id"))
     created = firsts.select(F.col("title").alias("doc_id"), "title", turn.alias("seq"))
-    stored = articles.select("doc_id", "title", "seq")
-    documents = stored.unionByName(created).groupBy("doc_id", "title").agg(F.min("seq").alias("seq"))
-
-    search = TitleSearch(TitleIndex.build(documents), earlier_only=True)
+    search = TitleSearch(index.with_uncounted(created), earlier_only=True)
     hits = search.hits(submissions.withColumn("before", turn), "submission_id")
     named = submissions.join(hits, "submission_id", "left")
     marked = named.join(firsts.select("submission_id", F.lit(True).alias("is_first")), "submission_id", "left")
@@ -88,19 +87,27 @@ def _lenders_in_turn(hits: DataFrame) -> DataFrame:
 
 
 def resolve_content_in_turn(
-    submissions: DataFrame, articles: DataFrame, checker: FactCheckSource, placeholder: str = PLACEHOLDER
+    submissions: DataFrame,
+    index: TitleIndex,
+    read_articles: Callable[[DataFrame], DataFrame],
+    checker: FactCheckSource,
+    placeholder: str = PLACEHOLDER,
 ) -> DataFrame:
     """Like ``resolve_content``, but each submission also finds what earlier ones have stored.
 
     Serving submissions one by one would not scale. Instead all search at once, each among the
     documents older than itself, and texts are then traced along the chains of borrowing.
-    ``borrowed_from`` is the submission that stored the text. Word statistics are those of the
-    store after the last submission, and of equally good matches the oldest document wins.
+    ``borrowed_from`` is the submission that stored the text. ``read_articles`` fetches the indexed
+    articles with the given values of ``doc_id``.
+
+    Word statistics are those of ``index``, from before the first submission, so no answer depends
+    on a later one. Of equally good matches, the document that was created first wins.
     """
-    hits = _hits_in_turn(submissions, articles)
+    hits = _hits_in_turn(submissions, index)
     lenders = _lenders_in_turn(hits)
     chains = lenders.join(find_roots(lenders), "node").withColumnRenamed("node", "submission_id")
     starts = hits.join(chains, "submission_id", "left_anti")
+    articles = read_articles(hits.select("doc_id").distinct())
     starts = skew_join(starts, articles.select("doc_id", "content"), "doc_id").select(*submissions.columns, "content")
     starts = materialize(_fill_in_content(starts, checker, placeholder))
     texts = starts.select(F.col("submission_id").alias("root"), "content")
@@ -110,12 +117,12 @@ def resolve_content_in_turn(
     return heirs.unionByName(starts, allowMissingColumns=True)
 
 
-def verification_report(headlines: DataFrame, matcher: ArticleMatcher, checker: FactCheckSource) -> DataFrame:
+def verification_report(headlines: DataFrame, matches: DataFrame, checker: FactCheckSource) -> DataFrame:
     """Each distinct headline's best stored match, repeated beside every one of its claims.
 
     A headline without claims has one row with ``claim_no`` 0. Either side may be missing.
     """
-    matches = matcher.match(headlines).select(
+    matches = matches.select(
         "title",
         F.isnotnull("score").alias("found"),
         F.col("hit.doc_id").alias("hit_doc_id"),

@@ -1,17 +1,18 @@
-"""The rating job and the topic job side by side on one request stream."""
+"""The service's jobs side by side: ratings and topics on one request stream, and the relay of results."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.streaming import StreamingQuery
 
 from newsvet.operators.factchecks import FactCheckSource
 from newsvet.operators.text import TextPreparation
 from newsvet.sources.batch_table import BatchTable
-from newsvet.sources.channels import Source
+from newsvet.sources.channels import Position, Source
 from newsvet.sources.stores import RatingsStore
+from newsvet.streaming.intake import start_relay_job
 from newsvet.streaming.rating import start_rating_job
 from newsvet.streaming.runner import StreamOptions
 from newsvet.streaming.topics import start_topic_job
@@ -19,7 +20,7 @@ from newsvet.streaming.topics import start_topic_job
 
 @dataclass(frozen=True)
 class FanOut:
-    """Two independent queries, each with its own filter, store and folder under ``options.progress``."""
+    """Independent queries, each with its own filter and its own folder under ``options.progress``."""
 
     requests: Source
     checker: FactCheckSource
@@ -28,11 +29,21 @@ class FanOut:
     topics: BatchTable
     rejects_path: str
     options: StreamOptions
+    results: Source | None = None
+    """Given these, the job ``relay`` joins ``ratings`` and ``topics``."""
+    starts: Mapping[str, Position] = field(default_factory=dict)
+    """Where the named jobs begin on their first start, in place of ``options.start``."""
 
-    def start(self, jobs: Collection[str] = ("ratings", "topics")) -> dict[str, StreamingQuery]:
-        """Start or resume the named jobs, whatever the other one is doing."""
+    def start(self, jobs: Collection[str] | None = None) -> dict[str, StreamingQuery]:
+        """Start or resume the named jobs, or else all, whatever the others are doing."""
         starters = {
             "ratings": lambda own: start_rating_job(self.requests, self.checker, self.ratings, self.rejects_path, own),
             "topics": lambda own: start_topic_job(self.requests, self.text, self.topics, own),
         }
-        return {job: starters[job](replace(self.options, progress=f"{self.options.progress}/{job}")) for job in jobs}
+        if self.results:
+            starters["relay"] = lambda own: start_relay_job(self.results, self.ratings, self.rejects_path, own)
+        return {job: starters[job](self._options_of(job)) for job in jobs or starters}
+
+    def _options_of(self, job: str) -> StreamOptions:
+        start = self.starts.get(job, self.options.start)
+        return replace(self.options, progress=f"{self.options.progress}/{job}", start=start)

@@ -11,10 +11,12 @@ from newsvet.operators.bulk import load_documents, pair_lines, parse_pairs, reje
 from newsvet.operators.requests import decode_requests
 from newsvet.operators.results import decode_results
 from newsvet.parallel import side_by_side
+from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch, BatchTable
-from newsvet.sources.channels import MESSAGE_SCHEMA, Source
-from newsvet.sources.stores import RatingsStore, quarantine
-from newsvet.sources.tables import RATINGS_INDEX
+from newsvet.sources.channels import MESSAGE_SCHEMA, Channel, Source
+from newsvet.sources.files import BulkFolder
+from newsvet.sources.stores import RatingsStore, append_loaded_topics, quarantine
+from newsvet.sources.tables import RATINGS_INDEX, TOPICS_INDEX
 from newsvet.streaming.runner import StreamOptions, read_stream, start_batches, whole
 
 
@@ -32,6 +34,16 @@ def start_archive_job(requests: Source, archive: BatchTable, options: StreamOpti
     return start_batches("archive", decoded, handle, options)
 
 
+def start_forwarding(source: Source, requests: Channel, options: StreamOptions) -> StreamingQuery:
+    """Pass another sender's messages on to a channel, unchanged, in their order and each once."""
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        keyed = decode_requests(rows).withColumn("key", F.col("title").cast("binary"))
+        requests.publish(materialize(keyed.select("seq", "sent_at", "key", "value")), batch)
+
+    return start_batches("forwarding", read_stream(source, options), handle, options)
+
+
 def start_relay_job(results: Source, store: RatingsStore, rejects_path: str, options: StreamOptions) -> StreamingQuery:
     """Add each outside result to the ratings store under a new id, so that it replaces nothing."""
     rejects = quarantine(results.spark, rejects_path)
@@ -52,14 +64,26 @@ def bulk_quarantine(spark: SparkSession, path: str) -> BatchTable:
 
 
 def start_bulk_merge_job(
-    files: Source, store: RatingsStore, rejects_path: str, options: StreamOptions, index_name: str = RATINGS_INDEX
+    files: Source, store: RatingsStore, rejects_path: str, options: StreamOptions, topics: BatchTable | None = None
 ) -> StreamingQuery:
-    """Upsert the documents that arriving bulk files hold for one index. The greatest file id wins."""
+    """Upsert the ratings documents of arriving bulk files, and append their articles to ``topics`` if given.
+
+    ``files`` is a ``BulkFolder``, or has rows of ``file_id`` and ``body``. The greatest file id wins.
+    """
     rejects = bulk_quarantine(files.spark, rejects_path)
 
-    def handle(pairs: DataFrame, batch: Batch) -> None:
-        documents = load_documents(pairs.where(F.col("index_name") == index_name))
-        writes = documents.withColumnsRenamed({"file_id": "seq", "pair_no": "part"})
-        side_by_side(lambda: rejects.append(rejected_pairs(pairs), batch), lambda: store.upsert(writes, batch))
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        lines = files.pairs(rows, batch) if isinstance(files, BulkFolder) else pair_lines(rows)
+        pairs = materialize(parse_pairs(lines))
+
+        def documents(index_name: str) -> DataFrame:
+            loaded = load_documents(pairs.where(F.col("index_name") == index_name))
+            return loaded.withColumnsRenamed({"file_id": "seq", "pair_no": "part"})
+
+        side_by_side(
+            lambda: rejects.append(rejected_pairs(pairs), batch),
+            lambda: store.upsert(documents(RATINGS_INDEX), batch),
+            lambda: topics and append_loaded_topics(topics, documents(TOPICS_INDEX), batch),
+        )
 
-    return start_batches("bulk merge", parse_pairs(pair_lines(read_stream(files, options))), handle, options, whole)
+    return start_batches("bulk merge", read_stream(files, options), handle, options)

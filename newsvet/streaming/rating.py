@@ -2,50 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsvet.functions.text import is_filled
-from newsvet.operators.dashboard import rating_counts, with_share
 from newsvet.operators.factchecks import FactCheckSource
 from newsvet.operators.ordering import latest_by_key
 from newsvet.operators.ratings import ask_ratings, attach_ratings
 from newsvet.operators.requests import decode_requests, refusals, with_title
 from newsvet.parallel import side_by_side
-from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch
 from newsvet.sources.channels import Source
 from newsvet.sources.factcheck import RatingCache
-from newsvet.sources.outputs import RunningTable
 from newsvet.sources.stores import RatingsStore, quarantine
+from newsvet.streaming.dashboard import RatingSharePanel
 from newsvet.streaming.runner import StreamOptions, read_stream, start_batches
 
 
-class RatingSharePanel:
-    """The share of each rating in a store, adjusted by what a batch changes instead of recounted."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = RunningTable(spark, path, "rating string, n bigint, share double")
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def start_from(self, store: RatingsStore) -> None:
-        if not self._table.exists():
-            self._table.update("start", lambda _: with_share(materialize(rating_counts(store.read()))))
-
-    def update(self, store: RatingsStore, documents: DataFrame, batch: Batch) -> None:
-        """Count ``documents`` in, and those that they replace in the store out."""
-
-        def adjust(panel: DataFrame) -> DataFrame:
-            replaced = rating_counts(store.read(only=documents, without=batch)).withColumn("n", -F.col("n"))
-            changes = panel.select("rating", "n").unionByName(replaced).unionByName(rating_counts(documents))
-            return with_share(materialize(changes.groupBy("rating").agg(F.sum("n").alias("n")).where("n > 0")))
-
-        self._table.update(batch, adjust)
-
-
 def rate_documents(
     documents: DataFrame, checker: FactCheckSource, batch: Batch, cache: RatingCache | None = None
 ) -> DataFrame:
@@ -58,7 +32,7 @@ def _condense(requests: DataFrame) -> DataFrame:
     """Reduce a batch to the last request per headline. Refused ones stay apart and keep their bytes."""
     refused = ~is_filled("title")
     marked = requests.withColumns({"refusal": F.when(refused, F.col("seq")), "value": F.when(refused, F.col("value"))})
-    return latest_by_key(marked, ["title", "refusal"], ["seq"], version=F.count("*"))
+    return latest_by_key(marked, ["title", "refusal"], ["seq"], version=F.count("*"), first_seq=F.min("seq"))
 
 
 def start_rating_job(
@@ -73,19 +47,17 @@ def start_rating_job(
 ) -> StreamingQuery:
     """Upsert every titled request into ``store`` with its rating, and quarantine the others.
 
-    A ``cache`` saves lookups across batches, and a ``panel`` is kept in step with the store.
+    A ``cache`` saves lookups across batches, and a ``panel`` is kept in step with all writes to the store.
     """
     rejects = quarantine(requests.spark, rejects_path)
     if panel:
-        panel.start_from(store)
+        panel.catch_up(store)
+        options = options.then(lambda: panel.catch_up(store))
 
     def store_documents(rows: DataFrame, batch: Batch) -> None:
         if store.holds(batch):
             return
         documents = rate_documents(with_title(rows).withColumn("doc_id", F.col("title")), checker, batch, cache)
-        if panel:
-            documents = materialize(documents)
-            panel.update(store, documents, batch)
         store.upsert(documents, batch)
 
     def handle(rows: DataFrame, batch: Batch) -> None:

@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
@@ -34,6 +34,11 @@ class StreamOptions:
     """Keep running, with a batch every such interval. None stops once the source is drained."""
     console: bool = False
     """Print the first rows of every batch."""
+    after_batch: tuple[Callable[[], None], ...] = ()
+    """Steps to run once a batch is stored, such as letting a panel catch up. A replay runs them again."""
+
+    def then(self, *steps: Callable[[], None]) -> StreamOptions:
+        return replace(self, after_batch=(*self.after_batch, *steps))
 
 
 def _decided_once(spark: SparkSession, options: StreamOptions, name: str, decide: Callable[[], _Value]) -> _Value:
@@ -84,6 +89,8 @@ def start_batches(
                 log.info("%s: batch %d is empty", job, number)
                 return
             handle(rows, Batch(feed, number))
+            for step in options.after_batch:
+                step()
             log.info("%s: batch %d is stored", job, number)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}

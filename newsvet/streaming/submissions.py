@@ -10,8 +10,9 @@ from newsvet.operators.factchecks import FactCheckSource
 from newsvet.operators.matching import ArticleMatcher
 from newsvet.operators.partitioning import skew_join
 from newsvet.operators.ratings import headline_documents
-from newsvet.operators.requests import encode_requests, with_title, without_title
+from newsvet.operators.requests import distinct_titles, encode_requests, with_title, without_title
 from newsvet.operators.submissions import as_requests, resolve_content, resolve_content_in_turn
+from newsvet.operators.title_index import TitleIndex
 from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
 from newsvet.sources.batch_table import Batch, BatchTable
@@ -20,6 +21,7 @@ from newsvet.sources.stores import RatingsStore
 from newsvet.sources.tables import SCHEMAS
 from newsvet.streaming.rating import rate_documents
 from newsvet.streaming.runner import BatchHandler, StreamOptions, read_stream, start_batches
+from newsvet.streaming.store_index import StoreIndex
 
 
 def rejected_submissions(spark: SparkSession, path: str) -> BatchTable:
@@ -58,12 +60,14 @@ def start_submission_job(
     requests: Channel,
     rejects_path: str,
     options: StreamOptions,
+    index: TitleIndex | None = None,
 ) -> StreamingQuery:
     """Publish one request per titled submission, with text from ``articles`` as they stand at the start."""
-    matcher = ArticleMatcher(articles)
+    matcher = ArticleMatcher(articles, index)
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        requests.publish(encode_requests(as_requests(resolve_content(rows, matcher, checker))), batch)
+        resolved = resolve_content(rows, matcher.match(distinct_titles(rows)), checker)
+        requests.publish(encode_requests(as_requests(resolved)), batch)
 
     return _start_serving("submissions", submissions, publish, rejects_path, options)
 
@@ -75,19 +79,25 @@ def start_live_loop(
     served: BatchTable,
     rejects_path: str,
     options: StreamOptions,
+    requests: Channel | None = None,
 ) -> StreamingQuery:
     """Serve, rate and store submissions in one job, so that each finds what earlier ones stored.
 
     ``served`` records the text that each submission got. It is written before the store, so that
-    a replay stores the same texts even if other jobs have changed the store meanwhile.
+    a replay stores the same texts even if other jobs have changed the store meanwhile. The requests
+    also go to ``requests``, for the topic job and the archive; this job has already rated them.
     """
+    index = StoreIndex(submissions.spark, f"{options.progress}/index")
 
     def serve(rows: DataFrame, batch: Batch) -> None:
         if store.holds(batch):
             return
         if not served.holds(batch):
-            served.append(resolve_content_in_turn(rows, store.articles(), checker), batch)
-        documents = materialize(headline_documents(as_requests(served.read_batch(batch))))
-        store.upsert(rate_documents(documents, checker, batch), batch)
+            index.catch_up(store)
+            served.append(resolve_content_in_turn(rows, index.searchable("first_write"), store.read, checker), batch)
+        resolved = as_requests(served.read_batch(batch).drop("feed", "batch_id"))
+        if requests:
+            requests.publish(encode_requests(resolved), batch)
+        store.upsert(rate_documents(materialize(headline_documents(resolved)), checker, batch), batch)
 
     return _start_serving("live loop", submissions, serve, rejects_path, options)

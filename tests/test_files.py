@@ -1,10 +1,12 @@
 import json
 import random
+import time
 from pathlib import Path
 
 import pytest
 
 from newsvet.jobs import transfer
+from newsvet.operators.exports import CONVERTERS, parse_exports
 from newsvet.plans import files_sql
 from newsvet.sources.files import read_bulk_pairs, write_bulk_files
 from newsvet.sources.outputs import Output
@@ -67,7 +69,7 @@ def test_loaded_indexes_can_be_read_alone_and_rejects_keep_their_lines(spark, aw
     folder = _unpack(tmp_path / "bulk", {f"{file_id}.ndjson": body for file_id, body in TABLES["bulk_files"]})
     for _ in range(2):
         loaded = transfer.load_bulk(spark, folder, str(tmp_path / "out"))
-    assert_same_rows(loaded.read(), run_sql(awkward_dir, files_sql.LOADED_DOCUMENTS))
+    assert_same_rows(loaded.read().drop("seq"), run_sql(awkward_dir, files_sql.LOADED_DOCUMENTS))
     assert rows_of(loaded.read("topic_articles"), "doc_id") == [("t1",)]
     assert rows_of(loaded.read(""), "doc_id") == [("",)]
     rejects = Output(spark, str(tmp_path / "out")).read("rejected_pairs")
@@ -96,3 +98,16 @@ def test_a_file_boundary_never_parts_an_action_from_its_document(spark, tmp_path
     write_bulk_files(records, str(tmp_path / "bulk"), documents_per_file=3)
     assert len(list((tmp_path / "bulk").glob("part-*"))) == 3
     assert _written_lines(str(tmp_path / "bulk")) == [line for n in range(1, 8) for line in (n, -n)]
+
+
+def test_an_export_full_of_numbers_is_converted_in_time_proportional_to_its_length(spark):
+    def seconds(rating: str) -> float:
+        fields = f'"title": ["{"word " * 40}"], "fake_news_rating": ["overruled"], "fake_news_rating": [{rating}]'
+        hit = f'{{"_id": "a", "fields": {{{fields}}}}}'
+        body = f'{{"response": {{"hits": {{"hits": [{", ".join([hit] * 20_000)}]}}}}}}'
+        started = time.perf_counter()
+        converted = CONVERTERS["ratings"].convert(parse_exports(frame(spark, "file_id int, body string", [(1, body)])))
+        assert rows_of(converted.groupBy("document.fake_news_rating").count()) == [("2.0", 20_000)]
+        return time.perf_counter() - started
+
+    assert seconds('"2.0"') * 4 > seconds("2.0")

@@ -18,13 +18,14 @@ from newsvet.plans import files_sql, ratings_sql, requests_sql, search_sql, topi
 from newsvet.scratch import scratch_scope
 from newsvet.sources.channels import EARLIEST, LATEST, FileChannel
 from newsvet.sources.factcheck import RatingCache
-from newsvet.sources.files import NumberedFileSource
+from newsvet.sources.files import BulkFolder
 from newsvet.sources.stores import RatingsStore, quarantine, topics_store
 from newsvet.sources.tables import SCHEMAS, Tables
 from newsvet.streaming import intake, runner
+from newsvet.streaming.dashboard import RatingSharePanel
 from newsvet.streaming.fan_out import FanOut
 from newsvet.streaming.monitors import FrequentBigrams, IntakeCounts, TrendingHeadlines
-from newsvet.streaming.rating import RatingSharePanel, start_rating_job
+from newsvet.streaming.rating import start_rating_job
 from newsvet.streaming.result_matching import ResultMatcher
 from newsvet.streaming.runner import StreamOptions, await_all
 from newsvet.streaming.submissions import rejected_submissions, start_submission_job
@@ -212,7 +213,7 @@ def test_bulk_files_are_merged_once_in_whatever_order_they_arrive(spark, rig, tm
             (tmp_path / "bulk" / f"{file_id}.ndjson").write_bytes((body or "").encode())
 
     (tmp_path / "bulk").mkdir()
-    source, store = NumberedFileSource(spark, str(tmp_path / "bulk")), rig.store.seed(rig.articles)
+    source, store = BulkFolder(spark, str(tmp_path / "bulk")), rig.store.seed(rig.articles)
     start = partial(intake.start_bulk_merge_job, source, store, rig.rejects, rig.options)
     run_roughly(start, send, out_of_order(TABLES["bulk_files"]))
     merged = store_changes(rig.articles, store.read()).select(*STORE_COLUMNS, "change")

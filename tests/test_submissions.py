@@ -1,10 +1,15 @@
 import random
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from newsvet.jobs import headlines
 from newsvet.operators.submissions import PLACEHOLDER, resolve_content_in_turn
+from newsvet.operators.title_index import TitleIndex
+from newsvet.parallel import side_by_side
 from newsvet.plans.requests import republish_stored_articles
+from newsvet.plans.search import live_submission_loop
 from newsvet.sources.channels import FileChannel
 from newsvet.sources.outputs import Output
 from newsvet.sources.stores import RatingsStore
@@ -65,7 +70,8 @@ def test_serving_all_at_once_equals_serving_one_by_one(spark, awkward):
     ages = {}
     for age, title in [*enumerate(stored, -len(stored)), *enumerate(submitted)]:
         ages.setdefault(title, age)
-    search = PlainSearch([Document(title, age, title) for title, age in ages.items()])
+    documents = [Document(title, age, title) for title, age in ages.items()]
+    search = PlainSearch(documents[: len(stored)], uncounted=documents[len(stored) :])
     texts, expected = dict(stored), []
     for turn, title in enumerate(submitted):
         borrowed = next((texts[hit.doc_id] for hit, _ in search.hits(title) if hit.seq < turn), None)
@@ -74,7 +80,8 @@ def test_serving_all_at_once_equals_serving_one_by_one(spark, awkward):
 
     submissions = frame(spark, SCHEMAS["submissions"], [(turn, at(0), title) for turn, title in enumerate(submitted)])
     rows = [(title, 2**60 + ages[title], 1, title, content, None) for title, content in stored.items()]
-    served = resolve_content_in_turn(submissions, frame(spark, SCHEMAS["rated_articles"], rows), awkward.checker())
+    articles = frame(spark, SCHEMAS["rated_articles"], rows)
+    served = resolve_content_in_turn(submissions, TitleIndex.build(articles), lambda _: articles, awkward.checker())
     assert rows_of(served, "submission_id", "content", "origin") == expected
 
 
@@ -90,3 +97,35 @@ def test_the_live_loop_finds_what_an_earlier_batch_stored(spark, awkward, tmp_pa
         ("Claimed again", "Text of the claim", "Unknown"),
         ("Unheard claimed", "Text of the claim", "Half True"),
     ]
+
+
+def test_the_live_loop_breaks_a_tie_alike_however_it_is_batched_and_publishes_its_requests(spark, awkward, tmp_path):
+    articles = [(title, seq, 1, title, f"text of {title}", None) for seq, title in enumerate(["x a", "x b"])]
+    rows = [(1, at(0), "x a"), (2, at(0), "x")]
+
+    def published(name: str, deliveries: list[list[tuple]]) -> list[tuple]:
+        folder = tmp_path / name
+        submissions = Feeder(spark, folder / "submissions", SCHEMAS["submissions"])
+        requests = FileChannel(spark, f"{folder}/requests")
+        store = RatingsStore(spark, f"{folder}/store").seed(frame(spark, SCHEMAS["rated_articles"], articles))
+        places = served_submissions(spark, f"{folder}/served"), f"{folder}/rejects", StreamOptions(f"{folder}/progress")
+        for delivery in deliveries:
+            submissions.send(delivery)
+            await_all(start_live_loop(submissions.channel, store, awkward.checker(), *places, requests))
+        return rows_of(headlines.read_published(spark, requests.path), "title", "content")
+
+    at_once, one_by_one = side_by_side(lambda: published("a", [rows]), lambda: published("b", [rows[:1], rows[1:]]))
+    assert at_once == one_by_one == [("x", "text of x a"), ("x a", "text of x a")]
+
+
+def test_later_submissions_change_no_earlier_answer_of_the_live_loop(spark, sample_dir, tmp_path):
+    for name in ("rated_articles.parquet", "factcheck_responses.parquet"):
+        (tmp_path / name).symlink_to(f"{sample_dir}/{name}")
+    submissions = pq.read_table(f"{sample_dir}/submissions.parquet")
+    middle = sorted(submissions["submission_id"].to_pylist())[len(submissions) // 2]
+    pq.write_table(submissions.filter(pc.field("submission_id") < middle), tmp_path / "submissions.parquet")
+    early, whole = side_by_side(
+        lambda: rows_of(live_submission_loop(spark, str(tmp_path))),
+        lambda: rows_of(live_submission_loop(spark, sample_dir)),
+    )
+    assert early and early == [row for row in whole if row[0] < middle]
