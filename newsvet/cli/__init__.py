@@ -6,7 +6,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 
 from newsvet.cli import batch, streams
 from newsvet.cli.queries import QUERIES, describe_queries
@@ -17,14 +16,17 @@ from newsvet.streaming.runner import StreamOptions
 
 OPTION_HELP = {
     "articles": "a ratings store, or a Parquet table of rated articles",
+    "bulk": "folder of bulk files with the first contents of both stores",
     "cache": "folder of the rating cache, which saves repeated lookups",
     "classifier": "the output of train-classifier",
+    "dashboard": "folder for the six panels, kept current after every batch",
     "data": "folder with one <name>.parquet for each input table",
     "endpoint": "URL of the claim search; the key is read from FACTCHECK_API_KEY",
     "exports": "Parquet table of export files: file_id, kind and body",
     "factchecks": "Parquet table of recorded replies, or the URL of the claim search",
     "folder": "folder of input files",
-    "index": "the output of index-titles",
+    "index": "the output of index-titles, or a kept index",
+    "kept_index": "folder of a search index that follows the ratings store",
     "k": "number of hits per headline",
     "kind": "ratings, topics or mixed",
     "labeled": "Parquet table of articles with a label and a holdout flag",
@@ -34,13 +36,18 @@ OPTION_HELP = {
     "name": "one of the queries below",
     "output": "folder for the results",
     "panel": "folder for a live table of rating shares",
+    "ratings_start": "first start of the rating job, if it differs from --start",
     "rejects": "folder for the rows that are refused",
+    "relay_start": "first start of the relay, if it differs from --start",
     "replies": "Parquet table of recorded fact-check replies",
     "requests": "kafka://<servers>/<topic>, or a folder of request messages",
     "results": "kafka://<servers>/<topic>, or a folder of result messages",
+    "source": "kafka://<servers>/<topic>, or a folder of another sender's messages",
     "store": "folder of the ratings store",
     "submissions": "Parquet table of submitted headlines",
+    "table": "folder of a table that a stream appends to",
     "topics": "folder of the topics store",
+    "topics_start": "first start of the topic job, if it differs from --start",
     "words": "folder with stop_words.parquet and lemma_forms.parquet",
 }
 
@@ -66,15 +73,16 @@ def _add_command(parsers: argparse._SubParsersAction, command: Callable) -> None
     if command is batch.query:
         parser.formatter_class, parser.epilog = argparse.RawDescriptionHelpFormatter, describe_queries()
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-        help_text = OPTION_HELP.get(name)
+        flag, help_text = f"--{name.replace('_', '-')}", OPTION_HELP.get(name)
         if name == "options":
             _add_stream_options(parser)
         elif parameter.default is parameter.empty:
             allowed = OPTION_CHOICES.get(name)
-            parser.add_argument(f"--{name}", required=True, choices=allowed, metavar=name.upper(), help=help_text)
+            parser.add_argument(flag, required=True, choices=allowed, metavar=name.upper(), help=help_text)
         else:
             kind = str if parameter.default is None else type(parameter.default)
-            parser.add_argument(f"--{name}", type=kind, default=parameter.default, help=help_text)
+            kind = _position if name.endswith("_start") else kind
+            parser.add_argument(flag, type=kind, default=parameter.default, help=help_text)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -89,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     if command in streams.COMMANDS:
-        arguments["options"] = StreamOptions(*(arguments.pop(option.name) for option in fields(StreamOptions)))
+        arguments["options"] = StreamOptions(*map(arguments.pop, ("progress", "start", "interval", "console")))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("newsvet").setLevel(logging.INFO)
     command(build_session(f"newsvet {command.__name__}"), **arguments)

@@ -4,30 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from newsvet.cli.inputs import open_articles, open_checker, open_service, open_table
+from newsvet.cli.inputs import open_articles, open_checker, open_followers, open_index, open_service, open_table
 from newsvet.cli.queries import QUERIES
 from newsvet.jobs import headlines, transfer, upkeep
 from newsvet.operators.requests import decode_requests, distinct_titles
 from newsvet.operators.search import TitleSearch
 from newsvet.operators.text import TextPreparation
-from newsvet.operators.title_index import TitleIndex
+from newsvet.sources.batch_table import BatchTable
 from newsvet.sources.channels import open_channel
 from newsvet.sources.outputs import Output
-from newsvet.sources.stores import RatingsStore
+from newsvet.sources.stores import IndexedDocuments, RatingsStore, topics_store
 from newsvet.sources.tables import RATINGS_INDEX, TOPICS_INDEX
 from newsvet.sources.word_lists import default_stop_words, read_lemma_list
-
-
-def submit(spark: SparkSession, submissions: str, articles: str, factchecks: str, requests: str, output: str) -> None:
+from newsvet.streaming.store_index import StoreIndex
+
+
+def submit(
+    spark: SparkSession,
+    submissions: str,
+    articles: str,
+    factchecks: str,
+    requests: str,
+    output: str,
+    index: str | None = None,
+) -> None:
     """Find body text for submitted headlines and publish them as check requests."""
     submitted, stored = open_table(spark, submissions, "submissions"), open_articles(spark, articles)
-    headlines.submit(submitted, stored, open_checker(spark, factchecks), open_channel(spark, requests), output)
+    checker, channel = open_checker(spark, factchecks), open_channel(spark, requests)
+    headlines.submit(submitted, stored, checker, channel, output, open_index(spark, index))
 
 
-def report(spark: SparkSession, submissions: str, articles: str, factchecks: str, output: str) -> None:
+def report(
+    spark: SparkSession, submissions: str, articles: str, factchecks: str, output: str, index: str | None = None
+) -> None:
     """Write every submitted headline's best stored match and its fact-check claims."""
     submitted, stored = open_table(spark, submissions, "submissions"), open_articles(spark, articles)
-    headlines.report(submitted, stored, open_checker(spark, factchecks), output)
+    headlines.report(submitted, stored, open_checker(spark, factchecks), output, open_index(spark, index))
+
+
+def serve(
+    spark: SparkSession, submissions: str, store: str, kept_index: str, factchecks: str, requests: str, output: str
+) -> None:
+    """Publish submitted headlines and write their reports, from one search in a kept index."""
+    submitted, kept = open_table(spark, submissions, "submissions"), StoreIndex(spark, kept_index)
+    checker, channel = open_checker(spark, factchecks), open_channel(spark, requests)
+    headlines.serve(submitted, RatingsStore(spark, store), kept, checker, channel, output)
 
 
 def check(spark: SparkSession, submissions: str, articles: str, factchecks: str, output: str) -> None:
@@ -48,7 +69,7 @@ def index_titles(spark: SparkSession, articles: str, output: str) -> None:
 
 def search(spark: SparkSession, submissions: str, index: str, output: str, k: int = 10) -> None:
     """Find the most relevant documents of a saved index for every submitted headline."""
-    searcher = TitleSearch(TitleIndex.load(spark, Output(spark, index).path("postings")), k)
+    searcher = TitleSearch(open_index(spark, index), k)
     hits = searcher.hits(distinct_titles(open_table(spark, submissions, "submissions")))
     with Output(spark, output).replace() as version:
         hits.write.parquet(f"{version.path}/hits")
@@ -64,6 +85,17 @@ def compact_store(spark: SparkSession, store: str) -> None:
     RatingsStore(spark, store).compact()
 
 
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Rewrite all batches of any other table, such as the topics store or the archive, as one."""
+    BatchTable.open(spark, table).compact()
+
+
+def follow_store(spark: SparkSession, store: str, panel: str | None = None, kept_index: str | None = None) -> None:
+    """Bring a panel of rating shares and a kept search index up to date with the ratings store."""
+    for catch_up in open_followers(spark, store, panel, kept_index):
+        catch_up()
+
+
 def fetch_replies(spark: SparkSession, requests: str, endpoint: str, replies: str) -> None:
     """Ask the fact-check service about every headline in a folder of requests, and record the replies."""
     decoded = decode_requests(open_table(spark, requests, "request_messages"))
@@ -101,14 +133,25 @@ def convert_exports(spark: SparkSession, folder: str, kind: str, output: str) ->
     transfer.convert_exports(spark, folder, kind, output)
 
 
-def load_bulk(spark: SparkSession, folder: str, output: str) -> None:
-    """Load a folder of bulk files into one table per index."""
+def _start_stores(spark: SparkSession, output: str, store: str | None, topics: str | None) -> None:
+    loaded = IndexedDocuments(spark, Output(spark, output).path("stores"))
+    transfer.start_stores(loaded, store and RatingsStore(spark, store), topics and topics_store(spark, topics))
+
+
+def load_bulk(
+    spark: SparkSession, folder: str, output: str, store: str | None = None, topics: str | None = None
+) -> None:
+    """Load a folder of bulk files into one table per index, and start the given stores from these."""
     transfer.load_bulk(spark, folder, output)
+    _start_stores(spark, output, store, topics)
 
 
-def restore_stores(spark: SparkSession, exports: str, output: str) -> None:
-    """Convert exports of every kind and load the resulting bulk files."""
+def restore_stores(
+    spark: SparkSession, exports: str, output: str, store: str | None = None, topics: str | None = None
+) -> None:
+    """Convert exports of every kind, load the resulting bulk files, and start the given stores from them."""
     transfer.restore_stores(open_table(spark, exports, "export_files"), output)
+    _start_stores(spark, output, store, topics)
 
 
 def dump_stores(spark: SparkSession, articles: str, topics: str, output: str) -> None:
@@ -130,12 +173,15 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 COMMANDS = (
     submit,
     report,
+    serve,
     check,
     republish,
     index_titles,
     search,
     seed_store,
     compact_store,
+    compact_table,
+    follow_store,
     fetch_replies,
     refresh_ratings,
     prepare_words,

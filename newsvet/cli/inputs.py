@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvet.operators.factchecks import FactCheckSource
-from newsvet.sources.factcheck import Ask, claim_search, recorded_replies, remote_service
-from newsvet.sources.outputs import read_folders
+from newsvet.operators.title_index import TitleIndex
+from newsvet.sources.factcheck import API_KEY_VARIABLE, Ask, claim_search, recorded_replies, remote_service
+from newsvet.sources.outputs import Output, read_folders
 from newsvet.sources.stores import RatingsStore
 from newsvet.sources.tables import RATINGS_INDEX, SCHEMAS
-
-# A key on the command line would show up in process lists and in Spark's logs.
-API_KEY_VARIABLE = "FACTCHECK_API_KEY"
+from newsvet.streaming.dashboard import RatingSharePanel
+from newsvet.streaming.store_index import StoreIndex
 
 
 def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -26,6 +28,20 @@ def open_articles(spark: SparkSession, location: str) -> DataFrame:
     return store.articles() if store.exists() else open_table(spark, location, RATINGS_INDEX)
 
 
+def open_index(spark: SparkSession, location: str | None) -> TitleIndex | None:
+    """An index that is kept beside a store, or else one that ``index-titles`` saved."""
+    if location is None:
+        return None
+    kept = StoreIndex(spark, location)
+    return kept.searchable() if kept.exists() else TitleIndex.load(spark, Output(spark, location).path("postings"))
+
+
+def open_followers(spark: SparkSession, store: str, panel: str | None, index: str | None) -> list[Callable[[], None]]:
+    """The steps that bring the given panel and kept index up to date with a ratings store."""
+    followers = [panel and RatingSharePanel(spark, panel), index and StoreIndex(spark, index)]
+    return [partial(follower.catch_up, RatingsStore(spark, store)) for follower in followers if follower]
+
+
 def open_service(endpoint: str) -> Ask:
     if API_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"Set {API_KEY_VARIABLE} to the key of the fact-check service.")

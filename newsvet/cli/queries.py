@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import inspect
 
-from newsvet.plans import classifier, files, ratings, requests, search, stores, text, topics
+from newsvet.plans import classifier, files, ratings, requests, search, service, stores, text, topics
 
 QUERIES = {
     name: function
-    for module in (classifier, files, ratings, requests, search, stores, text, topics)
+    for module in (classifier, files, ratings, requests, search, service, stores, text, topics)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from newsvet.cli.inputs import open_articles, open_checker
+from newsvet.cli.inputs import open_articles, open_checker, open_followers, open_index
+from newsvet.jobs.transfer import resume_from_bulk
 from newsvet.operators.classifier import StoryClassifier
 from newsvet.operators.text import TextPreparation
 from newsvet.operators.topics import TopicModel
-from newsvet.sources.channels import FileChannel, open_channel
+from newsvet.sources.channels import FileChannel, Position, open_channel
 from newsvet.sources.factcheck import RatingCache
-from newsvet.sources.files import NumberedFileSource
+from newsvet.sources.files import BulkFolder
 from newsvet.sources.outputs import Output
 from newsvet.sources.stores import RatingsStore, topics_store
 from newsvet.sources.tables import SCHEMAS
 from newsvet.streaming import intake
+from newsvet.streaming.dashboard import LiveDashboard
 from newsvet.streaming.fan_out import FanOut
 from newsvet.streaming.monitors import FrequentBigrams, IntakeCounts, TrendingHeadlines
-from newsvet.streaming.rating import RatingSharePanel, start_rating_job
+from newsvet.streaming.rating import start_rating_job
 from newsvet.streaming.result_matching import ResultMatcher
 from newsvet.streaming.runner import StreamOptions, await_all
 from newsvet.streaming.submissions import served_submissions, start_live_loop, start_submission_job
@@ -35,11 +37,13 @@ def rate_requests(
     options: StreamOptions,
     cache: str | None = None,
     panel: str | None = None,
+    kept_index: str | None = None,
 ) -> None:
     """The rating job: upsert every request into the ratings store with its fact-check rating."""
     source, checker = open_channel(spark, requests), open_checker(spark, factchecks)
-    extras = {"cache": cache and RatingCache(spark, cache), "panel": panel and RatingSharePanel(spark, panel)}
-    await_all(start_rating_job(source, checker, RatingsStore(spark, store), rejects, options, **extras))
+    options = options.then(*open_followers(spark, store, panel, kept_index))
+    remembered = RatingCache(spark, cache) if cache else None
+    await_all(start_rating_job(source, checker, RatingsStore(spark, store), rejects, options, cache=remembered))
 
 
 def score_topics(
@@ -60,34 +64,75 @@ def fan_out(
     topics: str,
     rejects: str,
     options: StreamOptions,
+    results: str | None = None,
+    bulk: str | None = None,
+    dashboard: str | None = None,
+    ratings_start: Position | None = None,
+    topics_start: Position | None = None,
+    relay_start: Position | None = None,
 ) -> None:
-    """Run the rating job and the topic job side by side."""
-    jobs = FanOut(
+    """Run the rating job and the topic job side by side, and the relay if there are results."""
+    ratings, articles = RatingsStore(spark, store), topics_store(spark, topics)
+    if dashboard:
+        panels = LiveDashboard(spark, dashboard, ratings, articles)
+        panels.catch_up()
+        options = options.then(panels.catch_up)
+    starts = {"ratings": ratings_start, "topics": topics_start, "relay": relay_start}
+    service = FanOut(
         requests=open_channel(spark, requests),
         checker=open_checker(spark, factchecks),
         text=TextPreparation.load(spark, words),
-        ratings=RatingsStore(spark, store),
-        topics=topics_store(spark, topics),
+        ratings=ratings,
+        topics=articles,
         rejects_path=rejects,
         options=options,
+        results=open_channel(spark, results) if results else None,
+        starts={job: start for job, start in starts.items() if start is not None},
     )
-    await_all(*jobs.start().values())
+    if bulk:
+        resume_from_bulk(bulk, service)
+    else:
+        await_all(*service.start().values())
 
 
-def relay_results(spark: SparkSession, results: str, store: str, rejects: str, options: StreamOptions) -> None:
+def relay_results(
+    spark: SparkSession,
+    results: str,
+    store: str,
+    rejects: str,
+    options: StreamOptions,
+    panel: str | None = None,
+    kept_index: str | None = None,
+) -> None:
     """Add the results of outside checkers to the ratings store."""
+    options = options.then(*open_followers(spark, store, panel, kept_index))
     await_all(intake.start_relay_job(open_channel(spark, results), RatingsStore(spark, store), rejects, options))
 
 
+def forward_requests(spark: SparkSession, source: str, requests: str, options: StreamOptions) -> None:
+    """Pass another sender's requests on to the request stream."""
+    await_all(intake.start_forwarding(open_channel(spark, source), open_channel(spark, requests), options))
+
+
 def archive_requests(spark: SparkSession, requests: str, output: str, options: StreamOptions) -> None:
     """Keep every request with its original bytes."""
     await_all(intake.start_archive_job(open_channel(spark, requests), intake.request_archive(spark, output), options))
 
 
-def merge_bulk(spark: SparkSession, folder: str, store: str, rejects: str, options: StreamOptions) -> None:
-    """Merge bulk files named like 17.ndjson into the ratings store as they arrive."""
-    files = NumberedFileSource(spark, folder)
-    await_all(intake.start_bulk_merge_job(files, RatingsStore(spark, store), rejects, options))
+def merge_bulk(
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    rejects: str,
+    options: StreamOptions,
+    topics: str | None = None,
+    panel: str | None = None,
+    kept_index: str | None = None,
+) -> None:
+    """Merge bulk files into the ratings store, and into the topics store if given, as they arrive."""
+    files, articles = BulkFolder(spark, folder), topics_store(spark, topics) if topics else None
+    options = options.then(*open_followers(spark, store, panel, kept_index))
+    await_all(intake.start_bulk_merge_job(files, RatingsStore(spark, store), rejects, options, articles))
 
 
 def publish_submissions(
@@ -98,11 +143,12 @@ def publish_submissions(
     requests: str,
     rejects: str,
     options: StreamOptions,
+    index: str | None = None,
 ) -> None:
     """Find body text for submissions as they arrive, and publish each once."""
     source, stored = FileChannel(spark, submissions, SCHEMAS["submissions"]), open_articles(spark, articles)
     checker, channel = open_checker(spark, factchecks), open_channel(spark, requests)
-    await_all(start_submission_job(source, stored, checker, channel, rejects, options))
+    await_all(start_submission_job(source, stored, checker, channel, rejects, options, open_index(spark, index)))
 
 
 def live_loop(
@@ -113,11 +159,12 @@ def live_loop(
     output: str,
     rejects: str,
     options: StreamOptions,
+    requests: str | None = None,
 ) -> None:
     """Find text for submissions, rate and store them, so that each sees what earlier ones stored."""
     source, checker = FileChannel(spark, submissions, SCHEMAS["submissions"]), open_checker(spark, factchecks)
-    served = served_submissions(spark, output)
-    await_all(start_live_loop(source, RatingsStore(spark, store), checker, served, rejects, options))
+    served, channel = served_submissions(spark, output), open_channel(spark, requests) if requests else None
+    await_all(start_live_loop(source, RatingsStore(spark, store), checker, served, rejects, options, channel))
 
 
 def classify_requests(
@@ -163,6 +210,7 @@ COMMANDS = (
     score_topics,
     fan_out,
     relay_results,
+    forward_requests,
     archive_requests,
     merge_bulk,
     publish_submissions,

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.functions.times import utc_day
-from newsvet.jobs.upkeep import refresh_ratings
+from newsvet.jobs.upkeep import record_replies, refresh_ratings, reply_log
 from newsvet.operators import factchecks, ratings
 from newsvet.operators.requests import request_counts
 from newsvet.operators.store_audits import store_changes
 from newsvet.scratch import materialize, scratch_path
 from newsvet.sources.channels import EARLIEST, Position
-from newsvet.sources.factcheck import RatingCache
+from newsvet.sources.factcheck import RatingCache, configured_service
 from newsvet.sources.stores import RatingsStore
 from newsvet.sources.tables import Tables
-from newsvet.streaming.rating import RatingSharePanel, start_rating_job
+from newsvet.streaming.dashboard import RatingSharePanel
+from newsvet.streaming.rating import start_rating_job
 from newsvet.streaming.runner import StreamOptions, await_all
 
 
@@ -50,6 +51,13 @@ def factcheck_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return factchecks.look_up(materialize(request_counts(tables.requests())), tables.checker())
 
 
+def live_factcheck_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the service at FACTCHECK_ENDPOINT about every requested headline, and record replies and failures."""
+    log = reply_log(spark, scratch_path(spark, "replies"))
+    record_replies(Tables(spark, data_dir).requests(), configured_service(), log)
+    return log.read().drop("feed", "batch_id")
+
+
 def factcheck_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact-check service's health and coverage per hour."""
     return factchecks.hourly_outcomes(Tables(spark, data_dir).read_spread("factcheck_responses"))
@@ -104,12 +112,17 @@ def rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("doc_id", "title", "content", "fake_news_rating", "version")
 
 
+def start_of_last_day(tables: Tables) -> Position:
+    """The position of the first request that was sent on the last day."""
+    day_starts = tables.read("request_messages").groupBy(utc_day("sent_at").alias("day")).agg(F.min("seq").alias("seq"))
+    first = day_starts.agg(F.max_by("seq", "day")).first()[0]
+    return EARLIEST if first is None else first
+
+
 def rating_stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rating job stores if it joins the stream as its last day begins, skipping the backlog."""
     tables = Tables(spark, data_dir)
-    day_starts = tables.read("request_messages").groupBy(utc_day("sent_at").alias("day")).agg(F.min("seq").alias("seq"))
-    joined_at = day_starts.agg(F.max_by("seq", "day")).first()[0]
-    store = _run_rating_job(tables, seeded=False, start=EARLIEST if joined_at is None else joined_at)
+    store = _run_rating_job(tables, seeded=False, start=start_of_last_day(tables))
     return store.read().select("title", "content", F.col("seq").alias("last_seq"), "fake_news_rating", "version")
 
 

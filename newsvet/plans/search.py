@@ -113,7 +113,7 @@ def live_submission_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, run = Tables(spark, data_dir), scratch_path(spark, "live")
     store = RatingsStore(spark, f"{run}/ratings").seed(tables.read("rated_articles"))
     served, options = served_submissions(spark, f"{run}/served"), StreamOptions(f"{run}/progress")
-    submissions = tables.channel("submissions")
-    await_all(start_live_loop(submissions, store, tables.checker(), served, f"{run}/rejects", options))
+    submissions, requests = tables.channel("submissions"), FileChannel(spark, f"{run}/requests")
+    await_all(start_live_loop(submissions, store, tables.checker(), served, f"{run}/rejects", options, requests))
     ratings = store.read().where(F.col("doc_id") == F.col("title"))
     return attach_ratings(served.read().drop("feed", "batch_id"), ratings)

@@ -35,7 +35,7 @@ GROUP BY ALL
 """
 
 
-def _hits(k: int, probes: str = _SUBMITTED, documents: str = _STORED, kept: str = "true") -> str:
+def hits_sql(k: int, probes: str = _SUBMITTED, documents: str = _STORED, kept: str = "true") -> str:
     return f"""
 SELECT title, (row_number() OVER (PARTITION BY title ORDER BY round(score, 6) DESC, seq))::INT AS rank, doc_id, score
 FROM ({_scores(probes, documents, kept)}) QUALIFY rank <= {k}
@@ -45,7 +45,7 @@ FROM ({_scores(probes, documents, kept)}) QUALIFY rank <= {k}
 _BEST_ARTICLES = f"""
 SELECT h.title, doc_id, a.title AS hit_title, a.content, a.fake_news_rating, score,
        list_sort(list_intersect({terms_sql("h.title")}, {terms_sql("a.title")})) AS shared
-FROM ({_hits(1)}) h JOIN rated_articles a USING (doc_id)
+FROM ({hits_sql(1)}) h JOIN rated_articles a USING (doc_id)
 """
 
 TITLE_INDEX = f"SELECT term, doc_id, tf::INT AS tf, dl::INT AS dl, df, weight FROM ({_postings(_STORED)})"
@@ -55,7 +55,7 @@ SELECT term, df, sum(tf)::BIGINT AS total_tf, idf
 FROM ({_postings(f"SELECT *, 0 AS seq FROM ({RATINGS_STORE_AFTER_REQUESTS})")}) GROUP BY ALL
 """
 
-TITLE_SEARCH = _hits(10)
+TITLE_SEARCH = hits_sql(10)
 
 BEST_HITS = f"""
 SELECT submission_id, title, doc_id, hit_title, fake_news_rating, score,
@@ -68,8 +68,8 @@ STRICT_BEST_HITS = f"""
 SELECT title, max(doc_id) FILTER (is_strict) AS doc_id, max(score) FILTER (is_strict) AS score,
        max(doc_id) FILTER (is_strict) IS DISTINCT FROM max(doc_id) FILTER (NOT is_strict) AS changed
 FROM (SELECT title FROM submissions WHERE title <> ''
-      UNION ALL BY NAME SELECT *, false AS is_strict FROM ({_hits(1)})
-      UNION ALL BY NAME SELECT *, true AS is_strict FROM ({_hits(1, kept=f"term NOT IN {_STOP_WORDS}")})
+      UNION ALL BY NAME SELECT *, false AS is_strict FROM ({hits_sql(1)})
+      UNION ALL BY NAME SELECT *, true AS is_strict FROM ({hits_sql(1, kept=f"term NOT IN {_STOP_WORDS}")})
                         WHERE round(score, 6) >= 5)
 GROUP BY title
 """
@@ -87,7 +87,7 @@ RELATED_ARTICLES = f"""
 SELECT a.doc_id, (row_number() OVER own)::INT AS rank, h.doc_id AS related_doc_id, score,
        {verdict_sql("a.fake_news_rating")} = {verdict_sql("b.fake_news_rating")} AS same_verdict
 FROM rated_articles a
-JOIN ({_hits(4, _STORED_TITLES)}) h ON h.title = a.title AND h.doc_id <> a.doc_id
+JOIN ({hits_sql(4, _STORED_TITLES)}) h ON h.title = a.title AND h.doc_id <> a.doc_id
 JOIN rated_articles b ON b.doc_id = h.doc_id
 WINDOW own AS (PARTITION BY a.doc_id ORDER BY h.rank)
 QUALIFY row_number() OVER own <= 3
@@ -142,6 +142,6 @@ updated AS MATERIALIZED (
           SELECT doc_id, a.title, a.content, false, seq FROM rated_articles a ANTI JOIN written w ON w.title = doc_id))
 SELECT w.* EXCLUDE (last_id), h.doc_id AS hit_doc_id, u.content AS hit_content
 FROM written w
-LEFT JOIN ({_hits(1, documents="SELECT * FROM updated")}) h ON h.title = w.title
+LEFT JOIN ({hits_sql(1, documents="SELECT * FROM updated")}) h ON h.title = w.title
 LEFT JOIN updated u ON u.doc_id = h.doc_id
 """

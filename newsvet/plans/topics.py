@@ -8,11 +8,11 @@ from newsvet.jobs.upkeep import backfill_topics
 from newsvet.operators.daily_topics import SIGNATURE_LENGTH, align_topics, describe_days
 from newsvet.operators.store_audits import stores_by_title
 from newsvet.operators.topics import TopicModel, stored_corpus
+from newsvet.plans.service import new_service
 from newsvet.plans.text import request_corpus
 from newsvet.scratch import materialize, scratch_path
-from newsvet.sources.stores import RatingsStore, topics_store
+from newsvet.sources.stores import topics_store
 from newsvet.sources.tables import Tables
-from newsvet.streaming.fan_out import FanOut
 from newsvet.streaming.runner import StreamOptions, await_all
 from newsvet.streaming.topics import start_topic_job
 
@@ -61,15 +61,6 @@ def topic_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rating and the topic job on one stream, and show what each stored per headline."""
-    tables, run = Tables(spark, data_dir), scratch_path(spark, "fan-out")
-    service = FanOut(
-        requests=tables.channel("request_messages"),
-        checker=tables.checker(),
-        text=tables.text_preparation(),
-        ratings=RatingsStore(spark, f"{run}/ratings"),
-        topics=topics_store(spark, f"{run}/topics"),
-        rejects_path=f"{run}/rejects",
-        options=StreamOptions(f"{run}/progress"),
-    )
+    service = new_service(Tables(spark, data_dir))
     await_all(*service.start().values())
     return stores_by_title(service.ratings.read(), service.topics.read())

@@ -3,11 +3,11 @@
 import pytest
 
 from newsvet.cli import main
-from newsvet.cli.inputs import API_KEY_VARIABLE
 from newsvet.jobs.transfer import DUMPED_FIELDS
 from newsvet.jobs.upkeep import read_dashboard
 from newsvet.operators.text import TextPreparation
 from newsvet.parallel import side_by_side
+from newsvet.sources.factcheck import API_KEY_VARIABLE
 from newsvet.sources.outputs import Output
 from newsvet.sources.stores import IndexedDocuments, RatingsStore, topics_store
 from tests.awkward_rows import MOON, TABLES
@@ -27,7 +27,7 @@ def run(spark, awkward_dir, tmp_path):
 
 
 def test_submissions_reach_the_stores_the_dashboard_and_a_backup(spark, run, tmp_path):
-    checks = "--factchecks @factcheck_responses"
+    checks, dump = "--factchecks @factcheck_responses", "/dump/version-000001/bulk"
     run("seed-store --articles @rated_articles --store /store")
     run(f"submit --submissions @submissions --articles /store {checks} --requests /requests --output /submitted")
     run(
@@ -35,7 +35,7 @@ def test_submissions_reach_the_stores_the_dashboard_and_a_backup(spark, run, tmp
         "relay-results --results @result_messages --store /store --rejects /c --progress /d",
     )
     run("refresh-ratings --store /store --replies @factcheck_responses")
-    run("compact-store --store /store")
+    run("compact-store --store /store", "compact-table --table /topics", "follow-store --store /store --kept-index /k")
     run(
         "refresh-dashboard --articles /store --topics /topics --output /dashboard",
         "dump-stores --articles /store --topics /topics --output /dump",
@@ -43,7 +43,10 @@ def test_submissions_reach_the_stores_the_dashboard_and_a_backup(spark, run, tmp
         "republish --articles /store --requests /requests",
     )
     run(
-        "load-bulk --folder /dump/version-000001/bulk --output /loaded",
+        f"load-bulk --folder {dump} --output /loaded --store /restored --topics /restored-topics",
+        f"merge-bulk --folder {dump} --store /merged --topics /merged-topics --rejects /e --progress /f",
+        f"report --submissions @submissions --articles /store {checks} --index /index --output /from-saved",
+        f"serve --submissions @submissions --store /store --kept-index /k {checks} --requests /g --output /from-kept",
         "search --submissions @submissions --index /index --output /hits --k 1",
     )
 
@@ -55,6 +58,12 @@ def test_submissions_reach_the_stores_the_dashboard_and_a_backup(spark, run, tmp
     for index_name, original in (("rated_articles", stored), ("topic_articles", topics)):
         columns = ("doc_id", *DUMPED_FIELDS[index_name].values())
         assert rows_of(loaded.read(index_name), *columns) == rows_of(original, *columns)
+        for name in ("restored", "merged"):
+            copy = RatingsStore(spark, f"{tmp_path}/{name}")
+            copy = copy if original is stored else topics_store(spark, f"{tmp_path}/{name}-topics")
+            assert rows_of(copy.read(), *columns) == rows_of(original, *columns)
+    reports = [rows_of(Output(spark, f"{tmp_path}/from-{name}").read("report")) for name in ("saved", "kept")]
+    assert reports[0] == reports[1] != []
 
 
 def test_the_other_commands_write_their_outputs(run, tmp_path):
@@ -78,6 +87,7 @@ def test_the_other_commands_write_their_outputs(run, tmp_path):
         f"rate-requests {requests} {checks} --rejects /c --cache /cache --panel /panel --start 5 --store",
         f"score-topics {requests} --words @ --model /backfill-topics --topics",
         f"classify-requests {requests} {checks} --classifier /train-classifier --output",
+        "forward-requests --source @request_messages --requests",
         f"archive-requests {requests} --output",
         f"index-requests {requests} --articles @rated_articles --output",
         f"count-intake {requests} {checks} --output",

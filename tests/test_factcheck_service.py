@@ -1,4 +1,5 @@
 import io
+from functools import partial
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
@@ -6,8 +7,10 @@ from urllib.response import addinfourl
 from newsvet.jobs.upkeep import record_replies, reply_log
 from newsvet.operators.factchecks import look_up
 from newsvet.operators.requests import request_counts
+from newsvet.plans import ratings, ratings_sql
+from newsvet.sources import factcheck
 from newsvet.sources.factcheck import claim_search, recorded_replies, remote_service
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, run_sql
 
 # The key and the address are made up for the test, and no connection is opened.
 API_KEY = "made-up-key"
@@ -56,3 +59,20 @@ def test_a_later_fetch_supersedes_an_earlier_one_and_the_key_is_never_stored(spa
     assert len({row[0] for row in recorded}) == 8 and API_KEY not in repr(recorded)
     assert {row[1] for row in recorded} == {None, "TimeoutError", "URLError"}
     assert ("a&b=c é?", "a&b=c é? new") in rows_of(recorded_replies(log.read())(requests), "title", "body")
+
+
+def test_the_live_fetch_asks_the_configured_service_or_else_records_a_failure(spark, awkward_dir, monkeypatch):
+    def fetched() -> list[tuple]:
+        return rows_of(ratings.live_factcheck_fetch(spark, awkward_dir), "title", "status", "body", "error")
+
+    def echo_address(url, timeout):
+        return addinfourl(io.BytesIO(f"{url.partition('?')[0]} {url.rpartition('=')[2]}".encode()), {}, url, 200)
+
+    titles = rows_of(run_sql(awkward_dir, ratings_sql.HEADLINE_VERDICTS), "title")
+    monkeypatch.delenv(factcheck.ENDPOINT_VARIABLE, raising=False)
+    assert fetched() == [(title, None, None, "NoEndpoint") for (title,) in titles]
+
+    monkeypatch.setenv(factcheck.ENDPOINT_VARIABLE, ENDPOINT)
+    monkeypatch.setenv(factcheck.API_KEY_VARIABLE, API_KEY)
+    monkeypatch.setattr(factcheck, "claim_search", partial(claim_search, open_url=echo_address))
+    assert fetched() == [(title, 200, f"{ENDPOINT} {API_KEY}", None) for (title,) in titles]

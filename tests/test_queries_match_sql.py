@@ -13,6 +13,8 @@ from newsvet.plans import (
     requests_sql,
     search,
     search_sql,
+    service,
+    service_sql,
     stores,
     stores_sql,
     text,
@@ -23,6 +25,9 @@ from newsvet.plans import (
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
+    service.live_service_dashboard: service_sql.LIVE_PANELS,
+    service.serve_from_kept_index: service_sql.ANSWERS_FROM_UPDATED_STORE,
+    service.request_fan_in: service_sql.STORE_AFTER_ALL_PUBLISHERS,
     search.check_headlines_end_to_end: search_sql.CHECKED_HEADLINES,
     search.submit_headlines: search_sql.SUBMITTED_HEADLINES,
     search.submission_stream: search_sql.SERVED_SUBMISSIONS,
