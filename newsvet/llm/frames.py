@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +35,25 @@ def shard_count(spark: SparkSession, size: float, size_per_shard: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / size_per_shard))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Otherwise shuffle files stay until a garbage collection. A setting by someone else is left alone."""
+    is_unset = spark.conf.get(_FREE_SHUFFLES, None) is None
+    if is_unset:
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_FREE_SHUFFLES)
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and free the shuffle files behind it at once."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

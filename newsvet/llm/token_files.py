@@ -35,9 +35,13 @@ from newsvet.locations import Location
 _IDS_PER_BATCH = 1_000_000
 
 
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _write_shard(uri: str, documents: Iterable[tuple[np.ndarray, Ragged]], dtype: str) -> tuple[int, int]:
     """Stream batches of ``(doc_ids, ids)`` into a shard's files; returns its documents and ids."""
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _file_system(uri)
     n_docs = n_tokens = 0
     with (
         files.open_output_stream(f"{path}.ids") as ids_file,
@@ -93,7 +97,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
 def _open(uri: str) -> pa.NativeFile:
     """Map a file into memory where its file system is mounted; elsewhere, read it by ranges."""
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _file_system(uri)
     return pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path)
 
 
