@@ -31,7 +31,8 @@ _WORD_SPLIT = {
 }
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
 
-_CHUNKS_PER_CALL = 1024
+# Such a tokenizer makes one pre-token of this, letter by letter.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str) -> str:
@@ -64,6 +65,24 @@ def stops_at_word_ends(definition: dict) -> bool:
     )
 
 
+def plain_word_speller(definition: dict, tokenizer: Tokenizer) -> Callable[[str], str | None]:
+    """A function that gives the pre-token of a plain word, and None for any other text.
+
+    Normalising and splitting a word take the library three times as long as merging it. For a plain
+    word, both come down to a table of what the library makes of each letter.
+    """
+    if not stops_at_word_ends(definition) or any(token["content"].isalpha() for token in definition["added_tokens"]):
+        return lambda text: None
+
+    def spelling(text: str) -> str:
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return tokenizer.pre_tokenizer.pre_tokenize_str(normalised)[0][0]
+
+    table = {point: spelling(chr(point)) for point in range(256) if _PLAIN_WORD.fullmatch(chr(point))}
+    table[ord(" ")] = spelling(" a").removesuffix(spelling("a"))
+    return lambda text: text.translate(table) if _PLAIN_WORD.fullmatch(text) else None
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Positions of a space or line feed after a visible character, and of ``.`` or ``,`` after A to Z."""
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
@@ -132,14 +151,12 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    parsed, model = json.loads(definition), tokenizer.model
+    spell = plain_word_speller(parsed, tokenizer)
 
-    def encode_new(chunks: list[str]) -> Ragged:
-        ids, lengths = [], np.zeros(len(chunks), np.int64)
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[first : first + _CHUNKS_PER_CALL]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            lengths[first : first + len(some)] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-        return Ragged(np.array(ids, np.uint32), offsets_of(lengths))
+    def ids_of(chunk: str) -> list[int]:
+        if word := spell(chunk):
+            return [token.id for token in model.tokenize(word)]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkEncoder(encode_new, stops_at_word_ends(json.loads(definition)))
+    return ChunkEncoder(lambda new: Ragged.from_rows(list(map(ids_of, new)), np.uint32), stops_at_word_ends(parsed))

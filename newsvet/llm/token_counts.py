@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from newsvet.llm.encoding import ChunkEncoder, ship_tokenizer, stops_at_word_ends
+from newsvet.llm.encoding import ChunkEncoder, plain_word_speller, ship_tokenizer, stops_at_word_ends
 from newsvet.llm.frames import texts_of
 from newsvet.llm.ragged import Ragged, offsets_of, owners_of, runs
 from newsvet.llm.words import code_points, text_batches
@@ -87,6 +87,7 @@ class ArrayTokenizer:
         front = Tokenizer.from_str(json.dumps({**definition, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
+        self._spell = plain_word_speller(definition, front)
 
     def encode(self, texts: list[str]) -> Ragged:
         pre_tokens, added, ends = [], {}, [0]
@@ -96,6 +97,8 @@ class ArrayTokenizer:
                     # One stand-in character, which has no pair to merge, takes the added token's id.
                     added[len(pre_tokens)] = self._added[part]
                     pre_tokens.append("?")
+                elif word := self._spell(part):
+                    pre_tokens.append(word)
                 else:
                     pre_tokens += [word for word, _ in self._split(self._normalize(part))]
             ends.append(len(pre_tokens))

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -20,7 +20,7 @@ from newsvet.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, library_ids
 from tests.support import rows_of
 
-FRAGMENTS = [*"aAeZ .,'\n\t1!é́Σİ \u0085 　᠎\x1c日😀", "'s", "'ll", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aAeZßÉÿ×µ .,'\n\t1!é́Σİ \u0085 　᠎\x1c日😀", "'s", "'ll", "the", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5)
 ODD_ROWS = [*enumerate(ODD_TEXTS), (6, "same text twice"), (-(2**63), "first"), (None, "no id")]
 
@@ -38,6 +38,7 @@ def test_encoding_by_words_and_merging_in_arrays_give_the_librarys_ids(name):
 
     @settings(max_examples=300, deadline=None)
     @given(TEXTS)
+    @example([f"{chr(point)}x x{chr(point)}" for point in range(256)])
     def compare(texts):
         for encoder in encoders:
             encoded = encoder.encode(pa.array(["skipped", *texts])[1:])
@@ -89,7 +90,8 @@ def test_token_files_are_flat_ordered_and_read_back_exactly(spark, tmp_path, end
     ordered = sorted((doc_id, text or "") for doc_id, text in ODD_ROWS if doc_id is not None)
     expected = [(doc_id, [*library_ids(WORD_TOKENIZER, text), end_id]) for doc_id, text in ordered]
 
-    flat = np.concatenate([np.memmap(folder / f"{row.name}.ids", dtype, "r") for row in manifest.sort("base").collect()])
+    shards = manifest.sort("base").collect()
+    flat = np.concatenate([np.memmap(folder / f"{shard.name}.ids", dtype, "r") for shard in shards])
     assert flat.tolist() == [token for _, ids in expected for token in ids]
 
     # Made up for the test: what a task that died half-way leaves behind.
