@@ -1,4 +1,4 @@
-"""Encoding texts with a ``tokenizers`` file, without encoding a common word more than once per task."""
+"""Encoding texts with a ``tokenizers`` file, without encoding a common word again and again."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -42,11 +41,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a tokenizer's definition, a few megabytes, to executors that need not have the file."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
 def _steps(component: dict | None, children: str) -> list[dict]:
     return component.get(children, [component]) if component else []
 
@@ -138,11 +132,13 @@ class ChunkEncoder:
         whole = texts.cast(pa.large_string()), np.arange(len(texts) + 1)
         chunks, offsets = word_chunks(texts) if self._by_words else whole
         distinct, numbers = factorize(chunks)
-        places = numbers_in(distinct, self._chunks)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._chunks) + np.arange(len(new))
-        self._chunks = pa.concat_arrays([self._chunks, distinct.take(new)])
-        self._ids = self._ids.followed_by(self._encode_new(distinct.take(new).to_pylist()))
+        wanted = numbers_in(self._chunks, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        ids = self._ids.followed_by(self._encode_new(new.to_pylist()))
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
         return Ragged(places[numbers], offsets)
 
 
@@ -160,3 +156,22 @@ def library_encoder(definition: str) -> ChunkEncoder:
         return tokenizer.encode(chunk, add_special_tokens=False).ids
 
     return ChunkEncoder(lambda new: Ragged.from_rows(list(map(ids_of, new)), np.uint32), stops_at_word_ends(parsed))
+
+
+class SharedTokenizer:
+    """A tokenizer file of a few megabytes, broadcast so that executors need not have it."""
+
+    def __init__(self, spark: SparkSession, path: str, make_encoder: Callable[[str], ChunkEncoder] = library_encoder):
+        self._shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+        self._make_encoder = make_encoder
+
+    @property
+    def definition(self) -> str:
+        return self._shipped.value["definition"]
+
+    def encoder(self) -> ChunkEncoder:
+        """This worker's encoder. A worker keeps a broadcast value between tasks, and so all that it remembers."""
+        kept = self._shipped.value
+        if "encoder" not in kept:
+            kept["encoder"] = self._make_encoder(self.definition)
+        return kept["encoder"]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from newsvet.llm.encoding import library_encoder, ship_tokenizer
+from newsvet.llm.encoding import SharedTokenizer
 from newsvet.llm.frames import texts_of
 from newsvet.llm.words import text_batches
 
@@ -119,10 +119,10 @@ def pack_documents(
     end id alone. Repeated rows and null ids are packed like any other. Each task sorts its rows
     first, so a task that is run again packs them in the same way.
     """
-    shipped = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = library_encoder(shipped.value)
+        encoder = tokenizer.encoder()
         for batch in text_batches(batches):
             encoded = encoder.encode(batch["text"]).padded(after=[end_id])
             for number, doc_id in enumerate(batch["doc_id"].to_pylist()):

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from newsvet.llm.encoding import ChunkEncoder, plain_word_speller, ship_tokenizer, stops_at_word_ends
+from newsvet.llm.encoding import ChunkEncoder, SharedTokenizer, plain_word_speller, stops_at_word_ends
 from newsvet.llm.frames import texts_of
 from newsvet.llm.ragged import Ragged, offsets_of, owners_of, runs
 from newsvet.llm.words import code_points, text_batches
@@ -116,6 +116,11 @@ class ArrayTokenizer:
         return Ragged(np.array(ids, np.int64)[numbers], letters.offsets)
 
 
+def _array_encoder(definition: str) -> ChunkEncoder:
+    parsed = json.loads(definition)
+    return ChunkEncoder(ArrayTokenizer(parsed).encode, stops_at_word_ends(parsed))
+
+
 def _require_plain_bpe(definition: dict) -> None:
     model, added = definition["model"], definition["added_tokens"]
     if model["type"] != "BPE" or not definition["pre_tokenizer"] or any(map(model.get, _UNSUPPORTED_OPTIONS)):
@@ -130,12 +135,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     No begin or end token is counted, and a special string in a text is one token. A null or empty
     text counts zero. Repeated rows and null ids are counted like any other. Nothing is shuffled.
     """
-    shipped = ship_tokenizer(docs.sparkSession, tokenizer_path)
-    _require_plain_bpe(json.loads(shipped.value))
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, _array_encoder)
+    _require_plain_bpe(json.loads(tokenizer.definition))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition = json.loads(shipped.value)
-        encoder = ChunkEncoder(ArrayTokenizer(definition).encode, stops_at_word_ends(definition))
+        encoder = tokenizer.encoder()
         for batch in text_batches(batches):
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             n_tokens = encoder.count(batch["text"])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newsvet.llm.encoding import library_encoder, ship_tokenizer
+from newsvet.llm.encoding import SharedTokenizer
 from newsvet.llm.frames import identified, store, texts_of
 from newsvet.llm.ragged import Ragged, bounded_slices
 from newsvet.llm.words import text_batches
@@ -70,15 +70,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     if (target / "manifest").exists():
         raise FileExistsError(f"{folder} already holds token files.")
     uri = target.uri
-    shipped = ship_tokenizer(spark, tokenizer_path)
-    largest_id = max(end_id, *Tokenizer.from_str(shipped.value).get_vocab().values())
+    tokenizer = SharedTokenizer(spark, tokenizer_path)
+    largest_id = max(end_id, *Tokenizer.from_str(tokenizer.definition).get_vocab().values())
     dtype = "<u2" if largest_id < 2**16 else "<u4"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
-        encoder = library_encoder(shipped.value)
+        encoder = tokenizer.encoder()
         documents = (
             (batch["doc_id"].to_numpy(), encoder.encode(batch["text"]).padded(after=[end_id]))
             for batch in text_batches(chain([first], batches))
