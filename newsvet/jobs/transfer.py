@@ -75,7 +75,10 @@ def load_bulk(spark: SparkSession, folder: str, output_path: str) -> IndexedDocu
 
 
 def start_stores(loaded: IndexedDocuments, ratings: RatingsStore | None, topics: BatchTable | None) -> None:
-    """Make loaded documents the first contents of the stores that the jobs write to. A rerun adds nothing."""
+    """Make loaded documents the first contents of the stores that the jobs write to.
+
+    A store is started only once, so a rerun adds nothing. Later files are for ``start_bulk_merge_job``.
+    """
     side_by_side(
         lambda: ratings and ratings.seed(loaded.read(RATINGS_INDEX)),
         lambda: topics and append_loaded_topics(topics, loaded.read(TOPICS_INDEX)),

@@ -56,6 +56,11 @@ class Channel(Source, Protocol):
         """
 
 
+def _next_position(messages: DataFrame) -> int:
+    """One more than the greatest ``seq``, or 0 if there is no message."""
+    return messages.selectExpr("coalesce(max(seq) + 1, 0)").first()[0]
+
+
 @dataclass(frozen=True)
 class FileChannel:
     """A Parquet file, or a folder that gains files. The schema's first column is the position."""
@@ -101,9 +106,10 @@ class FileChannel:
         def numbered(end: int) -> DataFrame:
             names = Location(self.spark, self.path).child_names()
             dropped_in = [f"{self.path}/{name}" for name in names if name != _PUBLISHED and name[0] not in "._"]
-            latest = published.read_between(max(0, end - 1), end).select("seq")
-            last = latest.union(read_folders(self.spark, dropped_in, "seq bigint")).agg(F.max("seq")).first()[0]
-            return with_position(messages, ["seq"], "seq", 0 if last is None else last + 1)
+            backwards = (_next_position(published.read_between(n - 1, n)) for n in range(end, 0, -1))
+            after_own = next(filter(None, backwards), 0)
+            after_others = _next_position(read_folders(self.spark, dropped_in, "seq bigint")) if dropped_in else 0
+            return with_position(messages, ["seq"], "seq", max(after_own, after_others))
 
         published.append_next(numbered, batch)
 

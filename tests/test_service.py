@@ -59,10 +59,12 @@ def test_all_publishers_share_one_numbering_so_the_newest_request_wins(spark, ri
     assert len(set(rows_of(archive.read(), "doc_id"))) == 7
 
 
-def test_publishers_that_race_never_share_a_position(spark, rig):
+def test_no_position_is_used_twice_after_a_race_or_an_empty_batch(spark, rig):
     messages = frame(spark, MESSAGE_SCHEMA, [(seq, at(0), b"{}") for seq in range(5)])
     side_by_side(*(partial(rig.requests.publish, messages, Batch(feed)) for feed in "abc"))
-    assert len(set(rows_of(rig.requests.read(), "seq"))) == 15
+    rig.requests.publish(messages.limit(0), Batch("a", 1))
+    rig.requests.publish(messages, Batch("a", 2))
+    assert len(set(rows_of(rig.requests.read(), "seq"))) == 20
 
 
 def test_panels_and_the_kept_index_follow_every_writer(spark, awkward, rig, tmp_path):
