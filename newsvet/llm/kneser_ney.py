@@ -170,8 +170,11 @@ def _sharded_costs(bigrams: DataFrame, trigrams: DataFrame, first_copies: np.nda
     return entries.mapInArrow(parcels, PARCELS)
 
 
-def _requests(batch: TokenBatch, first_copies: np.ndarray, turn: int) -> Iterator[tuple[int, bytes]]:
-    """For each shard, its distinct trigrams in the batch and how often each document has them."""
+def _requests(batch: TokenBatch, first_copies: np.ndarray, task: int) -> Iterator[tuple[int, bytes]]:
+    """For each shard, its distinct trigrams in the batch and how often each document has them.
+
+    A task always asks the same copy of a shard, so it does not matter how a retry cuts its batches.
+    """
     trigrams = batch.trigrams(n_ends=2)
     order = np.argsort(trigrams.values, kind="stable")
     grams, docs = trigrams.values[order], owners_of(trigrams.lengths)[order]
@@ -182,7 +185,7 @@ def _requests(batch: TokenBatch, first_copies: np.ndarray, turn: int) -> Iterato
         starts, n_holders = runs(grams[own])
         copies = range(first_copies[shard], first_copies[shard + 1])
         parcel = pack(gaps(batch.doc_ids[named]), gaps(grams[own[starts]]), n_holders, numbers, counts[own])
-        yield copies[turn % len(copies)], parcel
+        yield copies[task % len(copies)], parcel
 
 
 def _look_up(keys: np.ndarray, known: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -246,8 +249,8 @@ class TrigramModels:
         n_doc_shards = shard_count(texts.sparkSession, texts.count(), _DOCS_PER_SHARD)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for turn, batch in enumerate(tokenize(batches), TaskContext.get().partitionId()):
-                yield parcel_batch(_requests(batch, first_copies, turn))
+            for batch in tokenize(batches):
+                yield parcel_batch(_requests(batch, first_copies, TaskContext.get().partitionId()))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in received(batches):

@@ -1,11 +1,12 @@
 import pytest
 
 import corpus_pipeline
+from newsvet.llm import frames
 from newsvet.llm.frames import store
 from newsvet.llm.queries import BYTE_TOKENIZER
 from newsvet.parallel import side_by_side
 from tests.llm.support import ODD_TEXTS, documents, library_ids, prose
-from tests.support import rows_of, write_table
+from tests.support import rows_of, settings, write_table
 from tests.test_lost_executors import losing_executors
 
 # The insults, the junk and the test item are made up for the test.
@@ -52,8 +53,10 @@ def test_every_stage_takes_an_empty_table(spark, folder):
     assert side_by_side(*counts) == [0] * 5
 
 
-def test_the_pipeline_packs_exactly_the_clean_documents_while_executors_are_lost(spark, folder):
-    with losing_executors(spark) as losses:
+def test_the_pipeline_packs_exactly_the_clean_documents_while_executors_are_lost(spark, folder, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+    as_on_large_tables = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, as_on_large_tables), losing_executors(spark) as losses:
         packed = rows_of(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length"))
     assert losses
     assert packed == [(doc_id, len(library_ids(BYTE_TOKENIZER, text)) + 1) for doc_id, text in CLEAN.items()]
