@@ -4,10 +4,14 @@ Every stage takes a session, the documents that the stage before kept, and the d
 labels and the benchmark. The four filters return the rows they keep unchanged, with all their
 columns. A row without a ``doc_id`` cannot be traced and passes none of them. The operators say how
 they treat other nulls, empty texts and repeated rows; an empty table gives an empty table.
+
+Run it with ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvet.llm.corpus import read_table, toxicity_examples, trusted_ids, with_corpus_settings
@@ -19,6 +23,7 @@ from newsvet.llm.packing import pack_documents, packed_pieces
 from newsvet.llm.quality import classify_quality
 from newsvet.llm.queries import BYTE_TOKENIZER, PACKING_END_ID, TOXIC_FROM
 from newsvet.llm.toxicity import fit_toxicity, toxicity
+from newsvet.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, tokenise and pack a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
