@@ -9,8 +9,8 @@
    shingles are dropped; two sets that link always meet in their prefixes.
 
 Finding components never lists the pairs of a group. In a first pass, each text makes only one visit,
-which already connects a crowd of near copies. The second makes the visits between different
-components, and so a crowd costs in proportion to its size.
+to the least edited text of its kind, which already connects a crowd of near copies. The second
+makes the visits between different components, and so a crowd costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ from newsvet.operators.partitioning import skew_join
 _TEXT_BYTES_PER_SHARD = 20_000_000
 _MAX_TEXTS_PER_TILE = 2_000
 _VISIT = ("text_id", "n_shingles", "tile")
+_HOST_BOUNDS = ("min(n_shingles) AS smallest", "max(reach) AS widest")
+_IN_REACH = "smallest <= reach AND n_shingles <= widest"
 
 TileSearch = Callable[[pa.Table, pa.Table, int], pa.Table]
 
@@ -76,20 +78,25 @@ def _part(n_parts: Column, salt: str) -> Column:
     return F.pmod(F.xxhash64("text_id", F.lit(salt)), n_parts)
 
 
-def _tiles_filled(tile_size: int) -> Column:
-    """How many tiles the texts of a group fill, by their shingles and by their number."""
-    return F.sum(F.col("n_shingles") / tile_size + 1 / _MAX_TEXTS_PER_TILE)
+def _load(tile_size: int) -> Column:
+    """The share of the largest tile that a text takes up, by its shingles and as one of so many texts."""
+    return F.col("n_shingles") / tile_size + 1 / _MAX_TEXTS_PER_TILE
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each text's shared ``prefix`` shingles, if it has any, and an ``anchor`` that similar texts mostly share."""
+    """Each text's shared ``prefix`` shingles, if it has any, and an ``anchor`` that similar texts mostly share.
+
+    If a shingle is the rarest that two texts share, their overlap is at most its rank from the
+    commonest. That gives each one a ``reach``: the most shingles that the other text may then have.
+    """
     postings = sets.select("text_id", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").count().where("count > 1")
     # Lists of like length count as equally long, so that near copies agree on their order.
     lists = store(shared.selectExpr("shingle", "int(log2(count)) AS length"))
     rank = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("length"), "shingle"))
     ranked = postings.join(lists.hint("shuffle_hash"), "shingle").withColumn("rank", rank.cast("bigint"))
-    prefix = F.collect_list(F.when(100 * F.col("rank") >= percent * F.col("n_shingles"), F.col("shingle")))
+    reach = f"rank * {100 + percent} div {percent} - n_shingles AS reach"
+    prefix = F.expr(f"collect_list(if(100 * rank >= {percent} * n_shingles, struct(shingle, {reach}), NULL))")
     summaries = ranked.groupBy("text_id", "n_shingles").agg(F.min("shingle").alias("anchor"), prefix.alias("prefix"))
     return store(summaries.where(F.size("prefix") > 0))
 
@@ -101,32 +108,36 @@ def _relabel(labels: DataFrame, components: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Tiles:
-    """``sets`` has each text's ``shingles`` and ``tile``, and ``homes`` its ``prefix`` and ``tile``."""
+    """``sets`` has each text's ``shingles`` and ``tile``, and ``homes`` its ``prefix`` and ``tile``.
+
+    ``filled`` is an aggregate: how many average tiles the texts of a group would fill.
+    """
 
     sets: DataFrame
     homes: DataFrame
     percent: int
-    tile_size: int
+    filled: Column
 
     @classmethod
     def deal(cls, sets: DataFrame, percent: int, tile_size: int) -> _Tiles:
-        """Texts go to a tile by their anchor; those of a crowded anchor are split into quarter tiles."""
+        """Texts go to a tile by their anchor; those of a crowded anchor are split into half tiles."""
         texts = _prefixes(sets, percent)
-        n_tiles = shard_count(sets.sparkSession, texts.agg(_tiles_filled(tile_size)).first()[0] or 0, 1)
-        crowds = texts.groupBy("anchor").agg(F.ceil(4 * _tiles_filled(tile_size)).alias("n_parts"))
+        total = texts.agg(F.sum(_load(tile_size))).first()[0] or 1
+        n_tiles = shard_count(sets.sparkSession, total, 1)
+        filled = F.sum(_load(tile_size)) * (n_tiles / total)
+        crowds = texts.groupBy("anchor").agg(F.ceil(2 * filled).alias("n_parts"))
         tile = F.pmod(F.xxhash64("anchor", _part(F.col("n_parts"), "home")), F.lit(n_tiles))
         homes = store(skew_join(texts, crowds, "anchor").select("text_id", "n_shingles", "prefix", tile.alias("tile")))
-        return cls(sets.join(lookup_table(homes.select("text_id", "tile")), "text_id"), homes, percent, tile_size)
+        return cls(sets.join(lookup_table(homes.select("text_id", "tile")), "text_id"), homes, percent, filled)
 
     @property
     def _postings(self) -> DataFrame:
-        return self.homes.select(*_VISIT, F.explode("prefix").alias("shingle"))
+        return self.homes.select(*_VISIT, F.inline("prefix"))
 
     def _search(self, sets: DataFrame, visits: DataFrame, search: TileSearch, schema: str) -> DataFrame:
         """Let texts search the tiles that they visit. A tile with many visitors is copied into several lanes."""
         visits = lookup_table(visits.select(*_VISIT).distinct())
-        n_lanes = F.ceil(_tiles_filled(self.tile_size) / 2)
-        lanes = lookup_table(visits.groupBy("tile").agg(n_lanes.alias("n_lanes")))
+        lanes = lookup_table(visits.groupBy("tile").agg(F.ceil(self.filled / 2).alias("n_lanes")))
         residents = sets.join(lanes, "tile").withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
         visitors = sets.drop("tile").join(visits.drop("n_shingles"), "text_id").join(lanes, "tile")
         visitors = visitors.withColumn("lane", _part(F.col("n_lanes"), "lane"))
@@ -142,19 +153,21 @@ class _Tiles:
         return connected_components(self._search(sets, visits, _spanning_links, "a bigint, b bigint"))
 
     def _first_visits(self) -> DataFrame:
-        """Each text visits its own tile, and the first tile that has any shingle of its prefix."""
-        first_tiles = self._postings.groupBy("shingle").agg(F.min("tile").alias("first"))
-        reached = skew_join(self._postings, first_tiles, "shingle").groupBy("text_id", "n_shingles")
-        return reached.agg(F.min("first").alias("tile")).union(self.homes.select(*_VISIT))
+        """Each text visits its own tile, and that of the *hub* of the prefix shingle that most others share."""
+        hub = F.max(F.struct(F.col("reach") / F.col("n_shingles"), "tile"))["tile"].alias("tile")
+        hubs = self._postings.groupBy("shingle").agg(F.struct(F.count("*"), hub).alias("hub"))
+        reached = skew_join(self._postings, hubs, "shingle").groupBy("text_id", "n_shingles")
+        return reached.agg(F.max("hub")["tile"].alias("tile")).union(self.homes.select(*_VISIT))
 
     def _remaining_visits(self, labels: DataFrame) -> DataFrame:
         """Where two components share a prefix shingle, the texts of the smaller visit the tiles of the larger."""
         sized = skew_join(labels, labels.groupBy("label").count(), "label")
         guests = store(self._postings.join(sized.selectExpr("text_id", "struct(count, label) AS guest"), "text_id"))
-        hosts = guests.groupBy("shingle", "tile").agg(F.max("guest").alias("host"))
-        largest = guests.groupBy("shingle").agg(F.max("guest").alias("largest"))
-        outranked = skew_join(guests.drop("tile"), largest, "shingle", "inner").where("guest < largest")
-        return store(outranked).join(hosts, "shingle").where("guest < host")
+        best, is_due = [F.max("guest").alias("host"), *map(F.expr, _HOST_BOUNDS)], f"guest < host AND {_IN_REACH}"
+        # Judging a guest against all hosts at once spares a connected crowd the join with each of its tiles.
+        due = skew_join(guests, guests.groupBy("shingle").agg(*best), "shingle", "inner").where(is_due)
+        hosts = guests.groupBy("shingle", "tile").agg(*best)
+        return store(due.select(*guests.columns).drop("tile")).join(hosts, "shingle").where(is_due)
 
     def components(self) -> DataFrame:
         """``(text_id, label)`` with the smallest id that each text reaches by links."""
@@ -165,8 +178,8 @@ class _Tiles:
 
     def link_counts(self, copies: DataFrame) -> DataFrame:
         """``(text_id, n_links)``: the ``copies`` of all other texts that each links with."""
-        hosts = self._postings.select("shingle", "tile").distinct()
-        visits = self._postings.drop("tile").join(hosts, "shingle")
+        hosts = self._postings.groupBy("shingle", "tile").agg(*map(F.expr, _HOST_BOUNDS))
+        visits = self._postings.drop("tile").join(hosts, "shingle").where(_IN_REACH)
         sets = self.sets.join(lookup_table(copies), "text_id")
         counts = self._search(sets, visits, _link_counts, "text_id bigint, n_links bigint")
         return counts.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newsvet.llm import divide_skip, queries
+from newsvet.llm import jaccard_join as join_module
 from newsvet.llm.divide_skip import InvertedIndex, merge_skip
 from newsvet.llm.jaccard_join import jaccard_join
 from newsvet.llm.ragged import Ragged
@@ -103,6 +104,20 @@ def test_the_join_equals_brute_force_whatever_the_size_of_its_tiles(spark):
     assert nothing == []
 
 
+def test_a_crowd_of_near_copies_is_connected_in_two_visits_each(spark, monkeypatch):
+    """Each copy links with the original, but hardly any with another copy."""
+    visits, search = spark.sparkContext.accumulator(0), join_module._spanning_links
+    monkeypatch.setattr(join_module, "_spanning_links", lambda *tile: visits.add(len(tile[1])) or search(*tile))
+    chance, words = random.Random(4), prose(5, 200).split()
+    rows = [(2_000, " ".join(words))]
+    for doc_id in range(2_000):
+        changed = chance.sample(range(200), 3)
+        rows.append((doc_id, " ".join(f"{word}{doc_id}" if n in changed else word for n, word in enumerate(words))))
+    groups = jaccard_join(documents(spark, rows), 3, 90, tile_size=10_000)
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, len(rows))]
+    assert visits.value <= 2 * len(rows)
+
+
 def test_the_sample_corpus_is_grouped_as_by_brute_force(spark, sample_dir):
     expected = by_brute_force(column_by_id(sample_dir, "documents", "text"), 3, 90)
     assert rows_of(queries.similar_documents(spark, sample_dir)) == [row[:3] for row in expected]
