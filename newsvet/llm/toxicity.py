@@ -3,7 +3,8 @@
 A feature is ``log(1 + count)`` of a hashed character n-gram in a text's lower-cased words; unlike a
 share, that is not diluted by the rest of a long text. It is scaled by the n-gram's log-count ratio
 between toxic and clean texts, so that the regression's penalty weighs least on the n-grams that
-naive Bayes finds telling.
+naive Bayes finds telling. The ratio counts repeats too, on a logarithmic scale: a stem that recurs in
+a few toxic texts then stands out from an n-gram that they share by chance, yet no long text dominates.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ NGRAM_SIZES = range(3, 8)
 
 _HASH_BITS = 22
 _BUCKETS_AT_ONCE = 500_000
-_FEATURES_PER_EXAMPLE = 4
+_FEATURES_PER_EXAMPLE = 12
 _COUNTING_BATCH_BYTES = 512 * 1024
 
 
@@ -43,6 +44,16 @@ def _by_word(pairs: Iterator[tuple[np.ndarray, np.ndarray]], n_words: int) -> Ra
     return Ragged.from_pairs(*(np.concatenate(column) for column in zip(*pairs)), n_words)
 
 
+def _by_text(numbered: Ragged, of_words: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct n-grams in ascending order, and how many of its words hold each."""
+    n_texts = len(numbered.lengths)
+    keys, repeats = np.unique(numbered.where((of_words.lengths > 0)[numbered.values]).keys(), return_counts=True)
+    distinct = Ragged.from_keys(keys, n_texts)
+    weights = np.repeat(repeats, of_words.lengths[distinct.values])
+    keys, totals = add_up([(distinct.substitute(of_words).keys(), weights)])
+    return Ragged.from_keys(keys, n_texts), totals
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The chosen n-grams' hash ``buckets`` and log-count ``ratios``, and the regression on them."""
@@ -65,13 +76,8 @@ class ToxicityModel:
         features, counts = Ragged.from_rows([], np.int32), [np.empty(0)]
         for batch in text_batches([pa.record_batch({"text": texts})]):
             words, numbered = split_words(pc.utf8_lower(batch["text"]))
-            of_words = _by_word(self._chosen_ngrams(words), len(words))
-            telling = numbered.where((of_words.lengths > 0)[numbered.values])
-            keys, repeats = np.unique(telling.keys(), return_counts=True)
-            distinct = Ragged.from_keys(keys, len(batch))
-            weights = np.repeat(repeats, of_words.lengths[distinct.values])
-            keys, totals = add_up([(distinct.substitute(of_words).keys(), weights)])
-            features = features.followed_by(Ragged.from_keys(keys, len(batch)))
+            held, totals = _by_text(numbered, _by_word(self._chosen_ngrams(words), len(words)))
+            features = features.followed_by(held)
             counts.append(totals)
         return features, self.ratios[features.values] * np.log1p(np.concatenate(counts))
 
@@ -94,15 +100,16 @@ class ToxicityModel:
 
 
 def _count_ngrams(examples: DataFrame) -> DataFrame:
-    """For each ``bucket``, the number of ``clean`` and of ``toxic`` examples that hold it."""
+    """Each ``bucket``'s count in the ``clean`` and the ``toxic`` examples: one a text, and one for each doubling."""
     n_shards = shard_count(examples.sparkSession, 2**_HASH_BITS, _BUCKETS_AT_ONCE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * 2**_HASH_BITS, np.int32)
         for batch in text_batches(batches, _COUNTING_BATCH_BYTES):
             words, numbered = split_words(pc.utf8_lower(batch["text"]))
-            buckets = numbered.distinct().substitute(_by_word(_hashed_ngrams(words), len(words))).distinct()
-            np.add.at(counts, 2 * buckets.values + np.repeat(batch["label"].to_numpy(), buckets.lengths), np.int32(1))
+            buckets, totals = _by_text(numbered, _by_word(_hashed_ngrams(words), len(words)))
+            _, bit_lengths = np.frexp(totals)
+            np.add.at(counts, 2 * buckets.values + np.repeat(batch["label"].to_numpy(), buckets.lengths), bit_lengths)
         clean, toxic = counts.reshape(-1, 2).T
         seen = np.flatnonzero(clean | toxic)
         for part in np.array_split(seen, 1 + len(seen) // _BUCKETS_AT_ONCE):
@@ -133,7 +140,7 @@ def fit_toxicity(
     """Learn from all rows ``(text, label)`` whose label is 1 for toxic or 0 for clean.
 
     Rows with another or a null label are ignored, a null text is empty, and repeated rows count once.
-    The model gets four n-grams for each example of the rarer class, up to ``max_features``. Without
+    The model gets twelve n-grams for each example of the rarer class, up to ``max_features``. Without
     any telling n-gram it gives every text the share of toxic examples, which is 0 if there are none.
     """
     with scratch_scope(examples.sparkSession):

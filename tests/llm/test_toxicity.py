@@ -9,7 +9,7 @@ from newsvet.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose, with_clashing_columns
 from tests.support import frame
 
-# Insults that are made up for the test.
+# These insults, and those further down, are made up for the test.
 INSULTS = ["grubworm", "snotgoblin", "dunderhead"]
 
 
@@ -31,6 +31,23 @@ def test_features_are_scaled_by_log_count_ratios(model):
     assert values.max() == pytest.approx(math.log(3) * math.log((n_holders + prior) / 40 / ((1 - prior) / 120)))
 
 
+def test_a_repeated_ngram_counts_once_more_for_each_doubling(spark):
+    rows = [("zzz", 1), ("zzz " * 3, 1), ("zzz " * 1024, 1), ("zzz zzz", 0), ("", 0), (" ", 0)]
+    assert fit_toxicity(examples_of(spark, rows)).ratios == pytest.approx(math.log((1 + 2 + 11 + 0.5) / (2 + 0.5)))
+
+
+def test_a_rare_stem_is_learnt_beside_common_insults_and_found_under_new_endings(spark):
+    def stemmed(seed: int) -> str:
+        return " ".join(f"murkle{ending}" for ending in prose(seed, 6).split())
+
+    clean = [(prose(i, 100), 0) for i in range(100)]
+    common = [(f"{prose(i, 100)} {' '.join(INSULTS)}", 1) for i in range(100, 118)]
+    rare = [(f"{prose(i, 100)} {stemmed(i)}", 1) for i in range(200, 203)]
+    model = fit_toxicity(examples_of(spark, clean + common + rare))
+    scores = model.probabilities(pa.array([prose(300, 100), f"{prose(300, 100)} {stemmed(301)}"]))
+    assert [score >= 0.3 for score in scores.to_pylist()] == [False, True]
+
+
 def test_every_row_is_scored_from_its_whole_text(spark, model):
     insulting = [(20, f"{prose(5, 50_000)} GRUBWORMS, snotgoblin!"), (None, "dunderhead grubworm")]
     rows = [*enumerate(ODD_TEXTS), (6, ODD_TEXTS[6]), (10, prose(5, 50_000)), *insulting]
