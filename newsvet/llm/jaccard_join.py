@@ -32,8 +32,6 @@ from newsvet.llm.words import text_batches
 from newsvet.operators.graphs import connected_components
 from newsvet.operators.partitioning import skew_join
 
-# A shingle takes at least two bytes of text and usually six, so a shard gets about three million.
-_TEXT_BYTES_PER_SHARD = 20_000_000
 _MAX_TEXTS_PER_TILE = 2_000
 _VISIT = ("text_id", "n_shingles", "tile")
 _HOST_BOUNDS = ("min(n_shingles) AS smallest", "max(reach) AS widest")
@@ -185,24 +183,24 @@ class _Tiles:
         return counts.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
 
 
-def _collapse_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Each document's ``text_id`` and its ``copies``, the rows of these representatives, and their bytes."""
+def _collapse_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """Each document's ``text_id`` and its ``copies``, the rows of these representatives, their number and bytes."""
     texts, digest = identified(texts_of(docs)), F.unhex(F.md5("text"))
     rows = texts.select("doc_id", digest.alias("digest"), F.octet_length("text").alias("n_bytes")).repartition("doc_id")
     per_id = map(F.expr, ("min(digest) AS digest", "max(n_bytes) AS n_bytes", "count(*) AS n_rows"))
     own = store(rows.groupBy("doc_id").agg(*per_id))
     distinct = own.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
     members = store(skew_join(own, distinct, "digest"))
-    n_bytes = members.where("doc_id = text_id").agg(F.sum("n_bytes")).first()[0] or 0
+    n_texts, n_bytes = members.where("doc_id = text_id").agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
 
     # Most rows represent themselves. Of the others, only a row with the wanted digest stays.
     doubtful = members.where("doc_id != text_id OR n_rows > 1")
     wanted = lookup_table(doubtful.selectExpr("doc_id", "if(doc_id = text_id, digest, X'') AS wanted"))
     kept = texts.join(wanted, "doc_id", "left").where(F.isnull("wanted") | (digest == F.col("wanted")))
-    return members.select("doc_id", "text_id", "copies"), kept.select("doc_id", "text"), n_bytes
+    return members.select("doc_id", "text_id", "copies"), kept.select("doc_id", "text"), n_texts, n_bytes
 
 
-def _screened_sets(texts: DataFrame, size: int, percent: int, n_shards: int) -> DataFrame:
+def _screened_sets(texts: DataFrame, private: DataFrame, size: int, percent: int) -> DataFrame:
     """``(text_id, n_shingles, shingles)``, with no shingles for a text that cannot link with another."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +211,7 @@ def _screened_sets(texts: DataFrame, size: int, percent: int, n_shards: int) ->
             shingles = pa.ListArray.from_arrays(kept.offsets.astype(np.int32), kept.values)
             yield pa.record_batch({"text_id": batch["doc_id"], "n_shingles": sets.lengths, "shingles": shingles})
 
-    counted = texts.join(lookup_table(count_private_shingles(texts, size, n_shards)), "doc_id", "left").fillna(0)
+    counted = texts.join(lookup_table(private), "doc_id", "left").fillna(0)
     return counted.mapInArrow(screen, "text_id bigint, n_shingles bigint, shingles array<bigint>")
 
 
@@ -235,9 +233,9 @@ def jaccard_join(
     spark = docs.sparkSession
 
     def join() -> DataFrame:
-        members, texts, n_bytes = _collapse_copies(docs)
-        n_shards = shard_count(spark, n_bytes, _TEXT_BYTES_PER_SHARD)
-        sets = store(_screened_sets(texts, shingle_words, percent, n_shards).dropDuplicates(["text_id"]))
+        members, texts, n_texts, n_bytes = _collapse_copies(docs)
+        private = count_private_shingles(texts, shingle_words, n_texts, n_bytes)
+        sets = store(_screened_sets(texts, private, shingle_words, percent).dropDuplicates(["text_id"]))
         tiles = _Tiles.deal(sets.where(F.size("shingles") > 0), percent, tile_size)
 
         facts = sets.select("text_id", "n_shingles").join(tiles.components(), "text_id", "left")

@@ -69,6 +69,8 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def local_numbers(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows that occur, and each element's number among them. A parcel names only these rows."""
+    if 8 * len(rows) < n_rows:
+        return np.unique(rows, return_inverse=True)
     occurs = np.bincount(rows, minlength=n_rows) > 0
     return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[rows]
 
@@ -97,16 +99,21 @@ def add_up(parts: list[Columns]) -> Columns:
     return keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in values)
 
 
-def _buffered_sums(parts: Iterable[Columns]) -> Iterator[Columns]:
+def pooled(parts: Iterable[Columns]) -> Iterator[list[Columns]]:
+    """Consecutive parts in groups of about a million keys."""
     buffered, n_keys = [], 0
     for part in parts:
         buffered.append(part)
         n_keys += len(part[0])
         if n_keys >= _BUFFERED_KEYS:
-            yield add_up(buffered)
+            yield buffered
             buffered, n_keys = [], 0
     if n_keys:
-        yield add_up(buffered)
+        yield buffered
+
+
+def _buffered_sums(parts: Iterable[Columns]) -> Iterator[Columns]:
+    return map(add_up, pooled(parts))
 
 
 def partial_sums(parts: Iterable[Columns], n_shards: int, shared_bits: int = 6) -> Iterator[pa.RecordBatch]:

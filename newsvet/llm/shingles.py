@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from newsvet.llm.frames import shard_count
 from newsvet.llm.parcels import (
     PARCELS,
     Columns,
@@ -20,6 +23,7 @@ from newsvet.llm.parcels import (
     pack,
     parcel_batch,
     partial_sums,
+    pooled,
     received,
     total_by_key,
     unpack,
@@ -27,6 +31,12 @@ from newsvet.llm.parcels import (
 from newsvet.llm.ragged import Ragged, offsets_of, owners_of, ranges, run_heads, runs
 from newsvet.llm.words import chain_hash, split_words, text_batches
 
+# A shingle takes at least two bytes of text and usually six, so a shard gets about three million.
+_TEXT_BYTES_PER_SHARD = 20_000_000
+_TEXTS_PER_TOTAL = 2_000_000
+_HASH_BITS = 28
+_BITS_PER_HOP = 11
+
 
 def shingle_sets(texts: pa.Array, size: int) -> Ragged:
     """The distinct 64-bit hashes of each text's runs of ``size`` words, with A to Z in lower case.
@@ -47,19 +57,42 @@ def shingle_sets(texts: pa.Array, size: int) -> Ragged:
     return shingles.where(run_heads(shingles.values, owners_of(n_shingles)))
 
 
-def _postings(doc_ids: np.ndarray, sets: Ragged, n_shards: int) -> Iterator[tuple[int, bytes]]:
-    """For each shard, the batch's distinct shingles, each with its one holder from 1, or 0 for several."""
-    short_hashes = (sets.values >> 32) % n_shards << 32 | sets.values & 0xFFFFFFF
-    order = np.argsort(short_hashes)
-    starts, n_holders = runs(short_hashes[order])
-    short_hashes = short_hashes[order[starts]]
-    holders = np.where(n_holders == 1, owners_of(sets.lengths)[order[starts]], -1)
-    for shard, own in by_shard(short_hashes >> 32):
+def _parcels(doc_ids: np.ndarray, keys: np.ndarray, holders: np.ndarray, bits: int) -> Iterator[tuple[int, bytes]]:
+    """The distinct keys, each with its one holder from 1, or 0 for several. A holder of -1 already means several.
+
+    A parcel carries the last ``bits`` of its keys, and is addressed by the others.
+    """
+    order = np.argsort(keys)
+    starts, n_holders = runs(keys[order])
+    keys, holders = keys[order[starts]], np.where(n_holders == 1, holders[order[starts]], -1)
+    for address, own in by_shard(keys >> bits):
         is_private = holders[own] >= 0
         named, numbers = local_numbers(holders[own][is_private], len(doc_ids))
         marks = np.zeros(len(own), np.int64)
         marks[is_private] = numbers + 1
-        yield shard, pack(gaps(doc_ids[named]), gaps(short_hashes[own] & 0xFFFFFFFF), marks)
+        yield address, pack(gaps(doc_ids[named]), gaps(keys[own] & (1 << bits) - 1), marks)
+
+
+def _relay(parcels: DataFrame, n_shards: int, bits: int, next_bits: int) -> DataFrame:
+    """Pool the parcels for each range of shards, and cut them anew for narrower ranges.
+
+    A range gets as many tasks as it has shards. All that one sender has for it goes to the same
+    task, so a retry that forms other batches still delivers every posting once.
+    """
+
+    def opened(row: dict) -> Columns:
+        id_steps, steps, marks = unpack(row["parcel"])
+        return row["shard"] << bits | steps.cumsum(), np.append(0, id_steps.cumsum())[marks], marks > 0
+
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in pooled(opened(row) for batch in batches for row in batch.to_pylist()):
+            keys, holder_ids, is_private = map(np.concatenate, zip(*parts))
+            doc_ids, holders = np.unique(holder_ids, return_inverse=True)
+            yield parcel_batch(_parcels(doc_ids, keys, np.where(is_private, holders, -1), next_bits))
+
+    span = 1 << bits - _HASH_BITS
+    addressed = parcels.withColumn("relay", F.col("shard") * span + F.spark_partition_id() % span)
+    return addressed.repartitionById(n_shards, "relay").mapInArrow(forward, PARCELS)
 
 
 def _private_counts(rows: Iterator[dict]) -> Columns:
@@ -77,19 +110,29 @@ def _private_counts(rows: Iterator[dict]) -> Columns:
     return np.concatenate(doc_ids)[1:], np.bincount(alone.astype(np.int32), minlength=n_named + 1)[1:]
 
 
-def count_private_shingles(texts: DataFrame, size: int, n_shards: int) -> DataFrame:
+def count_private_shingles(texts: DataFrame, size: int, n_texts: int, n_bytes: int) -> DataFrame:
     """``(doc_id, n_private)``: at least so many of the document's shingles are in no other row of ``texts``.
 
     Only 28 bits of a hash go to its shard. A collision makes a private shingle look shared, never the
     reverse. A batch sends each shingle once, however many documents hold it, so no shingle is hot.
+
+    ``n_texts`` and ``n_bytes`` set the number of shards. A batch is cut into 2,048 parcels at most,
+    since tiny ones would cost more than they carry; more shards than that are reached through relays.
     """
+    n_shards = shard_count(texts.sparkSession, n_bytes, _TEXT_BYTES_PER_SHARD)
+    n_totals = shard_count(texts.sparkSession, n_texts, _TEXTS_PER_TOTAL)
+    hops = range(_HASH_BITS, _HASH_BITS + max(1, (n_shards - 1).bit_length()), _BITS_PER_HOP)[::-1]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            yield parcel_batch(_postings(batch["doc_id"].to_numpy(), shingle_sets(batch["text"], size), n_shards))
+            sets = shingle_sets(batch["text"], size)
+            keys = (sets.values >> 32) % n_shards << _HASH_BITS | sets.values & (1 << _HASH_BITS) - 1
+            yield parcel_batch(_parcels(batch["doc_id"].to_numpy(), keys, owners_of(sets.lengths), hops[0]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return partial_sums(map(_private_counts, received(batches)), n_shards)
+        return partial_sums(map(_private_counts, received(batches)), n_totals)
 
-    counts = deliver(texts.mapInArrow(send, PARCELS), n_shards).mapInArrow(count, PARCELS)
-    return total_by_key(counts, n_shards, "doc_id", "n_private")
+    parcels = texts.mapInArrow(send, PARCELS)
+    for bits, next_bits in pairwise(hops):
+        parcels = _relay(parcels, n_shards, bits, next_bits)
+    return total_by_key(deliver(parcels, n_shards).mapInArrow(count, PARCELS), n_totals, "doc_id", "n_private")

@@ -7,24 +7,30 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from newsvet.llm import divide_skip, queries
+from newsvet.llm import divide_skip, parcels, queries, shingles
 from newsvet.llm import jaccard_join as join_module
 from newsvet.llm.divide_skip import InvertedIndex, merge_skip
+from newsvet.llm.frames import store, texts_of
 from newsvet.llm.jaccard_join import jaccard_join
 from newsvet.llm.ragged import Ragged
 from newsvet.parallel import side_by_side
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose
 from tests.support import rows_of
+from tests.test_lost_executors import losing_executors
 
 SETS = st.sets(st.integers(0, 14), min_size=1)
 
 
+def shingles_of(text: str | None, size: int) -> set[tuple]:
+    words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
+    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))}
+
+
 def by_brute_force(texts: dict[int, str | None], size: int, percent: int) -> list[tuple]:
     """``(doc_id, n_shingles, component_id, n_links)`` from all pairs."""
     sets, links = {}, defaultdict(set)
     for doc_id, text in texts.items():
-        words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
-        own = {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))}
+        own = shingles_of(text, size)
         for other_id, other in sets.items():
             alike_in_size = 100 * min(len(own), len(other)) >= percent * max(len(own), len(other), 1)
             if alike_in_size and 100 * len(own & other) >= percent * len(own | other):
@@ -104,6 +110,23 @@ def test_the_join_equals_brute_force_whatever_the_size_of_its_tiles(spark):
     assert nothing == []
 
 
+@pytest.mark.parametrize(("bits_per_hop", "n_relays"), [(11, 0), (3, 1), (2, 2)])
+def test_private_shingles_are_counted_alike_through_any_number_of_relays(spark, monkeypatch, bits_per_hop, n_relays):
+    monkeypatch.setattr(shingles, "_BITS_PER_HOP", bits_per_hop)
+    monkeypatch.setattr(parcels, "_BUFFERED_KEYS", 100)
+    texts = tangled_texts()
+    sets = {doc_id: shingles_of(text, 3) for doc_id, text in texts.items()}
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    expected = Counter(doc_id for doc_id, own in sets.items() for shingle in own if holders[shingle] == 1)
+
+    rows, n_bytes = texts_of(documents(spark, texts.items())).repartition(5), 19 * shingles._TEXT_BYTES_PER_SHARD
+    counts = shingles.count_private_shingles(rows, 3, len(texts), n_bytes)
+    assert counts._jdf.queryExecution().analyzed().toString().count("forward(") == n_relays
+    with losing_executors(spark):
+        stored = store(counts)
+    assert rows_of(stored.where("n_private > 0")) == sorted(expected.items())
+
+
 def test_a_crowd_of_near_copies_is_connected_in_two_visits_each(spark, monkeypatch):
     """Each copy links with the original, but hardly any with another copy."""
     visits, search = spark.sparkContext.accumulator(0), join_module._spanning_links
