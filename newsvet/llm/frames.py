@@ -35,6 +35,14 @@ def shard_count(spark: SparkSession, size: float, size_per_shard: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / size_per_shard))
 
 
+def has_low_hash(key: str, n_wanted: int, n_keys: Column) -> Column:
+    """True for some four times ``n_wanted`` of about ``n_keys`` distinct keys: those with the lowest ``xxhash64``.
+
+    Ranking only these for a sample keeps its last task from receiving ``n_wanted`` rows from every other.
+    """
+    return (F.xxhash64(key) / 2.0**64 + 0.5) * n_keys <= 4 * n_wanted + 64
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Otherwise shuffle files stay until a garbage collection. A setting by someone else is left alone."""

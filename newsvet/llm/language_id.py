@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvet.llm.crf import forward_backward
-from newsvet.llm.frames import lookup_table, texts_of
+from newsvet.llm.frames import has_low_hash, lookup_table, texts_of
 from newsvet.llm.ragged import Ragged, offsets_of, owners_of, ranges, runs
 from newsvet.llm.words import (
     BATCH_BYTES,
@@ -124,8 +124,10 @@ class LanguageField:
 
 def _sample_passages(docs: DataFrame, per_language: int) -> pa.Table:
     """Rows ``(lang, text)``, chosen by hash from the passages of at most as many documents."""
-    labelled = texts_of(docs, F.col("lang").cast("string")).dropna()
-    chosen = top_rows_by_key(labelled.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id")], per_language)
+    labelled = texts_of(docs, F.col("lang").cast("string")).dropna(subset=["doc_id", "lang"])
+    sizes = lookup_table(labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id", 0.1).alias("n_ids")))
+    drawn = labelled.join(sizes, "lang").where(has_low_hash("doc_id", per_language, F.col("n_ids")))
+    chosen = top_rows_by_key(drawn.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id")], per_language)
     texts = labelled.join(lookup_table(chosen.select("doc_id")), "doc_id", "left_semi")
     passage = F.regexp_extract_all("text", F.lit(rf"(?:\S{{1,200}}+\s*+){{1,{_PASSAGE_WORDS}}}"), 0)
     passages = texts.select("lang", F.explode(passage).alias("text")).where(F.col("text").rlike(r"\p{L}"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvet.llm.frames import store
+from newsvet.llm.frames import has_low_hash, store
 from newsvet.llm.multiprobe import HashFamily, search, tune
 from newsvet.operators.ordering import top_rows_by_key
 
@@ -48,9 +48,10 @@ def fit_hashes(
     The family takes the commonest dimension of all vectors, the smallest among equals.
     """
     usable = usable_vectors(vectors).withColumn("dimension", F.size("embedding"))
-    commonest = usable.groupBy("dimension").count().orderBy(F.desc("count"), "dimension").first()
-    dimension = commonest.dimension if commonest else 1
-    sample = usable.where(F.col("dimension") == dimension).orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+    sizes = usable.groupBy("dimension").agg(F.count("*").alias("n"), F.approx_count_distinct("vec_id", 0.1))
+    dimension, _, n_ids = sizes.orderBy(F.desc("n"), "dimension").first() or (1, 0, 0)
+    drawn = usable.where((F.col("dimension") == dimension) & has_low_hash("vec_id", sample_size, F.lit(n_ids)))
+    sample = drawn.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
     family = HashFamily.draw(dimension, n_tables, n_projections, max_probes_per_table, seed)
     return tune(family, _matrix(sample, dimension), k, recall)
 
