@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsvet.llm.encoding import SharedTokenizer
-from newsvet.llm.frames import identified, store, texts_of
+from newsvet.llm.frames import identified, shard_count, store, texts_of
 from newsvet.llm.ragged import Ragged, bounded_slices
 from newsvet.llm.words import text_batches
 from newsvet.locations import Location
 
 _IDS_PER_BATCH = 1_000_000
+# An offset and an id, which even an empty text takes.
+_INDEX_BYTES = 16
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -58,12 +60,15 @@ def _write_shard(uri: str, documents: Iterable[tuple[np.ndarray, Ragged]], dtype
     return n_docs, n_tokens
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_bytes: int = 256 * 1024 * 1024
+) -> DataFrame:
     """Write each text's ids and then ``end_id``, in ascending ``doc_id`` order; returns the manifest.
 
-    There is one shard per shuffle partition, and ``folder`` must not hold a corpus yet. A null or
-    empty text is the end id alone. Rows that share an id are all written, in the order of their
-    texts. Rows without an id have no place in the order and are left out.
+    There is a shard for every ``shard_bytes`` of text, or one per shuffle partition if that is more.
+    ``folder`` must not hold a corpus yet. A null or empty text is the end id alone. Rows that share an
+    id are all written, in the order of their texts. Rows without an id have no place in the order and
+    are left out.
     """
     spark = docs.sparkSession
     target = Location(spark, folder).make_folder()
@@ -88,7 +93,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         n_docs, n_tokens = _write_shard(f"{uri}/{name}", documents, dtype)
         yield pa.record_batch({"shard": [shard], "name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
-    ordered = identified(texts_of(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts = identified(texts_of(docs))
+    n_shards = shard_count(spark, texts.agg(F.sum(F.octet_length("text") + _INDEX_BYTES)).first()[0] or 0, shard_bytes)
+    ordered = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
     shards = store(ordered.mapInArrow(write, "shard bigint, name string, n_docs bigint, n_tokens bigint"))
     # The prefix sum runs over one row per shard.
     base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

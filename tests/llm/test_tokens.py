@@ -17,7 +17,7 @@ from newsvet.llm.encoding import ChunkEncoder, library_encoder, stops_at_word_en
 from newsvet.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from newsvet.llm.token_counts import ArrayTokenizer, count_tokens
 from newsvet.llm.token_files import read_token_files, write_token_files
-from tests.llm.support import ODD_TEXTS, column_by_id, documents, library_ids
+from tests.llm.support import ODD_TEXTS, column_by_id, documents, library_ids, prose
 from tests.support import rows_of
 
 FRAGMENTS = [*"aAeZßÉÿ×µ .,'\n\t1!é́Σİ \u0085 　᠎\x1c日😀", "'s", "'ll", "the", "  ", "<|endoftext|>"]
@@ -101,6 +101,14 @@ def test_token_files_are_flat_ordered_and_read_back_exactly(spark, tmp_path, end
     assert [flat[row.start : row.start + row.n_tokens].tolist() for row in read] == [ids for _, ids in expected]
 
 
+def test_a_larger_corpus_gets_more_shards_and_not_larger_ones(spark, tmp_path):
+    text = prose(1, 200)[:984]
+    docs = documents(spark, [(doc_id, text) for doc_id in range(200)])
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2, shard_bytes=10_000)
+    n_tokens = 10 * (len(library_ids(WORD_TOKENIZER, text)) + 1)
+    assert rows_of(manifest, "base", "n_docs") == [(shard * n_tokens, 10) for shard in range(20)]
+
+
 def test_an_empty_corpus_reads_back_empty_and_is_not_overwritten(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2
     write_token_files(*arguments)
