@@ -15,7 +15,7 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def with_corpus_settings(spark: SparkSession) -> SparkSession:
     """Apply the library's settings and smaller Arrow batches, except what the session's owner has set.
 
-    The default batch would hold sixteen times as much text as the operators work on at once.
+    The default batch would hold 32 times as much text as the operators work on at once.
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)

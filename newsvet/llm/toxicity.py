@@ -33,7 +33,7 @@ NGRAM_SIZES = range(3, 8)
 _HASH_BITS = 22
 _BUCKETS_AT_ONCE = 500_000
 _FEATURES_PER_EXAMPLE = 12
-_COUNTING_BATCH_BYTES = 512 * 1024
+_COUNTING_BATCH_BYTES = 256 * 1024
 
 
 def _hashed_ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

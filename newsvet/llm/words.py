@@ -10,17 +10,25 @@ import pyarrow.compute as pc
 
 from newsvet.llm.ragged import Ragged, bounded_slices, offsets_of, owners_of
 
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _return_freed_memory() -> None:
+    """Arrow's allocator and NumPy's each keep what they freed, so a worker would hold the sum of their peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text at most. A longer text comes whole and alone."""
     for batch in batches:
+        _return_freed_memory()
         # Spark's batches overshoot their limit by a row, which should not become a batch of its own.
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), max_bytes + max_bytes // 16):
             yield batch[rows]
+    _return_freed_memory()
 
 
 def factorize(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
