@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsvet.llm.frames import lookup_table, texts_of
+from newsvet.llm.frames import IdTable, texts_of
 from newsvet.llm.words import BATCH_BYTES
 from newsvet.operators.partitioning import spread
 from newsvet.session import configure
@@ -35,5 +35,5 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_examples(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, text, label)`` for the documents that are labelled as toxic or not."""
-    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "toxic AS label").dropna()
-    return texts_of(read_table(spark, folder, "documents")).join(lookup_table(labels), "doc_id")
+    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "toxic AS label").dropna().distinct()
+    return IdTable.of(labels).join(texts_of(read_table(spark, folder, "documents")), "inner")

@@ -5,16 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsvet.llm.bloom import BlockedBloomFilter
 from newsvet.scratch import scratch_path, scratch_scope
 
 MAX_BROADCAST_ROWS = 1_000_000
+# The largest Bloom filter has eight bits for each of so many ids, and lets some 3% of the others pass.
+MAX_SCREENED_ROWS = 2**26
 
+_MAX_HASHED_ROWS_PER_TASK = 1_000_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Join = Literal["inner", "left", "left_semi", "left_anti"]
+
 
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and a byte that is not UTF-8 is U+FFFD."""
@@ -72,6 +80,14 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return store(compute(), path)
 
 
+def _as_hash_table(stored: DataFrame, n_rows: int) -> DataFrame:
+    """Have a join hash these rows, whole or by partition, as far as they fit. The other side is then not sorted."""
+    if n_rows <= MAX_BROADCAST_ROWS:
+        return F.broadcast(stored)
+    n_partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.hint("shuffle_hash") if n_rows <= n_partitions * _MAX_HASHED_ROWS_PER_TASK else stored
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store narrow rows, such as a few numbers per document, for a join with a much larger table.
 
@@ -79,19 +95,58 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     that the join shuffles both sides, with the same result.
     """
     stored = store(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return _as_hash_table(stored, stored.count())
+
+
+@dataclass(frozen=True)
+class IdTable:
+    """Narrow rows about some of the documents, stored for joins that move as few texts as possible.
+
+    Up to ``MAX_BROADCAST_ROWS`` the rows are broadcast, and no text moves. Up to ``MAX_SCREENED_ROWS``
+    a Bloom filter of their ids is broadcast instead, and only the texts that pass it are shuffled,
+    however large the corpus. Beyond that all texts are. The result is the same in each case.
+    """
+
+    rows: DataFrame
+    screen: BlockedBloomFilter | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> IdTable:
+        stored = store(rows.withColumn("doc_id", F.col("doc_id").cast("bigint")))
+        n_rows, screen = stored.count(), None
+        if MAX_BROADCAST_ROWS < n_rows <= MAX_SCREENED_ROWS:
+            built = BlockedBloomFilter.build(stored, "doc_id")
+            screen = replace(built, blocks=store(built.blocks))
+        return cls(_as_hash_table(stored, n_rows), screen)
+
+    def join(self, docs: DataFrame, how: Join) -> DataFrame:
+        """Join ``docs``, as the left side, on ``doc_id``. Their columns come first and keep their order."""
+        if self.screen is None:
+            return self._join_exactly(docs, how)
+        # Inside one struct, no column of the documents can clash with those of the probe.
+        wrapped = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"))
+        probed = self.screen.probe(wrapped, "doc_id", "possible")
+        joined = self._join_exactly(probed.where("possible").select("row.*"), how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(probed.where("NOT possible").select("row.*"), allowMissingColumns=True)
+
+    def _join_exactly(self, docs: DataFrame, how: Join) -> DataFrame:
+        return docs.join(self.rows, docs["doc_id"] == self.rows["doc_id"], how).drop(self.rows["doc_id"])
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have a ``doc_id`` which ``rejected`` lacks."""
-    rejected_ids = lookup_table(rejected.select("doc_id").distinct())
-    return identified(docs).join(rejected_ids, docs["doc_id"] == rejected_ids["doc_id"], "left_anti")
+    return IdTable.of(rejected.select("doc_id").distinct()).join(identified(docs), "left_anti")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share a ``doc_id``, keep one whose text has the smallest MD5. Only these are sorted."""
-    repeated = lookup_table(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    same_id = docs["doc_id"] == repeated["doc_id"]
-    first = F.min_by(F.struct("*"), F.md5(whole_text())).alias("row")
-    chosen = docs.join(repeated, same_id, "left_semi").groupBy("doc_id").agg(first).select("row.*")
-    return docs.join(repeated, same_id, "left_anti").union(chosen)
+    """Of rows that share a ``doc_id``, keep the one whose text, and then whose whole row, has the smallest MD5.
+
+    Only these rows are sorted.
+    """
+    repeated = IdTable.of(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    row = F.struct("*")
+    first = F.min_by(row, F.concat(F.md5(whole_text()), F.md5(F.to_json(row)))).alias("row")
+    chosen = repeated.join(docs, "left_semi").groupBy("doc_id").agg(first).select("row.*")
+    return repeated.join(docs, "left_anti").union(chosen)

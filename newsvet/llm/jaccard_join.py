@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvet.llm.divide_skip import InvertedIndex
-from newsvet.llm.frames import identified, lookup_table, shard_count, store, store_result, texts_of
+from newsvet.llm.frames import IdTable, identified, lookup_table, shard_count, store, store_result, texts_of
 from newsvet.llm.ragged import Ragged, offsets_of
 from newsvet.llm.shingles import count_private_shingles, shingle_sets
 from newsvet.llm.words import text_batches
@@ -195,8 +195,8 @@ def _collapse_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
 
     # Most rows represent themselves. Of the others, only a row with the wanted digest stays.
     doubtful = members.where("doc_id != text_id OR n_rows > 1")
-    wanted = lookup_table(doubtful.selectExpr("doc_id", "if(doc_id = text_id, digest, X'') AS wanted"))
-    kept = texts.join(wanted, "doc_id", "left").where(F.isnull("wanted") | (digest == F.col("wanted")))
+    wanted = IdTable.of(doubtful.selectExpr("doc_id", "if(doc_id = text_id, digest, X'') AS wanted"))
+    kept = wanted.join(texts, "left").where(F.isnull("wanted") | (digest == F.col("wanted")))
     return members.select("doc_id", "text_id", "copies"), kept.select("doc_id", "text"), n_texts, n_bytes
 
 

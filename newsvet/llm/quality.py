@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsvet.llm.frames import identified, lookup_table, store, store_result, texts_of
+from newsvet.llm.frames import IdTable, identified, lookup_table, store, store_result, texts_of
 from newsvet.llm.kneser_ney import NO_TOKEN, TokenBatch, TrigramModels
 from newsvet.llm.ragged import Ragged, owners_of, run_heads
 from newsvet.llm.words import code_points, factorize, numbers_in, split_words, text_batches
@@ -184,8 +184,8 @@ def classify_quality(
         raise ValueError("vocabulary_size must leave every token 16 bits.")
 
     def classify() -> DataFrame:
-        wanted = lookup_table(trusted_ids.select("doc_id").distinct())
-        training = _halved(docs, opposite=False).join(wanted, "doc_id", "left_semi")
+        trusted = IdTable.of(trusted_ids.select("doc_id").distinct())
+        training = trusted.join(_halved(docs, opposite=False), "left_semi")
         vocabulary, n_words = learn_vocabulary(training, vocabulary_size)
         sizes = vocabulary.n_models, vocabulary.n_tokens, n_words
         models = TrigramModels.fit(training, vocabulary.tokenize_plausible, *sizes)
@@ -196,7 +196,7 @@ def classify_quality(
         scored = facts.join(models.perplexities(texts, vocabulary.tokenize), "doc_id")
         scores = store(scored.selectExpr("doc_id", "lang", "if(has_words, perplexity, NULL) AS perplexity"))
 
-        thresholds = _thresholds(scores.join(wanted, "doc_id", "left_semi").dropna(), quantile, margin, min_trusted)
+        thresholds = _thresholds(trusted.join(scores, "left_semi").dropna(), quantile, margin, min_trusted)
         keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.isnotnull("perplexity"))
         judged = scores.join(lookup_table(thresholds), "lang", "left")
         return judged.select("doc_id", "lang", "perplexity", "threshold", keep.alias("keep"))

@@ -1,8 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from newsvet.llm.frames import has_low_hash
-from tests.support import rows_of
+from newsvet.llm import frames
+from newsvet.llm.frames import IdTable, has_low_hash, one_row_per_id, store
+from tests.support import frame, rows_of, settings
+
+LIMITS = {
+    "BroadcastHashJoin": {},
+    "ShuffledHashJoin": {"MAX_BROADCAST_ROWS": -1},
+    "SortMergeJoin": {"MAX_BROADCAST_ROWS": -1, "MAX_SCREENED_ROWS": -1, "_MAX_HASHED_ROWS_PER_TASK": -1},
+}
+AS_ON_LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("n_keys", [0, 30, 1_000, 1_000_000])
@@ -11,3 +19,51 @@ def test_few_keys_have_a_low_hash_and_the_wanted_ones_are_among_them(spark, n_ke
     drawn = rows_of(keys.where(has_low_hash("id", 100, F.lit(n_keys))))
     assert set(rows_of(keys.orderBy(F.xxhash64("id")).limit(100))) <= set(drawn)
     assert len(drawn) < 600
+
+
+@pytest.mark.parametrize("strategy", LIMITS)
+def test_an_id_table_of_any_size_joins_like_a_plain_one(spark, monkeypatch, strategy):
+    for name, limit in LIMITS[strategy].items():
+        monkeypatch.setattr(frames, name, limit)
+    marked, others = [("x", 1, "a"), ("x", 1, "a"), (None, 2, None)], [("y", 3, "b"), ("z", None, "c")]
+    docs = frame(spark, "_block string, doc_id int, row.possible string", marked + others)
+    marks = frame(spark, "doc_id bigint, mark string", [(1, "m"), (2, "m"), (4, "m"), (None, "m")])
+    with_marks = [(*row, "m") for row in marked]
+    expected = {
+        "inner": with_marks,
+        "left": with_marks + [(*row, None) for row in others],
+        "left_semi": marked,
+        "left_anti": others,
+    }
+    with settings(spark, AS_ON_LARGE_TABLES):
+        table = IdTable.of(marks)
+        for how, rows in expected.items():
+            joined = table.join(docs, how)
+            assert joined.dtypes[:3] == docs.dtypes
+            assert sorted(map(tuple, joined.collect()), key=repr) == sorted(rows, key=repr), how
+            assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+        assert IdTable.of(marks.limit(0)).join(docs, "left_anti").count() == len(marked + others)
+
+
+@pytest.mark.parametrize(("how", "n_rows"), [("left_semi", 1_000), ("left_anti", 99_000)])
+def test_too_many_ids_to_broadcast_still_leave_the_other_texts_in_place(spark, monkeypatch, how, n_rows):
+    def shuffled_rows(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(node.children().apply(number)) for number in range(node.children().size()))
+
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 999)
+    docs = store(spark.range(100_000).selectExpr("id AS doc_id", "md5(string(id)) AS text"))
+    with settings(spark, AS_ON_LARGE_TABLES | {"spark.sql.adaptive.enabled": "false"}):
+        joined = IdTable.of(docs.where("doc_id % 100 = 7").select("doc_id")).join(docs, how)
+        assert len(joined.toArrow()) == n_rows
+        assert 2_000 <= shuffled_rows(joined._jdf.queryExecution().executedPlan()) < 2_500
+
+
+def test_the_row_that_stands_for_an_id_does_not_depend_on_their_order(spark):
+    rows = [(1, "b", "first"), (1, "a", "second"), (1, "a", None), (1, "a", "fourth"), (2, None, "alone")]
+    forward, backward = (
+        rows_of(one_row_per_id(frame(spark, "doc_id bigint, text string, source string", some).coalesce(1)))
+        for some in (rows, rows[::-1])
+    )
+    assert forward == backward
+    assert [row[:2] for row in forward] == [(1, "a"), (2, None)]
