@@ -6,6 +6,8 @@ import random
 from collections.abc import Iterable
 from functools import cache
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +60,10 @@ def library_ids(name: str, text: str | None) -> list[int]:
 def column_by_id(folder: str, table: str, column: str) -> dict:
     rows = pq.read_table(f"{folder}/{table}.parquet")
     return dict(zip(rows.column(0).to_pylist(), rows[column].to_pylist()))
+
+
+def sql_on_table(folder: str, table: str, statement: str) -> pa.Table:
+    """Run a statement in DuckDB on one table of a data folder."""
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return database.sql(statement).to_arrow_table()

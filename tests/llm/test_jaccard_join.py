@@ -12,10 +12,11 @@ from newsvet.llm import jaccard_join as join_module
 from newsvet.llm.divide_skip import InvertedIndex, merge_skip
 from newsvet.llm.frames import store, texts_of
 from newsvet.llm.jaccard_join import jaccard_join
+from newsvet.llm.queries_sql import SIMILAR_DOCUMENTS
 from newsvet.llm.ragged import Ragged
 from newsvet.parallel import side_by_side
-from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose
-from tests.support import rows_of
+from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose, sql_on_table
+from tests.support import rows_of, write_table
 from tests.test_lost_executors import losing_executors
 
 SETS = st.sets(st.integers(0, 14), min_size=1)
@@ -141,6 +142,16 @@ def test_a_crowd_of_near_copies_is_connected_in_two_visits_each(spark, monkeypat
     assert visits.value <= 2 * len(rows)
 
 
-def test_the_sample_corpus_is_grouped_as_by_brute_force(spark, sample_dir):
+def test_the_sample_corpus_is_grouped_as_by_brute_force_and_by_sql(spark, sample_dir):
     expected = by_brute_force(column_by_id(sample_dir, "documents", "text"), 3, 90)
-    assert rows_of(queries.similar_documents(spark, sample_dir)) == [row[:3] for row in expected]
+    groups = rows_of(queries.similar_documents(spark, sample_dir))
+    assert groups == [row[:3] for row in expected]
+    assert groups == rows_of(sql_on_table(sample_dir, "documents", SIMILAR_DOCUMENTS))
+
+
+def test_the_sql_statement_equals_brute_force_on_odd_rows(tmp_path):
+    texts = tangled_texts() | {7: "a"}
+    rows = [*texts.items(), (7, prose(2, 50)), (None, "no id")]
+    write_table(tmp_path / "documents.parquet", "doc_id bigint, text string", rows)
+    expected = [row[:3] for row in by_brute_force(texts, 3, 90)]
+    assert rows_of(sql_on_table(str(tmp_path), "documents", SIMILAR_DOCUMENTS)) == expected
