@@ -5,26 +5,31 @@ labels and the benchmark. The four filters return the rows they keep unchanged,
 columns. A row without a ``doc_id`` cannot be traced and passes none of them. The operators say how
 they treat other nulls, empty texts and repeated rows; an empty table gives an empty table.
 
-Run it with ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
+Run it with ``spark-submit corpus_pipeline.py <data folder> <output folder>``, and again to resume.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvet.llm.corpus import read_table, toxicity_examples, trusted_ids, with_corpus_settings
 from newsvet.llm.decontamination import find_leaks
 from newsvet.llm.encoding import tokenizer_file
-from newsvet.llm.frames import identified, one_row_per_id, store, without
+from newsvet.llm.frames import identified, one_row_per_id, store, store_result, without
 from newsvet.llm.jaccard_join import jaccard_join
 from newsvet.llm.packing import pack_documents, packed_pieces
 from newsvet.llm.quality import classify_quality
 from newsvet.llm.queries import BYTE_TOKENIZER, PACKING_END_ID, TOXIC_FROM
 from newsvet.llm.toxicity import fit_toxicity, toxicity
+from newsvet.locations import Location
+from newsvet.scratch import scratch_scope
 from newsvet.session import build_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words, and those far more perplexing than the good ones of their language."""
@@ -63,20 +68,45 @@ STAGES = [
 ]
 
 
+def _output_of(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the last of ``stages`` returns. Its input lies in its scratch scope, and so is freed when it is done."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    return store_result(spark, lambda: last(spark, _output_of(earlier, spark, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each of which is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Take the folder's documents through all stages, each of which is written as Parquet and read again.
+
+    The scratch space holds the outputs of two stages at most.
+    """
+    return _output_of(STAGES, spark, sf_dir)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's rows in ``<output>/<number>-<name>``, and return them by name.
+
+    Such a folder appears in one rename when its stage is complete. A stage that already has one is
+    not run again, so after a failure the same call carries on where the last one stopped.
+    """
+    folder, docs, kept = Location(spark, output), read_table(spark, sf_dir, "documents"), {}
+    for number, (name, stage) in enumerate(STAGES, 1):
+        child = f"{number}-{name}"
+        if not (folder / child).exists():
+            with scratch_scope(spark), folder.committed_child(child) as draft:
+                store(stage(spark, docs, sf_dir), draft.path)
+        docs = kept[name] = spark.read.parquet((folder / child).path)
+    return kept
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, tokenise and pack a corpus.")
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for the rows of each stage; a stage that it already holds is skipped")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+    for name, rows in run_into(build_session("corpus pipeline"), arguments.data, arguments.output).items():
+        print(f"{name}: {rows.count()} rows")
 
 
 if __name__ == "__main__":

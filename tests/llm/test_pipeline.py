@@ -4,6 +4,7 @@ import corpus_pipeline
 from newsvet.llm import frames
 from newsvet.llm.frames import store
 from newsvet.llm.queries import BYTE_TOKENIZER
+from newsvet.locations import Location
 from newsvet.parallel import side_by_side
 from tests.llm.support import ODD_TEXTS, documents, library_ids, prose
 from tests.support import rows_of, settings, write_table
@@ -60,3 +61,36 @@ def test_the_pipeline_packs_exactly_the_clean_documents_while_executors_are_lost
         packed = rows_of(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length"))
     assert losses
     assert packed == [(doc_id, len(library_ids(BYTE_TOKENIZER, text)) + 1) for doc_id, text in CLEAN.items()]
+
+
+def test_the_output_of_a_stage_is_freed_once_the_next_is_written(spark, folder, monkeypatch):
+    inputs, alive = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        alive.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    assert corpus_pipeline.run(spark, folder).count() == len(TEXTS)
+    assert alive == [[True], [True, True], [True, False, True]]
+    assert [file.exists() for file in inputs] == [True, False, False]
+
+
+def test_a_failed_run_is_resumed_after_its_last_complete_stage(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def keeping(name: str, condition: str):
+        return name, lambda spark, docs, sf_dir: calls.append(name) or docs.where(condition)
+
+    first, last = keeping("first", "doc_id < 200"), keeping("last", "false")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "1 / (doc_id - 150) > 0"), last])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run_into(spark, folder, str(tmp_path))
+    assert [path.name for path in tmp_path.glob("[0-9]*")] == ["1-first"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id > 150"), last])
+    for _ in range(2):
+        kept = corpus_pipeline.run_into(spark, folder, str(tmp_path))
+        assert {name: rows.count() for name, rows in kept.items()} == {"first": len(CLEAN), "second": 29, "last": 0}
+    assert calls == ["first", "second", "second", "last"]
