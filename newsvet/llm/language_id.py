@@ -122,13 +122,14 @@ class LanguageField:
         }
 
 
-def _sample_passages(docs: DataFrame, per_language: int) -> pa.Table:
-    """Rows ``(lang, text)``, chosen by hash from the passages of at most as many documents."""
+def _sample_passages(docs: DataFrame, per_language: int, max_languages: int) -> pa.Table:
+    """Rows ``(lang, text)`` of the commonest languages, chosen by hash from at most as many documents."""
     labelled = texts_of(docs, F.col("lang").cast("string")).dropna(subset=["doc_id", "lang"])
-    sizes = lookup_table(labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id", 0.1).alias("n_ids")))
+    counts = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("doc_id", 0.1))
+    sizes = lookup_table(counts.toDF("lang", "n_rows", "n_ids").orderBy(F.desc("n_rows"), "lang").limit(max_languages))
     drawn = labelled.join(sizes, "lang").where(has_low_hash("doc_id", per_language, F.col("n_ids")))
     chosen = top_rows_by_key(drawn.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id")], per_language)
-    texts = labelled.join(lookup_table(chosen.select("doc_id")), "doc_id", "left_semi")
+    texts = labelled.join(lookup_table(chosen.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
     passage = F.regexp_extract_all("text", F.lit(rf"(?:\S{{1,200}}+\s*+){{1,{_PASSAGE_WORDS}}}"), 0)
     passages = texts.select("lang", F.explode(passage).alias("text")).where(F.col("text").rlike(r"\p{L}"))
     sample = top_rows_by_key(passages.distinct(), ["lang"], [F.xxhash64("text"), "text"], per_language)
@@ -186,13 +187,16 @@ def _train(field: LanguageField, words: pa.Array, passages: Ragged, labels: np.n
         field.transitions[:] -= _TRANSITION_LEARNING_RATE * transition_errors / np.sqrt(transition_squares)
 
 
-def fit_languages(docs: DataFrame, passages_per_language: int = 1000, n_passes: int = 3) -> LanguageField:
+def fit_languages(
+    docs: DataFrame, passages_per_language: int = 1000, n_passes: int = 3, max_languages: int = 256
+) -> LanguageField:
     """Learn from rows ``(doc_id, text, lang)``; those with a null id or language, or no letter, are ignored.
 
     The field is fitted in one process, on a sample of at most ``passages_per_language`` distinct
-    passages of 40 words for each language. Without any, it calls every text undetermined.
+    passages of 40 words for each of the ``max_languages`` languages with the most rows, the first in
+    the alphabet among equals. Without any passage, it calls every text undetermined.
     """
-    sample = _sample_passages(docs, passages_per_language)
+    sample = _sample_passages(docs, passages_per_language, max_languages)
     words, passages = lettered_words(sample["text"].combine_chunks())
     usable = np.flatnonzero(passages.lengths)
     names, labels = factorize(sample["lang"].combine_chunks().take(usable))

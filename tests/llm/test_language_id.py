@@ -59,6 +59,12 @@ def test_a_field_of_no_language_or_of_one(spark, rows, expected):
     assert rows_of(result, "lang", "score") == [expected]
 
 
+def test_stray_labels_cannot_grow_the_sample_beyond_its_bound(spark):
+    rows = [(i, prose(i, 50, SYLLABLES[lang]), lang) for i, lang in enumerate(["cc", "bb", "aa"] * 5 + ["cc"])]
+    strays = [(i, prose(i, 50), f"stray {i}") for i in range(300)]
+    assert fit_languages(documents(spark, rows + strays), max_languages=2).languages == ["aa", "cc"]
+
+
 def test_held_out_languages_of_the_sample_corpus_are_predicted(spark, sample_dir):
     languages = column_by_id(sample_dir, "documents", "lang")
     results = queries.document_languages(spark, sample_dir).collect()
