@@ -17,6 +17,7 @@ from newsvet.llm.ragged import Ragged, owners_of, runs
 
 _WIDTH_IN_RADII = 3.0
 _TUNING_QUERIES = 200
+_NUMBERS_IN_CACHE = 2**15
 
 
 def likeliest_crossings(n_projections: int, limit: int) -> np.ndarray:
@@ -36,8 +37,15 @@ def likeliest_crossings(n_projections: int, limit: int) -> np.ndarray:
     return np.array([np.isin(np.arange(2 * n), borders) for borders in chosen], np.int64)
 
 
-def distances(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(vectors - query).sum(axis=1))
+def distances(query: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """From the query to some ``rows`` of the vectors, so few at a time that they stay in the processor's cache."""
+    squares, step = np.empty(len(rows)), max(1, _NUMBERS_IN_CACHE // len(query))
+    for first in range(0, len(rows), step):
+        offsets = vectors.take(rows[first : first + step], axis=0)
+        offsets -= query
+        offsets *= offsets
+        squares[first : first + step] = offsets.sum(axis=1)
+    return np.sqrt(squares)
 
 
 @dataclass(frozen=True)
@@ -117,7 +125,7 @@ def search(
         candidates = candidates[ids[candidates] != own_id]
         if len(candidates) < k:
             candidates = np.flatnonzero(ids != own_id)
-        exact = distances(query, vectors[candidates])
+        exact = distances(query, vectors, candidates)
         if len(candidates) > k:
             close = exact <= np.partition(exact, k - 1)[k - 1]
             candidates, exact = candidates[close], exact[close]
@@ -131,7 +139,7 @@ def tune(family: HashFamily, sample: np.ndarray, k: int, recall: float) -> HashF
     if len(sample) < 2:
         return family
     queries = sample[:: max(1, len(sample) // _TUNING_QUERIES)]
-    exact = np.array([distances(query, sample) for query in queries])
+    exact = np.array([distances(query, sample, np.arange(len(sample))) for query in queries])
     neighbours = np.argsort(exact, axis=1)[:, 1 : k + 1]
     radius = np.median(np.take_along_axis(exact, neighbours[:, -1:], 1))
     family = replace(family, width=_WIDTH_IN_RADII * float(radius) or 1.0)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from newsvet.llm import queries
-from newsvet.llm.multiprobe import HashFamily, HashTables
+from newsvet.llm.multiprobe import HashFamily, HashTables, distances
 from newsvet.llm.neighbours import fit_hashes, nearest_neighbours
 from tests.llm.support import column_by_id, with_clashing_columns
 from tests.support import frame, rows_of
@@ -21,13 +21,21 @@ def recall_of(found: list[tuple], points: np.ndarray, query_ids: range) -> float
     for query_id in query_ids:
         exact = np.linalg.norm(points - points[query_id], axis=1)
         exact[query_id] = np.inf
-        _, ranks, ids, distances = zip(*(row for row in found if row[0] == query_id))
-        assert ranks == tuple(range(1, 11)) and list(zip(distances, ids)) == sorted(zip(distances, ids))
-        assert distances == pytest.approx(exact[list(ids)], rel=1e-12)
+        _, ranks, ids, scores = zip(*(row for row in found if row[0] == query_id))
+        assert ranks == tuple(range(1, 11)) and list(zip(scores, ids)) == sorted(zip(scores, ids))
+        assert scores == pytest.approx(exact[list(ids)], rel=1e-12)
         n_true += len(set(ids) & set(np.argsort(exact, kind="stable")[:10]))
     return n_true / (10 * len(query_ids))
 
 
+@pytest.mark.parametrize(("n_rows", "dimension"), [(0, 3), (1_500, 64), (3, 40_000)])
+def test_distances_taken_in_steps_equal_the_plain_formula_to_the_last_bit(n_rows, dimension):
+    random = np.random.default_rng(1)
+    points, rows = random.normal(size=(20, dimension)), random.integers(20, size=n_rows)
+    expected = np.sqrt(np.square(points[rows] - points[0]).sum(axis=1))
+    assert distances(points[0], points, rows).tolist() == expected.tolist()
+
+
 def test_buckets_are_probed_in_ascending_distance_to_the_borders_crossed():
     family = HashFamily.draw(dimension=5, n_tables=2, n_projections=3, max_probes=27, seed=1)
     query = np.random.default_rng(2).normal(size=5)
