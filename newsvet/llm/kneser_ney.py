@@ -1,26 +1,28 @@
 """Interpolated modified Kneser-Ney trigram models (Chen and Goodman, 1998), too large for one machine.
 
-Many models are trained side by side. An n-gram is one integer: its model's number, followed by 16
-bits for each token. Every text is padded with two ``START`` and two ``END`` tokens.
+Many models are trained side by side. A token is any 64-bit integer, so there may be any number of
+them. An n-gram's key is a 64-bit hash of its model and its tokens, and the key of the empty context
+is the model's number. Every text is padded with two ``START`` tokens and one ``END``.
 
 At each order, ``p(w | context) = share + backoff * p(w | shorter context)``. Its logarithm is the sum
 of ``log p(w | shorter context)``, ``log backoff``, which belongs to the context, and a *gain*, which
 belongs to the n-gram and is zero if that was never seen. A text's log-probability is therefore a
-plain sum of weights over its n-grams. The weights are sharded by pairs of tokens, so that each
-trigram of a text joins one shard. They are fixed-point numbers, so no sum depends on its order.
+plain sum of weights over its keys, and an unseen token gets just the back-off probability. The
+weights of all orders are sharded by key. They are fixed-point numbers, so no sum depends on its order.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvet.llm.frames import shard_count, store
@@ -35,19 +37,24 @@ from newsvet.llm.parcels import (
     pack,
     parcel_batch,
     partial_sums,
+    pooled,
     received,
     shard_of,
     total_by_key,
     unpack,
 )
-from newsvet.llm.ragged import Ragged, offsets_of, owners_of, runs
+from newsvet.llm.ragged import Ragged, offsets_of, owners_of, ranges, runs
+from newsvet.llm.words import chain_hash
+from newsvet.scratch import scratch_path, scratch_scope
 
 START, END = 0, 1
-# Stands in the last place of a trigram to make it the key of its context.
-NO_TOKEN = 0xFFFF
 
+# The columns of a trigram's tokens. A shorter n-gram has the last of them.
+_PLACES = ("first", "second", "third")
+_COUNTS = "model int, first bigint, second bigint, third bigint, count bigint"
+_UNSIGNED = 2**63 - 1
 _UNITS_PER_NAT = 4096
-_TOKENS_PER_COUNT_SHARD = 4_000_000
+_TOKENS_PER_COUNT_SHARD = 1_000_000
 _WEIGHTS_PER_SHARD = 1_000_000
 _DOCS_PER_SHARD = 1_000_000
 # The discounts of n-grams seen once, twice and more often, where too few exist to estimate them.
@@ -61,31 +68,43 @@ class TokenBatch(NamedTuple):
     models: np.ndarray
     tokens: Ragged
 
-    def trigrams(self, n_ends: int) -> Ragged:
-        padded = self.tokens.padded([START, START], [END] * n_ends)
-        tokens = padded.values.astype(np.int64)
-        grams = np.repeat(self.models.astype(np.int64) << 48, padded.lengths) | tokens
-        grams[2:] |= tokens[:-2] << 32 | tokens[1:-1] << 16
-        return Ragged(grams, padded.offsets).where(tokens != START)
+    def padded_keys(self) -> Ragged:
+        """The padded texts, with each token as the key of its unigram."""
+        padded = self.tokens.padded([START, START], [END])
+        seeds = np.repeat(chain_hash(self.models.astype(np.uint64), np.uint64(2**32)), padded.lengths)
+        keys = chain_hash(chain_hash(seeds, padded.values.astype(np.uint64)), seeds)
+        return Ragged(keys.view(np.int64), padded.offsets)
 
 
 Tokenize = Callable[[Iterable[pa.RecordBatch]], Iterable[TokenBatch]]
 
 
-def _model(order: int) -> Column:
-    return F.shiftright("gram", 16 * order).alias("model")
+def _extend(keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+    """The keys of n-grams that are one token longer. A rotation, unlike a product, cannot overflow in Spark."""
+    return (keys << 1 | keys >> 63 & 1) ^ unigrams
 
 
-def _context() -> Column:
-    return F.shiftright("gram", 16)
+def _key(places: tuple[str, ...]) -> Column:
+    """What ``_extend`` makes of the tokens in these columns."""
+    key = F.col(places[0]) if places else F.col("model").cast("bigint")
+    for place in places[1:]:
+        key = F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(F.col(place))
+    return key
 
 
-def _without_first_token(order: int) -> Column:
-    bits = 16 * (order - 1)
-    return F.shiftleft(_model(order), bits).bitwiseOR(F.col("gram").bitwiseAND(2**bits - 1))
+def _count_trigrams(batch: TokenBatch) -> pa.RecordBatch:
+    keys, offsets = batch.padded_keys()
+    n_trigrams = batch.tokens.lengths + 1
+    starts = ranges(offsets[:-1], n_trigrams)
+    numbers, distinct = pd.factorize(_extend(_extend(keys[:-2], keys[1:-1]), keys[2:])[starts])
+    examples = np.empty(len(distinct), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    models = np.repeat(batch.models.astype(np.int32), n_trigrams)[examples]
+    tokens = {place: keys[starts[examples] + step] for step, place in enumerate(_PLACES)}
+    return pa.record_batch({"model": models, **tokens, "count": np.bincount(numbers)})
 
 
-def _discounts(counts: DataFrame, order: int) -> DataFrame:
+def _discounts(counts: DataFrame) -> DataFrame:
     """Each model's three discounts, from how many of its n-grams have the counts one to four."""
     n = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
     y = F.try_divide(n[1], n[1] + 2 * n[2])
@@ -93,34 +112,35 @@ def _discounts(counts: DataFrame, order: int) -> DataFrame:
     for count, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):
         estimate = count - (count + 1) * y * F.try_divide(n[count + 1], n[count])
         discounts.append(F.when((estimate > 0) & (estimate < count), estimate).otherwise(fallback))
-    return counts.groupBy(_model(order)).agg(F.array(*discounts).alias("discounts"))
+    return counts.groupBy("model").agg(F.array(*discounts).alias("discounts"))
 
 
-def _interpolate(counts: DataFrame, order: int, lower: DataFrame | float) -> DataFrame:
-    """Each n-gram's ``probability`` and ``gain``, and the ``backoff`` of its context on one of its rows.
+def _interpolate(counts: DataFrame, order: int, lower: DataFrame | float) -> tuple[DataFrame, DataFrame]:
+    """Each n-gram's ``(key, probability, cost)`` and each context's ``(key, cost)``.
 
-    ``lower`` is this result for the order below, or a uniform probability. No context and no shorter
-    n-gram has more rows than there are tokens, and the discounts have one row for each model.
+    ``lower`` is the first of these for the order below, or a uniform probability. A context may have as
+    many rows as there are tokens, so its totals are joined to them, which Spark can split among tasks.
     """
+    places = _PLACES[-order:]
+    discounted = counts.join(F.broadcast(store(_discounts(counts))), "model").select(
+        _key(places).alias("key"),
+        _key(places[:-1]).alias("context"),
+        _key(places[1:]).alias("shorter"),
+        "count",
+        F.expr("discounts[int(least(count, 3)) - 1] AS discount"),
+    )
+    contexts = store(discounted.groupBy("context").sum("count", "discount").toDF("context", "total", "freed"))
+    rows = discounted.join(contexts, "context").selectExpr(
+        "key", "shorter", "(count - discount) / total AS share", "freed / total AS backoff"
+    )
     if isinstance(lower, DataFrame):
-        shorter = lower.select(F.col("gram").alias("shorter"), F.col("probability").alias("lower"))
-        rows = counts.withColumn("shorter", _without_first_token(order)).join(shorter.hint("shuffle_hash"), "shorter")
+        rows = rows.join(lower.selectExpr("key AS shorter", "probability AS lower"), "shorter")
     else:
-        rows = counts.withColumn("lower", F.lit(lower))
-    discounted = rows.withColumn("model", _model(order)).join(F.broadcast(_discounts(counts, order)), "model")
-    discounted = discounted.selectExpr("gram", "count", "lower", "discounts[int(least(count, 3)) - 1] AS discount")
-    context = Window.partitionBy("context")
-    totalled = discounted.withColumn("context", _context()).select(
-        "*",
-        F.sum("count").over(context).alias("total"),
-        F.sum("discount").over(context).alias("freed"),
-        F.min("gram").over(context).alias("first"),
-    )
-    return totalled.selectExpr(
-        "gram",
-        "(count - discount + freed * lower) / total AS probability",
-        "log1p((count - discount) / (freed * lower)) AS gain",
-        "if(gram = first, freed / total, NULL) AS backoff",
+        rows = rows.withColumn("lower", F.lit(lower))
+    gain = F.expr("log1p(share / (backoff * lower))")
+    return (
+        rows.select("key", F.expr("share + backoff * lower AS probability"), _cost(gain)),
+        contexts.select(F.col("context").alias("key"), _cost(F.expr("ln(freed / total)"))),
     )
 
 
@@ -128,63 +148,48 @@ def _cost(log_probability: Column) -> Column:
     return F.rint(-_UNITS_PER_NAT * log_probability).cast("bigint").alias("cost")
 
 
-def _token_costs(unigrams: DataFrame, bigrams: DataFrame, n_models: int, n_tokens: int) -> np.ndarray:
-    """By model and token, the cost of predicting the token and that of backing off from it."""
-    costs = np.zeros((2, n_models, n_tokens), np.int32)
-    costs[0] = round(_UNITS_PER_NAT * math.log(n_tokens))
-    for model, cost in unigrams.dropna().select(_model(1), _cost(F.log(F.col("backoff") / n_tokens))).collect():
-        costs[0, model] = cost
-    predicting = unigrams.select("gram", _cost(F.log("probability")))
-    backing_off = bigrams.dropna().select(_context().alias("gram"), _cost(F.log("backoff")))
-    for table, rows in zip(costs, (predicting.toArrow(), backing_off.toArrow())):
-        grams = rows["gram"].to_numpy()
-        table[grams >> 16, grams & NO_TOKEN] = rows["cost"].to_numpy()
-    return costs
-
-
 def _shard_copies(counts: DataFrame, n_shards: int) -> np.ndarray:
-    """How many tasks serve each shard: one, or more if its contexts are much more common than most."""
+    """How many tasks serve each shard: one, or more if its trigrams are much more common than most."""
     loads = np.zeros(n_shards)
-    for shard, load in counts.groupBy(shard_of(_context(), n_shards)).sum("count").collect():
+    for shard, load in counts.groupBy(shard_of(_key(_PLACES).bitwiseAND(_UNSIGNED), n_shards)).sum("count").collect():
         loads[shard] = load
     return np.maximum(1, loads // max(1, 2 * loads.mean())).astype(np.int64)
 
 
-def _sharded_costs(bigrams: DataFrame, trigrams: DataFrame, first_copies: np.ndarray) -> DataFrame:
-    def entry(key: Column, log_weight: Column) -> Column:
-        return F.struct(key.alias("key"), _cost(log_weight))
-
-    own, of_context = entry(F.col("gram"), F.col("gain")), entry(F.col("gram").bitwiseOR(NO_TOKEN), F.log("backoff"))
-    of_pairs = bigrams.select(F.shiftleft("gram", 16).bitwiseOR(NO_TOKEN).alias("key"), _cost(F.col("gain")))
-    entries = trigrams.select(F.inline(F.array(own, of_context))).dropna().union(of_pairs)
-
+def _sharded_costs(entries: DataFrame, first_copies: np.ndarray) -> DataFrame:
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ((batch["key"].to_numpy(), batch["cost"].to_numpy()) for batch in batches)
-        for batch in partial_sums(columns, len(first_copies) - 1, shared_bits=16):
-            yield parcel_batch(
-                (copy, row["parcel"])
-                for row in batch.to_pylist()
-                for copy in range(first_copies[row["shard"]], first_copies[row["shard"] + 1])
-            )
+        for keys, costs in map(add_up, pooled(columns)):
+            for shard, own in by_shard(shard_of(keys & _UNSIGNED, len(first_copies) - 1)):
+                parcel = pack(gaps(keys[own]), costs[own] < 0, np.abs(costs[own]))
+                yield parcel_batch((copy, parcel) for copy in range(first_copies[shard], first_copies[shard + 1]))
 
     return entries.mapInArrow(parcels, PARCELS)
 
 
 def _requests(batch: TokenBatch, first_copies: np.ndarray, task: int) -> Iterator[tuple[int, bytes]]:
-    """For each shard, its distinct trigrams in the batch and how often each document has them.
+    """For each shard, its distinct keys in the batch and how often each document has them.
 
     A task always asks the same copy of a shard, so it does not matter how a retry cuts its batches.
     """
-    trigrams = batch.trigrams(n_ends=2)
-    order = np.argsort(trigrams.values, kind="stable")
-    grams, docs = trigrams.values[order], owners_of(trigrams.lengths)[order]
-    starts, counts = runs(grams, docs)
-    grams, docs = grams[starts], docs[starts]
-    for shard, own in by_shard(shard_of(grams >> 16, len(first_copies) - 1)):
+    unigrams, offsets = batch.padded_keys()
+    bigrams = _extend(unigrams[:-1], unigrams[1:])
+    trigrams = _extend(bigrams[:-1], unigrams[2:])
+    n_predicted = batch.tokens.lengths + 1
+    # Below the highest order a text has one more key, which is only the context of its first token.
+    pairs, holders = ranges(offsets[:-1], n_predicted + 1), owners_of(n_predicted + 1)
+    keys = [batch.models, unigrams[pairs + 1], bigrams[pairs], trigrams[ranges(offsets[:-1], n_predicted)]]
+    docs = [np.arange(len(n_predicted)), holders, holders, owners_of(n_predicted)]
+    ranks, distinct = pd.factorize(np.concatenate(keys), sort=True)
+    postings, counts = np.unique(ranks << 32 | np.concatenate(docs), return_counts=True)
+    ranks, docs = postings >> 32, postings.astype(np.int32)
+    keys = distinct[ranks]
+    counts = np.where(keys == batch.models[docs], n_predicted[docs], counts)
+    for shard, own in by_shard(shard_of(distinct & _UNSIGNED, len(first_copies) - 1)[ranks]):
         named, numbers = local_numbers(docs[own], len(batch.doc_ids))
-        starts, n_holders = runs(grams[own])
+        starts, n_holders = runs(keys[own])
         copies = range(first_copies[shard], first_copies[shard + 1])
-        parcel = pack(gaps(batch.doc_ids[named]), gaps(grams[own[starts]]), n_holders, numbers, counts[own])
+        parcel = pack(gaps(batch.doc_ids[named]), gaps(keys[own[starts]]), n_holders, numbers, counts[own])
         yield copies[task % len(copies)], parcel
 
 
@@ -193,59 +198,65 @@ def _look_up(keys: np.ndarray, known: np.ndarray, costs: np.ndarray) -> np.ndarr
     return np.where(known[places] == keys, costs[places], 0)
 
 
-def _answer(rows: Iterator[dict], token_costs: np.ndarray) -> Iterator[Columns]:
+def _answer(rows: Iterator[dict], n_models: int) -> Iterator[Columns]:
     """Join one shard's weights, which arrive first, with its requests: ``(doc_ids, costs, n_predicted)``."""
     weights = [(np.array([-1]), np.array([0]))]
     for row in rows:
         if not row["is_request"]:
-            steps, costs = unpack(row["parcel"])
-            weights.append((steps.cumsum(), costs))
+            steps, is_negative, sizes = unpack(row["parcel"])
+            weights.append((steps.cumsum(), np.where(is_negative, -sizes, sizes)))
             continue
         if len(weights) > 1:
             weights = [add_up(weights)]
         id_steps, steps, n_holders, docs, counts = unpack(row["parcel"])
-        grams = steps.cumsum()
-        model, previous, token = grams >> 48, grams >> 16 & NO_TOKEN, grams & NO_TOKEN
-        # The trigram that ends in the second END only fetches the gain of the last pair.
-        predicts = previous != END
-        costs = predicts * (token_costs[0, model, token] + token_costs[1, model, previous])
-        costs = costs + _look_up(grams, *weights[0]) + _look_up(grams | NO_TOKEN, *weights[0])
+        keys = steps.cumsum()
+        # Every predicted token backs off to the empty context once.
+        costs, predicts = _look_up(keys, *weights[0]), (keys >= 0) & (keys < n_models)
         sums = (np.bincount(docs, counts * np.repeat(value, n_holders)).astype(np.int64) for value in (costs, predicts))
         yield id_steps.cumsum(), *sums
 
 
 @dataclass(frozen=True)
 class TrigramModels:
-    """Fitted models. Only two numbers per model and token are broadcast; the rest stays sharded."""
+    """Fitted models. Nothing that grows with the vocabulary is collected; all weights stay sharded."""
 
     shards: DataFrame
     first_copies: np.ndarray
-    token_costs: Broadcast[np.ndarray]
+    n_models: int
+    n_tokens: int
 
     @classmethod
     def fit(cls, texts: DataFrame, tokenize: Tokenize, n_models: int, n_tokens: int, n_words: int) -> TrigramModels:
-        """Count all trigrams of ``texts``, which has about ``n_words``. A model without text is uniform."""
+        """Count all trigrams of ``texts``, which has about ``n_words``.
+
+        Unigrams back off to one in ``n_tokens``, which is also what a model without text gives every token.
+        """
         spark = texts.sparkSession
         n_count_shards = shard_count(spark, n_words, _TOKENS_PER_COUNT_SHARD)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counted = (np.unique(batch.trigrams(n_ends=1).values, return_counts=True) for batch in tokenize(batches))
-            return partial_sums(counted, n_count_shards, shared_bits=16)
-
-        counts = {3: store(total_by_key(texts.mapInArrow(count, PARCELS), n_count_shards, "gram", "count"))}
-        for order in (2, 1):
-            # Below the highest order, an n-gram counts once for each token that it follows.
-            counts[order] = store(counts[order + 1].groupBy(_without_first_token(order + 1).alias("gram")).count())
-        unigrams = store(_interpolate(counts[1], 1, 1 / n_tokens))
-        bigrams = store(_interpolate(counts[2], 2, unigrams))
-        first_copies = offsets_of(_shard_copies(counts[3], shard_count(spark, counts[3].count(), _WEIGHTS_PER_SHARD)))
-        shards = store(_sharded_costs(bigrams, _interpolate(counts[3], 3, bigrams), first_copies))
-        token_costs = _token_costs(unigrams, bigrams, n_models, n_tokens)
-        return cls(shards, first_copies, spark.sparkContext.broadcast(token_costs))
+            return map(_count_trigrams, tokenize(batches))
+
+        path = scratch_path(spark, "weights")
+        with scratch_scope(spark):
+            partial = texts.mapInArrow(count, _COUNTS).repartition(n_count_shards, *_PLACES)
+            counts = {3: store(partial.groupBy("model", *_PLACES).agg(F.sum("count").alias("count")))}
+            for order in (2, 1):
+                # Below the highest order, an n-gram counts once for each token that it follows.
+                counts[order] = store(counts[order + 1].groupBy("model", *_PLACES[-order:]).count())
+            lower, costs = 1 / n_tokens, []
+            for order in (1, 2, 3):
+                grams, contexts = _interpolate(counts[order], order, lower)
+                lower = store(grams) if order < 3 else grams
+                costs += [lower.select("key", "cost"), contexts]
+            n_shards = shard_count(spark, sum(rows.count() for rows in counts.values()), _WEIGHTS_PER_SHARD)
+            first_copies = offsets_of(_shard_copies(counts[3], n_shards))
+            shards = store(_sharded_costs(reduce(DataFrame.union, costs), first_copies), path)
+        return cls(shards, first_copies, n_models, n_tokens)
 
     def perplexities(self, texts: DataFrame, tokenize: Tokenize) -> DataFrame:
         """``(doc_id, perplexity)`` over each document's tokens and its end. Rows of one id are pooled."""
-        first_copies, token_costs = self.first_copies, self.token_costs
+        first_copies, n_models = self.first_copies, self.n_models
         n_doc_shards = shard_count(texts.sparkSession, texts.count(), _DOCS_PER_SHARD)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,10 +265,11 @@ class TrigramModels:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in received(batches):
-                yield from partial_sums(_answer(rows, token_costs.value), n_doc_shards)
+                yield from partial_sums(_answer(rows, n_models), n_doc_shards)
 
         requests = texts.mapInArrow(ask, PARCELS).withColumn("is_request", F.lit(True))
         both = self.shards.withColumn("is_request", F.lit(False)).union(requests)
         answers = deliver(both, int(first_copies[-1]), "is_request").mapInArrow(answer, PARCELS)
         totals = total_by_key(answers, n_doc_shards, "doc_id", "cost", "n_predicted")
-        return totals.select("doc_id", F.exp(F.col("cost") / _UNITS_PER_NAT / F.col("n_predicted")).alias("perplexity"))
+        perplexity = self.n_tokens * F.exp(F.col("cost") / _UNITS_PER_NAT / F.col("n_predicted"))
+        return totals.select("doc_id", perplexity.alias("perplexity"))

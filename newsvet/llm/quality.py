@@ -1,12 +1,13 @@
 """Rejecting documents that a language model of trusted text finds too surprising.
 
-Each language has two Kneser-Ney models, trained on the two halves into which a hash of the text
-splits the trusted documents. A document is scored by the model of the other half, so no text is
+Each language has Kneser-Ney models for each of the two halves into which a hash of the text
+splits the trusted documents. A document is scored by the models of the other half, so no text is
 flattered by itself or an exact copy, and the trusted documents can also set the thresholds.
 
-A token is a word as written, with its case and punctuation. A word outside the vocabulary stands
-for its shape (``Mole,`` is ``Aa,``), and a word that repeats the one before is a token of its own.
-Shouting, runs of symbols and stutter are thus rare events even when they involve rare words.
+One model knows every word that it was trained on, as written, and gives any other the back-off
+probability. A second sees only each word's shape (``Mole,`` is ``Aa,``). In both, a word that repeats
+the one before is a token of its own. A document's perplexity is the product of the two, so shouting,
+runs of symbols and broken sentences add to the cost of the words, and no shape makes up for an unseen word.
 
 Junk is so regular that one piece of it among the trusted documents would make all its kind look
 likely. A trusted document is therefore not learnt from if over a third of its words are repeats
@@ -21,21 +22,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvet.llm.frames import IdTable, identified, lookup_table, store, store_result, texts_of
-from newsvet.llm.kneser_ney import NO_TOKEN, TokenBatch, TrigramModels
+from newsvet.llm.kneser_ney import TokenBatch, TrigramModels
 from newsvet.llm.ragged import Ragged, owners_of, run_heads
 from newsvet.llm.words import code_points, factorize, numbers_in, split_words, text_batches
 
 # Rarer languages share one pair of models, which bounds what the models broadcast.
 MAX_LANGUAGES = 255
 
-_UNKNOWN = 2
-_FIRST_ENTRY = 3
 _BUFFERED_ENTRIES = 500_000
-# An entry is usual if this share of some language's trusted documents has it.
+# A shape is usual if this share of some language's trusted documents has it.
 _USUAL_SHARE = 0.2
 
 
@@ -57,47 +57,49 @@ def word_shapes(words: pa.Array) -> pa.Array:
     return pc.split_pattern(kept.tobytes().decode("utf-32-le"), "\n").values[1:]
 
 
+def _tokens(entries: pa.Array) -> np.ndarray:
+    spellings = entries.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(entries))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The languages that have models of their own, and the words and shapes that are tokens, usual ones first."""
+    """The languages that have models of their own, the usual shapes, and how many tokens the trusted text has.
+
+    A token is the hash of a word or a shape, so no list of them is needed.
+    """
 
     languages: pa.Array
-    entries: pa.Array
-    n_usual: int
+    usual_shapes: pa.Array
+    n_tokens: int
 
     @property
     def n_models(self) -> int:
-        return 2 * (len(self.languages) + 1)
+        return 4 * (len(self.languages) + 1)
 
-    @property
-    def n_tokens(self) -> int:
-        return 2 * (_FIRST_ENTRY + len(self.entries))
-
-    def _read(self, batch: pa.RecordBatch) -> tuple[TokenBatch, np.ndarray]:
-        """The batch as tokens, and for each token whether it is a repeat or has an unusual shape."""
+    def _read(self, batch: pa.RecordBatch) -> tuple[list[TokenBatch], np.ndarray]:
+        """The batch as words and as shapes, and for each word whether it is a repeat or has an unusual shape."""
         words, numbered = split_words(batch["text"])
-        entries, shapes = numbers_in(words, self.entries), numbers_in(word_shapes(words), self.entries)
-        entries = np.where(entries >= 0, entries, shapes)
-        tokens = np.where(entries >= 0, _FIRST_ENTRY + entries, _UNKNOWN)[numbered.values]
+        shapes, shape_numbers = factorize(word_shapes(words))
+        shaped = shape_numbers[numbered.values]
         is_repeat = ~run_heads(numbered.values, owners_of(numbered.lengths))
-        tokens[is_repeat] += self.n_tokens // 2
-        models = 2 * (numbers_in(batch["lang"], self.languages) + 1) + batch["half"].to_numpy()
-        is_odd = is_repeat | ((shapes < 0) | (shapes >= self.n_usual))[numbered.values]
-        return TokenBatch(batch["doc_id"].to_numpy(), models, Ragged(tokens, numbered.offsets)), is_odd
+        models = 4 * (numbers_in(batch["lang"], self.languages) + 1) + 2 * batch["half"].to_numpy()
+        readings = [
+            TokenBatch(batch["doc_id"].to_numpy(), models + kind, Ragged(tokens ^ is_repeat, numbered.offsets))
+            for kind, tokens in enumerate([_tokens(words)[numbered.values], _tokens(shapes)[shaped]])
+        ]
+        return readings, is_repeat | (numbers_in(shapes, self.usual_shapes) < 0)[shaped]
 
     def tokenize(self, batches: Iterable[pa.RecordBatch]) -> Iterator[TokenBatch]:
-        return (self._read(batch)[0] for batch in text_batches(batches))
+        return (reading for batch in text_batches(batches) for reading in self._read(batch)[0])
 
     def tokenize_plausible(self, batches: Iterable[pa.RecordBatch]) -> Iterator[TokenBatch]:
-        """Like ``tokenize``, without the documents that cannot have been meant as examples of good text.
-
-        Unknown shapes are left out too. Their token stands for countless shapes, so what a model
-        learnt about it would make each of them look far too likely.
-        """
+        """Like ``tokenize``, without the documents that cannot have been meant as examples of good text."""
         for batch in text_batches(batches):
-            (doc_ids, models, tokens), is_odd = self._read(batch)
-            kept = np.flatnonzero(3 * tokens.where(is_odd).lengths <= tokens.lengths)
-            yield TokenBatch(doc_ids[kept], models[kept], tokens.where(tokens.values != _UNKNOWN).take(kept))
+            readings, is_odd = self._read(batch)
+            for doc_ids, models, tokens in readings:
+                kept = np.flatnonzero(3 * tokens.where(is_odd).lengths <= tokens.lengths)
+                yield TokenBatch(doc_ids[kept], models[kept], tokens.take(kept))
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,23 +129,20 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from added_up(counts)
 
 
-def learn_vocabulary(trusted: DataFrame, size: int) -> tuple[Vocabulary, int]:
-    """The entries that the largest share of any language's documents has, and a rough count of all words.
+def learn_vocabulary(trusted: DataFrame) -> tuple[Vocabulary, int]:
+    """The vocabulary of the trusted documents, and a rough count of all their words.
 
-    An entry must occur in both halves. Otherwise the rare words of a much-copied text would become
-    tokens that the model which scores this text has never seen.
+    A usual shape must occur in both halves. Otherwise one much-copied text could make its own shapes usual.
     """
     partial = trusted.mapInArrow(_count_entries, "lang string, entry string, first_sum bigint, second_sum bigint")
-    halves = partial.groupBy("lang", "entry").sum().toDF("lang", "entry", "first", "second")
-    counts = halves.where("first > 0 AND second > 0").selectExpr("lang", "entry", "first + second AS n")
-    totals = trusted.groupBy("lang").count()
-    rated = counts.join(lookup_table(totals), "lang").groupBy("entry")
-    shares = store(rated.agg(F.expr("max(n / count) AS share"), F.expr("sum(n) AS n")))
-    entries = shares.orderBy(F.desc("share"), "entry").limit(size).toArrow()
+    counts = store(partial.groupBy("lang", "entry").sum().toDF("lang", "entry", "first", "second"))
+    totals = store(trusted.groupBy("lang").count())
+    shapes = counts.where("startswith(entry, ' ') AND first > 0 AND second > 0").join(lookup_table(totals), "lang")
+    usual = shapes.where(F.expr("(first + second) / count") >= _USUAL_SHARE).select("entry").distinct().toArrow()
     languages = totals.orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).toArrow()
-    n_usual = int(np.count_nonzero(entries["share"].to_numpy() >= _USUAL_SHARE))
-    vocabulary = Vocabulary(languages["lang"].combine_chunks(), entries["entry"].combine_chunks(), n_usual)
-    return vocabulary, shares.agg(F.sum("n")).first()[0] or 0
+    n_entries, n_words = counts.selectExpr("count(DISTINCT entry)", "sum(first + second)").first()
+    # The end of a text and an unseen word are tokens too.
+    return Vocabulary(languages["lang"].combine_chunks(), usual["entry"].combine_chunks(), n_entries + 2), n_words or 0
 
 
 def _halved(docs: DataFrame, opposite: bool) -> DataFrame:
@@ -167,7 +166,6 @@ def classify_quality(
     trusted_ids: DataFrame,
     quantile: float = 0.75,
     margin: float = 4.0,
-    vocabulary_size: int = 4096,
     min_trusted: int = 5,
 ) -> DataFrame:
     """``(doc_id, lang, perplexity, threshold, keep)`` for each document of ``docs``.
@@ -180,13 +178,11 @@ def classify_quality(
     language "". Rows that share an id are judged together as one document of their first language
     in the alphabet. Rows without an id are left out.
     """
-    if not 0 < 2 * (_FIRST_ENTRY + vocabulary_size) < NO_TOKEN:
-        raise ValueError("vocabulary_size must leave every token 16 bits.")
 
     def classify() -> DataFrame:
         trusted = IdTable.of(trusted_ids.select("doc_id").distinct())
         training = trusted.join(_halved(docs, opposite=False), "left_semi")
-        vocabulary, n_words = learn_vocabulary(training, vocabulary_size)
+        vocabulary, n_words = learn_vocabulary(training)
         sizes = vocabulary.n_models, vocabulary.n_tokens, n_words
         models = TrigramModels.fit(training, vocabulary.tokenize_plausible, *sizes)
 
@@ -194,7 +190,8 @@ def classify_quality(
         has_words = F.max(F.col("text").rlike(r"[^ \t-\r]")).alias("has_words")
         facts = texts.groupBy("doc_id").agg(F.min("lang").alias("lang"), has_words)
         scored = facts.join(models.perplexities(texts, vocabulary.tokenize), "doc_id")
-        scores = store(scored.selectExpr("doc_id", "lang", "if(has_words, perplexity, NULL) AS perplexity"))
+        # Pooling a document's words with as many shapes gives the root of the product of their perplexities.
+        scores = store(scored.selectExpr("doc_id", "lang", "if(has_words, pow(perplexity, 2), NULL) AS perplexity"))
 
         thresholds = _thresholds(trusted.join(scores, "left_semi").dropna(), quantile, margin, min_trusted)
         keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.isnotnull("perplexity"))

@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from newsvet.llm import queries
+from newsvet.llm.corpus import read_table, trusted_ids
 from newsvet.llm.kneser_ney import END, START, TokenBatch, TrigramModels
 from newsvet.llm.quality import classify_quality, word_shapes
 from newsvet.llm.ragged import Ragged
@@ -104,3 +106,29 @@ def test_the_sample_corpus_is_judged_as_its_labels_say(spark, sample_dir):
     labels = column_by_id(sample_dir, "labels", "quality")
     assert np.mean([kept[doc_id] for doc_id, label in labels.items() if label == 1]) > 0.97
     assert np.mean([kept[doc_id] for doc_id, label in labels.items() if label == 0]) < 0.15
+
+
+def random_letters(seed: int, n_words: int) -> str:
+    """Gibberish that is made up for the tests."""
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 9))) for _ in range(n_words))
+
+
+def test_random_letters_are_rejected(spark, sample_dir):
+    texts = [random_letters(i, 150) for i in range(10)]
+    gibberish = documents(spark, enumerate([*texts, *(f"{text.capitalize()}." for text in texts)], -20))
+    docs = read_table(spark, sample_dir, "documents").unionByName(gibberish, allowMissingColumns=True)
+    judged = classify_quality(docs, trusted_ids(spark, sample_dir)).where("doc_id < 0").collect()
+    assert [row.keep for row in judged] == [False] * 20
+
+
+def test_even_the_rarest_of_many_trusted_words_are_known(spark):
+    # Each text has words of its own. Trailing spaces change no word, but put its copies into both halves.
+    texts = [random_letters(i, 400) for i in range(100)]
+    rows = list(enumerate(text + " " * n for text in texts for n in range(16)))
+    excerpts = [(-i, " ".join(text.split()[100:300])) for i, text in enumerate(texts, 2)]
+    docs = documents(spark, [*rows, *excerpts, (-1, random_letters(100, 400))])
+    judged = classify_quality(docs, docs.where("doc_id >= 0")).where("doc_id < 0")
+    perplexities = {row.doc_id: row.perplexity for row in judged.collect()}
+    assert len(set(" ".join(texts).split())) > 2**15
+    assert perplexities.pop(-1) > 100 * max(perplexities.values())
