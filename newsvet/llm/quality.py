@@ -165,7 +165,7 @@ def classify_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
     quantile: float = 0.75,
-    margin: float = 4.0,
+    margin: float = 2.5,
     min_trusted: int = 5,
 ) -> DataFrame:
     """``(doc_id, lang, perplexity, threshold, keep)`` for each document of ``docs``.

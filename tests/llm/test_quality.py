@@ -132,3 +132,16 @@ def test_even_the_rarest_of_many_trusted_words_are_known(spark):
     perplexities = {row.doc_id: row.perplexity for row in judged.collect()}
     assert len(set(" ".join(texts).split())) > 2**15
     assert perplexities.pop(-1) > 100 * max(perplexities.values())
+
+
+def test_most_word_salad_is_rejected(spark, sample_dir):
+    # The salad is made up for the test by shuffling clean documents that the models do not see.
+    texts, labels = column_by_id(sample_dir, "documents", "text"), column_by_id(sample_dir, "labels", "quality")
+    languages, chance = column_by_id(sample_dir, "documents", "lang"), random.Random(1)
+    held_out = {i: texts[i].split() for i, label in labels.items() if label == 1 and i % 4 == 0}
+    salad = [(-1 - i, " ".join(chance.sample(words, len(words))), languages[i]) for i, words in held_out.items()]
+    docs = read_table(spark, sample_dir, "documents").unionByName(documents(spark, salad), allowMissingColumns=True)
+    judged = classify_quality(docs, trusted_ids(spark, sample_dir).where("doc_id % 4 != 0"))
+    kept = {row.doc_id: row.keep for row in judged.collect()}
+    assert np.mean([kept[i] for i in held_out]) > 0.95
+    assert np.mean([kept[-1 - i] for i in held_out]) < 0.5
