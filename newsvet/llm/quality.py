@@ -172,15 +172,16 @@ def classify_quality(
 
     The models learn from all documents whose ``doc_id`` is in ``trusted_ids``. A language's threshold
     is ``margin`` times the ``quantile`` of its trusted documents' perplexities, and a document above it
-    is not kept. A language with fewer than ``min_trusted`` of them has no threshold and loses nothing.
+    is not kept. A language with fewer than ``min_trusted`` of them is judged by the models and the
+    threshold of all trusted documents as one language, so it loses even good text that is unlike all of
+    those. Only if there are too few in all is there no threshold, and every text with a word is kept.
 
     A text that is null or has no word has a null perplexity and is not kept. A null ``lang`` is the
     language "". Rows that share an id are judged together as one document of their first language
     in the alphabet. Rows without an id are left out.
     """
 
-    def classify() -> DataFrame:
-        trusted = IdTable.of(trusted_ids.select("doc_id").distinct())
+    def judge(docs: DataFrame, trusted: IdTable) -> DataFrame:
         training = trusted.join(_halved(docs, opposite=False), "left_semi")
         vocabulary, n_words = learn_vocabulary(training)
         sizes = vocabulary.n_models, vocabulary.n_tokens, n_words
@@ -198,4 +199,15 @@ def classify_quality(
         judged = scores.join(lookup_table(thresholds), "lang", "left")
         return judged.select("doc_id", "lang", "perplexity", "threshold", keep.alias("keep"))
 
+    def classify() -> DataFrame:
+        trusted = IdTable.of(trusted_ids.select("doc_id").distinct())
+        by_language = store_result(docs.sparkSession, lambda: judge(docs, trusted))
+        unjudged = by_language.where("threshold IS NULL")
+        if unjudged.where("keep").isEmpty():
+            return by_language
+        needed = IdTable.of(unjudged.select("doc_id").union(trusted.rows).distinct())
+        pooled = judge(needed.join(texts_of(docs, F.lit("").alias("lang")), "left_semi"), trusted)
+        rejudged = unjudged.select("doc_id", "lang").join(pooled.drop("lang"), "doc_id")
+        return by_language.where("threshold IS NOT NULL").unionByName(rejudged)
+
     return store_result(docs.sparkSession, classify)

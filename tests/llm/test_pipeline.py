@@ -33,10 +33,10 @@ def folder(tmp_path_factory) -> str:
 
 def test_each_filter_drops_what_it_should_from_its_own_input_and_changes_no_row(spark, folder):
     odd = [(doc_id, text, None) for doc_id, text in enumerate(ODD_TEXTS)]
-    docs = documents(spark, [*TEXTS.items(), *odd, (102, CLEAN[102]), (None, prose(7, 150))])
+    docs = documents(spark, [*TEXTS.items(), *odd, (50, prose(50, 150), None), (102, CLEAN[102]), (None, prose(7, 150))])
     rows = [row for row in rows_of(docs) if row[0] is not None]
     expected = {
-        "quality": [row for row in rows if row[0] not in (*JUNK, 0, 1, 2)],
+        "quality": [row for row in rows if row[0] not in (*JUNK, *range(len(ODD_TEXTS)))],
         "toxicity": [row for row in rows if row[0] not in TOXIC],
         "near_duplicates": [row for row in dict.fromkeys(rows) if row[0] not in (*COPIES, 7)],
         "decontamination": [row for row in rows if row[0] not in LEAKED],

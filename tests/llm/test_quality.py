@@ -83,8 +83,9 @@ def test_junk_goes_and_clean_text_stays_despite_a_wrong_label(spark):
     junk = [prose(1, 80).upper().replace(" ", "!! "), prose(2, 80).replace(" ", " | "), "kalomi " * 90]
     clean = [(i, prose(i, 120)) for i in range(100, 220)] + [(220, prose(220, 40_000)), (100, prose(100, 120))]
     rows = [*clean, *enumerate(junk, 20), (30, prose(3, 80).replace(" ", " | ")), *enumerate(ODD_TEXTS)]
-    docs = documents(spark, [*rows, (40, junk[0], None), (41, junk[0], "xx"), (None, "no id")])
-    trusted = documents(spark, [(i, "") for i in (*range(100, 180), 100, 30, 0, 999, None)])
+    rare = [(40, junk[0], None), (41, junk[0], "xx"), (42, prose(42, 120), None), (43, prose(43, 120), "xx")]
+    docs = documents(spark, [*rows, *rare, (None, "no id")])
+    trusted = documents(spark, [(i, "") for i in (*range(100, 180), 100, 30, 43, 0, 999, None)])
 
     result, without_trusted, without_docs = side_by_side(
         lambda: classify_quality(docs, trusted).collect(),
@@ -92,11 +93,13 @@ def test_junk_goes_and_clean_text_stays_despite_a_wrong_label(spark):
         lambda: classify_quality(docs.limit(0), trusted).collect(),
     )
     judged = {row.doc_id: row for row in result}
-    assert len(result) == len(judged) == len(dict(rows)) + 2
+    assert len(result) == len(judged) == len(dict(rows)) + len(rare)
     assert all(judged[doc_id].keep for doc_id, _ in clean)
     assert not any(judged[doc_id].keep for doc_id in (20, 21, 22, 30))
     assert [(judged[doc_id].perplexity, judged[doc_id].keep) for doc_id in (0, 1, 2)] == [(None, False)] * 3
-    assert [judged[doc_id][1:2] + judged[doc_id][3:] for doc_id in (40, 41)] == [("", None, True), ("xx", None, True)]
+    pooled = [judged[doc_id] for doc_id, _, _ in rare]
+    assert [(row.lang, row.keep) for row in pooled] == [("", False), ("xx", False), ("", True), ("xx", True)]
+    assert all(row.threshold == pooled[0].threshold > 0 for row in pooled)
     assert {row.doc_id for row in without_trusted if not row.keep} == {0, 1, 2}
     assert without_docs == []
 
