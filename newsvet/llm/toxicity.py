@@ -22,8 +22,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsvet.llm.frames import shard_count, store, whole_text
-from newsvet.llm.parcels import PARCELS, add_up, partial_sums, total_by_key
+from newsvet.llm.frames import store, whole_text
+from newsvet.llm.parcels import add_up
 from newsvet.llm.ragged import Ragged, owners_of
 from newsvet.llm.words import character_ngrams, hash_buckets, split_words, text_batches
 from newsvet.scratch import scratch_scope
@@ -101,7 +101,6 @@ class ToxicityModel:
 
 def _count_ngrams(examples: DataFrame) -> DataFrame:
     """Each ``bucket``'s count in the ``clean`` and the ``toxic`` examples: one a text, and one for each doubling."""
-    n_shards = shard_count(examples.sparkSession, 2**_HASH_BITS, _BUCKETS_AT_ONCE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * 2**_HASH_BITS, np.int32)
@@ -113,9 +112,10 @@ def _count_ngrams(examples: DataFrame) -> DataFrame:
         clean, toxic = counts.reshape(-1, 2).T
         seen = np.flatnonzero(clean | toxic)
         for part in np.array_split(seen, 1 + len(seen) // _BUCKETS_AT_ONCE):
-            yield from partial_sums([(part, clean[part], toxic[part])], n_shards)
+            yield pa.record_batch({"bucket": part, "clean": clean[part], "toxic": toxic[part]})
 
-    return total_by_key(examples.mapInArrow(count, PARCELS), n_shards, "bucket", "clean", "toxic")
+    partial = examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
+    return partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
 def _telling_ngrams(counts: DataFrame, n_clean: int, n_toxic: int, limit: int, min_ratio: float) -> pa.Table:

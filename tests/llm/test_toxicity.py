@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from newsvet.llm import queries
-from newsvet.llm.toxicity import fit_toxicity, score_toxicity
+from newsvet.llm.toxicity import _count_ngrams, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose, with_clashing_columns
 from tests.support import frame
 
@@ -70,3 +70,9 @@ def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, sample_dir):
     truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in held_out if row.doc_id in labels]).T
     assert predicted[truth == 1].mean() > 0.9
     assert truth[predicted == 1].mean() > 0.95
+
+
+def test_spark_adds_up_the_counts_of_all_tasks_as_plain_rows(spark):
+    counts = _count_ngrams(examples_of(spark, [("ab", 0)] * 7 + [("ab ab", 1)] * 4).repartition(3))
+    assert [(row.clean, row.toxic) for row in counts.collect()] == [(7, 8)] * 3
+    assert "parcel" not in counts._jdf.queryExecution().analyzed().toString()
