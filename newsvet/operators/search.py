@@ -12,6 +12,9 @@ Instead, a document is looked for only under the rarest term that it shares with
    Any other winner shares a further term, so the asks that can still reach the raised floor go
    back to step 1 with keys that are one term longer.
 
+Asks and holders repeat a headline once per key, so they are kept small: probes, documents and terms
+travel as numbers, and neither side carries the terms that are rarer than its key.
+
 No document is passed over without proof that it cannot be a hit. The rare pasted text of hundreds
 of words is scored by a plain join of postings, which costs in proportion to its length.
 """
@@ -29,15 +32,26 @@ from newsvet.functions import bm25
 from newsvet.functions.arrays import array_sum
 from newsvet.functions.text import digest
 from newsvet.kernels.tiles import pick_best, pick_records
-from newsvet.operators.ordering import top_rows_by_key
+from newsvet.operators.ordering import top_rows_by_key, with_position
 from newsvet.operators.partitioning import skew_join
 from newsvet.operators.tiling import Grid, Tiling
 from newsvet.operators.title_index import TitleIndex, count_terms, each_term
+from newsvet.parallel import side_by_side
 from newsvet.scratch import materialize
 
 # A score this far below another may still tie with it, and then win by being stored earlier.
 _TIE_MARGIN = 2 / bm25.STEPS_PER_POINT
 
+_LONGER_KEY = "concat_ws(' ', terms[next - 1], key) AS key"
+# Among a trillion asks, two share an id of this length with odds of about 1e-15.
+_ASK_ID_BYTES = 16
+
+
+def _skipping(name: str, key_terms: int) -> str:
+    """SQL for an array without what lies between the shorter key and place ``next``, which lengthens it."""
+    onward = f"slice({name}, next, size({name}))"
+    return f"concat(slice({name}, 1, {key_terms - 1}), {onward})" if key_terms > 1 else onward
+
 
 @dataclass(frozen=True)
 class TitleSearch:
@@ -64,9 +78,15 @@ class TitleSearch:
 
         ``probe_id`` names a unique column. Equal scores go to the document with the smallest ``seq``.
         """
-        plans, documents = materialize(self._plan(probes.withColumn("probe", F.col(probe_id)))), self._documents()
-        is_long = F.size("terms") > self.tiling.max_terms
-        hits = self._by_tiles(plans.where(~is_long), documents.where(~is_long))
+        documents, is_long = self._documents(), F.size("terms") > self.tiling.max_terms
+        (terms, plans), numbered = side_by_side(
+            lambda: self._numbered_plans(probes.withColumn("probe", F.col(probe_id))),
+            lambda: self._numbered_documents(self.index.documents.where(~is_long)),
+        )
+        hits, key_terms = self._by_tiles(plans.where(~is_long), self._in_order_of_rarity(numbered, terms))
+        hits = self._named(hits, plans, numbered)
+        if self.quality < 1 and key_terms > 1:
+            hits = self._best(self._in_full(hits, plans, documents))
         others = []
         if self.index.max_dl > self.tiling.max_terms:
             hits = materialize(hits)
@@ -77,21 +97,40 @@ class TitleSearch:
             hits = self._best(reduce(DataFrame.unionByName, others, hits.drop("rank")))
         return hits.select(F.col("probe").alias(probe_id), "rank", "doc_id", "score")
 
-    def _by_tiles(self, plans: DataFrame, documents: DataFrame) -> DataFrame:
-        asks, holders = self._lengthen_asks(plans, 1), self._lengthen_holders(documents, each_term())
-        hits = rarities = None
+    def _numbered_plans(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The index's terms with a ``term_no`` that rises from the rarest on, and the plans with a ``probe_no``."""
+        terms = materialize(with_position(self.index.terms, ["df", "term"], "term_no"))
+        return terms, materialize(self._plan(probes, terms).withColumn("probe_no", F.monotonically_increasing_id()))
+
+    def _numbered_documents(self, documents: DataFrame) -> DataFrame:
+        """Add a unique ``row_no``, and a ``doc_no`` that orders and equates rows as ``seq`` and ``doc_id`` do."""
+        order = ["seq", "doc_id"]
+        rows = with_position(documents.select(self._empty_key(), *order, "terms", "tfs", "dl"), order, "row_no")
+        return materialize(rows.withColumn("doc_no", F.min("row_no").over(Window.partitionBy(*order))))
+
+    @staticmethod
+    def _named(hits: DataFrame, plans: DataFrame, numbered: DataFrame) -> DataFrame:
+        """Hits with the ids of their probes and documents in place of the numbers."""
+        found = hits.selectExpr("probe AS probe_no", "doc_id AS doc_no", "rank", "score")
+        names = numbered.where("row_no = doc_no").select("doc_no", "doc_id", "seq")
+        named = skew_join(found, names, "doc_no").join(plans.select("probe_no", "probe"), "probe_no")
+        return named.select("probe", "doc_id", "seq", "score", "rank")
+
+    def _by_tiles(self, plans: DataFrame, documents: DataFrame) -> tuple[DataFrame, int]:
+        """The hits, by number, and how many terms the longest keys had."""
+        asks = plans.selectExpr(
+            "probe_no AS probe", "term_nos AS terms", "key", "before", "floor", "cutoff", "boosts", "caps"
+        )
+        asks, holders, hits = self._lengthen_asks(asks, 1), self._lengthen_holders(documents, 1), None
         for key_terms in count(1):
             grid = Grid(asks, holders, self.tiling, key_terms)
             found = self._answer(asks, grid).where("score >= floor").select("probe", "doc_id", "seq", "score")
             hits = self._best(found if hits is None else found.unionByName(hits.drop("rank")))
             if not grid.n_crowded:
-                break
+                return hits, key_terms
             hits, holders = materialize(hits), materialize(grid.crowded(holders))
             asks = materialize(self._lengthen_asks(self._raise_floors(grid.crowded(asks), hits), key_terms + 1))
-            rarities = materialize(self._in_order_of_rarity(holders)) if rarities is None else rarities
-            commoner = F.expr("inline(slice(ordered, int(array_position(ordered.term, last)) + 1, size(ordered)))")
-            holders = self._lengthen_holders(holders.join(rarities, "doc_id"), commoner).drop("ordered")
-        return self._best(self._in_full(hits, plans, documents)) if self.quality < 1 and key_terms > 1 else hits
+            holders = self._lengthen_holders(holders, key_terms + 1)
 
     def _by_postings(self, plans: DataFrame, documents: DataFrame) -> DataFrame:
         """The best of all pairs that share a term. Ids may be whole titles, so only their digests are repeated."""
@@ -111,13 +150,12 @@ class TitleSearch:
     def _empty_key(self) -> Column:
         return (F.col(self.scope) if self.scope else F.lit("")).alias("key")
 
+    def _shares(self) -> Column:
+        """The shares of its terms' idf that a document earns."""
+        return F.transform("tfs", lambda tf: bm25.saturation(tf, F.col("dl"), self.index.avgdl)).alias("shares")
+
     def _documents(self) -> DataFrame:
-        """The holders of the empty key, with the ``shares`` of their terms' idf that they earn."""
-        shares = F.transform("tfs", lambda tf: bm25.saturation(tf, F.col("dl"), self.index.avgdl))
-        shape = F.col("dl").cast("string")
-        return self.index.documents.select(
-            self._empty_key(), shape.alias("shape"), "doc_id", "seq", "terms", "tfs", shares.alias("shares")
-        )
+        return self.index.documents.select(self._empty_key(), "doc_id", "seq", "terms", self._shares())
 
     def _sure_share(self) -> str:
         """SQL for a share of a term's idf that k documents earn, whichever probe asks.
@@ -129,7 +167,7 @@ class TitleSearch:
         ahead = self.k - 1
         return f"if(df > {ahead}, (total_share - {ahead} * peak) / (df - {ahead}), 0D)" if ahead else "peak"
 
-    def _plan(self, probes: DataFrame) -> DataFrame:
+    def _plan(self, probes: DataFrame, terms: DataFrame) -> DataFrame:
         """Each probe's known ``terms``, rarest first, and the ``floor`` that the index proves.
 
         ``boosts`` has each term's idf times its repeats, and ``caps`` the most it adds to any score.
@@ -142,16 +180,17 @@ class TitleSearch:
         # A probe's id may be its whole title, so only its first term carries it.
         probe = "if(place = 0, probe, NULL) AS probe"
         asked = asked.selectExpr("asker", probe, "key", "before", "counted.terms AS term", "counted.tfs AS tf")
-        weighted = skew_join(asked, self.index.terms, "term").selectExpr(
+        weighted = skew_join(asked, terms, "term").selectExpr(
             "*", "tf * idf AS boost", "boost * peak AS cap", f"boost * {self._sure_share()} AS sure"
         )
-        steps = "sort_array(collect_list(if(df IS NULL, NULL, struct(df, term, boost, cap, sure)))) AS steps"
+        steps = "sort_array(collect_list(if(df IS NULL, NULL, struct(term_no, term, boost, cap, sure)))) AS steps"
         backing = F.expr("slice(caps, int(array_position(steps.sure, array_max(steps.sure))), size(caps))")
         return (
             weighted.groupBy("asker", "key", "before")
             .agg(F.max("probe").alias("probe"), F.expr(steps))
             .where(F.size("steps") > 0)
             .selectExpr("*", "steps.term AS terms", "steps.boost AS boosts", "steps.cap AS caps")
+            .withColumn("term_nos", F.col("steps.term_no"))
             .withColumn("floor", F.array_max("steps.sure") - _TIE_MARGIN)
             .withColumn("cutoff", F.least(F.col("floor") / self.quality, array_sum(backing)))
             .drop("steps")
@@ -160,12 +199,7 @@ class TitleSearch:
     @staticmethod
     def _lengthen_asks(asks: DataFrame, key_terms: int) -> DataFrame:
         """Extend each key by every commoner term that could pay off. ``terms`` begins with the key's."""
-
-        def skipping(name: str) -> str:
-            onward = f"slice({name}, next, size({name}))"
-            return f"concat(slice({name}, 1, {key_terms - 1}), {onward})" if key_terms > 1 else onward
-
-        reach = f"aggregate({skipping('caps')}, 0D, (total, cap) -> total + cap)"
+        reach = f"aggregate({_skipping('caps', key_terms)}, 0D, (total, cap) -> total + cap)"
         promising = f"filter(sequence({key_terms}, size(caps)), next -> {reach} >= cutoff)"
         longer = (
             asks.where(F.size("terms") >= key_terms)
@@ -174,24 +208,40 @@ class TitleSearch:
                 "probe",
                 "before",
                 "floor",
-                "concat_ws(' ', terms[next - 1], key) AS key",
-                *(f"{skipping(name)} AS {name}" for name in ("terms", "boosts", "caps")),
+                _LONGER_KEY,
+                *(f"{_skipping(name, key_terms)} AS {name}" for name in ("terms", "boosts", "caps")),
             )
         )
-        return longer.withColumn("ask", digest(F.expr("concat_ws(' ', string(xxhash64(boosts)), terms, '/', key)")))
+        spelled_out = F.expr("concat_ws(' ', string(xxhash64(boosts)), string(terms), key)")
+        return longer.withColumn("ask", F.substring(digest(spelled_out), 1, _ASK_ID_BYTES))
 
     @staticmethod
-    def _lengthen_holders(holders: DataFrame, further_terms: Column) -> DataFrame:
-        """Extend each key by every generated ``term``. Holders of one ``shape`` score alike on a key."""
-        longer = {"key": F.concat_ws(" ", "term", "key"), "shape": F.concat_ws(" ", "tf", "shape")}
-        extended = holders.select("*", further_terms).withColumns(longer)
-        return extended.withColumn("last", F.col("term")).drop("df", "term", "tf")
-
-    def _in_order_of_rarity(self, holders: DataFrame) -> DataFrame:
-        """The holders' terms, ``ordered`` as in a plan, since an ask extends its key by commoner terms only."""
-        postings = self.index.documents.join(holders, "doc_id", "left_semi").select("doc_id", each_term())
-        ordered = F.expr("sort_array(collect_list(struct(df, term, tf))) AS ordered")
-        return skew_join(postings, self.index.terms, "term").groupBy("doc_id").agg(ordered)
+    def _lengthen_holders(holders: DataFrame, key_terms: int) -> DataFrame:
+        """Extend each key by every commoner term. Holders of one ``shape`` score alike on a key."""
+        return (
+            holders.where(F.size("terms") >= key_terms)
+            .selectExpr("*", f"explode(sequence({key_terms}, size(terms))) AS next")
+            .selectExpr(
+                "doc_id",
+                "seq",
+                _LONGER_KEY,
+                "concat_ws(' ', tfs[next - 1], shape) AS shape",
+                *(f"{_skipping(name, key_terms)} AS {name}" for name in ("terms", "tfs", "shares")),
+            )
+        )
+
+    def _in_order_of_rarity(self, numbered: DataFrame, terms: DataFrame) -> DataFrame:
+        """The holders of the empty key, with numbers for ``doc_id`` and for their ``terms``, ordered as in a plan.
+
+        The number also breaks ties, so ``seq`` is kept only where probes compare it with their own.
+        """
+        facts = ["row_no", "doc_no", "key", "dl", *(["seq"] if self.earlier_only else [])]
+        postings = numbered.select(*facts, each_term())
+        held = skew_join(postings, terms.select("term", "term_no"), "term").groupBy(*facts)
+        ordered = held.agg(F.expr("sort_array(collect_list(struct(term_no, tf))) AS held"))
+        listed = ordered.selectExpr("*", "held.term_no AS terms", "held.tf AS tfs", "string(dl) AS shape")
+        ids = F.col("doc_no").alias("doc_id"), (F.col("seq") if self.earlier_only else F.lit(0)).alias("seq")
+        return materialize(listed.select(*ids, "key", "shape", "terms", "tfs", self._shares()))
 
     def _answer(self, asks: DataFrame, grid: Grid) -> DataFrame:
         """Each ask with its best documents, merged from all its tiles.

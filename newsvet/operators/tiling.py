@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvet.kernels.tiles import score_tiles
@@ -26,6 +26,8 @@ from newsvet.scratch import materialize
 _MIN_GROUPS_PER_CORE = 4
 # Scoring an ask against a full tile costs about as much as shuffling this many longer asks.
 _FREE_OFFSPRING = 64
+# The filter of the asked keys has at most this many words of 64 bits, however many keys there are.
+_FILTER_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -51,28 +53,41 @@ class Tiling:
         return f"least(n_asks, n_holders) > {limit}"
 
 
+def _probably_asked(holders: DataFrame, asks: DataFrame) -> DataFrame:
+    """All holders of the asked keys and few others, found without a shuffle by a blocked Bloom filter."""
+
+    def bit(shift: int) -> Column:
+        return F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(key), {shift}) & 63))")
+
+    word, bits = F.pmod(F.xxhash64("key"), F.lit(_FILTER_WORDS)), bit(52).bitwiseOR(bit(58))
+    words = materialize(asks.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return holders.join(F.broadcast(words), (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits), "semi")
+
+
 class Grid:
-    """The tiles for all keys of one length that are both asked for and held.
+    """The tiles for all keys of one length. Only keys that are crowded or too large for one tile are listed.
 
     ``asks`` has ``key``, an id ``ask`` that equal asks share, ``terms``, ``boosts`` and ``floor``.
-    ``holders`` has ``key``, ``doc_id``, ``seq``, ``terms``, ``shares``, and a ``shape`` that is
+    ``holders`` has ``key``, a number ``doc_id``, ``seq``, ``terms``, ``shares``, and a ``shape`` that is
     equal for holders that score alike on the key alone.
     """
 
     def __init__(self, asks: DataFrame, holders: DataFrame, tiling: Tiling, key_terms: int):
-        side = tiling.side
+        side, holders = tiling.side, _probably_asked(holders, asks)
         distinct = asks.selectExpr("key", "ask", f"pow(2, size(terms) - {key_terms}) AS offspring").distinct()
         sides = distinct.unionByName(holders.select("key"), allowMissingColumns=True)
         counts = "count(ask) AS n_asks", "count_if(ask IS NULL) AS n_holders", "avg(offspring) AS offspring"
         sizes = sides.groupBy("key").agg(*map(F.expr, counts))
-        keys = sizes.where("least(n_asks, n_holders) > 0").selectExpr(
-            "key",
+        keys = sizes.selectExpr(
             f"{tiling.is_crowded(key_terms)} AS crowded",
+            f"if(crowded OR greatest(n_asks, n_holders) > {side}, key, NULL) AS key",
             f"int(ceil(n_asks / {side})) AS lanes",
             f"if(crowded, 1, int(ceil(n_holders / {side}))) AS slices",
-            f"n_asks * slices + if(crowded, least({side}, n_holders), n_holders) * lanes AS n_rows",
+            f"if(crowded, least({side}, n_holders), n_holders) AS n_scored",
+            "n_asks * greatest(slices, 1) + n_scored * greatest(lanes, 1) AS n_rows",
         )
-        self._keys = materialize(keys)
+        # The null key, which joins nothing, counts the rows of all unlisted keys.
+        self._keys = materialize(keys.groupBy("key", "crowded", "lanes", "slices").agg(F.sum("n_rows").alias("n_rows")))
         self._asks = asks
         self._holders = holders
         n_rows, self.n_crowded = self._keys.selectExpr("coalesce(sum(n_rows), 0)", "count_if(crowded)").first()
@@ -93,7 +108,7 @@ class Grid:
 
         distinct = self._asks.groupBy("ask", "key", "terms", "boosts").agg(F.min("floor").alias("floor"))
         asks = (
-            skew_join(distinct, self._keys, "key", "inner")
+            self._with_cuts(distinct)
             .selectExpr("*", "pmod(hash(ask), lanes) AS lane", "explode(sequence(0, slices - 1)) AS slice")
             .selectExpr(tile, group, "ask", "terms", "boosts", "floor")
         )
@@ -102,12 +117,17 @@ class Grid:
             .selectExpr("*", "pmod(hash(doc_id), slices) AS slice", "explode(sequence(0, lanes - 1)) AS lane")
             .selectExpr(tile, group, "doc_id", "seq", "terms", "shares")
         )
-        schema = f"ask binary, doc_id string, seq {holders.schema['seq'].dataType.simpleString()}, score double"
+        schema = f"ask binary, doc_id bigint, seq {holders.schema['seq'].dataType.simpleString()}, score double"
         groups = asks.groupBy("tiles").cogroup(holders.groupBy("tiles"))
         return groups.applyInArrow(lambda asked, held: score_tiles(asked, held, pick), schema)
 
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        """Add how each row's key is cut up. A listed key that lacks either side has no tiles."""
+        cut = skew_join(rows, self._keys, "key").fillna({"crowded": False, "lanes": 1, "slices": 1})
+        return cut.where("lanes > 0 AND slices > 0")
+
     def _scored_holders(self, n_leaders: int) -> DataFrame:
-        holders = skew_join(self._holders, self._keys, "key", "inner")
+        holders = self._with_cuts(self._holders)
         if not self.n_crowded:
             return holders
         leaders = top_rows_by_key(holders.where("crowded"), ["key", "shape"], ["seq", "doc_id"], n_leaders)

@@ -122,6 +122,24 @@ def test_on_common_words_the_approximate_search_scores_far_fewer_pairs(spark, sc
     assert 0 < scored.value < exact_pairs / 5
 
 
+def test_tiles_carry_neither_ids_nor_words_nor_documents_that_nobody_asks_for(spark, monkeypatch):
+    n_bytes, n_holders = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def weighing_scores(asks, holders, pick, score_tiles=tiles.score_tiles):
+        n_bytes.add(holders.nbytes)
+        n_holders.add(len(holders))
+        return score_tiles(asks, holders, pick)
+
+    monkeypatch.setattr("newsvet.operators.tiling.score_tiles", weighing_scores)
+    titles = [" ".join(f"{'w' * 200}{n}x{place}" for place in range(8)) for n in range(500)]
+    articles = frame(spark, DOCUMENT_SCHEMA, [Document(title, n, title) for n, title in enumerate(titles)])
+    asked = sorted(titles[:100])
+    hits = search_titles(frame(spark, "title string", [(title,) for title in asked]), articles, 1)
+    assert rows_of(hits, "title", "doc_id") == list(zip(asked, asked))
+    assert n_holders.value == 8 * len(asked)
+    assert n_bytes.value / n_holders.value < len(titles[0].split()[0])
+
+
 def test_keys_are_lengthened_at_any_depth_unless_that_would_cost_more_than_their_tiles(spark):
     keys = [(10**6, 10**6, 2.0**4), (10**6, 2_000, 2.0**4), (10**6, 10**6, 2.0**40)]
     sizes = frame(spark, "n_asks bigint, n_holders bigint, offspring double", keys)
