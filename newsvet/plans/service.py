@@ -112,7 +112,7 @@ def request_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = carried.select("seq", publisher.otherwise("sent").alias("last_source"))
     archived = with_title(archive.read()).groupBy("title").agg(F.count_distinct("doc_id")).toDF("doc_id", "n_archived")
     documents = store.read().withColumn("seq", F.when(~was_seeded(F.col("feed")), F.col("seq")))
-    described = skew_join(documents, sources, "seq").join(archived, "doc_id", "left").fillna({"n_archived": 0})
+    described = skew_join(documents.join(archived, "doc_id", "left"), sources, "seq").fillna({"n_archived": 0})
     return described.select("doc_id", "title", "content", "fake_news_rating", "version", "last_source", "n_archived")
 
 

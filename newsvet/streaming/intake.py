@@ -38,8 +38,9 @@ def start_forwarding(source: Source, requests: Channel, options: StreamOptions)
     """Pass another sender's messages on to a channel, unchanged, in their order and each once."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        keyed = decode_requests(rows).withColumn("key", F.col("title").cast("binary"))
-        requests.publish(materialize(keyed.select("seq", "sent_at", "key", "value")), batch)
+        # Ranging the raw rows lets the channel order them without decoding them twice or staging a copy.
+        keyed = decode_requests(rows.repartitionByRange("seq")).withColumn("key", F.col("title").cast("binary"))
+        requests.publish(keyed.select("seq", "sent_at", "key", "value"), batch)
 
     return start_batches("forwarding", read_stream(source, options), handle, options)
 

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrameWriter
 from newsvet.operators.requests import distinct_titles
 from newsvet.plans import files, ratings, requests, search, stores, text
 from newsvet.sources.batch_table import Batch, BatchTable
+from newsvet.sources.channels import FileChannel
 from newsvet.sources.factcheck import RatingCache
+from newsvet.streaming.intake import start_forwarding
+from newsvet.streaming.runner import StreamOptions, await_all
 
 
 @pytest.fixture
@@ -60,6 +63,22 @@ def test_text_is_tokenised_and_lemmatised_once(plan_of):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1
 
 
+def test_forwarded_messages_are_shuffled_decoded_and_written_once(spark, awkward, plan_of, tmp_path):
+    def forward(spark, data_dir):
+        requests, options = FileChannel(spark, str(tmp_path / "requests")), StreamOptions(str(tmp_path / "progress"))
+        await_all(start_forwarding(awkward.channel("request_messages"), requests, options))
+        return spark.range(0)
+
+    plan = plan_of(forward)
+    # The second plan is that of the empty result.
+    assert plan.count("== Physical Plan ==") == 2
+    assert plan.count("rangepartitioning(") == plan.count("columnNameOfCorruptRecord") == 1
+    assert plan.index("rangepartitioning(") < plan.index("columnNameOfCorruptRecord")
+    forwarded = FileChannel(spark, str(tmp_path / "requests")).read()
+    sent, received = (rows.orderBy("seq").select("value") for rows in (awkward.read("request_messages"), forwarded))
+    assert received.collect() == sent.collect()
+
+
 def test_a_panel_reads_only_its_columns_and_pushes_its_filter_down(plan_of):
     plan = plan_of(stores.top_titles)
     assert "ReadSchema: struct<title:string>" in plan
