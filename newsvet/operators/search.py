@@ -247,16 +247,15 @@ class TitleSearch:
         """Each ask with its best documents, merged from all its tiles.
 
         Probes that see different lengths of the past still share an ask. Its answer is then every
-        document that beats all earlier ones, and each probe takes those that came before it.
+        document that beats all earlier ones, and each probe takes the last of those that came before it.
         """
         if not self.earlier_only:
             best = self._top(grid.answers(partial(pick_best, k=self.k), self.k), "ask")
             return skew_join(asks, best, "ask", "inner")
-        by_score = grid.answers(pick_records, self.k).groupBy("ask", bm25.score_steps(F.col("score")).alias("steps"))
-        firsts = by_score.agg(F.min(F.struct("seq", "doc_id", "score")).alias("first"))
-        earliest = F.min("first").over(Window.partitionBy("ask").orderBy(F.desc("steps")))
-        records = firsts.withColumn("earliest", earliest).where("first = earliest").select("ask", "first.*")
-        return skew_join(asks, records, "ask", "inner").where("seq < before")
+        best_first = Window.partitionBy("ask").orderBy(bm25.score_steps(F.col("score")).desc(), "doc_id")
+        scored = grid.answers(pick_records, self.k).withColumn("earliest", F.min("doc_id").over(best_first))
+        records = scored.where("doc_id = earliest").withColumn("beaten_at", F.lag("seq").over(best_first))
+        return skew_join(asks, records, "ask", "inner").where("seq < before AND coalesce(before <= beaten_at, true)")
 
     def _top(self, scored: DataFrame, owner: str) -> DataFrame:
         return top_rows_by_key(scored, [owner], [bm25.score_steps(F.col("score")).desc(), "seq", "doc_id"], self.k)

@@ -98,6 +98,16 @@ def test_a_search_of_the_past_sees_only_earlier_documents(found, name):
     assert found[name] == _expected(1, lambda probe, seen: seen.shelf == probe.shelf and seen.seq < probe.seq)
 
 
+def test_a_search_of_the_past_passes_on_one_answer_per_ask(spark, monkeypatch):
+    answers, answer = [], TitleSearch._answer
+    monkeypatch.setattr(TitleSearch, "_answer", lambda *arguments: answers.append(answer(*arguments)) or answers[-1])
+    ever_better = [Document(f"d{n}", n, "word" + " filler" * (30 - n)) for n in range(30)]
+    search = TitleSearch(TitleIndex.build(frame(spark, DOCUMENT_SCHEMA, ever_better)), earlier_only=True)
+    hits = search.hits(frame(spark, "before bigint, title string", [(n, "word") for n in range(31)]), "before")
+    assert rows_of(hits, "before", "doc_id") == [(n + 1, f"d{n}") for n in range(30)]
+    assert [found.count() for found in answers] == [30]
+
+
 @pytest.fixture
 def scored(spark, monkeypatch):
     """Counts the pairs that are scored in tiles."""
