@@ -9,10 +9,14 @@ of ``log p(w | shorter context)``, ``log backoff``, which belongs to the context
 belongs to the n-gram and is zero if that was never seen. A text's log-probability is therefore a
 plain sum of weights over its keys, and an unseen token gets just the back-off probability. The
 weights of all orders are sharded by key. They are fixed-point numbers, so no sum depends on its order.
+
+Hashed keys do not compress, so the shuffles of all n-grams would take many times the disk space of the
+text. Weights are therefore derived, and texts scored, in a few slices that each free their shuffles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -57,6 +61,10 @@ _UNITS_PER_NAT = 4096
 _TOKENS_PER_COUNT_SHARD = 1_000_000
 _WEIGHTS_PER_SHARD = 1_000_000
 _DOCS_PER_SHARD = 1_000_000
+_WORDS_PER_SLICE = 1_000_000
+_DOCS_PER_SLICE = 10_000
+# Every slice scans its input again, so beyond this number the slices grow instead.
+_MAX_SLICES = 4
 # The discounts of n-grams seen once, twice and more often, where too few exist to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -104,15 +112,20 @@ def _count_trigrams(batch: TokenBatch) -> pa.RecordBatch:
     return pa.record_batch({"model": models, **tokens, "count": np.bincount(numbers)})
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
-    """Each model's three discounts, from how many of its n-grams have the counts one to four."""
+def _slice_count(size: int, size_per_slice: int) -> int:
+    return min(_MAX_SLICES, max(1, math.ceil(size / size_per_slice)))
+
+
+def _with_discounts(counts: DataFrame) -> DataFrame:
+    """Add each model's three ``discounts``, from how many of its n-grams have the counts one to four."""
     n = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
     y = F.try_divide(n[1], n[1] + 2 * n[2])
     discounts = []
     for count, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):
         estimate = count - (count + 1) * y * F.try_divide(n[count + 1], n[count])
         discounts.append(F.when((estimate > 0) & (estimate < count), estimate).otherwise(fallback))
-    return counts.groupBy("model").agg(F.array(*discounts).alias("discounts"))
+    by_model = store(counts.groupBy("model").agg(F.array(*discounts).alias("discounts")))
+    return counts.join(F.broadcast(by_model), "model")
 
 
 def _interpolate(counts: DataFrame, order: int, lower: DataFrame | float) -> tuple[DataFrame, DataFrame]:
@@ -122,7 +135,7 @@ def _interpolate(counts: DataFrame, order: int, lower: DataFrame | float) -> tup
     many rows as there are tokens, so its totals are joined to them, which Spark can split among tasks.
     """
     places = _PLACES[-order:]
-    discounted = counts.join(F.broadcast(store(_discounts(counts))), "model").select(
+    discounted = counts.select(
         _key(places).alias("key"),
         _key(places[:-1]).alias("context"),
         _key(places[1:]).alias("shorter"),
@@ -144,6 +157,18 @@ def _interpolate(counts: DataFrame, order: int, lower: DataFrame | float) -> tup
     )
 
 
+def _costs_above(unigrams: DataFrame, counts: dict[int, DataFrame], in_slice: Column) -> DataFrame:
+    """``(key, cost)`` of the bigrams, trigrams and their contexts whose token ``second`` is ``in_slice``.
+
+    A trigram shares that token with its context and with the bigram that it backs off to, so no slice needs another.
+    """
+    bigrams, short_contexts = _interpolate(counts[2].where(in_slice), 2, unigrams)
+    bigrams = store(bigrams)
+    trigrams, long_contexts = _interpolate(counts[3].where(in_slice), 3, bigrams)
+    parts = bigrams, short_contexts, trigrams, long_contexts
+    return reduce(DataFrame.union, (part.select("key", "cost") for part in parts))
+
+
 def _cost(log_probability: Column) -> Column:
     return F.rint(-_UNITS_PER_NAT * log_probability).cast("bigint").alias("cost")
 
@@ -216,6 +241,12 @@ def _answer(rows: Iterator[dict], n_models: int) -> Iterator[Columns]:
         yield id_steps.cumsum(), *sums
 
 
+def pooled_perplexities(costs: DataFrame, n_tokens: int) -> DataFrame:
+    """``(doc_id, perplexity)`` over all rows of ``TrigramModels.costs`` that have the id."""
+    perplexity = n_tokens * F.exp(F.sum("cost") / _UNITS_PER_NAT / F.sum("n_predicted"))
+    return costs.groupBy("doc_id").agg(perplexity.alias("perplexity"))
+
+
 @dataclass(frozen=True)
 class TrigramModels:
     """Fitted models. Nothing that grows with the vocabulary is collected; all weights stay sharded."""
@@ -237,27 +268,36 @@ class TrigramModels:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(_count_trigrams, tokenize(batches))
 
-        path = scratch_path(spark, "weights")
+        n_slices = _slice_count(n_words, _WORDS_PER_SLICE)
+        paths = [scratch_path(spark, "weights") for _ in range(n_slices + 1)]
         with scratch_scope(spark):
             partial = texts.mapInArrow(count, _COUNTS).repartition(n_count_shards, *_PLACES)
             counts = {3: store(partial.groupBy("model", *_PLACES).agg(F.sum("count").alias("count")))}
             for order in (2, 1):
                 # Below the highest order, an n-gram counts once for each token that it follows.
                 counts[order] = store(counts[order + 1].groupBy("model", *_PLACES[-order:]).count())
-            lower, costs = 1 / n_tokens, []
-            for order in (1, 2, 3):
-                grams, contexts = _interpolate(counts[order], order, lower)
-                lower = store(grams) if order < 3 else grams
-                costs += [lower.select("key", "cost"), contexts]
             n_shards = shard_count(spark, sum(rows.count() for rows in counts.values()), _WEIGHTS_PER_SHARD)
             first_copies = offsets_of(_shard_copies(counts[3], n_shards))
-            shards = store(_sharded_costs(reduce(DataFrame.union, costs), first_copies), path)
-        return cls(shards, first_copies, n_models, n_tokens)
+            counts = {order: _with_discounts(rows) for order, rows in counts.items()}
+            unigrams, empty_contexts = _interpolate(counts[1], 1, 1 / n_tokens)
+            unigrams = store(unigrams)
+            costs = unigrams.select("key", "cost").union(empty_contexts)
+            shards = [store(_sharded_costs(costs, first_copies), paths.pop())]
+            for number, path in enumerate(paths):
+                with scratch_scope(spark):
+                    costs = _costs_above(unigrams, counts, F.pmod("second", n_slices) == number)
+                    shards.append(store(_sharded_costs(costs, first_copies), path))
+        return cls(reduce(DataFrame.union, shards), first_copies, n_models, n_tokens)
 
     def perplexities(self, texts: DataFrame, tokenize: Tokenize) -> DataFrame:
         """``(doc_id, perplexity)`` over each document's tokens and its end. Rows of one id are pooled."""
-        first_copies, n_models = self.first_copies, self.n_models
-        n_doc_shards = shard_count(texts.sparkSession, texts.count(), _DOCS_PER_SHARD)
+        return pooled_perplexities(self.costs(texts, tokenize), self.n_tokens)
+
+    def costs(self, texts: DataFrame, tokenize: Tokenize) -> DataFrame:
+        """``(doc_id, cost, n_predicted)``: the sum of each document's weights, and its number of tokens and ends."""
+        first_copies, n_models, n_docs = self.first_copies, self.n_models, texts.count()
+        n_slices = _slice_count(n_docs, _DOCS_PER_SLICE)
+        n_doc_shards = shard_count(texts.sparkSession, n_docs / n_slices, _DOCS_PER_SHARD)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in tokenize(batches):
@@ -267,9 +307,11 @@ class TrigramModels:
             for rows in received(batches):
                 yield from partial_sums(_answer(rows, n_models), n_doc_shards)
 
-        requests = texts.mapInArrow(ask, PARCELS).withColumn("is_request", F.lit(True))
-        both = self.shards.withColumn("is_request", F.lit(False)).union(requests)
-        answers = deliver(both, int(first_copies[-1]), "is_request").mapInArrow(answer, PARCELS)
-        totals = total_by_key(answers, n_doc_shards, "doc_id", "cost", "n_predicted")
-        perplexity = self.n_tokens * F.exp(F.col("cost") / _UNITS_PER_NAT / F.col("n_predicted"))
-        return totals.select("doc_id", perplexity.alias("perplexity"))
+        def score(number: int) -> DataFrame:
+            own = texts.where(F.pmod(F.xxhash64("doc_id"), n_slices) == number)
+            requests = own.mapInArrow(ask, PARCELS).withColumn("is_request", F.lit(True))
+            both = self.shards.withColumn("is_request", F.lit(False)).union(requests)
+            answers = deliver(both, int(first_copies[-1]), "is_request").mapInArrow(answer, PARCELS)
+            return store(total_by_key(answers, n_doc_shards, "doc_id", "cost", "n_predicted"))
+
+        return reduce(DataFrame.union, map(score, range(n_slices)))

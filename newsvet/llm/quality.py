@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvet.llm.frames import IdTable, identified, lookup_table, store, store_result, texts_of
-from newsvet.llm.kneser_ney import TokenBatch, TrigramModels
+from newsvet.llm.kneser_ney import TokenBatch, TrigramModels, pooled_perplexities
 from newsvet.llm.ragged import Ragged, owners_of, run_heads
 from newsvet.llm.words import code_points, factorize, numbers_in, split_words, text_batches
 
@@ -35,6 +36,8 @@ from newsvet.llm.words import code_points, factorize, numbers_in, split_words, t
 MAX_LANGUAGES = 255
 
 _BUFFERED_ENTRIES = 500_000
+# Up to this many trusted words, the models of both halves are fitted together.
+_WORDS_AT_ONCE = 1_000_000
 # A shape is usual if this share of some language's trusted documents has it.
 _USUAL_SHARE = 0.2
 
@@ -150,6 +153,23 @@ def _halved(docs: DataFrame, opposite: bool) -> DataFrame:
     return texts.withColumn("half", (F.crc32(F.col("text").cast("binary")) + int(opposite)) % 2)
 
 
+def _perplexities(training: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(doc_id, perplexity)``. The halves of a large corpus take turns, so the disk holds the models of one only."""
+    vocabulary, n_words = learn_vocabulary(training)
+    turns = [[0], [1]] if n_words > _WORDS_AT_ONCE else [[0, 1]]
+    sizes = vocabulary.n_models, vocabulary.n_tokens, n_words // len(turns)
+
+    def take_turn(halves: list[int]) -> DataFrame:
+        def costs() -> DataFrame:
+            is_due = F.col("half").isin(halves)
+            models = TrigramModels.fit(training.where(is_due), vocabulary.tokenize_plausible, *sizes)
+            return models.costs(texts.where(is_due), vocabulary.tokenize)
+
+        return store_result(texts.sparkSession, costs)
+
+    return pooled_perplexities(reduce(DataFrame.union, map(take_turn, turns)), vocabulary.n_tokens)
+
+
 def _thresholds(trusted_scores: DataFrame, quantile: float, margin: float, min_trusted: int) -> DataFrame:
     """Exact quantiles of the perplexities rounded up to 0.1%, which gives a language a few thousand values."""
     steps = trusted_scores.groupBy("lang", F.ceil(F.log("perplexity") * 1000).alias("step")).count()
@@ -183,14 +203,10 @@ def classify_quality(
 
     def judge(docs: DataFrame, trusted: IdTable) -> DataFrame:
         training = trusted.join(_halved(docs, opposite=False), "left_semi")
-        vocabulary, n_words = learn_vocabulary(training)
-        sizes = vocabulary.n_models, vocabulary.n_tokens, n_words
-        models = TrigramModels.fit(training, vocabulary.tokenize_plausible, *sizes)
-
         texts = _halved(docs, opposite=True)
         has_words = F.max(F.col("text").rlike(r"[^ \t-\r]")).alias("has_words")
         facts = texts.groupBy("doc_id").agg(F.min("lang").alias("lang"), has_words)
-        scored = facts.join(models.perplexities(texts, vocabulary.tokenize), "doc_id")
+        scored = facts.join(_perplexities(training, texts), "doc_id")
         # Pooling a document's words with as many shapes gives the root of the product of their perplexities.
         scores = store(scored.selectExpr("doc_id", "lang", "if(has_words, pow(perplexity, 2), NULL) AS perplexity"))
 
