@@ -12,7 +12,7 @@ import pyarrow as pa
 # A text is settled once a step changes its mixture by no more than this per topic, as in Spark ML.
 _TOLERANCE = 1e-3
 # Texts are worked on in runs of about this many entries, which bounds the working memory.
-_ENTRIES_PER_RUN = 1 << 17
+_ENTRIES_PER_RUN = 1 << 18
 # The series of the two gamma derivatives are accurate for arguments from here on.
 _SHIFT = 6
 _START_SHAPE = 100
@@ -32,6 +32,16 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return result
 
 
+def exp_digamma(x: np.ndarray) -> np.ndarray:
+    """``exp(digamma(x))`` without a logarithm, and with the six steps of the shift as one fraction."""
+    shifted, product = x + 6, x * (x + 5)
+    inverse = 1 / shifted
+    square = inverse * inverse
+    rest = ((square * (-1 / 252) + 1 / 120) * square - 1 / 12) * square - 0.5 * inverse
+    rest -= (2 * x + 5) * ((3 * product + 20) * product + 24) / (((product + 10) * product + 24) * product)
+    return np.exp(rest, out=rest) * shifted
+
+
 def trigamma(x: np.ndarray) -> np.ndarray:
     inverse = 1 / (x + _SHIFT)
     series = inverse + inverse**2 / 2 + inverse**3 / 6 - inverse**5 / 30 + inverse**7 / 42
@@ -63,6 +73,20 @@ def _runs(indices: pa.ListArray, values: pa.ListArray) -> Iterator[_Run]:
         yield _Run(rows[begin:end], lengths[rows[begin:end]], terms[entries], counts[entries])
 
 
+def _pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that fill a run. Its slowest texts take hundreds of steps, however short it is."""
+    waiting, n_entries = [], 0
+    for batch in batches:
+        size = len(batch) + len(batch["indices"].flatten())
+        if waiting and n_entries + size > _ENTRIES_PER_RUN:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, n_entries = [], 0
+        waiting.append(batch)
+        n_entries += size
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def _share_out(logs: np.ndarray, affinities: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each entry's count divided among the topics, by how well they suit both its text and its term."""
     shares = np.repeat(np.exp(logs), lengths, axis=1)
@@ -80,8 +104,10 @@ def _mixtures(run: _Run, affinities: np.ndarray, prior: np.ndarray, start: np.nd
         starts = np.cumsum(lengths) - lengths
         # Dropping the settled texts costs about a step, so it waits until they are a quarter.
         while 4 * np.count_nonzero(is_open) > 3 * len(places):
-            shares = _share_out(digamma(mixtures), affinities, counts, lengths)
-            before, mixtures = mixtures, np.add.reduceat(shares, starts, axis=1) + prior[:, None]
+            leanings = exp_digamma(mixtures)
+            shares = np.repeat(leanings, lengths, axis=1)
+            np.multiply(affinities, counts / (np.einsum("te,te->e", shares, affinities) + 1e-100), out=shares)
+            before, mixtures = mixtures, leanings * np.add.reduceat(shares, starts, axis=1) + prior[:, None]
             done = np.flatnonzero(is_open & ~(np.abs(mixtures - before).sum(0) > _TOLERANCE * len(prior)))
             settled[:, places[done]], is_open[done] = mixtures[:, done], False
         entries = np.repeat(is_open, lengths)
@@ -113,7 +139,7 @@ def topic_statistics(
     """
     sums = np.zeros((len(prior), affinities.shape[1] + 2))
     start = random_start(draw, len(prior), 1)
-    for batch in batches:
+    for batch in _pooled(batches):
         for run in _runs(batch["indices"], batch["values"]):
             own, copies = affinities.take(run.terms, axis=1), draw.gamma(batch["copies"].to_numpy()[run.rows])
             logs = expected_logs(_mixtures(run, own, prior))

@@ -105,3 +105,22 @@ def test_a_text_gets_the_same_weights_in_any_batch(monkeypatch):
     monkeypatch.setattr(kernel, "_ENTRIES_PER_RUN", 4)
     for weights in (alone, kernel.topic_weights(indices, values, *model).to_pylist()):
         assert np.array(weights) == pytest.approx(np.array(together), abs=1e-12)
+
+
+def test_short_batches_are_inferred_together_in_bounded_runs(monkeypatch):
+    rows = [{"indices": text.indices.tolist(), "values": text.values.tolist(), "copies": n} for _, text, n in TEXTS]
+    texts, model = pa.Table.from_pylist(rows), (np.random.default_rng(1).random((3, N_TERMS)), np.full(3, 0.2))
+    sizes, infer = [], kernel._mixtures
+    monkeypatch.setattr(kernel, "_mixtures", lambda run, *rest: sizes.append(len(run.terms)) or infer(run, *rest))
+
+    together = kernel.topic_statistics(texts.to_batches(2), *model, np.random.default_rng(2))
+    assert sizes == [sum(len(row["indices"]) for row in rows)]
+    monkeypatch.setattr(kernel, "_ENTRIES_PER_RUN", 30)
+    apart = kernel.topic_statistics(texts.to_batches(2), *model, np.random.default_rng(2))
+    assert max(sizes[1:]) <= 30 and sum(sizes[1:]) == sizes[0]
+    assert apart == pytest.approx(together, rel=1e-12)
+
+
+def test_the_exponential_of_digamma_is_accurate_for_tiny_and_huge_mixtures():
+    x = np.geomspace(1e-8, 1e12, 200)
+    assert kernel.exp_digamma(x) == pytest.approx(np.exp(kernel.digamma(x)), rel=1e-11, abs=1e-300)
