@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvet.operators.topics import DESCRIPTION_SCHEMA, TopicModel, TopicSettings
-from newsvet.parallel import side_by_side
+from newsvet.parallel import MAX_CONCURRENT_STEPS, side_by_side
 from newsvet.scratch import materialize
 
 # The number of leading word pairs by which a topic is recognised in another fit.
@@ -21,12 +21,16 @@ SIGNATURE_LENGTH = 200
 def describe_days(corpus: DataFrame, n_bigrams: int = 10, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """Fit a vocabulary and a model on each ``day`` of a corpus, and list each topic's leading pairs.
 
-    Every fit is a distributed job of its own, so one day may hold any share of the texts.
+    Every fit is a distributed job of its own, so one day may hold any share of the texts. The days
+    run side by side and divide the cores by those shares, because every task costs a dense matrix per iteration.
     """
     by_day = materialize(corpus.select("bigrams", "copies", "day"), "day")
+    days = by_day.groupBy("day").agg(F.sum("copies")).collect()
+    total = sum(n_messages for _, n_messages in days)
 
     def describe(day: date, n_messages: int) -> DataFrame:
-        model = TopicModel.fit(by_day.where(F.col("day") == day), settings)
+        share = max(n_messages / max(total, 1), 1 / MAX_CONCURRENT_STEPS)
+        model = TopicModel.fit(by_day.where(F.col("day") == day), settings, share)
         return model.describe(n_bigrams).select(
             F.lit(day).alias("day"),
             "*",
@@ -34,7 +38,6 @@ def describe_days(corpus: DataFrame, n_bigrams: int = 10, settings: TopicSetting
             F.lit(model.vocabulary.size).alias("vocabulary_size"),
         )
 
-    days = by_day.groupBy("day").agg(F.sum("copies")).collect()
     schema = f"day date, {DESCRIPTION_SCHEMA}, n_messages bigint, vocabulary_size int"
     descriptions = side_by_side(*(partial(describe, *day) for day in days))
     return reduce(DataFrame.unionByName, descriptions or [corpus.sparkSession.createDataFrame([], schema)])

@@ -10,10 +10,11 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,11 @@ def _statistics(vectors: DataFrame, topics: Topics, *seeds: int) -> np.ndarray:
     shipped = vectors.sparkSession.sparkContext.broadcast((topics.affinities(), topics.prior))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw = np.random.default_rng([*seeds, TaskContext.get().partitionId()])
-        sums = topic_statistics(batches, *shipped.value, draw).ravel()
+        affinities, prior = shipped.value
+        sums = np.zeros(affinities.size + 2 * len(prior))
+        pieces = (batch.filter(pc.equal(batch["part"], part)) for batch in batches for part in batch["part"].unique())
+        for part, own in groupby(pieces, lambda piece: piece["part"][0].as_py()):
+            sums += topic_statistics(own, affinities, prior, np.random.default_rng([*seeds, part])).ravel()
         offsets = np.array([*range(0, len(sums), _SUMS_PER_BLOCK), len(sums)], np.int32)
         yield pa.record_batch({"block": offsets[:-1], "sums": pa.ListArray.from_arrays(offsets, sums)})
 
@@ -109,13 +113,17 @@ class WeightedLDA(LDA):
 
     The learning rate is Spark ML's, and so are the priors: both start at 1/k, and that of the texts is learnt.
     Every iteration learns from all rows, so ``subsamplingRate`` must be 1.
+
+    Each partition has random draws of its own. Rows that name theirs as ``part`` may be coalesced
+    into fewer tasks without changing the model.
     """
 
     def _fit(self, dataset: DataFrame) -> Topics:
         if self.getSubsamplingRate() != 1:
             raise ValueError("Weighted rows cannot be sampled; set subsamplingRate to 1.")
         vector, k = F.unwrap_udt(self.getFeaturesCol()), self.getK()
-        vectors = dataset.select(vector["indices"].alias("indices"), vector["values"].alias("values"), "copies")
+        part = "part" if "part" in dataset.columns else F.spark_partition_id().alias("part")
+        vectors = dataset.select(vector["indices"].alias("indices"), vector["values"].alias("values"), "copies", part)
         seed, n_terms = self.getSeed() % 2**64, dataset.select(vector["size"]).first()[0]
         topics = Topics(random_start(np.random.default_rng(seed), k, n_terms), np.full(k, 1 / k))
         for iteration in range(1, self.getMaxIter() + 1):

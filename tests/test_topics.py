@@ -135,6 +135,19 @@ def test_every_day_has_a_vocabulary_and_a_model_of_its_own(spark):
         assert_description_is_sound([row[1:5] for row in described if row[0] == day], len(bigrams))
 
 
+def test_days_divide_the_cores_and_get_the_models_they_would_get_alone(spark, monkeypatch):
+    days, settings = [date(2031, 5, 5), date(2031, 5, 6)], TopicSettings(iterations=2)
+    corpus = frame(spark, f"day date, {CORPUS_SCHEMA}", [(day, *text) for day in days for text in _themed_texts(1, 40)])
+    corpus, n_tasks, fit = corpus.coalesce(1), [], LDA.fit
+    monkeypatch.setattr(LDA, "fit", lambda lda, rows: n_tasks.append(rows.rdd.getNumPartitions()) or fit(lda, rows))
+
+    together = rows_of(describe_days(corpus, settings=settings).where(F.col("day") == days[0]))
+    alone = rows_of(describe_days(corpus.where(F.col("day") == days[0]), settings=settings))
+    cores = spark.sparkContext.defaultParallelism
+    assert n_tasks == [(cores + 1) // 2, (cores + 1) // 2, cores]
+    assert together == [(*row[:4], pytest.approx(row[4], rel=1e-9), *row[5:]) for row in alone]
+
+
 def test_the_daily_queries_describe_and_align_each_day_of_the_requests(spark, awkward_dir):
     n_messages, vocabularies = Counter(), defaultdict(set)
     texts = f"({requests_sql.REQUESTS}) JOIN ({text_sql.CONTENT_BIGRAMS}) USING (seq)"
