@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsvet.llm import queries
+from newsvet.llm import kneser_ney, quality, queries
 from newsvet.llm.corpus import read_table, trusted_ids
 from newsvet.llm.kneser_ney import END, START, TokenBatch, TrigramModels
 from newsvet.llm.quality import classify_quality, word_shapes
@@ -104,6 +104,29 @@ def test_junk_goes_and_clean_text_stays_despite_a_wrong_label(spark):
     assert without_docs == []
 
 
+def test_a_corpus_taken_in_turns_gets_the_same_scores_from_fewer_rows_at_a_time(spark, monkeypatch):
+    # The last rows share an id, and their texts fall into both halves.
+    docs = documents(spark, [(min(i, 40), prose(i, 30)) for i in range(50)])
+    n_costs, sharded_costs = [], kneser_ney._sharded_costs
+
+    def counted(entries, first_copies):
+        n_costs.append(entries.count())
+        return sharded_costs(entries, first_copies)
+
+    def judge():
+        n_costs.clear()
+        return sorted(classify_quality(docs, docs.where("doc_id < 30")).collect()), max(n_costs)
+
+    monkeypatch.setattr(kneser_ney, "_sharded_costs", counted)
+    at_once, most_at_once = judge()
+    monkeypatch.setattr(quality, "_WORDS_AT_ONCE", 0)
+    for name, value in {"_WORDS_PER_SLICE": 1, "_DOCS_PER_SLICE": 1, "_MAX_SLICES": 2}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    in_turns, most_in_turns = judge()
+    assert in_turns == at_once and len(at_once) == 41
+    assert 2 * most_in_turns < most_at_once
+
+
 def test_the_sample_corpus_is_judged_as_its_labels_say(spark, sample_dir):
     kept = {row.doc_id: row.keep for row in queries.document_quality(spark, sample_dir).collect()}
     labels = column_by_id(sample_dir, "labels", "quality")
