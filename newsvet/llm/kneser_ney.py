@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvet.llm.frames import shard_count, store
@@ -61,6 +61,7 @@ _UNITS_PER_NAT = 4096
 _TOKENS_PER_COUNT_SHARD = 1_000_000
 _WEIGHTS_PER_SHARD = 1_000_000
 _DOCS_PER_SHARD = 1_000_000
+_MIN_SHARDS = 8
 _WORDS_PER_SLICE = 1_000_000
 _DOCS_PER_SLICE = 10_000
 # Every slice scans its input again, so beyond this number the slices grow instead.
@@ -116,6 +117,11 @@ def _slice_count(size: int, size_per_slice: int) -> int:
     return min(_MAX_SLICES, max(1, math.ceil(size / size_per_slice)))
 
 
+def _receiver_count(spark: SparkSession, size: float, size_per_shard: int) -> int:
+    """Every shard costs each sender a parcel, so their number follows the data and the cores alone."""
+    return max(_MIN_SHARDS, spark.sparkContext.defaultParallelism, math.ceil(size / size_per_shard))
+
+
 def _with_discounts(counts: DataFrame) -> DataFrame:
     """Add each model's three ``discounts``, from how many of its n-grams have the counts one to four."""
     n = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
@@ -182,14 +188,18 @@ def _shard_copies(counts: DataFrame, n_shards: int) -> np.ndarray:
 
 
 def _sharded_costs(entries: DataFrame, first_copies: np.ndarray) -> DataFrame:
+    """The weights as parcels. Each shard's meet in one task first, so it gets one parcel per million weights."""
+    n_shards = len(first_copies) - 1
+
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ((batch["key"].to_numpy(), batch["cost"].to_numpy()) for batch in batches)
         for keys, costs in map(add_up, pooled(columns)):
-            for shard, own in by_shard(shard_of(keys & _UNSIGNED, len(first_copies) - 1)):
+            for shard, own in by_shard(shard_of(keys & _UNSIGNED, n_shards)):
                 parcel = pack(gaps(keys[own]), costs[own] < 0, np.abs(costs[own]))
                 yield parcel_batch((copy, parcel) for copy in range(first_copies[shard], first_copies[shard + 1]))
 
-    return entries.mapInArrow(parcels, PARCELS)
+    home = shard_of(F.col("key").bitwiseAND(_UNSIGNED), n_shards).cast("int")
+    return entries.repartitionById(n_shards, home).mapInArrow(parcels, PARCELS)
 
 
 def _requests(batch: TokenBatch, first_copies: np.ndarray, task: int) -> Iterator[tuple[int, bytes]]:
@@ -276,7 +286,7 @@ class TrigramModels:
             for order in (2, 1):
                 # Below the highest order, an n-gram counts once for each token that it follows.
                 counts[order] = store(counts[order + 1].groupBy("model", *_PLACES[-order:]).count())
-            n_shards = shard_count(spark, sum(rows.count() for rows in counts.values()), _WEIGHTS_PER_SHARD)
+            n_shards = _receiver_count(spark, sum(rows.count() for rows in counts.values()), _WEIGHTS_PER_SHARD)
             first_copies = offsets_of(_shard_copies(counts[3], n_shards))
             counts = {order: _with_discounts(rows) for order, rows in counts.items()}
             unigrams, empty_contexts = _interpolate(counts[1], 1, 1 / n_tokens)
@@ -297,7 +307,7 @@ class TrigramModels:
         """``(doc_id, cost, n_predicted)``: the sum of each document's weights, and its number of tokens and ends."""
         first_copies, n_models, n_docs = self.first_copies, self.n_models, texts.count()
         n_slices = _slice_count(n_docs, _DOCS_PER_SLICE)
-        n_doc_shards = shard_count(texts.sparkSession, n_docs / n_slices, _DOCS_PER_SHARD)
+        n_doc_shards = _receiver_count(texts.sparkSession, n_docs / n_slices, _DOCS_PER_SHARD)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in tokenize(batches):

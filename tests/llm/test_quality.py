@@ -10,10 +10,12 @@ import pytest
 from newsvet.llm import kneser_ney, quality, queries
 from newsvet.llm.corpus import read_table, trusted_ids
 from newsvet.llm.kneser_ney import END, START, TokenBatch, TrigramModels
+from newsvet.llm.parcels import unpack
 from newsvet.llm.quality import classify_quality, word_shapes
 from newsvet.llm.ragged import Ragged
 from newsvet.parallel import side_by_side
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose
+from tests.support import settings
 
 N_TOKENS = 40
 
@@ -73,6 +75,27 @@ def test_sharded_models_equal_the_textbook_even_with_a_hot_context(spark):
     assert dict(models.perplexities(scored, tokenize).collect()) == pytest.approx(expected, rel=1e-3)
 
 
+def test_a_shard_gets_one_parcel_however_many_tasks_derived_its_weights(spark):
+    entries = spark.range(0, 2_000, numPartitions=20).selectExpr("xxhash64(id % 1000) AS key", "id - 900 AS cost")
+    parcels = sorted(kneser_ney._sharded_costs(entries, np.array([0, 1, 2, 4])).collect())
+    assert [row.shard for row in parcels] == [0, 1, 2, 3] and parcels[2].parcel == parcels[3].parcel
+    weights = []
+    for steps, is_negative, sizes in (unpack(row.parcel) for row in parcels[:3]):
+        weights += zip(steps.cumsum(), np.where(is_negative, -sizes, sizes))
+    assert sorted(weights) == sorted(entries.groupBy("key").sum("cost").collect())
+
+
+def test_more_shuffle_partitions_do_not_cut_a_small_model_into_more_shards(spark):
+    def tokenize(batches):
+        for ids in (batch["id"].to_numpy() for batch in batches):
+            yield TokenBatch(ids, 0 * ids, Ragged(ids + 2, np.arange(len(ids) + 1)))
+
+    n_partitions = 50 + spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        models = TrigramModels.fit(spark.range(20), tokenize, n_models=1, n_tokens=N_TOKENS, n_words=20)
+    assert len(models.first_copies) - 1 == max(8, spark.sparkContext.defaultParallelism)
+
+
 def test_shapes_keep_case_and_punctuation():
     assert word_shapes(pa.array(["Éole,", "WOW!!", "x2024", "|"])).to_pylist() == [" Aa,", " A!!", " a0", " |"]
     assert word_shapes(pa.array([], pa.string())).to_pylist() == []
