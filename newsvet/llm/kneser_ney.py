@@ -47,7 +47,7 @@ from newsvet.llm.parcels import (
     total_by_key,
     unpack,
 )
-from newsvet.llm.ragged import Ragged, offsets_of, owners_of, ranges, runs
+from newsvet.llm.ragged import Ragged, hash_order, offsets_of, owners_of, ranges, runs
 from newsvet.llm.words import chain_hash
 from newsvet.scratch import scratch_path, scratch_scope
 
@@ -215,12 +215,14 @@ def _requests(batch: TokenBatch, first_copies: np.ndarray, task: int) -> Iterato
     pairs, holders = ranges(offsets[:-1], n_predicted + 1), owners_of(n_predicted + 1)
     keys = [batch.models, unigrams[pairs + 1], bigrams[pairs], trigrams[ranges(offsets[:-1], n_predicted)]]
     docs = [np.arange(len(n_predicted)), holders, holders, owners_of(n_predicted)]
-    ranks, distinct = pd.factorize(np.concatenate(keys), sort=True)
-    postings, counts = np.unique(ranks << 32 | np.concatenate(docs), return_counts=True)
-    ranks, docs = postings >> 32, postings.astype(np.int32)
-    keys = distinct[ranks]
+    keys, docs = np.concatenate(keys), np.concatenate(docs)
+    # The documents of a key already ascend, so a stable sort brings each one's uses together.
+    order = hash_order(keys)
+    keys, docs = keys[order], docs[order]
+    firsts, counts = runs(keys, docs)
+    keys, docs = keys[firsts], docs[firsts]
     counts = np.where(keys == batch.models[docs], n_predicted[docs], counts)
-    for shard, own in by_shard(shard_of(distinct & _UNSIGNED, len(first_copies) - 1)[ranks]):
+    for shard, own in by_shard(shard_of(keys & _UNSIGNED, len(first_copies) - 1)):
         named, numbers = local_numbers(docs[own], len(batch.doc_ids))
         starts, n_holders = runs(keys[own])
         copies = range(first_copies[shard], first_copies[shard + 1])

@@ -36,7 +36,7 @@ def pack(*arrays: np.ndarray) -> bytes:
         width = (int(wide.max(initial=0)).bit_length() + 7) // 8
         chunks.append(stream.compress(struct.pack(_HEADER, len(wide), width)))
         for plane in wide.view(np.uint8).reshape(-1, 8).T[:width]:
-            chunks += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            chunks += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*chunks, stream.flush()])
 
 

@@ -44,6 +44,19 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of signed 64-bit hashes, several times faster.
+
+    A plain sort with each position in the lowest bits leaves only the hashes that agree in all others to put right.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    rough = hashes & ~low_bits
+    rough |= np.arange(len(hashes))
+    rough.sort()
+    rough &= low_bits
+    return rough[np.argsort(hashes[rough], kind="stable")]
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``; a larger element stands alone."""
     offsets = offsets_of(sizes)

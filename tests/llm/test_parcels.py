@@ -4,6 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from newsvet.llm.parcels import gaps, pack, shard_of, unpack
+from newsvet.llm.ragged import hash_order
 from tests.support import frame
 
 NUMBERS = st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300))
@@ -19,3 +20,9 @@ def test_spark_and_numpy_agree_on_shards(spark):
     keys = [0, 1, 2**31 - 1, 2**47 + 5, 2**63 - 1]
     shards = frame(spark, "key bigint", [(key,) for key in keys]).select(shard_of(F.col("key"), 211)).collect()
     assert [row[0] for row in shards] == shard_of(np.array(keys), 211).tolist()
+
+
+@given(NUMBERS)
+def test_hashes_are_ordered_stably_even_if_only_their_lowest_bits_differ(numbers):
+    hashes = np.array([*numbers, *(number ^ 1 for number in numbers), *numbers], np.int64)
+    assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
