@@ -22,6 +22,7 @@ _FIRST_UNNUMBERED = 2**62
 _FILES_PER_BATCH = 10_000
 
 _NUMBERED_NAME = r"^(-?[0-9]+)(\.[A-Za-z].*)?$"
+_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)$"
 
 
 def _file_number(name: Column) -> Column:
@@ -60,16 +61,26 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_bulk_pairs(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
     """The paired lines of a folder of bulk files. A large file is shared out among many tasks."""
-    whole = spark.read.text(folder, wholetext=True)
-    return _pairs(whole, [folder], _file_id(file_name(), scanned_names(whole)), max_whole_bytes)
+    files = spark.read.format("binaryFile").load(folder)
+    return _pairs(files, [folder], _file_id(file_name(), scanned_names(files)), max_whole_bytes)
 
 
-def _pairs(whole: DataFrame, paths: list[str], file_id: Column, max_whole_bytes: int) -> DataFrame:
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
-    pairs = pair_lines(whole.where(~is_large).select(file_id, F.col("value").alias("body")))
-    large = whole.sparkSession.read.text(paths, lineSep="\n").where(is_large)
-    if large.isEmpty():
+def _pairs(files: DataFrame, paths: list[str], file_id: Column, max_whole_bytes: int) -> DataFrame:
+    """The paired lines of ``files``, a binary scan of ``paths``.
+
+    The text reader lists the files again and copies the whole Hadoop configuration for each, which
+    costs more than reading a small one. It only gets those that must be decompressed or split.
+    """
+    spark, is_large = files.sparkSession, F.col("_metadata.file_size") > max_whole_bytes
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    bodies = files.where(~is_large & ~is_compressed).select(file_id, F.col("content").cast("string").alias("body"))
+    if not files.where(~is_large & is_compressed).isEmpty():
+        compressed = spark.read.text(paths, wholetext=True).where(~is_large & is_compressed)
+        bodies = bodies.union(compressed.select(file_id, "value"))
+    pairs = pair_lines(bodies)
+    if files.where(is_large).isEmpty():
         return pairs
+    large = spark.read.text(paths, lineSep="\n").where(is_large)
     lines = large.select(file_id, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
     return pairs.unionByName(pair_split_lines(lines.toDF("file_id", "split", "row", "text")))
 
@@ -106,11 +117,11 @@ class BulkFolder:
         """The paired lines of a batch's files, of which there are at most ``_FILES_PER_BATCH``."""
         # If one name looks like a pattern, Spark's file stream repeats the other files of its batch.
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in arrived.distinct().collect()]
-        whole = self.spark.read.text(paths, wholetext=True)
+        files = self.spark.read.format("binaryFile").load(paths)
         place = F.row_number().over(Window.orderBy(_in_natural_order(F.col("name"))))
         number = F.coalesce(_file_number(F.col("name")), place + (_FIRST_UNNUMBERED + batch.number * _FILES_PER_BATCH))
-        numbers = scanned_names(whole).select("name", number.alias("file_id"))
-        by_name = _pairs(whole, paths, file_name().alias("file_id"), self.max_whole_bytes)
+        numbers = scanned_names(files).select("name", number.alias("file_id"))
+        by_name = _pairs(files, paths, file_name().alias("file_id"), self.max_whole_bytes)
         return by_name.withColumnRenamed("file_id", "name").join(F.broadcast(numbers), "name").drop("name")
 
 

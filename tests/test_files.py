@@ -1,9 +1,12 @@
+import bz2
+import gzip
 import json
 import random
 import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from newsvet.jobs import transfer
 from newsvet.operators.exports import CONVERTERS, parse_exports
@@ -93,6 +96,19 @@ def test_a_large_file_pairs_up_the_same_when_it_is_split(spark, tmp_path):
     assert in_splits == rows_of(read_bulk_pairs(spark, folder))
 
 
+def test_only_compressed_bulk_files_need_the_text_reader(spark, tmp_path, monkeypatch):
+    body, opened, text = "é\n \nb\r\nc", [], DataFrameReader.text
+    monkeypatch.setattr(DataFrameReader, "text", lambda *given, **named: opened.append(1) or text(*given, **named))
+    folder = _unpack(tmp_path / "bulk", {"1.ndjson": body, "4.ndjson": None})
+    pairs = [(1, 1, "é", "b\r"), (2, 4, "c", None)]
+    assert rows_of(read_bulk_pairs(spark, folder)) == [(1, *pair) for pair in pairs]
+    assert not opened
+
+    Path(folder, "2.ndjson.gz").write_bytes(gzip.compress(body.encode()))
+    Path(folder, "3.ndjson.bz2").write_bytes(bz2.compress(body.encode()))
+    assert rows_of(read_bulk_pairs(spark, folder)) == [(number, *pair) for number in (1, 2, 3) for pair in pairs]
+
+
 def test_a_file_boundary_never_parts_an_action_from_its_document(spark, tmp_path):
     records = frame(spark, "record string", [(f"{n}\n{-n}",) for n in range(1, 8)]).coalesce(1)
     write_bulk_files(records, str(tmp_path / "bulk"), documents_per_file=3)
