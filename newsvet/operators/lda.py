@@ -15,15 +15,18 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsvet.kernels.topics import expected_logs, random_start, topic_statistics, topic_weights, trigamma
 from newsvet.locations import Location
 
 _SUMS_PER_BLOCK = 1 << 15
-_BLOCKS = "block int, sums array<double>"
+# Spark copies bytes at once, but an array number by number, whenever it passes to or from Arrow.
+_BLOCKS = pa.schema({"block": pa.int32(), "task": pa.int32(), "sums": pa.binary()})
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,6 +80,19 @@ class Topics:
         return cls(np.stack(terms.to_numpy()), np.array(json.loads(prior.read_text())))
 
 
+def _add_up(blocks: pa.Table) -> np.ndarray:
+    """The totals of the blocks, one after the other. They do not depend on the order in which the sums arrived."""
+    totals = {}
+    for row in pc.sort_indices(blocks, [("block", "ascending"), ("task", "ascending")]).to_pylist():
+        block = blocks["block"][row].as_py()
+        totals[block] = totals.get(block, 0) + np.frombuffer(blocks["sums"][row].as_buffer())
+    return np.concatenate(list(totals.values()))
+
+
+def _merged(blocks: pa.Table) -> pa.Table:
+    return pa.table({"block": blocks["block"][:1], "task": [0], "sums": [_add_up(blocks).tobytes()]}, _BLOCKS)
+
+
 def _statistics(vectors: DataFrame, topics: Topics, *seeds: int) -> np.ndarray:
     """The ``topic_statistics`` of all rows. The tasks' sums are added up block by block before they are collected."""
     shipped = vectors.sparkSession.sparkContext.broadcast((topics.affinities(), topics.prior))
@@ -87,17 +103,17 @@ def _statistics(vectors: DataFrame, topics: Topics, *seeds: int) -> np.ndarray:
         pieces = (batch.filter(pc.equal(batch["part"], part)) for batch in batches for part in batch["part"].unique())
         for part, own in groupby(pieces, lambda piece: piece["part"][0].as_py()):
             sums += topic_statistics(own, affinities, prior, np.random.default_rng([*seeds, part])).ravel()
-        offsets = np.array([*range(0, len(sums), _SUMS_PER_BLOCK), len(sums)], np.int32)
-        yield pa.record_batch({"block": offsets[:-1], "sums": pa.ListArray.from_arrays(offsets, sums)})
-
-    def add_up(blocks: pa.Table) -> pa.Table:
-        # Sorting makes the total independent of the order in which the tasks' sums arrive.
-        total = np.sort(np.stack(blocks["sums"].to_numpy()), axis=0).sum(0)
-        return pa.table({"block": blocks["block"][:1], "sums": [total]})
-
-    totals = vectors.mapInArrow(partial_sums, _BLOCKS).groupBy("block").applyInArrow(add_up, _BLOCKS).toArrow()
+        task = TaskContext.get().partitionId()
+        blocks = (
+            {"block": start, "task": task, "sums": sums[start : start + _SUMS_PER_BLOCK].tobytes()}
+            for start in range(0, len(sums), _SUMS_PER_BLOCK)
+        )
+        yield pa.RecordBatch.from_pylist(list(blocks), _BLOCKS)
+
+    schema = from_arrow_schema(_BLOCKS)
+    totals = vectors.mapInArrow(partial_sums, schema).groupBy("block").applyInArrow(_merged, schema).toArrow()
     shipped.destroy()
-    return np.concatenate(totals.sort_by("block")["sums"].to_numpy()).reshape(len(topics.prior), -1)
+    return _add_up(totals).reshape(len(topics.prior), -1)
 
 
 def _improved_prior(prior: np.ndarray, mean_logs: np.ndarray, rate: float) -> np.ndarray:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import GroupedData
 
 from newsvet.kernels import topics as kernel
 from newsvet.operators.lda import Topics, WeightedLDA
@@ -124,3 +125,25 @@ def test_short_batches_are_inferred_together_in_bounded_runs(monkeypatch):
 def test_the_exponential_of_digamma_is_accurate_for_tiny_and_huge_mixtures():
     x = np.geomspace(1e-8, 1e12, 200)
     assert kernel.exp_digamma(x) == pytest.approx(np.exp(kernel.digamma(x)), rel=1e-11, abs=1e-300)
+
+
+@pytest.fixture
+def shuffled_sums(monkeypatch) -> list[str]:
+    """The type of the sums in each shuffle of a fit."""
+    types, apply = [], GroupedData.applyInArrow
+
+    def noted(groups, *arguments):
+        types.append(dict(groups._df.dtypes)["sums"])
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", noted)
+    return types
+
+
+def test_the_sums_of_a_large_vocabulary_travel_as_bytes_and_reach_their_terms(spark, shuffled_sums):
+    used = [0, 40_000, 130_000, 2**18 - 1]
+    rows = spark.createDataFrame([(Vectors.sparse(2**18, {term: 1}), 10**6) for term in used], ["features", "copies"])
+    totals = WeightedLDA(k=5, maxIter=1, seed=1, subsamplingRate=1.0).fit(rows.repartition(4)).terms.sum(0)
+    assert shuffled_sums == ["binary"]
+    assert np.flatnonzero(totals > 10).tolist() == used
+    assert totals[used] == pytest.approx(10**6 * 1025**-0.51, rel=0.01)
