@@ -21,8 +21,9 @@ from newsvet.operators.dashboard import (
     topic_weight_histogram,
     with_share,
 )
-from newsvet.operators.ordering import top_rows_by_key
+from newsvet.operators.ordering import top_rows
 from newsvet.operators.requests import with_title
+from newsvet.operators.text import count_copies
 from newsvet.scratch import materialize
 from newsvet.sources.batch_table import BatchTable
 from newsvet.sources.outputs import RunningTable
@@ -99,17 +100,28 @@ class LiveDashboard:
 
     def _count(self, after: int, through: int) -> DataFrame:
         articles = self._topics.read_between(after, through)
-        titles = with_title(articles).selectExpr("'top_titles' AS panel", "title AS label")
-        bigrams = articles.select(F.lit("top_bigrams"), F.explode(split_bigrams("bigrams")))
-        return titles.union(bigrams).groupBy("panel", "label").agg(F.count("*").alias("n"))
+        titles = with_title(articles).selectExpr("'top_titles' AS panel", "title AS label", "1L AS copies")
+        texts = count_copies(articles, "bigrams")
+        bigrams = texts.select(F.lit("top_bigrams"), F.explode(split_bigrams("bigrams")), "copies")
+        return titles.union(bigrams).groupBy("panel", "label").agg(F.sum("copies").alias("n"))
 
     def _challenge(self, leaders: DataFrame, after: int, through: int) -> DataFrame:
-        """Counts only grow, so only the labels of the new articles can displace a leader."""
+        """Counts only grow, so only the labels of the new articles can displace a leader.
+
+        Picking those out shuffles the new counts once more, which only pays if they are the smaller part.
+        """
         self._counts.follow(through, self._count)
-        counts = self._counts.read()
-        touched = counts.join(counts.where(F.col("batch_id") > after), ["panel", "label"], "left_semi")
-        challengers = touched.groupBy("panel", "label").agg(F.sum("n").alias("n"))
-        contenders = leaders.drop("slot").unionByName(challengers).groupBy("panel", "label").agg(F.max("n").alias("n"))
-        ranked = top_rows_by_key(contenders, ["panel"], [F.desc("n"), "label"], max(TOP_TITLES, TOP_BIGRAMS))
-        places = F.when(F.col("panel") == "top_titles", TOP_TITLES).otherwise(TOP_BIGRAMS)
-        return ranked.where(F.col("rank") <= places).withColumnRenamed("rank", "slot")
+        counts, is_new = self._counts.read(), F.col("batch_id") > after
+        n_new, n_earlier = counts.agg(F.count_if(is_new), F.count_if(~is_new)).first()
+        if n_new < n_earlier:
+            counts = counts.join(counts.where(is_new), ["panel", "label"], "left_semi")
+        totals, order = counts.groupBy("panel", "label").agg(F.sum("n").alias("n")), [F.desc("n"), "label"]
+
+        def ranking(panel: str, places: int) -> DataFrame:
+            is_own = F.col("panel") == panel
+            challengers = totals.where(is_own).orderBy(*order).limit(places)
+            contenders = leaders.where(is_own).drop("slot").unionByName(challengers)
+            return top_rows(contenders.groupBy("panel", "label").agg(F.max("n").alias("n")), order, places)
+
+        ranked = ranking("top_titles", TOP_TITLES).unionByName(ranking("top_bigrams", TOP_BIGRAMS))
+        return ranked.withColumnRenamed("rank", "slot")

@@ -5,13 +5,18 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from newsvet.operators.dashboard import all_panels
 from newsvet.operators.requests import distinct_titles
 from newsvet.plans import files, ratings, requests, search, stores, text
 from newsvet.sources.batch_table import Batch, BatchTable
 from newsvet.sources.channels import FileChannel
 from newsvet.sources.factcheck import RatingCache
+from newsvet.sources.stores import RatingsStore, append_loaded_topics, topics_store
+from newsvet.sources.tables import SCHEMAS
+from newsvet.streaming.dashboard import LiveDashboard
 from newsvet.streaming.intake import start_forwarding
 from newsvet.streaming.runner import StreamOptions, await_all
+from tests.support import frame, rows_of
 
 
 @pytest.fixture
@@ -98,3 +103,20 @@ def test_a_batch_reads_the_rating_cache_once(spark, awkward, tmp_path, monkeypat
     headlines = distinct_titles(awkward.read("submissions"))
     assert RatingCache(spark, str(tmp_path)).ratings(headlines, awkward.checker(), Batch("feed")).count() > 0
     assert len(reads) == 1
+
+
+def test_live_rankings_sort_only_contenders_and_join_only_a_small_batch(spark, plan_of, tmp_path):
+    store, topics = RatingsStore(spark, str(tmp_path / "ratings")), topics_store(spark, str(tmp_path / "topics"))
+    dashboard = LiveDashboard(spark, str(tmp_path / "dashboard"), store, topics)
+
+    def follow(number: int, labels: list[int]) -> str:
+        rows = [(f"{number}-{place}", f"title {n}", "text", f"a {n}, {n} b", [1.0]) for place, n in enumerate(labels)]
+        append_loaded_topics(topics, frame(spark, SCHEMAS["topic_articles"], rows), Batch("feed", number))
+        plan = plan_of(lambda *_: dashboard.catch_up() or dashboard.read())
+        assert rows_of(dashboard.read()) == rows_of(all_panels(store.read(), topics.read()))
+        return plan
+
+    large, small = follow(0, [*range(120), 7, 7]), follow(1, [7, 99, 99, 99, 99, 500])
+    join_by_label = r"Left keys \[2\]: \[panel#\d+, label#"
+    assert "WindowGroupLimit" not in large + small
+    assert not re.search(join_by_label, large) and re.search(join_by_label, small)
