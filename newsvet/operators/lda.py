@@ -25,6 +25,7 @@ from newsvet.kernels.topics import expected_logs, random_start, topic_statistics
 from newsvet.locations import Location
 
 _SUMS_PER_BLOCK = 1 << 15
+_MAX_COLLECTED_BYTES = 32 * 1024 * 1024
 # Spark copies bytes at once, but an array number by number, whenever it passes to or from Arrow.
 _BLOCKS = pa.schema({"block": pa.int32(), "task": pa.int32(), "sums": pa.binary()})
 
@@ -93,8 +94,11 @@ def _merged(blocks: pa.Table) -> pa.Table:
     return pa.table({"block": blocks["block"][:1], "task": [0], "sums": [_add_up(blocks).tobytes()]}, _BLOCKS)
 
 
-def _statistics(vectors: DataFrame, topics: Topics, *seeds: int) -> np.ndarray:
-    """The ``topic_statistics`` of all rows. The tasks' sums are added up block by block before they are collected."""
+def _statistics(vectors: DataFrame, n_tasks: int, topics: Topics, *seeds: int) -> np.ndarray:
+    """The ``topic_statistics`` of all rows.
+
+    Unless they are too few to be worth a shuffle, the tasks' sums are added up block by block before being collected.
+    """
     shipped = vectors.sparkSession.sparkContext.broadcast((topics.affinities(), topics.prior))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +115,10 @@ def _statistics(vectors: DataFrame, topics: Topics, *seeds: int) -> np.ndarray:
         yield pa.RecordBatch.from_pylist(list(blocks), _BLOCKS)
 
     schema = from_arrow_schema(_BLOCKS)
-    totals = vectors.mapInArrow(partial_sums, schema).groupBy("block").applyInArrow(_merged, schema).toArrow()
+    blocks = vectors.mapInArrow(partial_sums, schema)
+    if n_tasks * topics.terms.nbytes > _MAX_COLLECTED_BYTES:
+        blocks = blocks.groupBy("block").applyInArrow(_merged, schema)
+    totals = blocks.toArrow()
     shipped.destroy()
     return _add_up(totals).reshape(len(topics.prior), -1)
 
@@ -142,9 +149,10 @@ class WeightedLDA(LDA):
         vectors = dataset.select(vector["indices"].alias("indices"), vector["values"].alias("values"), "copies", part)
         seed, n_terms = self.getSeed() % 2**64, dataset.select(vector["size"]).first()[0]
         topics = Topics(random_start(np.random.default_rng(seed), k, n_terms), np.full(k, 1 / k))
+        n_tasks = vectors.rdd.getNumPartitions()
         for iteration in range(1, self.getMaxIter() + 1):
             rate = (self.getLearningOffset() + iteration) ** -self.getLearningDecay()
-            sums = _statistics(vectors, topics, seed, iteration)
+            sums = _statistics(vectors, n_tasks, topics, seed, iteration)
             terms = (1 - rate) * topics.terms + rate * (sums[:, :-2] + 1 / k)
             topics = Topics(terms, _improved_prior(topics.prior, sums[:, -2] / sums[:, -1], rate))
         return topics

@@ -147,3 +147,13 @@ def test_the_sums_of_a_large_vocabulary_travel_as_bytes_and_reach_their_terms(sp
     assert shuffled_sums == ["binary"]
     assert np.flatnonzero(totals > 10).tolist() == used
     assert totals[used] == pytest.approx(10**6 * 1025**-0.51, rel=0.01)
+
+
+def test_few_sums_are_added_up_without_a_shuffle_and_give_the_same_model(vectors, shuffled_sums, monkeypatch):
+    estimator = WeightedLDA(k=3, maxIter=2, seed=1, subsamplingRate=1.0)
+    direct = estimator.fit(vectors)
+    assert not shuffled_sums
+    monkeypatch.setattr("newsvet.operators.lda._MAX_COLLECTED_BYTES", 0)
+    shuffled = estimator.fit(vectors)
+    assert len(shuffled_sums) == 2
+    assert np.array_equal(direct.terms, shuffled.terms) and np.array_equal(direct.prior, shuffled.prior)
