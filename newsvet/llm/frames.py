@@ -64,12 +64,12 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_FREE_SHUFFLES)
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and free the shuffle files behind it at once."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
     with _freeing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ weights of all orders are sharded by key. They are fixed-point numbers, so no su
 
 Hashed keys do not compress, so the shuffles of all n-grams would take many times the disk space of the
 text. Weights are therefore derived, and texts scored, in a few slices that each free their shuffles.
+A shard has the same range of keys as a block of the counts, so most weights are derived where they stay.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,23 +30,25 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsvet.llm.frames import shard_count, store
+from newsvet.llm.frames import store, store_result
+from newsvet.llm.ngram_counts import Block, NgramCounts, Trigrams, extend, trigram_keys
 from newsvet.llm.parcels import (
     PARCELS,
     Columns,
     add_up,
-    by_shard,
-    deliver,
+    by_range,
+    deliver_slices,
     gaps,
     local_numbers,
     pack,
     parcel_batch,
     partial_sums,
     pooled,
+    range_of,
     received,
-    shard_of,
     total_by_key,
     unpack,
+    with_slices,
 )
 from newsvet.llm.ragged import Ragged, hash_order, offsets_of, owners_of, ranges, runs
 from newsvet.llm.words import chain_hash
@@ -53,13 +56,10 @@ from newsvet.scratch import scratch_path, scratch_scope
 
 START, END = 0, 1
 
-# The columns of a trigram's tokens. A shorter n-gram has the last of them.
-_PLACES = ("first", "second", "third")
-_COUNTS = "model int, first bigint, second bigint, third bigint, count bigint"
-_UNSIGNED = 2**63 - 1
+_COSTS = "key bigint, cost bigint"
 _UNITS_PER_NAT = 4096
-_TOKENS_PER_COUNT_SHARD = 1_000_000
-_WEIGHTS_PER_SHARD = 1_000_000
+# So many words make up to about a million weights.
+_WORDS_PER_SHARD = 400_000
 _DOCS_PER_SHARD = 1_000_000
 _MIN_SHARDS = 8
 _WORDS_PER_SLICE = 1_000_000
@@ -88,29 +88,12 @@ class TokenBatch(NamedTuple):
 Tokenize = Callable[[Iterable[pa.RecordBatch]], Iterable[TokenBatch]]
 
 
-def _extend(keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-    """The keys of n-grams that are one token longer. A rotation, unlike a product, cannot overflow in Spark."""
-    return (keys << 1 | keys >> 63 & 1) ^ unigrams
-
-
-def _key(places: tuple[str, ...]) -> Column:
-    """What ``_extend`` makes of the tokens in these columns."""
-    key = F.col(places[0]) if places else F.col("model").cast("bigint")
-    for place in places[1:]:
-        key = F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(F.col(place))
-    return key
-
-
-def _count_trigrams(batch: TokenBatch) -> pa.RecordBatch:
+def _count_trigrams(batch: TokenBatch) -> Trigrams:
     keys, offsets = batch.padded_keys()
     n_trigrams = batch.tokens.lengths + 1
     starts = ranges(offsets[:-1], n_trigrams)
-    numbers, distinct = pd.factorize(_extend(_extend(keys[:-2], keys[1:-1]), keys[2:])[starts])
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    models = np.repeat(batch.models.astype(np.int32), n_trigrams)[examples]
-    tokens = {place: keys[starts[examples] + step] for step, place in enumerate(_PLACES)}
-    return pa.record_batch({"model": models, **tokens, "count": np.bincount(numbers)})
+    tokens = (keys[step:][starts] for step in range(3))
+    return Trigrams.merged([Trigrams(*tokens, np.repeat(batch.models, n_trigrams), np.ones_like(starts))])
 
 
 def _slice_count(size: int, size_per_slice: int) -> int:
@@ -122,94 +105,110 @@ def _receiver_count(spark: SparkSession, size: float, size_per_shard: int) -> in
     return max(_MIN_SHARDS, spark.sparkContext.defaultParallelism, math.ceil(size / size_per_shard))
 
 
-def _with_discounts(counts: DataFrame) -> DataFrame:
-    """Add each model's three ``discounts``, from how many of its n-grams have the counts one to four."""
-    n = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
-    y = F.try_divide(n[1], n[1] + 2 * n[2])
+def _discounts(n: np.ndarray) -> np.ndarray:
+    """A column of three discounts for each family, from how many of its n-grams have the counts one to four."""
     discounts = []
     for count, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):
-        estimate = count - (count + 1) * y * F.try_divide(n[count + 1], n[count])
-        discounts.append(F.when((estimate > 0) & (estimate < count), estimate).otherwise(fallback))
-    by_model = store(counts.groupBy("model").agg(F.array(*discounts).alias("discounts")))
-    return counts.join(F.broadcast(by_model), "model")
+        with np.errstate(divide="ignore", invalid="ignore"):
+            estimate = count - (count + 1) * (n[1] / (n[1] + 2 * n[2])) * (n[count + 1] / n[count])
+        discounts.append(np.where((estimate > 0) & (estimate < count), estimate, fallback))
+    return np.stack(discounts)
 
 
-def _interpolate(counts: DataFrame, order: int, lower: DataFrame | float) -> tuple[DataFrame, DataFrame]:
-    """Each n-gram's ``(key, probability, cost)`` and each context's ``(key, cost)``.
+def _cost(log_probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-_UNITS_PER_NAT * log_probabilities).astype(np.int64)
 
-    ``lower`` is the first of these for the order below, or a uniform probability. A context may have as
-    many rows as there are tokens, so its totals are joined to them, which Spark can split among tasks.
-    """
-    places = _PLACES[-order:]
-    discounted = counts.select(
-        _key(places).alias("key"),
-        _key(places[:-1]).alias("context"),
-        _key(places[1:]).alias("shorter"),
-        "count",
-        F.expr("discounts[int(least(count, 3)) - 1] AS discount"),
-    )
-    contexts = store(discounted.groupBy("context").sum("count", "discount").toDF("context", "total", "freed"))
-    rows = discounted.join(contexts, "context").selectExpr(
-        "key", "shorter", "(count - discount) / total AS share", "freed / total AS backoff"
-    )
-    if isinstance(lower, DataFrame):
-        rows = rows.join(lower.selectExpr("key AS shorter", "probability AS lower"), "shorter")
-    else:
-        rows = rows.withColumn("lower", F.lit(lower))
-    gain = F.expr("log1p(share / (backoff * lower))")
-    return (
-        rows.select("key", F.expr("share + backoff * lower AS probability"), _cost(gain)),
-        contexts.select(F.col("context").alias("key"), _cost(F.expr("ln(freed / total)"))),
-    )
-
-
-def _costs_above(unigrams: DataFrame, counts: dict[int, DataFrame], in_slice: Column) -> DataFrame:
-    """``(key, cost)`` of the bigrams, trigrams and their contexts whose token ``second`` is ``in_slice``.
-
-    A trigram shares that token with its context and with the bigram that it backs off to, so no slice needs another.
-    """
-    bigrams, short_contexts = _interpolate(counts[2].where(in_slice), 2, unigrams)
-    bigrams = store(bigrams)
-    trigrams, long_contexts = _interpolate(counts[3].where(in_slice), 3, bigrams)
-    parts = bigrams, short_contexts, trigrams, long_contexts
-    return reduce(DataFrame.union, (part.select("key", "cost") for part in parts))
 
+class _Smoothing(NamedTuple):
+    """What every block needs to know of all others: each family's discounts and its tally as a whole."""
 
-def _cost(log_probability: Column) -> Column:
-    return F.rint(-_UNITS_PER_NAT * log_probability).cast("bigint").alias("cost")
+    discounts: np.ndarray
+    totals: np.ndarray
+    uniform: float
 
-
-def _shard_copies(counts: DataFrame, n_shards: int) -> np.ndarray:
+    @classmethod
+    def of(cls, spectra: np.ndarray, n_tokens: int) -> _Smoothing:
+        return cls(_discounts(spectra), np.stack([*spectra[:3], spectra[3:].sum(axis=0)]), 1 / n_tokens)
+
+    def _backoffs(self, families: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        return sum(discounts[families] * n for discounts, n in zip(self.discounts, contexts[1:])) / contexts[0]
+
+    def _interpolate(
+        self, families: np.ndarray, counts: np.ndarray, contexts: np.ndarray, lower: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's probability and gain, given its context's tally and its probability in the order below."""
+        share = (counts - self.discounts[np.minimum(counts, 3) - 1, families]) / contexts[0]
+        backed_off = self._backoffs(families, contexts) * lower
+        return share + backed_off, np.log1p(share / backed_off)
+
+    def _unigrams(self, families: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._interpolate(families, counts, self.totals[:, families], self.uniform)
+
+    def empty_context_costs(self) -> pa.Table:
+        models = np.flatnonzero(self.totals[0, ::3])
+        return pa.table({"key": models, "cost": _cost(np.log(self._backoffs(3 * models, self.totals[:, 3 * models])))})
+
+    def unigram_costs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``(key, cost)`` of the unigrams that these blocks have added up."""
+        for block in map(Block, received(batches)):
+            keys, families, sums = block.own_totals(of_unigrams=True)
+            yield pa.record_batch({"key": ~keys, "cost": _cost(self._unigrams(families, sums[0])[1])})
+
+    def own_costs(self, block: Block) -> Iterator[Columns]:
+        """``(keys, costs)`` of the bigrams, the trigrams and the contexts of both that lie in a block's range."""
+        for grams, sums in block.ngrams():
+            if grams.shorter is None:
+                lower, _ = self._unigrams(grams.families, sums[0])
+            else:
+                lower, gains = self._interpolate(grams.families, grams.counts, sums, lower[grams.shorter])
+                yield grams.keys, _cost(gains)
+        keys, families, sums = block.own_totals(of_unigrams=False)
+        yield keys, _cost(np.log(self._backoffs(families, sums)))
+
+
+def _shard_copies(loads: np.ndarray) -> np.ndarray:
     """How many tasks serve each shard: one, or more if its trigrams are much more common than most."""
-    loads = np.zeros(n_shards)
-    for shard, load in counts.groupBy(shard_of(_key(_PLACES).bitwiseAND(_UNSIGNED), n_shards)).sum("count").collect():
-        loads[shard] = load
     return np.maximum(1, loads // max(1, 2 * loads.mean())).astype(np.int64)
 
 
+def _weight_parcels(weights: list[Columns], first_copies: np.ndarray) -> Iterator[pa.RecordBatch]:
+    keys, costs = add_up(weights)
+    for shard, own in by_range(keys, len(first_copies) - 1):
+        parcel = pack(gaps(keys[own]), costs[own] < 0, np.abs(costs[own]))
+        for copy in range(first_copies[shard], first_copies[shard + 1]):
+            yield parcel_batch([(copy, parcel)])
+
+
 def _sharded_costs(entries: DataFrame, first_copies: np.ndarray) -> DataFrame:
     """The weights as parcels. Each shard's meet in one task first, so it gets one parcel per million weights."""
     n_shards = len(first_copies) - 1
 
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ((batch["key"].to_numpy(), batch["cost"].to_numpy()) for batch in batches)
-        for keys, costs in map(add_up, pooled(columns)):
-            for shard, own in by_shard(shard_of(keys & _UNSIGNED, n_shards)):
-                parcel = pack(gaps(keys[own]), costs[own] < 0, np.abs(costs[own]))
-                yield parcel_batch((copy, parcel) for copy in range(first_copies[shard], first_copies[shard + 1]))
+        for weights in pooled((batch["key"].to_numpy(), batch["cost"].to_numpy()) for batch in batches):
+            yield from _weight_parcels(weights, first_copies)
 
-    home = shard_of(F.col("key").bitwiseAND(_UNSIGNED), n_shards).cast("int")
+    home = range_of(F.col("key"), n_shards).cast("int")
     return entries.repartitionById(n_shards, home).mapInArrow(parcels, PARCELS)
 
 
+def _own_costs(blocks: DataFrame, smoothing: _Smoothing, first_copies: np.ndarray) -> DataFrame:
+    """The parcels of the weights that are derived in their shard, and so need no shuffle."""
+
+    def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(Block, received(batches)):
+            yield from _weight_parcels(list(smoothing.own_costs(block)), first_copies)
+
+    return blocks.mapInArrow(parcels, PARCELS)
+
+
 def _requests(batch: TokenBatch, first_copies: np.ndarray, task: int) -> Iterator[tuple[int, bytes]]:
     """For each shard, its distinct keys in the batch and how often each document has them.
 
     A task always asks the same copy of a shard, so it does not matter how a retry cuts its batches.
     """
     unigrams, offsets = batch.padded_keys()
-    bigrams = _extend(unigrams[:-1], unigrams[1:])
-    trigrams = _extend(bigrams[:-1], unigrams[2:])
+    bigrams = extend(unigrams[:-1], unigrams[1:])
+    trigrams = trigram_keys(bigrams[:-1], bigrams[1:], unigrams[2:])
     n_predicted = batch.tokens.lengths + 1
     # Below the highest order a text has one more key, which is only the context of its first token.
     pairs, holders = ranges(offsets[:-1], n_predicted + 1), owners_of(n_predicted + 1)
@@ -221,36 +220,35 @@ def _requests(batch: TokenBatch, first_copies: np.ndarray, task: int) -> Iterato
     keys, docs = keys[order], docs[order]
     firsts, counts = runs(keys, docs)
     keys, docs = keys[firsts], docs[firsts]
-    counts = np.where(keys == batch.models[docs], n_predicted[docs], counts)
-    for shard, own in by_shard(shard_of(keys & _UNSIGNED, len(first_copies) - 1)):
+    empty_contexts = slice(*np.searchsorted(keys, [0, batch.models.max(initial=0) + 1]))
+    counts[empty_contexts] = n_predicted[docs[empty_contexts]]
+    for shard, own in by_range(keys, len(first_copies) - 1):
         named, numbers = local_numbers(docs[own], len(batch.doc_ids))
         starts, n_holders = runs(keys[own])
         copies = range(first_copies[shard], first_copies[shard + 1])
-        parcel = pack(gaps(batch.doc_ids[named]), gaps(keys[own[starts]]), n_holders, numbers, counts[own])
+        parcel = pack(gaps(batch.doc_ids[named]), gaps(keys[own][starts]), n_holders, numbers, counts[own])
         yield copies[task % len(copies)], parcel
 
 
-def _look_up(keys: np.ndarray, known: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    places = np.searchsorted(known, keys, "right") - 1
-    return np.where(known[places] == keys, costs[places], 0)
-
-
 def _answer(rows: Iterator[dict], n_models: int) -> Iterator[Columns]:
     """Join one shard's weights, which arrive first, with its requests: ``(doc_ids, costs, n_predicted)``."""
-    weights = [(np.array([-1]), np.array([0]))]
+    weights, known = [(np.array([-1]), np.array([0]))], None
     for row in rows:
         if not row["is_request"]:
             steps, is_negative, sizes = unpack(row["parcel"])
             weights.append((steps.cumsum(), np.where(is_negative, -sizes, sizes)))
             continue
-        if len(weights) > 1:
-            weights = [add_up(weights)]
+        if known is None:
+            keys, costs = add_up(weights)
+            # An unknown key has the place -1, and costs nothing.
+            weights, known, costs = [], pd.Index(keys), np.append(costs, 0)
         id_steps, steps, n_holders, docs, counts = unpack(row["parcel"])
         keys = steps.cumsum()
+        sums = np.bincount(docs, counts * np.repeat(costs[known.get_indexer(keys)], n_holders))
         # Every predicted token backs off to the empty context once.
-        costs, predicts = _look_up(keys, *weights[0]), (keys >= 0) & (keys < n_models)
-        sums = (np.bincount(docs, counts * np.repeat(value, n_holders)).astype(np.int64) for value in (costs, predicts))
-        yield id_steps.cumsum(), *sums
+        empty_contexts = slice(*(n_holders[:place].sum() for place in np.searchsorted(keys, [0, n_models])))
+        n_predicted = np.bincount(docs[empty_contexts], counts[empty_contexts], len(sums))
+        yield id_steps.cumsum(), sums.astype(np.int64), n_predicted.astype(np.int64)
 
 
 def pooled_perplexities(costs: DataFrame, n_tokens: int) -> DataFrame:
@@ -265,6 +263,7 @@ class TrigramModels:
 
     shards: DataFrame
     first_copies: np.ndarray
+    n_slices: int
     n_models: int
     n_tokens: int
 
@@ -275,41 +274,32 @@ class TrigramModels:
         Unigrams back off to one in ``n_tokens``, which is also what a model without text gives every token.
         """
         spark = texts.sparkSession
-        n_count_shards = shard_count(spark, n_words, _TOKENS_PER_COUNT_SHARD)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_count_trigrams, tokenize(batches))
-
-        n_slices = _slice_count(n_words, _WORDS_PER_SLICE)
-        paths = [scratch_path(spark, "weights") for _ in range(n_slices + 1)]
+        n_shards, n_slices = _receiver_count(spark, n_words, _WORDS_PER_SHARD), _slice_count(n_words, _WORDS_PER_SLICE)
+        paths, shards = [scratch_path(spark, "weights") for _ in range(n_slices)], []
         with scratch_scope(spark):
-            partial = texts.mapInArrow(count, _COUNTS).repartition(n_count_shards, *_PLACES)
-            counts = {3: store(partial.groupBy("model", *_PLACES).agg(F.sum("count").alias("count")))}
-            for order in (2, 1):
-                # Below the highest order, an n-gram counts once for each token that it follows.
-                counts[order] = store(counts[order + 1].groupBy("model", *_PLACES[-order:]).count())
-            n_shards = _receiver_count(spark, sum(rows.count() for rows in counts.values()), _WEIGHTS_PER_SHARD)
-            first_copies = offsets_of(_shard_copies(counts[3], n_shards))
-            counts = {order: _with_discounts(rows) for order, rows in counts.items()}
-            unigrams, empty_contexts = _interpolate(counts[1], 1, 1 / n_tokens)
-            unigrams = store(unigrams)
-            costs = unigrams.select("key", "cost").union(empty_contexts)
-            shards = [store(_sharded_costs(costs, first_copies), paths.pop())]
-            for number, path in enumerate(paths):
-                with scratch_scope(spark):
-                    costs = _costs_above(unigrams, counts, F.pmod("second", n_slices) == number)
-                    shards.append(store(_sharded_costs(costs, first_copies), path))
-        return cls(reduce(DataFrame.union, shards), first_copies, n_models, n_tokens)
+            counts = NgramCounts.of(texts, lambda batches: map(_count_trigrams, tokenize(batches)), n_shards, n_slices)
+            smoothing = _Smoothing.of(counts.spectra(n_models), n_tokens)
+            first_copies = offsets_of(_shard_copies(counts.loads()))
+            for blocks, path in zip(counts.slices(), paths):
+                costs = blocks.mapInArrow(smoothing.unigram_costs, _COSTS)
+                if not shards:
+                    costs = costs.union(spark.createDataFrame(smoothing.empty_context_costs()))
+                parcels = _own_costs(blocks, smoothing, first_copies).union(_sharded_costs(costs, first_copies))
+                shards.append(store(with_slices(parcels, n_slices), path, "slice"))
+        return cls(reduce(DataFrame.union, shards), first_copies, n_slices, n_models, n_tokens)
 
     def perplexities(self, texts: DataFrame, tokenize: Tokenize) -> DataFrame:
         """``(doc_id, perplexity)`` over each document's tokens and its end. Rows of one id are pooled."""
-        return pooled_perplexities(self.costs(texts, tokenize), self.n_tokens)
+        return pooled_perplexities(self.costs(texts, tokenize, F.lit(True), texts.count()), self.n_tokens)
 
-    def costs(self, texts: DataFrame, tokenize: Tokenize) -> DataFrame:
-        """``(doc_id, cost, n_predicted)``: the sum of each document's weights, and its number of tokens and ends."""
-        first_copies, n_models, n_docs = self.first_copies, self.n_models, texts.count()
-        n_slices = _slice_count(n_docs, _DOCS_PER_SLICE)
-        n_doc_shards = _receiver_count(texts.sparkSession, n_docs / n_slices, _DOCS_PER_SHARD)
+    def costs(self, texts: DataFrame, tokenize: Tokenize, is_due: Column, n_docs: int) -> DataFrame:
+        """``(doc_id, cost, n_predicted)``: the sum of each document's weights, and its number of tokens and ends.
+
+        Only the rows that are due are scored, about ``n_docs``. Each slice tests that on its own rows alone.
+        """
+        spark, first_copies, n_models = texts.sparkSession, self.first_copies, self.n_models
+        n_doc_slices = _slice_count(n_docs, _DOCS_PER_SLICE)
+        n_doc_shards = _receiver_count(spark, n_docs / n_doc_slices, _DOCS_PER_SHARD)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in tokenize(batches):
@@ -320,10 +310,14 @@ class TrigramModels:
                 yield from partial_sums(_answer(rows, n_models), n_doc_shards)
 
         def score(number: int) -> DataFrame:
-            own = texts.where(F.pmod(F.xxhash64("doc_id"), n_slices) == number)
-            requests = own.mapInArrow(ask, PARCELS).withColumn("is_request", F.lit(True))
-            both = self.shards.withColumn("is_request", F.lit(False)).union(requests)
-            answers = deliver(both, int(first_copies[-1]), "is_request").mapInArrow(answer, PARCELS)
-            return store(total_by_key(answers, n_doc_shards, "doc_id", "cost", "n_predicted"))
-
-        return reduce(DataFrame.union, map(score, range(n_slices)))
+            own = texts.where((F.pmod(F.xxhash64("doc_id"), n_doc_slices) == number) & is_due)
+            requests = with_slices(own.mapInArrow(ask, PARCELS), self.n_slices).withColumn("is_request", F.lit(True))
+            if self.n_slices > 1:
+                # One shuffle for all shards would put a second copy of all weights on the disk.
+                requests = store(requests, partition_by="slice")
+            both = self.shards.withColumn("is_request", F.lit(False)).unionByName(requests)
+            slices = deliver_slices(both, int(first_copies[-1]), self.n_slices, "is_request")
+            answers = reduce(DataFrame.union, (store(parcels.mapInArrow(answer, PARCELS)) for parcels in slices))
+            return total_by_key(answers, n_doc_shards, "doc_id", "cost", "n_predicted")
+
+        return reduce(DataFrame.union, (store_result(spark, partial(score, number)) for number in range(n_doc_slices)))

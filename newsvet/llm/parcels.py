@@ -6,6 +6,7 @@ therefore send each shard one *parcel*: a row that holds compressed arrays.
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -14,7 +15,8 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from newsvet.llm.ragged import runs
 
@@ -23,6 +25,8 @@ PARCELS = "shard int, parcel binary"
 # Before each array: its length, and how many bytes its numbers take.
 _HEADER = "<IB"
 _BUFFERED_KEYS = 1_000_000
+# So many leading bits of a hash decide its range.
+_RANGE_BITS = 20
 
 Columns = tuple[np.ndarray, ...]
 
@@ -85,6 +89,19 @@ def deliver(parcels: DataFrame, n_shards: int, *order: str) -> DataFrame:
     return parcels.repartitionById(n_shards, "shard").sortWithinPartitions("shard", *order)
 
 
+def with_slices(parcels: DataFrame, n_slices: int) -> DataFrame:
+    """Deal the shards out to slices. If the parcels are stored by ``slice``, each slice reads only its own."""
+    return parcels.withColumn("slice", F.col("shard") % n_slices)
+
+
+def deliver_slices(parcels: DataFrame, n_shards: int, n_slices: int, *order: str) -> Iterator[DataFrame]:
+    """Like ``deliver`` for each slice of ``with_slices``, so that the disk need only hold the shuffle of one."""
+    n_tasks, task = math.ceil(n_shards / n_slices), F.expr(f"int(shard DIV {n_slices})")
+    for number in range(n_slices):
+        own = parcels.where(F.col("slice") == number)
+        yield own.repartitionById(n_tasks, task).sortWithinPartitions("shard", *order)
+
+
 def received(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
     """For each shard delivered to this task, a stream of its rows."""
     rows = (row for batch in batches for row in batch.to_pylist())
@@ -99,13 +116,13 @@ def add_up(parts: list[Columns]) -> Columns:
     return keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in values)
 
 
-def pooled(parts: Iterable[Columns]) -> Iterator[list[Columns]]:
-    """Consecutive parts in groups of about a million keys."""
+def pooled(parts: Iterable[Columns], n_wanted: int | None = None) -> Iterator[list[Columns]]:
+    """Consecutive parts in groups of about ``n_wanted`` keys, or else a million."""
     buffered, n_keys = [], 0
     for part in parts:
         buffered.append(part)
         n_keys += len(part[0])
-        if n_keys >= _BUFFERED_KEYS:
+        if n_keys >= (n_wanted or _BUFFERED_KEYS):
             yield buffered
             buffered, n_keys = [], 0
     if n_keys:
@@ -147,3 +164,22 @@ def shard_of(keys, n_shards: int):
     """Spread integer keys evenly. Arrays and Spark columns of non-negative keys get the same shards."""
     prime = 2**31 - 1
     return keys % prime * 1_583_458_089 % prime % n_shards
+
+
+def range_of(hashes, n_ranges: int):
+    """Cut the signed 64-bit hashes into equal ranges, which ascend. Arrays and Spark columns get the same ones."""
+    shift = F.shiftright if isinstance(hashes, Column) else np.right_shift
+    return shift((shift(hashes, 64 - _RANGE_BITS) + 2 ** (_RANGE_BITS - 1)) * n_ranges, _RANGE_BITS)
+
+
+def beside(hashes: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """The hashes with the leading bits of their neighbours, and so in the same ranges however many there are."""
+    return hashes ^ (hashes ^ neighbours) & -(2 ** (64 - _RANGE_BITS))
+
+
+def by_range(hashes: np.ndarray, n_ranges: int) -> Iterator[tuple[int, slice]]:
+    """Each range that has some of the ascending ``hashes``, with their positions."""
+    leading_bits = ((np.arange(n_ranges) << _RANGE_BITS) + n_ranges - 1) // n_ranges - 2 ** (_RANGE_BITS - 1)
+    bounds = np.append(np.searchsorted(hashes, leading_bits << (64 - _RANGE_BITS)), len(hashes))
+    for number in np.flatnonzero(np.diff(bounds)):
+        yield int(number), slice(bounds[number], bounds[number + 1])

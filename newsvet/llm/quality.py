@@ -138,12 +138,15 @@ def learn_vocabulary(trusted: DataFrame) -> tuple[Vocabulary, int]:
     A usual shape must occur in both halves. Otherwise one much-copied text could make its own shapes usual.
     """
     partial = trusted.mapInArrow(_count_entries, "lang string, entry string, first_sum bigint, second_sum bigint")
-    counts = store(partial.groupBy("lang", "entry").sum().toDF("lang", "entry", "first", "second"))
+    # Only shapes keep their language, so each word has one row and needs no second shuffle to be counted.
+    lang = F.when(F.col("entry").startswith(" "), F.col("lang"))
+    counts = store(partial.groupBy(lang, "entry").sum().toDF("lang", "entry", "first", "second"))
     totals = store(trusted.groupBy("lang").count())
     shapes = counts.where("startswith(entry, ' ') AND first > 0 AND second > 0").join(lookup_table(totals), "lang")
     usual = shapes.where(F.expr("(first + second) / count") >= _USUAL_SHARE).select("entry").distinct().toArrow()
     languages = totals.orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).toArrow()
-    n_entries, n_words = counts.selectExpr("count(DISTINCT entry)", "sum(first + second)").first()
+    n_distinct = "count_if(lang IS NULL) + count(DISTINCT if(lang IS NULL, NULL, entry))"
+    n_entries, n_words = counts.selectExpr(n_distinct, "sum(first + second)").first()
     # The end of a text and an unseen word are tokens too.
     return Vocabulary(languages["lang"].combine_chunks(), usual["entry"].combine_chunks(), n_entries + 2), n_words or 0
 
@@ -158,12 +161,13 @@ def _perplexities(training: DataFrame, texts: DataFrame) -> DataFrame:
     vocabulary, n_words = learn_vocabulary(training)
     turns = [[0], [1]] if n_words > _WORDS_AT_ONCE else [[0, 1]]
     sizes = vocabulary.n_models, vocabulary.n_tokens, n_words // len(turns)
+    n_docs = texts.count() // len(turns)
 
     def take_turn(halves: list[int]) -> DataFrame:
         def costs() -> DataFrame:
             is_due = F.col("half").isin(halves)
             models = TrigramModels.fit(training.where(is_due), vocabulary.tokenize_plausible, *sizes)
-            return models.costs(texts.where(is_due), vocabulary.tokenize)
+            return models.costs(texts, vocabulary.tokenize, is_due, n_docs)
 
         return store_result(texts.sparkSession, costs)
 

@@ -3,7 +3,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from newsvet.llm.parcels import gaps, pack, shard_of, unpack
+from newsvet.llm.parcels import beside, by_range, gaps, pack, range_of, shard_of, unpack
 from newsvet.llm.ragged import hash_order
 from tests.support import frame
 
@@ -26,3 +26,18 @@ def test_spark_and_numpy_agree_on_shards(spark):
 def test_hashes_are_ordered_stably_even_if_only_their_lowest_bits_differ(numbers):
     hashes = np.array([*numbers, *(number ^ 1 for number in numbers), *numbers], np.int64)
     assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
+def test_spark_and_numpy_agree_on_ranges(spark):
+    keys = [-(2**63), -1, 0, 2**62, 2**63 - 1]
+    ranges = frame(spark, "key bigint", [(key,) for key in keys]).select(range_of(F.col("key"), 211)).collect()
+    assert [row[0] for row in ranges] == range_of(np.array(keys), 211).tolist() == [0, 105, 105, 158, 210]
+
+
+def test_hashes_are_cut_at_the_very_edges_of_their_ranges_and_can_follow_a_neighbour():
+    edges = np.arange(-(2**19), 2**19) << 44
+    hashes = np.sort(np.concatenate([edges, edges - 1]))
+    for n_ranges in (1, 8, 211):
+        numbers = np.concatenate([np.full(len(hashes[own]), number) for number, own in by_range(hashes, n_ranges)])
+        assert np.array_equal(numbers, range_of(hashes, n_ranges))
+        assert np.array_equal(numbers, range_of(beside(hashes[::-1], hashes), n_ranges))

@@ -96,6 +96,39 @@ def test_more_shuffle_partitions_do_not_cut_a_small_model_into_more_shards(spark
     assert len(models.first_copies) - 1 == max(8, spark.sparkContext.defaultParallelism)
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.env().metricsSystem().getSourcesByName("executor").head().METRIC_SHUFFLE_BYTES_WRITTEN().getCount()
+
+
+def test_a_fit_shuffles_few_bytes_for_each_distinct_trigram(spark):
+    n_docs, n_words, n_tokens = 200, 1_000, 5_000
+
+    def tokenize(batches):
+        for ids in (batch["id"].to_numpy() for batch in batches):
+            tokens = np.random.default_rng(ids).integers(2, n_tokens, len(ids) * n_words)
+            yield TokenBatch(ids, 0 * ids, Ragged(tokens, n_words * np.arange(len(ids) + 1)))
+
+    before = shuffled_bytes(spark)
+    TrigramModels.fit(spark.range(0, n_docs, numPartitions=2), tokenize, 1, n_tokens, n_docs * n_words)
+    assert 0 < (shuffled_bytes(spark) - before) / (n_docs * n_words) < 50
+
+
+def test_a_model_with_fewer_ngrams_than_shards_equals_the_textbook_in_slices(spark, monkeypatch):
+    def tokenize(batches):
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            yield TokenBatch(ids, 0 * ids, Ragged.from_rows(batch["tokens"].to_pylist(), np.int32))
+
+    monkeypatch.setattr(kneser_ney, "_WORDS_PER_SLICE", 1)
+    texts = [[2, 3, 2], [3, 2, 3, 4], []]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, tokens array<int>")
+    models, textbook = TrigramModels.fit(docs.where("doc_id = 0"), tokenize, 1, N_TOKENS, 3), TextbookModel(texts[:1])
+    expected = dict(enumerate(map(textbook.perplexity, texts)))
+    assert dict(models.perplexities(docs, tokenize).collect()) == pytest.approx(expected, rel=1e-3)
+
+
 def test_shapes_keep_case_and_punctuation():
     assert word_shapes(pa.array(["Éole,", "WOW!!", "x2024", "|"])).to_pylist() == [" Aa,", " A!!", " a0", " |"]
     assert word_shapes(pa.array([], pa.string())).to_pylist() == []
